@@ -1,0 +1,59 @@
+"""Check what others hand in, report on it, and set the bad parts aside."""
+
+from __future__ import annotations
+
+import functools
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from allotment.operators.audit import (
+    RULES,
+    audit_results,
+    incomplete_rows,
+    repair_verdicts,
+    require_feasible,
+    violations,
+)
+from allotment.rules import CAP
+from allotment.sources.lines import malformed_lines
+from allotment.sources.scratch import snapshot, stored
+from allotment.sources.store import publish
+from allotment.sources.text_files import read_documents
+
+log = logging.getLogger(__name__)
+
+
+class Audit(NamedTuple):
+    violations: DataFrame
+    per_rule: dict[str, int]
+
+
+def audit_draft(draft: DataFrame, requests: DataFrame, cap: int = CAP) -> Audit:
+    """Every breach of the sales rules in a draft, and their number under each rule."""
+    counts = {rule: F.count_if(F.col("rule_name") == rule) for rule in RULES}
+    found = snapshot(violations(draft, requests, cap), **counts)
+    per_rule = {rule: found.metrics[rule] for rule in RULES}
+    log.info("violations per rule: %s", per_rule)
+    return Audit(found.rows, per_rule)
+
+
+def repair_draft(draft: DataFrame, requests: DataFrame, tables: str, cap: int = CAP) -> DataFrame:
+    """Store a draft's valid part as ``allocation`` and its incomplete rows as ``quarantine``; return all verdicts."""
+    publish(incomplete_rows(draft), f"{tables}/quarantine")
+    verdicts = stored(repair_verdicts(draft, requests, cap))
+    kept = verdicts.where(F.col("verdict") == "kept").select("item_id", "person_id", "seq")
+    publish(kept, f"{tables}/allocation", check=functools.partial(require_feasible, cap=cap))
+    return verdicts
+
+
+def audit_result_folder(folder: str, requests: DataFrame, cap: int = CAP) -> DataFrame:
+    """One row of findings per ``name`` in a folder of results, each a file or a folder of part files."""
+    return audit_results(read_documents(requests.sparkSession, folder), requests, cap)
+
+
+def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with the lines that are no request, each with its place and the reason."""
+    return publish(malformed_lines(lines), path)
