@@ -1 +1,29 @@
 """Allocate scarce items to the persons who ask for them, with Spark."""
+
+from allotment.operators.allocation import allocate, item_winners
+from allotment.operators.audit import InvalidAllocation, require_feasible, violations
+from allotment.operators.maximum import Solution, UnprovenMaximum, maximize
+from allotment.operators.offers import refill_unsold
+from allotment.plans.files import allocate_files, maximize_files
+from allotment.session import build_session
+from allotment.sources.result_file import write_result
+from allotment.sources.store import StoredTable
+from allotment.sources.text_files import read_requests
+
+__all__ = [
+    "InvalidAllocation",
+    "Solution",
+    "StoredTable",
+    "UnprovenMaximum",
+    "allocate",
+    "allocate_files",
+    "build_session",
+    "item_winners",
+    "maximize",
+    "maximize_files",
+    "read_requests",
+    "refill_unsold",
+    "require_feasible",
+    "violations",
+    "write_result",
+]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 500_000
 
 Keys = str | Sequence[str]
 
@@ -50,3 +51,8 @@ def hot_keys(rows: DataFrame, keys: Keys, count_name: str) -> DataFrame:
     counts = rows.groupBy(*keys).agg(F.count("*").alias(count_name))
     busiest = counts.where(F.col(count_name) > HOT_KEY_ROWS).orderBy(F.desc(count_name), *keys)
     return F.broadcast(busiest.limit(MAX_HOT_KEYS))
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcast if ``at_most``, a known bound on their number, is low enough."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

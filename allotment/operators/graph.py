@@ -2,47 +2,13 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
+from allotment.operators.nodes import Nodes, relabel
 from allotment.sources.scratch import snapshot, stored
 
-SIDES = ("person", "item")
-
-
-class RequestGraph(NamedTuple):
-    """``members`` has ``side, member_id, node``; ``links`` has the nodes ``person, item`` of each distinct pair.
-
-    A member's node is the ``seq`` of its first request. That is unique within a side, and a person and an
-    item share a node only if they are linked.
-    """
-
-    members: DataFrame
-    links: DataFrame
-    link_count: int
-
-
-def request_graph(requests: DataFrame) -> RequestGraph:
-    """Number persons and items, so that loops over the graph move integers instead of ids."""
-    named = requests.select("seq", F.col("person_id").alias("person"), F.col("item_id").alias("item"))
-    mentions = named.unpivot("seq", list(SIDES), "side", "member_id")
-    members = stored(mentions.groupBy("side", "member_id").agg(F.min("seq").alias("node")))
-    links = named.select(*SIDES)
-    for side in SIDES:
-        links = relabel(links, side, members.where(F.col("side") == side).select("member_id", "node"))
-    distinct = snapshot(links.distinct())
-    return RequestGraph(members, distinct.rows, distinct.count)
-
-
-def relabel(rows: DataFrame, column: str, mapping: DataFrame, partial: bool = False) -> DataFrame:
-    """Translate ``column`` by a two-column mapping from old to new. A ``partial`` one leaves other values be."""
-    joined = lookup(rows, mapping.toDF(column, "_new"), column, "left" if partial else "inner")
-    new = F.coalesce("_new", column) if partial else F.col("_new")
-    return joined.select(*(new.alias(name) if name == column else name for name in rows.columns))
-
 
 def leaders(choices: DataFrame, hops: int = 4) -> DataFrame:
     """Group nodes that have each chosen a neighbour (``node, choice``); return ``node, leader``.
@@ -69,8 +35,8 @@ def request_components(requests: DataFrame) -> DataFrame:
     The graph shrinks by a constant factor, so even a long chain takes a logarithmic number of passes.
     ``market_id`` is the lowest ``seq`` in the market.
     """
-    graph = request_graph(requests)
-    edges = graph.links.toDF("a", "b")
+    nodes = Nodes(requests)
+    edges = nodes.links().rows.toDF("a", "b")
     merges: list[DataFrame] = []
     while True:
         rank = F.xxhash64("neighbour", F.lit(len(merges)))
@@ -85,7 +51,7 @@ def request_components(requests: DataFrame) -> DataFrame:
     final = merges.pop()
     while merges:
         final = relabel(merges.pop(), "leader", final, partial=True)
-    placed = stored(graph.members.join(final, "node"))
+    placed = stored(nodes.members.join(final, "node"))
     markets = placed.groupBy("leader").agg(
         F.min("node").alias("market_id"),
         F.count_if(F.col("side") == "person").alias("market_persons"),

@@ -77,4 +77,4 @@ def held_item_notices(requests: DataFrame, holdings: DataFrame) -> DataFrame:
 def mark_held(rows: DataFrame, holdings: DataFrame, name: str) -> DataFrame:
     """``rows`` with a boolean column ``name`` that says whether their person holds their item."""
     held = holdings.select(*PAIR, F.lit(True).alias(name)).distinct()
-    return lookup(rows, held, PAIR, "left").withColumn(name, F.isnotnull(name))
+    return lookup(rows, held, PAIR, "left").select(*rows.columns, F.isnotnull(name).alias(name))

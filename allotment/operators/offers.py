@@ -47,11 +47,13 @@ def accept(offers: DataFrame, order: Sequence[Column | str], cap: int) -> DataFr
 
 
 def sell_in_passes(
-    pairs: Snapshot, choose: Callable[[DataFrame], DataFrame], min_progress: float = 0.0
+    pairs: Snapshot,
+    choose: Callable[[DataFrame], DataFrame],
+    go_on: Callable[[int, int], bool] = lambda before, after: after > 0,
 ) -> Passes:
     """Apply ``choose``, which picks final sales among open pairs, until it finds none.
 
-    The loop also ends once a pass closes less than the share ``min_progress`` of the pairs.
+    ``go_on`` can end the loop sooner; it is given the numbers of open pairs before and after a pass.
     """
     sales: list[Snapshot] = []
     remaining = pairs
@@ -63,7 +65,7 @@ def sell_in_passes(
         before, remaining = remaining, snapshot(_strike(remaining.rows, sales[-1].rows))
         if before is not pairs:
             before.discard()
-        if not 0 < remaining.count <= (1 - min_progress) * before.count:
+        if not go_on(before.count, remaining.count):
             break
     return Passes(Snapshot.union(sales), sum(part.count for part in sales), remaining)
 

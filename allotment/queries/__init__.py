@@ -4,3 +4,26 @@ Every query takes ``(spark, folder)`` and returns a DataFrame. The folder is nev
 stores or changes tables runs it in scratch space and returns what it stored. The ``*_SQL`` constants state
 the same results in DuckDB's SQL, and the tests hold the queries to them.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """Every query in this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+    }

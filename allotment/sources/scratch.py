@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -67,6 +67,10 @@ class Snapshot:
     def count(self) -> int:
         return self.metrics["count"]
 
+    def with_rows(self, view: DataFrame) -> Snapshot:
+        """This snapshot seen through a projection or a filter; ``count`` is then an upper bound."""
+        return replace(self, rows=view)
+
     def read_with(self, spark: SparkSession) -> DataFrame:
         """The same rows in another session of the application."""
         return spark.read.schema(self.rows.schema).parquet(self._path)
