@@ -19,7 +19,7 @@ RULES = ("missing_id", "sold_twice", "over_cap", "not_requested")
 
 _FILE_FAULTS = ("bad_lines", "items_sold_twice", "persons_over_cap", "unrequested", "out_of_order")
 _COUNT_LINE = r"\A[0-9]{1,18}\z"
-_LINES_PER_BLOCK = 4_096
+LINES_PER_BLOCK = 4_096
 
 
 class InvalidAllocation(Exception):
@@ -122,7 +122,7 @@ def _order_by_block(pair_lines: DataFrame, file: str) -> DataFrame:
     """Count pair lines, and those that sort before their predecessor, in blocks so that no task gets a file."""
     in_block = Window.partitionBy(file, "block").orderBy("line_no")
     blocks = (
-        pair_lines.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+        pair_lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
         .withColumn("steps_back", F.col("person_id") < F.lag("person_id").over(in_block))
         .groupBy(file, "block")
         .agg(

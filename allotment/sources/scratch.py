@@ -24,7 +24,8 @@ from allotment.sources.filesystem import Location
 _to_release: ContextVar[contextlib.ExitStack | None] = ContextVar("to_release", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a local session may go without one; it then gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -44,7 +45,7 @@ def _own_folder(spark: SparkSession, shared: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
