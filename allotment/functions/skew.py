@@ -18,14 +18,18 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner", at_most: int | None = None) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, where no key is. Key types must match.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and no later
     step leans on the join's partitioning. A plain join on the keys fails that test whenever an aggregate on
     the same keys comes before or after it. Joining on the keys' hash as well always passes it.
+
+    ``at_most`` is a known bound on the rows of ``table``. If it is low, nothing is shuffled at all.
     """
     keys = _names(keys)
+    if at_most is not None and is_small(at_most):
+        return rows.join(F.broadcast(table), keys, how)
     tag = F.xxhash64(*keys).alias("_key_hash")
     return rows.select("*", tag).join(table.select("*", tag), ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -53,6 +57,6 @@ def hot_keys(rows: DataFrame, keys: Keys, count_name: str) -> DataFrame:
     return F.broadcast(busiest.limit(MAX_HOT_KEYS))
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow rows for broadcast if ``at_most``, a known bound on their number, is low enough."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+def is_small(row_count: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
