@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from allotment.operators.audit import InvalidAllocation
 from allotment.operators.maximum import UnprovenMaximum
 from allotment.plans import files
-from allotment.plans.review import audit_result_folder
+from allotment.plans.inspection import audit_result_folder
 from allotment.queries import find_queries
 from allotment.rules import ANCHORED, CAP, POLICIES, require_cap
 from allotment.session import build_session

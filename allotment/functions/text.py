@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SEPARATOR = "\t"
 
 # Padding is the space and every control character below it. No-break and other Unicode spaces are data.
-_PADDING = r"^[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
+_PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 # Characters that slip into an id unnoticed: space, no-break space and double quote.
 _SLIPS = ' \N{NO-BREAK SPACE}"'
@@ -23,7 +23,7 @@ def tokens(line: Column | str) -> Column:
 
 def strip_padding(token: Column | str) -> Column:
     """A token without its leading and trailing padding; it may end up empty."""
-    return F.regexp_replace(token, _PADDING, "")
+    return F.btrim(token, F.lit(_PADDING))
 
 
 def fold_id(raw_id: Column | str) -> Column:

@@ -24,7 +24,8 @@ def leaders(choices: DataFrame, hops: int = 4) -> DataFrame:
 
 def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Each edge twice, as ``node, neighbour`` in either direction, with its other columns."""
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((first, second), (second, first))]
+    directions = ((first, second), (second, first))
+    ends = [F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour")) for start, end in directions]
     return edges.select("*", F.inline(F.array(*ends))).drop(first, second)
 
 

@@ -130,7 +130,7 @@ RESUME_ALLOCATION_SQL = f"SELECT item_id, person_id, seq, demand FROM {sql.WINNE
 
 def replay_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Allocate load after load, each run starting from the buyers of the run before."""
-    return staged.replay_loads(read_table(spark, folder, "requests"), scratch_path(spark, "store"))
+    return staged.replay_loads(read_table(spark, folder, "requests"), scratch_path(spark, "store")).sales
 
 
 def refill_unsold(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allotment.plans import review
+from allotment.plans import inspection
 from allotment.queries import sql
 from allotment.sources.scratch import scratch_path
 from allotment.sources.tables import read_table
@@ -15,7 +15,7 @@ _COMPLETE = "(SELECT * FROM draft_allocation WHERE person_id IS NOT NULL AND ite
 def audit_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Every breach of the sales rules in the draft."""
     draft, requests = read_table(spark, folder, "draft_allocation"), read_table(spark, folder, "requests")
-    return review.audit_draft(draft, requests).violations
+    return inspection.audit_draft(draft, requests).violations
 
 
 AUDIT_ALLOCATION_SQL = f"""
@@ -34,7 +34,7 @@ FROM {_COMPLETE} ANTI JOIN requests USING (person_id, item_id) GROUP BY person_i
 def repair_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Store the valid part of the draft, and say why each other pair had to go."""
     draft, requests = read_table(spark, folder, "draft_allocation"), read_table(spark, folder, "requests")
-    return review.repair_draft(draft, requests, scratch_path(spark, "repair"))
+    return inspection.repair_draft(draft, requests, scratch_path(spark, "repair"))
 
 
 REPAIR_ALLOCATION_SQL = f"""

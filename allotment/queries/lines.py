@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from allotment.functions.numbering import number_rows
 from allotment.operators import outcomes
 from allotment.operators.allocation import item_winners
-from allotment.plans.review import quarantine_lines
+from allotment.plans.inspection import quarantine_lines
 from allotment.queries import sql
 from allotment.rules import PAIR
 from allotment.sources.lines import line_requests, parse_lines

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-
-
 class Location:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
-        """The absolute, escaped form that Spark reports as ``_metadata.file_path``."""
+        """The absolute, escaped form of the path."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
@@ -30,10 +23,10 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
-    def entries(self) -> list[Entry]:
-        """What the folder holds, in name order; nothing if it is missing."""
+    def entries(self) -> list[str]:
+        """The names in the folder, in order; none if there is no such folder."""
         listing = self._fs.listStatus(self._path) if self.is_folder() else []
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listing)
+        return sorted(status.getPath().getName() for status in listing)
 
     def touch(self) -> None:
         """Create an empty file; fail if it is there already."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from allotment.functions.text import SEPARATOR
 from allotment.rules import PAIR
 from allotment.sources.filesystem import Location
 
-_RESULT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# What a finished or broken-off write of text leaves in its folder, checksums included.
+_RESULT_ENTRY = re.compile(r"\.?(part-.*\.txt|_SUCCESS|_temporary)(\.crc)?")
 
 
 def result_text(allocation: DataFrame) -> DataFrame:
@@ -44,8 +46,7 @@ def require_result_path(spark: SparkSession, path: str, single_file: bool) -> No
     if single_file == target.is_folder():
         wanted, found = ("file", "folder") if single_file else ("folder", "file")
         raise FileExistsError(f"cannot write a result {wanted} over the {found} {target.uri()}")
-    foreign = [entry.name for entry in target.entries() if not entry.name.startswith(_RESULT_NAMES)]
-    foreign += [entry.name for entry in target.entries() if entry.name.endswith(".parquet")]
+    foreign = [entry for entry in target.entries() if not _RESULT_ENTRY.fullmatch(entry)]
     if foreign:
         raise FileExistsError(f"{target.uri()} holds {foreign[0]}, which is not part of an earlier result")
 
@@ -56,7 +57,7 @@ def _write_single_file(text: DataFrame, path: str) -> None:
     staging = Location(spark, staging_path)
     try:
         text.coalesce(1).write.option("maxRecordsPerFile", 0).text(staging_path, "none", lineSep="\n")
-        (part,) = [entry.name for entry in staging.entries() if entry.name.startswith("part-")]
+        (part,) = [entry for entry in staging.entries() if entry.startswith("part-")]
         Location(spark, f"{staging_path}/{part}").move_onto(Location(spark, path))
     finally:
         staging.remove()

@@ -8,7 +8,6 @@ and is removed when that ends.
 from __future__ import annotations
 
 import contextlib
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from allotment.sources.filesystem import Location
 
+_own_folders: dict[str, str] = {}
 _to_release: ContextVar[contextlib.ExitStack | None] = ContextVar("to_release", default=None)
 
 
@@ -36,16 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.lru_cache(maxsize=8)
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared.rstrip('/')}/allotment-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        folder = f"{shared.rstrip('/')}/allotment-{uuid.uuid4().hex}"
+        Location(spark, folder).make_temporary_folder()
+        _own_folders[shared] = folder
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from allotment.functions.frames import union_all
 from allotment.functions.skew import top_k
 from allotment.sources.filesystem import Location
 from allotment.sources.scratch import write_measured
 
 log = logging.getLogger(__name__)
 
-# After this many merges in a row, the next one rewrites the table, which keeps reads short.
-MAX_PENDING_MERGES = 16
+# After this many changes of a kind the table is rewritten as one folder, which keeps reads short.
+COMPACT_AFTER = {"merge": 16, "append": 256}
 
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|merge)(?:-([\w.-]+))?")
 _MARKER = "_COMMITTED"
+_DELETED = StructField("_deleted", BooleanType())
+
+Check = Callable[[DataFrame], None]
 
 
 class _Commit(NamedTuple):
@@ -34,25 +39,23 @@ class StoredTable:
     """A table kept as numbered Parquet folders, one per change, for one writer at a time.
 
     A change counts once its marker file exists, so a stop midway leaves the table as it was. A change with a
-    label is applied only once, which makes it safe to repeat a job or a micro-batch. Nothing is ever
-    deleted; folders older than the newest ``replace`` can be expired from outside.
+    label is applied only once, which makes it safe to repeat a job or a micro-batch. Nothing is ever deleted.
 
-    ``key`` names the columns that identify a row. They must not be null, and only ``merge`` needs them.
+    ``key`` names the columns that identify a row. They must not be null, and only merged tables need them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._commits: list[_Commit] = []
         self._next_number = 1
         for entry in Location(spark, path).entries():
-            if match := _FOLDER_NAME.fullmatch(entry.name):
+            if match := _FOLDER_NAME.fullmatch(entry):
                 self._next_number = int(match[1]) + 1
-                if Location(spark, f"{path}/{entry.name}/{_MARKER}").exists():
-                    self._commits.append(_Commit(match[2], match[3], f"{path}/{entry.name}"))
+                if Location(spark, f"{path}/{entry}/{_MARKER}").exists():
+                    self._commits.append(_Commit(match[2], match[3], f"{path}/{entry}"))
 
     @property
     def labels(self) -> list[str | None]:
@@ -61,23 +64,20 @@ class StoredTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows or, if a change is labelled ``before``, the rows just before it."""
-        labels = self.labels
-        commits = self._commits[: labels.index(before)] if before and before in labels else self._commits
-        start = max((n for n, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        commits = commits[start:]
-        split = next((n for n, commit in enumerate(commits) if commit.kind == "merge"), len(commits))
-        base, pending = self._scan(commits[:split], self._schema), commits[split:]
+        commits = self._in_effect(before)
+        first_merge = next((n for n, commit in enumerate(commits) if commit.kind == "merge"), len(commits))
+        base, pending = self._scan(commits[:first_merge]), commits[first_merge:]
         if not pending:
             return base
-        changes = self._scan(pending, f"{self._schema}, _deleted BOOLEAN")
+        changes = self._scan(pending, _DELETED)
+        untouched = base.join(changes, self._require_key(), "left_anti")
         if len(pending) > 1:
-            by_age = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = top_k(by_age, self._key, [F.desc("_file")], 1)
-        return self._apply(base, changes)
+            changes = top_k(changes.select("*", "_metadata.file_path"), self._key, [F.desc("file_path")], 1)
+        return self._conform(untouched).union(self._conform(changes.where(F.isnull(_DELETED.name))))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows that the ``append`` or ``replace`` with this label wrote."""
-        return self._scan([self._commits[self.labels.index(label)]], self._schema)
+        return self._scan([self._commits[self.labels.index(label)]])
 
     def highest(self, column: str) -> int:
         """The highest value of an id column, or 0 if the table is empty."""
@@ -87,9 +87,7 @@ class StoredTable:
         """Add rows; return how many were written."""
         return self._commit("append", self._conform(rows), label)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> int:
+    def replace(self, rows: DataFrame, label: str | None = None, check: Check | None = None) -> int:
         """Make ``rows`` the whole table, unless ``check`` raises on them; return how many were written."""
         return self._commit("replace", self._conform(rows), label, check)
 
@@ -100,39 +98,38 @@ class StoredTable:
 
         No key may occur twice in ``upserts``, or in both arguments.
         """
-        changes = self._scan([], f"{self._schema}, _deleted BOOLEAN")
-        if upserts is not None:
-            changes = changes.unionByName(self._conform(upserts), allowMissingColumns=True)
+        key = self._require_key()
+        changes = [self._scan([]) if upserts is None else self._conform(upserts)]
         if deletes is not None:
-            tombstones = deletes.select(*self._key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        recent = [commit.kind for commit in self._commits[-MAX_PENDING_MERGES:]]
-        if recent.count("merge") == MAX_PENDING_MERGES:
-            self.replace(self._apply(self.read(), changes), label)
-        else:
-            self._commit("merge", changes, label)
+            typed_key = (F.col(name).cast(self._schema[name].dataType) for name in key)
+            changes.append(deletes.select(*typed_key, F.lit(True).alias(_DELETED.name)))
+        self._commit("merge", union_all(changes), label)
 
     def revise(self, old: DataFrame, new: DataFrame, label: str | None = None) -> None:
         """Turn ``old``, a part of the table, into ``new``, writing only the rows that differ."""
         old, new = self._conform(old), self._conform(new)
-        self.merge(new.join(old, new.columns, "left_anti"), old.join(new, self._key, "left_anti"), label)
+        self.merge(new.join(old, new.columns, "left_anti"), old.join(new, self._require_key(), "left_anti"), label)
+
+    def _require_key(self) -> list[str]:
+        if not self._key:
+            raise ValueError(f"the table at {self.path} needs a key to be merged into, or read after a merge")
+        return self._key
 
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(*self._key), self._key, "left_anti")
-        return self._conform(untouched).union(self._conform(changes.where(F.col("_deleted").isNull())))
+    def _in_effect(self, before: str | None = None) -> list[_Commit]:
+        commits = self._commits[: self.labels.index(before)] if before and before in self.labels else self._commits
+        return commits[max((n for n, commit in enumerate(commits) if commit.kind == "replace"), default=0) :]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema))
 
-    def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], *extra: StructField) -> DataFrame:
+        schema = StructType([*self._schema, *extra])
         if not commits:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
-    def _commit(
-        self, kind: str, rows: DataFrame, label: str | None, check: Callable[[DataFrame], None] | None = None
-    ) -> int:
+    def _commit(self, kind: str, rows: DataFrame, label: str | None, check: Check | None = None) -> int:
         if label and label in self.labels:
             return 0
         name = f"{self._next_number:010d}-{kind}" + (f"-{label}" if label else "")
@@ -142,14 +139,18 @@ class StoredTable:
         commit = _Commit(kind, label, f"{self.path}/{name}")
         written = write_measured(rows, commit.path)["count"]
         if check:
-            check(self._scan([commit], self._schema))
+            check(self._scan([commit]))
         Location(self.spark, f"{commit.path}/{_MARKER}").touch()
         self._commits.append(commit)
+        piled_up = Counter(change.kind for change in self._in_effect())
+        if any(piled_up[change] >= limit for change, limit in COMPACT_AFTER.items()):
+            self.replace(self.read())
         return written
 
 
-def publish(rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
     """Make ``rows`` the content of the stored table at ``path``, and return them as read back."""
-    table = StoredTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
-    log.info("stored %d rows in %s", table.replace(rows, check=check), path)
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    written = table.replace(rows, check=check)
+    log.info("stored %d rows in %s", written, path)
     return table.read()

@@ -21,13 +21,17 @@ from allotment.sources.lines import parse_lines
 # One task reads a split from start to end, so these columns put whole runs of lines in order.
 _SPLIT = ("file_path", "file_block_start")
 
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+Paths = str | list[str]
+
 
 class ParsedFiles(NamedTuple):
     requests: DataFrame
     lines_read: int
 
 
-def _load(spark: SparkSession, path: str, source: str, **options: bool) -> DataFrame:
+def _load(spark: SparkSession, path: Paths, source: str, **options: bool) -> DataFrame:
     try:
         return spark.read.load(path, source, recursiveFileLookup=True, **options)
     except AnalysisException as error:
@@ -36,7 +40,7 @@ def _load(spark: SparkSession, path: str, source: str, **options: bool) -> DataF
         raise
 
 
-def _scan(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+def _scan(spark: SparkSession, path: Paths, **options: bool) -> DataFrame:
     text = _load(spark, path, "text", **options)
     return text.select(*(f"_metadata.{name}" for name in _SPLIT), F.col("value").alias("line_text"))
 
@@ -46,7 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_runs(_scan(spark, path), _SPLIT, "line_no").select("line_no", "line_text")
 
 
-def read_requests(spark: SparkSession, path: str, after_seq: int = 0) -> ParsedFiles:
+def read_requests(spark: SparkSession, path: Paths, after_seq: int = 0) -> ParsedFiles:
     """Parse request files. ``seq`` follows the order of the lines without gaps, from ``after_seq + 1``."""
     seen = Observation()
     lines = _scan(spark, path).observe(seen, F.count("*").alias("lines"))
@@ -69,7 +73,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     lines = _scan(spark, folder, ignoreCorruptFiles=True).withColumn("name", name)
     numbered = number_runs(lines, _SPLIT, "line_no", within=["name"]).select("name", "line_no", "line_text")
 
-    names = [entry.name for entry in location.entries() if not entry.name.startswith(("_", "."))]
+    names = [entry for entry in location.entries() if not entry.startswith(("_", "."))]
     entries = spark.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("name"))
     empty = entries.join(numbered.select("name").distinct(), "name", "left_anti")
     return numbered.unionByName(empty, allowMissingColumns=True)
@@ -80,3 +84,10 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     identity = F.xxhash64("path", "length", "modificationTime")
     digest = _load(spark, path, "binaryFile").agg(F.hex(F.bit_xor(identity))).first()[0]
     return digest or "empty"
+
+
+def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
+    """A stream with the ``path`` of each file that a folder holds or gains, as a pattern for just that file."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
+    return files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))

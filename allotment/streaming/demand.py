@@ -74,9 +74,8 @@ class NetDemand(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         requests, withdrawals = streams
         withdrawn = requests.select("seq", "item_id").join(withdrawals.select("seq").dropna().distinct(), "seq")
-        return union_all(
-            [requests.select("item_id", F.lit(1).alias("demand")), withdrawn.select("item_id", F.lit(1).alias("withdrawn"))]
-        )
+        asked = requests.select("item_id", F.lit(1).alias("demand"))
+        return union_all([asked, withdrawn.select("item_id", F.lit(1).alias("withdrawn"))])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         so_far = self.demand.read(before=label).join(batch.select("item_id").distinct(), "item_id", "left_semi")

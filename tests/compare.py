@@ -27,13 +27,13 @@ def _bag(table: pa.Table) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the same columns and rows as the DuckDB statement over the tables in ``folder``."""
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    """The result has the same columns and rows as the DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = database.sql(sql).to_arrow_table()
-    actual = frame.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert _bag(actual) == _bag(expected)
 

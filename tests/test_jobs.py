@@ -6,7 +6,7 @@ import pytest
 
 from allotment import StoredTable, allocate_files
 from allotment.operators.holdings import reallocation_changes
-from allotment.plans import files, review, staged, upkeep
+from allotment.plans import files, inspection, staged, upkeep
 from allotment.plans.allocate import store_allocation_per_load
 from allotment.sources.tables import ALLOCATION, DEMAND, KEYS, SCHEMAS
 from tests import brute_force
@@ -105,8 +105,11 @@ def test_replaying_loads_goes_on_after_a_stop(spark, tmp_path):
         held = brute_force.quick_rule(held + [row for row in MARKETS if row.load_no == load_no])
     with stopped_at_commit(2):
         staged.replay_loads(frame(spark, MARKETS), str(tmp_path))
-    final = staged.replay_loads(frame(spark, MARKETS), str(tmp_path))
+    final, sold = staged.replay_loads(frame(spark, MARKETS), str(tmp_path))
     assert tuples(final, "seq", "person_id", "item_id", "load_no") == [row[:4] for row in held]
+    assert list(sold) == [2, 3] and sold[3] == len(held)
+    with pytest.raises(ValueError, match="load 0"):
+        staged.replay_loads(frame(spark, [*MARKETS, Request(0, "late", "w1", 0)]), str(tmp_path))
 
 
 def test_running_one_load_again_replaces_only_its_result(spark, tmp_path):
@@ -161,11 +164,11 @@ def test_a_repaired_draft_passes_the_audit(spark, tmp_path):
     requests = frame(spark, shorthand("a1 a2 a3 a4 b4 b5 b6 b7 c5 d6"))
     pairs = [row[1:3] for row in shorthand("a1 a2 a3 a4 b5 c5 c1")] + [("d", None)] * 2
     draft = frame(spark, pairs, SCHEMAS["draft_allocation"])
-    per_rule = review.audit_draft(draft, requests).per_rule
+    per_rule = inspection.audit_draft(draft, requests).per_rule
     assert per_rule == {"missing_id": 1, "sold_twice": 2, "over_cap": 1, "not_requested": 1}
 
-    review.repair_draft(draft, requests, str(tmp_path))
+    inspection.repair_draft(draft, requests, str(tmp_path))
     repaired = StoredTable(spark, f"{tmp_path}/allocation", ALLOCATION).read()
     assert tuples(repaired, "seq") == [(1,), (2,), (3,), (6,)]
-    assert list(review.audit_draft(repaired, requests).per_rule.values()) == [0, 0, 0, 0]
+    assert list(inspection.audit_draft(repaired, requests).per_rule.values()) == [0, 0, 0, 0]
     assert tuples(StoredTable(spark, f"{tmp_path}/quarantine", SCHEMAS["draft_allocation"]).read()) == pairs[-2:]

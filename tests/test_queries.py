@@ -1,11 +1,12 @@
 """Every query against its SQL statement, and on tables without rows."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from allotment.queries import find_queries
-from tests.compare import assert_matches_sql, tuples
+from tests.compare import assert_matches_sql
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -19,15 +20,31 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_side_by_side(spark, folder, names) -> dict[str, Future]:
+    """Small queries mostly wait for the scheduler, so running them together saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, odd_folder):
+    return run_side_by_side(spark, odd_folder, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_folder):
+    return run_side_by_side(spark, empty_folder, QUERIES)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+def test_query_matches_its_sql(on_odd_tables, odd_folder, name):
+    assert_matches_sql(on_odd_tables[name].result(), STATEMENTS[name], odd_folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
+def test_query_copes_with_empty_tables(on_empty_tables, empty_folder, name):
+    result = on_empty_tables[name].result()
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_folder)
     else:
-        assert tuples(result) == ROWS_WITHOUT_INPUT.get(name, [])
+        assert sorted(tuple(row.values()) for row in result.to_pylist()) == ROWS_WITHOUT_INPUT.get(name, [])

@@ -29,7 +29,7 @@ def content(rows) -> str:
 
 @pytest.mark.parametrize("max_pending", [2, 16])
 def test_changes_apply_in_order_with_or_without_a_rewrite(reopen, sales, monkeypatch, max_pending):
-    monkeypatch.setattr(store, "MAX_PENDING_MERGES", max_pending)
+    monkeypatch.setitem(store.COMPACT_AFTER, "merge", max_pending)
     table = reopen()
     table.append(sales("a1 b2"))
     table.merge(sales("c1 c3"), deletes=sales("b2"))
@@ -46,6 +46,20 @@ def test_a_labelled_change_is_applied_once(reopen, sales):
     assert content(reopen().read()) == "a1"
 
 
+def test_compaction_keeps_rows_and_labels(reopen, sales, monkeypatch):
+    monkeypatch.setitem(store.COMPACT_AFTER, "append", 2)
+    for label in ("a1", "b2", "a1"):
+        reopen().append(sales(label), label)
+    assert reopen().labels == ["a1", "b2", None]
+    assert (content(reopen().read()), content(reopen().written_as("b2"))) == ("a1 b2", "b2")
+
+
+def test_a_merged_table_cannot_be_read_without_its_key(spark, reopen, sales):
+    reopen().merge(deletes=sales("a1"))
+    with pytest.raises(ValueError, match="key"):
+        StoredTable(spark, reopen().path, SALES).read()
+
+
 def test_a_stopped_or_refused_change_leaves_the_table_as_it_was(reopen, sales):
     reopen().replace(sales("a1"))
     with stopped_at_commit(1):

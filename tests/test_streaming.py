@@ -8,10 +8,11 @@ import pytest
 
 from allotment.queries import streams
 from allotment.sources.tables import read_table, stream_table
+from allotment.sources.text_files import stream_file_paths
 from allotment.streaming.demand import DailyDemand, ItemDemand, NetDemand
 from allotment.streaming.intake import HeldItemNotices, RequestLoader
 from allotment.streaming.lists import ListLimitFlags, Sittings
-from allotment.streaming.sales import InstantSales, ProvisionalAllocation
+from allotment.streaming.sales import InstantSales, LiveResult, ProvisionalAllocation
 from tests.compare import assert_matches_sql, assert_maximal, stopped_at_commit, tuples, valid_sales
 
 DELIVERIES = 3
@@ -67,7 +68,8 @@ def test_every_line_lands_in_exactly_one_table(spark, odd_folder, tmp_path):
     _, result = run_with_a_stop(lambda: RequestLoader(spark, f"{tmp_path}/job"), inbox, 2)
     assert_matches_sql(result, streams.STREAM_LOAD_REQUESTS_SQL, odd_folder)
     both = result.unionByName(RequestLoader(spark, f"{tmp_path}/job").quarantine.read(), allowMissingColumns=True)
-    assert tuples(both, "file_no", "line_no") == tuples(read_table(spark, odd_folder, "request_lines").drop("line_text"))
+    lines = read_table(spark, odd_folder, "request_lines")
+    assert tuples(both, "file_no", "line_no") == tuples(lines, "file_no", "line_no")
 
 
 def test_every_request_for_a_held_item_gets_one_notice(spark, odd_folder, tmp_path):
@@ -87,6 +89,22 @@ def test_instant_sales_are_valid_and_never_taken_back(spark, odd_folder, odd_req
     assert tuples(decided, "seq", "person_id", "item_id") == [row[:3] for row in odd_requests]
 
 
+def test_the_result_follows_arriving_request_files(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "result"
+    inbox.mkdir()
+
+    def catch_up():
+        LiveResult(spark, f"{tmp_path}/job", str(output)).catch_up(stream_file_paths(spark, str(inbox)))
+        return "".join(part.read_text() for part in sorted(output.glob("part-*")))
+
+    (inbox / "week [9].tsv").write_text("a\tw1\na\tw2\n")
+    assert catch_up() == "2\na\tw1\na\tw2\n"
+    (inbox / "week [10].tsv").write_text("b\tw1\n")
+    with stopped_at_commit(3):
+        catch_up()
+    assert catch_up() == "2\na\tw2\nb\tw1\n"
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_folder, odd_requests, tmp_path):
     inbox, job = Inbox(spark, odd_folder, tmp_path, "requests"), ItemDemand(spark, f"{tmp_path}/job")
     query = job.start(*inbox.deliver(0), interval="1 second")

@@ -6,7 +6,7 @@ import pytest
 
 from allotment import read_requests, write_result
 from allotment.operators import audit
-from allotment.plans.review import audit_result_folder
+from allotment.plans.inspection import audit_result_folder
 from allotment.sources.lines import malformed_lines, parse_lines
 from allotment.sources.tables import SALES
 from tests.compare import tuples
