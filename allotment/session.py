@@ -22,10 +22,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Beyond 2,000 shuffle partitions Spark by default records only an average block size, which hides hot ids from
+# adaptive execution. This can only be set before the application starts.
+LAUNCH_SETTINGS = {"spark.shuffle.accurateBlockSkewedFactor": "5"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and whatever the cluster sets win over the recommended settings."""
-    builder = SparkSession.builder.appName("allotment").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("allotment").config(map={**LAUNCH_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -78,9 +78,10 @@ class NetDemand(StreamJob):
         return union_all([asked, withdrawn.select("item_id", F.lit(1).alias("withdrawn"))])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        so_far = self.demand.read(before=label).join(batch.select("item_id").distinct(), "item_id", "left_semi")
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("demand", "withdrawn")]
-        totals = union_all([so_far, batch]).groupBy("item_id").agg(*sums)
+        added = self._adopt(batch.groupBy("item_id").agg(*sums))
+        so_far = self.demand.read(before=label).join(added, "item_id", "left_semi")
+        totals = union_all([so_far, added]).groupBy("item_id").agg(*sums)
         self.demand.merge(totals.withColumn("net_demand", F.col("demand") - F.col("withdrawn")), label=label)
 
     def result(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from allotment.operators.holdings import held_item_notices
+from allotment.rules import PAIR
 from allotment.sources.lines import malformed_lines, parse_lines
 from allotment.sources.tables import LINES, ORDERED_PAIRS
 from allotment.streaming.job import StreamJob
@@ -35,7 +36,7 @@ class HeldItemNotices(StreamJob):
         self._holdings = holdings
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.notices.append(held_item_notices(batch, self._holdings), label)
+        self.notices.append(held_item_notices(self._adopt(batch.select("seq", *PAIR)), self._holdings), label)
 
     def result(self) -> DataFrame:
         return self.notices.read()

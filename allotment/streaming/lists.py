@@ -34,8 +34,9 @@ class PersonView(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.requests.append(batch, label)
-        history = stored(rows_for_keys(self.requests.read(), batch, "person_id"))
-        outdated = rows_for_keys(self.view.read(before=label), batch, "person_id")
+        arrived = self.requests.written_as(label)
+        history = stored(rows_for_keys(self.requests.read(before=label), arrived, "person_id")).union(arrived)
+        outdated = rows_for_keys(self.view.read(before=label), arrived, "person_id")
         self.view.revise(outdated, stored(self.compute(history)), label)
 
     def result(self) -> DataFrame:

@@ -33,11 +33,12 @@ def final_plan(frame, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
-def test_a_lookup_between_two_aggregates_is_split_where_a_plain_join_is_not(lopsided, set_conf, capsys):
+@pytest.mark.parametrize("partitions", [64, 2_500])
+def test_a_lookup_between_two_aggregates_is_split_where_a_plain_join_is_not(lopsided, set_conf, capsys, partitions):
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 64,
+            "spark.sql.shuffle.partitions": partitions,
             "spark.sql.files.minPartitionNum": 8,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
