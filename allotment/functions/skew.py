@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from allotment.functions.sizes import is_small, reads_little, will_be_broadcast
+from allotment.sources.scratch import snapshot
+
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 500_000
+
+_SAMPLED_SHARE = 0.01
+_SLICES_PER_PARTITION = 4
 
 Keys = str | Sequence[str]
 
@@ -18,20 +23,58 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner", at_most: int | None = None) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to ``table``, where no key is. Key types must match.
-
-    Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and no later
-    step leans on the join's partitioning. A plain join on the keys fails that test whenever an aggregate on
-    the same keys comes before or after it. Joining on the keys' hash as well always passes it.
-
-    ``at_most`` is a known bound on the rows of ``table``. If it is low, nothing is shuffled at all.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    how: str = "inner",
+    *,
+    source: DataFrame | None = None,
+    at_most: int | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, where a key may be hot, to ``table``, where none is.
+
+    If both sides are large, a sample of the rows shows which keys are hot. Their rows are salted, that is, spread
+    over slices, and the table's rows for them are copied to every slice. The sample decides only how the work is
+    divided, never the result.
+
+    Args:
+        source: a stored table to sample in place of ``rows``, if those are costly and were derived from it.
+        at_most: a known bound on the rows of a narrow ``table``. If it is low, the table is broadcast.
     """
     keys = _names(keys)
+    source = rows if source is None else source
     if at_most is not None and is_small(at_most):
         return rows.join(F.broadcast(table), keys, how)
-    tag = F.xxhash64(*keys).alias("_key_hash")
-    return rows.select("*", tag).join(table.select("*", tag), ["_key_hash", *keys], how).drop("_key_hash")
+    slices = None if reads_little(source) or will_be_broadcast(table) else _hot_slices(source, keys)
+    if slices is None:
+        return rows.join(table, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+        return side.join(F.broadcast(slices), is_hot, "left").select(*side.columns, salt.alias("_salt"))
+
+    # The salt follows the input partition. That spreads even identical rows, and a retried task repeats it.
+    count = F.coalesce("_slices", F.lit(1))
+    spread = salted(rows, F.spark_partition_id() % count)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_slices(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that overfill a slice and how many they need: a few per shuffle partition at most, or None."""
+    counts = snapshot(
+        rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows")),
+        total=F.zeroifnull(F.sum("_rows")),
+        most=F.zeroifnull(F.max("_rows")),
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(counts.metrics["total"] / (partitions * _SLICES_PER_PARTITION), HOT_KEY_ROWS * _SAMPLED_SHARE)
+    if counts.metrics["most"] <= slice_rows:
+        counts.discard()
+        return None
+    needed = F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices")
+    return counts.rows.where(F.col("_rows") > slice_rows).select(*(F.col(k).alias(f"_hot_{k}") for k in keys), needed)
 
 
 def top_k(rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -55,8 +98,3 @@ def hot_keys(rows: DataFrame, keys: Keys, count_name: str) -> DataFrame:
     counts = rows.groupBy(*keys).agg(F.count("*").alias(count_name))
     busiest = counts.where(F.col(count_name) > HOT_KEY_ROWS).orderBy(F.desc(count_name), *keys)
     return F.broadcast(busiest.limit(MAX_HOT_KEYS))
-
-
-def is_small(row_count: int) -> bool:
-    """Whether this many narrow rows may be broadcast."""
-    return row_count <= MAX_BROADCAST_ROWS

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from allotment.functions.frames import union_all
 from allotment.functions.skew import top_k
 from allotment.operators.allocation import cap_per_person
-from allotment.operators.counts import attach_demand, id_counts, request_pairs
+from allotment.operators.counts import id_counts, item_demand, request_pairs
 from allotment.rules import CAP, PAIR
 from allotment.sources.lines import parse_lines
 from allotment.sources.scratch import stored
@@ -70,7 +70,7 @@ def repair_verdicts(draft: DataFrame, requests: DataFrame, cap: int = CAP) -> Da
     drafted = draft.select(*PAIR).dropna().distinct()
     pairs = stored(drafted.join(request_pairs(requests), list(PAIR), "left").select(*PAIR, "seq"))
     earliest = top_k(pairs.where(F.col("seq").isNotNull()), "item_id", ["seq"], 1)
-    kept = cap_per_person(attach_demand(earliest, requests), cap)
+    kept = cap_per_person(earliest.join(item_demand(requests), "item_id"), cap)
     stages = union_all(rows.select(*PAIR, "seq") for rows in (pairs, earliest, kept))
     verdict = (
         F.when(F.col("seq").isNull(), "not_requested")

@@ -94,7 +94,8 @@ def contested_items(requests: DataFrame) -> DataFrame:
 def contested_requests(requests: DataFrame) -> DataFrame:
     """Every request for a contested item, with the item's demand and the requester's degree."""
     contested = lookup(requests, item_demand(requests).where(F.col("demand") > 1), "item_id")
-    return lookup(contested, person_degree(requests), "person_id").select("seq", *PAIR, "demand", "degree")
+    rows = lookup(contested, person_degree(requests), "person_id", source=requests)
+    return rows.select("seq", *PAIR, "demand", "degree")
 
 
 def demand_concentration(requests: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ def leaders(choices: DataFrame, hops: int = 4) -> DataFrame:
     Following choices ends in two nodes that chose each other. The lower of a walk's last two stops names the
     group, so all nodes within ``hops`` of such a couple agree on their leader.
     """
-    walks = choices.select("node", "choice")
+    walks = hop = choices.select("node", "choice")
     for _ in range(hops - 1):
-        walks = relabel(walks.withColumn("previous", F.col("choice")), "choice", choices.select("node", "choice"))
+        walks = relabel(walks.withColumn("previous", F.col("choice")), {"choice": hop})
     return walks.select("node", F.least("previous", "choice").alias("leader"))
 
 
@@ -43,7 +43,7 @@ def request_components(requests: DataFrame) -> DataFrame:
         rank = F.xxhash64("neighbour", F.lit(len(merges)))
         choices = both_ways(edges, "a", "b").groupBy("node").agg(F.min_by("neighbour", rank).alias("choice"))
         merges.append(stored(leaders(stored(choices))))
-        merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
+        merged = relabel(edges, {"a": merges[-1], "b": merges[-1]}).where(F.col("a") != F.col("b"))
         left = snapshot(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if not left.count:
             break
@@ -51,7 +51,7 @@ def request_components(requests: DataFrame) -> DataFrame:
 
     final = merges.pop()
     while merges:
-        final = relabel(merges.pop(), "leader", final, partial=True)
+        final = relabel(merges.pop(), {"leader": final}, partial=True)
     placed = stored(nodes.members.join(final, "node"))
     markets = placed.groupBy("leader").agg(
         F.min("node").alias("market_id"),

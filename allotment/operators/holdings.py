@@ -70,7 +70,7 @@ def reallocation_changes(
 def held_item_notices(requests: DataFrame, holdings: DataFrame) -> DataFrame:
     """The requests for held items, with the item's first ``holder_id`` and whether it is the asker's ``own_item``."""
     holders = holdings.groupBy("item_id").agg(F.min_by("person_id", "seq").alias("holder_id"))
-    notices = mark_held(lookup(requests, holders, "item_id"), holdings, "own_item")
+    notices = mark_held(stored(lookup(requests.select("seq", *PAIR), holders, "item_id")), holdings, "own_item")
     return notices.select("seq", *PAIR, "holder_id", "own_item")
 
 

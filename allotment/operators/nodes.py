@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from allotment.sources.scratch import Snapshot, snapshot, stored
 SIDES = ("person", "item")
 
 
-def relabel(rows: DataFrame, column: str, mapping: DataFrame, partial: bool = False) -> DataFrame:
-    """Translate ``column`` by a two-column mapping from old to new. A ``partial`` one leaves other values be."""
-    joined = lookup(rows, mapping.toDF(column, "_new"), column, "left")
-    new = F.coalesce("_new", column) if partial else F.col("_new")
-    return joined.select(*(new.alias(name) if name == column else name for name in rows.columns))
+def relabel(rows: DataFrame, mappings: Mapping[str, DataFrame], partial: bool = False) -> DataFrame:
+    """Translate columns, each by a two-column table from old to new. If ``partial``, other values stay as they are."""
+    result = rows
+    for column, mapping in mappings.items():
+        joined = lookup(result, mapping.toDF(column, "_new"), column, "left", source=rows)
+        new = F.coalesce("_new", column) if partial else F.col("_new")
+        result = joined.select(*(new.alias(name) if name == column else name for name in rows.columns))
+    return result
 
 
 class Nodes:
@@ -45,6 +50,5 @@ class Nodes:
         return self._translate(rows, "node", "member_id")
 
     def _translate(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        for side, column in zip(SIDES, PAIR):
-            rows = relabel(rows, column, self.members.where(F.col("side") == side).select(old, new))
-        return rows
+        sides = (self.members.where(F.col("side") == side).select(old, new) for side in SIDES)
+        return relabel(rows, dict(zip(PAIR, sides)))

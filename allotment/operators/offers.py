@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup, top_k
 from allotment.operators.allocation import allocate
-from allotment.operators.counts import attach_demand, request_pairs
+from allotment.operators.counts import item_demand, request_pairs
 from allotment.rules import ANCHORED, CAP, PAIR, require_cap
 from allotment.sources.scratch import Snapshot, snapshot, stored
 
@@ -37,8 +37,9 @@ def open_requests(requests: DataFrame, sales: DataFrame | None, cap: int) -> Dat
 def _strike(pairs: DataFrame, sales: DataFrame) -> DataFrame:
     unsold = lookup(pairs, sales.select("item_id"), "item_id", "left_anti")
     taken = sales.groupBy("person_id").agg(F.count("*").alias("taken"))
-    rows = lookup(unsold, taken, "person_id", "left").withColumn("room", F.col("room") - F.zeroifnull("taken"))
-    return rows.where(F.col("room") > 0).select(*pairs.columns)
+    rows = lookup(unsold, taken, "person_id", "left", source=pairs)
+    room_left = F.col("room") - F.zeroifnull("taken")
+    return rows.where(room_left > 0).withColumn("room", room_left).select(*pairs.columns)
 
 
 def accept(offers: DataFrame, order: Sequence[Column | str], cap: int) -> DataFrame:
@@ -81,7 +82,8 @@ def refill_unsold(allocation: DataFrame, requests: DataFrame, cap: int = CAP) ->
         return accept(top_k(pairs, "item_id", [F.desc("room"), "person_id"], 1), ["demand", "item_id"], cap)
 
     given = stored(allocation.select("item_id", "person_id"))
-    pairs = attach_demand(open_requests(requests.select(*PAIR), given, cap).distinct(), requests)
+    unsettled = open_requests(requests.select(*PAIR), given, cap).distinct()
+    pairs = lookup(unsettled, item_demand(requests), "item_id", source=requests)
     added = sell_in_passes(snapshot(pairs), choose).sales.select("item_id", "person_id", "pass_no")
     return given.withColumn("sale_round", F.lit(0).cast("bigint")).union(added)
 

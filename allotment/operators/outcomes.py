@@ -50,7 +50,7 @@ def stranded_items(requests: DataFrame, cap: int = CAP, policy: str = ANCHORED)
     requesters = lookup(requests.select(*PAIR), stranded, "item_id").distinct()
     full = full_persons(outcomes, cap).withColumn("is_full", F.lit(True))
     with_room = F.count_if(F.col("is_full").isNull()).alias("requesters_with_room")
-    return lookup(requesters, full, "person_id", "left").groupBy(*stranded.columns).agg(with_room)
+    return lookup(requesters, full, "person_id", "left", source=requests).groupBy(*stranded.columns).agg(with_room)
 
 
 def item_waitlists(requests: DataFrame, length: int = 3, cap: int = CAP, policy: str = ANCHORED) -> DataFrame:
@@ -58,7 +58,7 @@ def item_waitlists(requests: DataFrame, length: int = 3, cap: int = CAP, policy:
     baskets = allocate(requests, cap, policy).groupBy("person_id").agg(F.collect_list("item_id").alias("basket"))
     basket = F.coalesce("basket", F.array())
     waiting = (
-        lookup(request_pairs(requests), baskets, "person_id", "left")
+        lookup(request_pairs(requests), baskets, "person_id", "left", source=requests)
         .withColumn("items_bought", F.size(basket).cast("bigint"))
         .where((F.col("items_bought") < cap) & ~F.array_contains(basket, F.col("item_id")))
     )

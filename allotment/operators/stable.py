@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup, top_k
-from allotment.operators.counts import attach_demand, pairs_with_degree, request_pairs
+from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
 from allotment.operators.offers import accept, open_requests
 from allotment.rules import CAP, PAIR
 from allotment.sources.scratch import Snapshot, snapshot
@@ -43,7 +43,7 @@ def _still_open(pairs: DataFrame, held: DataFrame, person_rank: Column) -> DataF
     )
     unsold = lookup(pairs, held.where("is_final").select("item_id"), "item_id", "left_anti")
     return (
-        lookup(unsold, persons, "person_id", "left")
+        lookup(unsold, persons, "person_id", "left", source=pairs)
         .where(F.col("cutoff").isNull() | (person_rank <= F.col("cutoff")))
         .withColumn("room", F.col("room") - F.zeroifnull("taken"))
         .select(*pairs.columns)
@@ -67,8 +67,8 @@ def allocate_with_reoffers(requests: DataFrame, cap: int = CAP) -> DataFrame:
     """
     item_rank = F.struct("degree", "seq")
     person_rank = F.struct("demand", F.bitwise_not("seq").alias("lateness"))
-    ranked = attach_demand(pairs_with_degree(requests), requests).select(*PAIR, "seq", "degree", "demand")
-    pairs = snapshot(open_requests(ranked, None, cap))
+    ranked = lookup(pairs_with_degree(requests), item_demand(requests), "item_id", source=requests)
+    pairs = snapshot(open_requests(ranked.select(*PAIR, "seq", "degree", "demand"), None, cap))
     sales = deferred_acceptance(pairs, item_rank, person_rank, cap).select(*PAIR, "seq", "degree")
     rivals = pairs.rows.select("item_id", item_rank.alias("rival_rank"))
     asked = lookup(rivals, sales, "item_id").where(F.col("rival_rank") <= item_rank)

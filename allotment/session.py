@@ -11,10 +11,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits the join partitions of hot ids; see ``functions.skew.lookup``.
+    # Loops shrink their data from pass to pass, and adaptive execution shrinks their shuffles with it.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Late rows always count, so stream state never expires and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,14 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Beyond 2,000 shuffle partitions Spark by default records only an average block size, which hides hot ids from
-# adaptive execution. This can only be set before the application starts.
-LAUNCH_SETTINGS = {"spark.shuffle.accurateBlockSkewedFactor": "5"}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and whatever the cluster sets win over the recommended settings."""
-    builder = SparkSession.builder.appName("allotment").config(map={**LAUNCH_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("allotment").config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

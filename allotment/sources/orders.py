@@ -14,7 +14,7 @@ def order_requests(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """One request per distinct order, line number and part, in that order. Incomplete lines are left out."""
     lines = lineitem.select(*_LINE_KEY).dropna().distinct()
     customers = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey").dropna()
-    return lookup(lines, customers, "l_orderkey").select(
+    return lookup(lines, customers, "l_orderkey", source=lineitem).select(
         F.struct(*_LINE_KEY).alias("seq"),
         F.concat(F.lit("p"), F.col("o_custkey").cast("string")).alias("person_id"),
         F.concat(F.lit("w"), F.col("l_partkey").cast("string")).alias("item_id"),

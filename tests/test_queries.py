@@ -14,6 +14,10 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+SETTINGS = {
+    "as small": {},
+    "as large": {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False},
+}
 ROWS_WITHOUT_INPUT = {
     "bracket_maximum_sales": [(0, 0, 0)],
     "optimality_gap_by_cap": [(cap, 0, 0, 0, 0) for cap in range(1, 6)],
@@ -26,9 +30,12 @@ def run_side_by_side(spark, folder, names) -> dict[str, Future]:
         return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
 
-@pytest.fixture(scope="module")
-def on_odd_tables(spark, odd_folder):
-    return run_side_by_side(spark, odd_folder, STATEMENTS)
+@pytest.fixture(scope="module", params=SETTINGS)
+def on_odd_tables(spark, odd_folder, request):
+    session = spark.newSession()
+    for name, value in SETTINGS[request.param].items():
+        session.conf.set(name, value)
+    return run_side_by_side(session, odd_folder, STATEMENTS)
 
 
 @pytest.fixture(scope="module")

@@ -33,23 +33,32 @@ def final_plan(frame, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("partitions", [64, 2_500])
-def test_a_lookup_between_two_aggregates_is_split_where_a_plain_join_is_not(lopsided, set_conf, capsys, partitions):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": partitions,
-            "spark.sql.files.minPartitionNum": 8,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-        }
-    )
-    demand = item_demand(lopsided)
-    plain, safe = (
-        final_plan(joined.groupBy("item_id").agg(F.max(F.col("seq") % F.col("demand"))), capsys)
-        for joined in (lopsided.join(demand, "item_id"), skew.lookup(lopsided, demand, "item_id"))
-    )
-    assert "skew=true" in safe and "skew=true" not in plain
+@pytest.fixture
+def large_data(set_conf):
+    """Make Spark treat every table as large, and leave hot keys to the library."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+
+
+def busiest_task_share(rows) -> float:
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("hot_value", ["hit", None])
+def test_a_lookup_spreads_a_hot_key_that_a_plain_join_heaps_up(lopsided, large_data, set_conf, hot_value):
+    set_conf({"spark.sql.shuffle.partitions": 64, "spark.sql.files.minPartitionNum": 8})
+    rows, demand = lopsided.select("item_id").replace("hit", hot_value), item_demand(lopsided)
+    keep_join = F.col("demand").isNull() | (F.col("demand") > 0)
+    assert busiest_task_share(rows.join(demand, "item_id", "left").where(keep_join)) > 1 / 3
+    assert busiest_task_share(skew.lookup(rows, demand, "item_id", "left").where(keep_join)) < 1 / 10
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("keys", [["item_id"], ["person_id", "item_id"]])
+def test_a_salted_lookup_returns_the_rows_of_a_plain_join(lopsided, large_data, how, keys):
+    rows = lopsided.withColumn("person_id", F.expr("elt(int(seq % 4) + 1, 'kiosk', 'till', NULL, person_id)"))
+    table = rows.where("seq % 5 = 0 AND person_id <> 'till'").groupBy(*keys).count()
+    assert tuples(skew.lookup(rows, table, keys, how)) == tuples(rows.join(table, keys, how))
 
 
 def test_the_quick_rule_stays_in_the_jvm_and_trims_groups_before_shuffling(spark, odd_folder, capsys):
