@@ -21,7 +21,8 @@ from allotment.session import build_session
 from allotment.sources.scratch import scratch_path, write_measured
 from allotment.sources.store import StoredTable
 from allotment.sources.tables import ORDERED_PAIRS
-from allotment.sources.text_files import read_requests
+from allotment.sources.text_files import read_requests, stream_file_paths
+from allotment.streaming.sales import LiveResult
 
 Totals = dict[str, int]
 
@@ -42,7 +43,7 @@ def _maximize(spark: SparkSession, args: argparse.Namespace) -> Totals:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Totals:
     """Append request files to a lasting store."""
-    return files.load_request_files(args.input, _request_store(spark, args.store))._asdict()
+    return files.load_request_files(args.input, _request_store(spark, args.store), args.load_id)._asdict()
 
 
 def _reallocate(spark: SparkSession, args: argparse.Namespace) -> Totals:
@@ -54,6 +55,13 @@ def _reallocate(spark: SparkSession, args: argparse.Namespace) -> Totals:
     return sales.agg(F.count("*").alias("items_sold"), F.count_if("held_before").alias("held_before")).first().asDict()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> Totals:
+    """Keep the result current while request files arrive in a folder."""
+    job = LiveResult(spark, args.store, args.output, args.cap, args.policy)
+    job.start(stream_file_paths(spark, args.input), interval=args.interval).awaitTermination()
+    return {"items_sold": job.result().count()}
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Totals:
     """Check a folder of results against request files; exit with 1 if any is invalid."""
     findings = audit_result_folder(args.results, read_requests(spark, args.input).requests, args.cap)
@@ -88,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
         "folder": {"help": "folder that holds requests.parquet and the other input tables"},
         "name": {"choices": names, "metavar": "name", "help": ", ".join(names)},
         "--tables": {"help": "folder that keeps the run's tables (default: scratch space)"},
+        "--load-id": {"help": "name under which the load is stored once (default: a fingerprint of the files)"},
+        "--interval": {"help": "time between batches, such as '5 minutes' (default: catch up once and end)"},
         "--cap": {"type": _cap, "default": CAP, "help": "most items per person (default: %(default)s)"},
         "--policy": {"choices": POLICIES, "default": ANCHORED, "help": "how winners are chosen"},
         "--single-file": {"action": "store_true", "help": "write one file instead of a folder of parts"},
@@ -95,8 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Totals], str]] = {
         "allocate": (_allocate, "input output --tables --cap --policy --single-file"),
         "maximize": (_maximize, "input output --tables --cap --single-file"),
-        "load": (_load, "input store"),
+        "load": (_load, "input store --load-id"),
         "reallocate": (_reallocate, "input store output --cap --policy --single-file"),
+        "watch": (_watch, "input store output --interval --cap --policy"),
         "audit": (_audit, "input results report --cap"),
         "query": (_query, "name folder report"),
     }

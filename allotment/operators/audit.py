@@ -87,7 +87,7 @@ def audit_results(lines: DataFrame, requests: DataFrame, cap: int = CAP, file: s
     A file is valid if its first line states the number of pair lines and all fault counts are 0.
     """
     is_count = (F.col("line_no") == 1) & F.col("line_text").rlike(_COUNT_LINE)
-    pair_lines = parse_lines(lines)
+    pair_lines = stored(parse_lines(lines))
     pairs = pair_lines.groupBy(file, *PAIR).agg(F.count("*").alias("unrequested"))
 
     def crowded(field: str, limit: int, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ def relabel(rows: DataFrame, mappings: Mapping[str, DataFrame], partial: bool =
 
 
 class Nodes:
-    """A number for every person and item: the integer ``seq`` of its first request.
+    """A number for every person and item: the ``seq`` of its first request.
 
     That is unique within a side and the same on every run, and a person and an item share a number only if
     they are linked. ``members`` lists them as ``side, member_id, node``.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from allotment.functions.numbering import number_rows
 from allotment.operators import allocation, offers, stable
 from allotment.operators.counts import rows_for_keys
 from allotment.plans import allocate, staged
@@ -24,6 +25,17 @@ def allocate_requests(spark: SparkSession, folder: str) -> DataFrame:
 ALLOCATE_REQUESTS_SQL = f"SELECT * FROM {sql.SALES}"
 
 
+def sort_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales with their ``place`` in the result file's order: by person, then item."""
+    sales = allocation.allocate(read_table(spark, folder, "requests")).select(*PAIR)
+    return number_rows(sales, PAIR, "place")
+
+
+SORT_ALLOCATION_SQL = f"""
+SELECT person_id, item_id, row_number() OVER (ORDER BY person_id, item_id) AS place FROM {sql.SALES}
+"""
+
+
 def item_winners(spark: SparkSession, folder: str) -> DataFrame:
     """One requester for every item, before any cap."""
     return allocation.item_winners(read_table(spark, folder, "requests"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from allotment.sources.filesystem import Location
+
 ORDERED_PAIRS = "seq BIGINT, person_id STRING, item_id STRING"
 LINES = "file_no BIGINT, line_no BIGINT, line_text STRING"
 DEMAND = "item_id STRING, demand BIGINT"
@@ -33,6 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` as a stream of the files that it holds now or gains later."""
+    if not Location(spark, f"{folder}/{name}.parquet").exists():
+        raise FileNotFoundError(f"no table {name}.parquet in {folder}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. The braces make a pattern, so that a lone file works too.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

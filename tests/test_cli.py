@@ -33,6 +33,14 @@ def test_a_lasting_store(run):
     assert run("reallocate @in.tsv @store @result --cap 1") == (0, {"items_sold": 4, "held_before": 0})
 
 
+def test_watching_a_folder(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "empty.tsv").touch()
+    assert run("watch @inbox @store @result") == (0, {"items_sold": 0})
+    (tmp_path / "inbox" / "week.tsv").write_text((tmp_path / "in.tsv").read_text())
+    assert run("watch @inbox @store @result") == (0, {"items_sold": 9})
+
+
 def test_a_ready_made_query(run, sample_folder):
     assert run(f"query approx_demand_quantiles {sample_folder} @report") == (0, {"count": 12})
 

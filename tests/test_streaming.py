@@ -105,6 +105,11 @@ def test_the_result_follows_arriving_request_files(spark, tmp_path):
     assert catch_up() == "2\na\tw2\nb\tw1\n"
 
 
+def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "requests")
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_folder, odd_requests, tmp_path):
     inbox, job = Inbox(spark, odd_folder, tmp_path, "requests"), ItemDemand(spark, f"{tmp_path}/job")
     query = job.start(*inbox.deliver(0), interval="1 second")
