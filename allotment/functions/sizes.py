@@ -18,9 +18,14 @@ def reads_little(rows: DataFrame) -> bool:
     return all(tables.apply(n).stats().sizeInBytes() <= limit for n in range(tables.size()))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size; for a stored table, that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark judges ``rows`` small enough to broadcast them of its own accord."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

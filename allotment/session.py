@@ -32,3 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A second session with the same settings but another number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
