@@ -1,8 +1,8 @@
-"""Whether data is small, told without running a job. Spark's own limit for broadcasts sets the measure."""
+"""Sizes that are known without running a job. Spark's own limit for broadcasts says what is small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -28,5 +28,11 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle writes, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from allotment.functions.sizes import is_small, reads_little, will_be_broadcast
+from allotment.functions.sizes import is_small, reads_little, shuffle_partitions, will_be_broadcast
 from allotment.sources.scratch import snapshot
 
+# A key with this many rows or fewer is never treated as hot.
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 10_000
 
@@ -68,7 +69,7 @@ def _hot_slices(rows: DataFrame, keys: list[str]) -> DataFrame | None:
         total=F.zeroifnull(F.sum("_rows")),
         most=F.zeroifnull(F.max("_rows")),
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     slice_rows = max(counts.metrics["total"] / (partitions * _SLICES_PER_PARTITION), HOT_KEY_ROWS * _SAMPLED_SHARE)
     if counts.metrics["most"] <= slice_rows:
         counts.discard()

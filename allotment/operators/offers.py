@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup, top_k
@@ -109,16 +109,22 @@ def peel_sure_sales(requests: DataFrame, cap: int = CAP) -> DataFrame:
     A person with at most ``cap`` items left on their list can take them all, so selling those shuts out
     nothing; the lowest id gets an item that several claim. That shortens other lists in turn. Items that are
     never claimed form the hard core of the market and have nulls.
-    """
-
-    def choose(pairs: DataFrame) -> DataFrame:
-        short_lists = pairs.groupBy("person_id").count().where(F.col("count") <= cap)
-        claims = lookup(pairs, short_lists, "person_id", "left_semi")
-        return claims.groupBy("item_id").agg(F.min("person_id").alias("person_id"))
 
-    pairs = snapshot(open_requests(requests.select(*PAIR).distinct(), None, cap))
-    sales = sell_in_passes(pairs, choose).sales.withColumnRenamed("pass_no", "peel_round")
-    return with_unsold_items(sales, requests)
+    The core is large and there are many passes, so each looks only at the lists that the last one shortened.
+    """
+    require_cap(cap)
+    pairs = lists = stored(requests.select(*PAIR).distinct())
+    passes: list[Snapshot] = []
+    while True:
+        length = F.count("*").over(Window.partitionBy("person_id"))
+        heads = top_k(lists, "person_id", ["item_id"], cap + 1).withColumn("length", length)
+        sales = heads.where(F.col("length") <= cap).groupBy("item_id").agg(F.min("person_id").alias("person_id"))
+        passes.append(snapshot(sales.withColumn("peel_round", F.lit(len(passes) + 1).cast("bigint"))))
+        if not passes[-1].count:
+            return with_unsold_items(Snapshot.union(passes), requests)
+        shortened = stored(lookup(pairs, passes[-1].rows, "item_id", "left_semi").select("person_id").distinct())
+        theirs = lookup(pairs, shortened, "person_id", "left_semi")
+        lists = lookup(theirs, Snapshot.union(passes), "item_id", "left_anti", source=pairs)
 
 
 def with_unsold_items(sales: DataFrame, requests: DataFrame) -> DataFrame:

@@ -8,19 +8,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allotment.functions.sizes import shuffle_partitions
 from allotment.functions.text import SEPARATOR
 from allotment.rules import PAIR
 from allotment.sources.filesystem import Location
 
+# Spark numbers part files with five digits; any more would not sort by name.
+_MAX_PARTS = 100_000
+
 # What a finished or broken-off write of text leaves in its folder, checksums included.
 _RESULT_ENTRY = re.compile(r"\.?(part-.*\.txt|_SUCCESS|_temporary)(\.crc)?")
 
 
-def result_text(allocation: DataFrame) -> DataFrame:
+def result_text(allocation: DataFrame, max_parts: int = _MAX_PARTS) -> DataFrame:
     """The lines of the result in order. Ids sort by their UTF-8 bytes and are never quoted or trimmed."""
     count_line = allocation.agg(F.count("*").cast("string").alias("value"))
     pairs = allocation.select(*PAIR).unionByName(count_line, allowMissingColumns=True)
-    ordered = pairs.orderBy(*(F.asc_nulls_first(name) for name in PAIR))
+    order = [F.asc_nulls_first(name) for name in PAIR]
+    if shuffle_partitions(allocation.sparkSession) > max_parts:
+        ordered = pairs.repartitionByRange(max_parts, *order).sortWithinPartitions(*order)
+    else:
+        ordered = pairs.orderBy(*order)
     return ordered.select(F.coalesce("value", F.concat_ws(SEPARATOR, *PAIR)).alias("value"))
 
 
@@ -31,11 +39,10 @@ def write_result(allocation: DataFrame, path: str, single_file: bool = False) ->
     ``single_file`` it becomes one file, which one task has to write; keep that for results of modest size.
     """
     require_result_path(allocation.sparkSession, path, single_file)
-    text = result_text(allocation)
     if single_file:
-        _write_single_file(text, path)
+        _write_single_file(result_text(allocation, max_parts=1), path)
     else:
-        text.write.mode("overwrite").text(path, compression="none", lineSep="\n")
+        result_text(allocation).write.mode("overwrite").text(path, compression="none", lineSep="\n")
 
 
 def require_result_path(spark: SparkSession, path: str, single_file: bool) -> None:
@@ -56,7 +63,7 @@ def _write_single_file(text: DataFrame, path: str) -> None:
     staging_path = f"{path}.{uuid.uuid4().hex}.staging"
     staging = Location(spark, staging_path)
     try:
-        text.coalesce(1).write.option("maxRecordsPerFile", 0).text(staging_path, "none", lineSep="\n")
+        text.write.option("maxRecordsPerFile", 0).text(staging_path, "none", lineSep="\n")
         (part,) = [entry for entry in staging.entries() if entry.startswith("part-")]
         Location(spark, f"{staging_path}/{part}").move_onto(Location(spark, path))
     finally:

@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from allotment.functions.frames import union_all
 from allotment.rules import PAIR
+from allotment.sources.store import StoredTable
 from allotment.sources.tables import DEMAND
 from allotment.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
 
 
+def _upsert(table: StoredTable, batch: DataFrame, label: str) -> None:
+    if label in table.labels:
+        # Spark's state advances only while a batch is computed, so even a batch that is already stored must run.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.merge(batch, label=label)
+
+
 class ItemDemand(StreamJob):
     """Keep ``item_id, demand, contested, first_person_id``; each batch writes only the items that it touches."""
 
@@ -29,7 +38,7 @@ class ItemDemand(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.demand.merge(batch.withColumn("contested", F.col("demand") > 1), label=label)
+        _upsert(self.demand, batch.withColumn("contested", F.col("demand") > 1), label)
 
     def result(self) -> DataFrame:
         return self.demand.read()
@@ -55,7 +64,7 @@ class DailyDemand(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.days.merge(batch, label=label)
+        _upsert(self.days, batch, label)
 
     def result(self) -> DataFrame:
         return self.days.read()

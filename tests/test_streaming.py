@@ -1,10 +1,11 @@
-"""The streaming jobs with rows out of order, several batches, and a stop in the middle of one."""
+"""The streaming jobs with rows out of order, several batches, and stops in the middle of one."""
 
 import random
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from allotment.queries import streams
 from allotment.sources.tables import read_table, stream_table
@@ -37,11 +38,23 @@ class Inbox:
         return [stream_table(self._spark, str(self._folder), name, files_per_batch=1) for name in self._tables]
 
 
-def run_with_a_stop(open_job, inbox, stop_at):
-    """Run a first batch, stop the second at its ``stop_at``-th table change, then restart and finish."""
+def run_with_stops(open_job, inbox, stop_at):
+    """Run three batches. The second stops at its ``stop_at``-th table change, then again after its last."""
     after_first = tuples(open_job().catch_up(*inbox.deliver(0)))
+    second = inbox.deliver(1)
     with stopped_at_commit(stop_at):
-        open_job().catch_up(*inbox.deliver(1))
+        open_job().catch_up(*second)
+
+    job = open_job()
+    apply = job.apply
+
+    def apply_and_stop(batch, label):
+        apply(batch, label)
+        raise OSError("stopped before Spark records the batch")
+
+    job.apply = apply_and_stop
+    with pytest.raises(StreamingQueryException, match="stopped before Spark"):
+        job.catch_up(*second)
     return after_first, open_job().catch_up(*inbox.deliver(2))
 
 
@@ -59,13 +72,13 @@ def run_with_a_stop(open_job, inbox, stop_at):
 )
 def test_the_final_table_equals_the_batch_result(spark, odd_folder, tmp_path, job, tables, stop_at, statement):
     inbox = Inbox(spark, odd_folder, tmp_path, *tables)
-    _, result = run_with_a_stop(lambda: job(spark, f"{tmp_path}/job"), inbox, stop_at)
+    _, result = run_with_stops(lambda: job(spark, f"{tmp_path}/job"), inbox, stop_at)
     assert_matches_sql(result, statement, odd_folder)
 
 
 def test_every_line_lands_in_exactly_one_table(spark, odd_folder, tmp_path):
     inbox = Inbox(spark, odd_folder, tmp_path, "request_lines")
-    _, result = run_with_a_stop(lambda: RequestLoader(spark, f"{tmp_path}/job"), inbox, 2)
+    _, result = run_with_stops(lambda: RequestLoader(spark, f"{tmp_path}/job"), inbox, 2)
     assert_matches_sql(result, streams.STREAM_LOAD_REQUESTS_SQL, odd_folder)
     both = result.unionByName(RequestLoader(spark, f"{tmp_path}/job").quarantine.read(), allowMissingColumns=True)
     lines = read_table(spark, odd_folder, "request_lines")
@@ -74,13 +87,13 @@ def test_every_line_lands_in_exactly_one_table(spark, odd_folder, tmp_path):
 
 def test_every_request_for_a_held_item_gets_one_notice(spark, odd_folder, tmp_path):
     holdings, inbox = read_table(spark, odd_folder, "holdings"), Inbox(spark, odd_folder, tmp_path, "requests")
-    _, result = run_with_a_stop(lambda: HeldItemNotices(spark, f"{tmp_path}/job", holdings), inbox, 1)
+    _, result = run_with_stops(lambda: HeldItemNotices(spark, f"{tmp_path}/job", holdings), inbox, 1)
     assert_matches_sql(result, streams.STREAM_HELD_ITEM_REQUESTS_SQL, odd_folder)
 
 
 def test_instant_sales_are_valid_and_never_taken_back(spark, odd_folder, odd_requests, tmp_path):
     inbox = Inbox(spark, odd_folder, tmp_path, "requests")
-    after_first, result = run_with_a_stop(lambda: InstantSales(spark, f"{tmp_path}/job"), inbox, 2)
+    after_first, result = run_with_stops(lambda: InstantSales(spark, f"{tmp_path}/job"), inbox, 2)
     assert_maximal(valid_sales(result, odd_requests), odd_requests)
     assert {row for row in after_first if row[1] is not None} <= set(tuples(result))
     assert tuples(result, "item_id") == sorted({(row.item_id,) for row in odd_requests})
