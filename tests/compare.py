@@ -1,10 +1,11 @@
-"""Ways to look at results."""
+"""Ways to get results and to look at them."""
 
 from __future__ import annotations
 
 import contextlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from unittest import mock
 
 import duckdb
@@ -16,6 +17,12 @@ from allotment.sources.filesystem import Location
 from allotment.sources.tables import SCHEMAS
 
 
+def side_by_side(run: Callable, cases: Iterable) -> dict[object, Future]:
+    """Finish ``run(case)`` for all cases at once. Small jobs mostly wait for the scheduler, so this saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()

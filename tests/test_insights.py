@@ -11,7 +11,7 @@ from allotment.operators import forecast, graph, recommend, similarity, sketches
 from allotment.queries import demand, insights
 from allotment.sources.tables import SALES
 from tests import brute_force
-from tests.compare import tuples
+from tests.compare import side_by_side, tuples
 from tests.inputs import Request, frame, read_requests
 
 
@@ -20,6 +20,20 @@ def sample_requests(sample_folder):
     return read_requests(sample_folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_folder):
+    queries = [
+        insights.request_components,
+        insights.taste_segments,
+        insights.recommend_items,
+        insights.suggest_buyers_for_unsold,
+        demand.approx_load_sizes,
+        demand.approx_hot_keys,
+        demand.approx_demand_quantiles,
+    ]
+    return side_by_side(lambda query: query(spark, odd_folder), queries)
+
+
 def expected_components(requests):
     expected = []
     for market in brute_force.components(requests):
@@ -28,8 +42,8 @@ def expected_components(requests):
     return sorted(expected)
 
 
-def test_components(spark, odd_folder, odd_requests):
-    assert tuples(insights.request_components(spark, odd_folder)) == expected_components(odd_requests)
+def test_components(results, odd_requests):
+    assert tuples(results[insights.request_components].result()) == expected_components(odd_requests)
 
 
 def test_a_market_that_is_one_long_chain(spark):
@@ -37,8 +51,8 @@ def test_a_market_that_is_one_long_chain(spark):
     assert tuples(graph.request_components(frame(spark, rows))) == expected_components(rows)
 
 
-def test_segments_have_high_modularity(spark, odd_folder, odd_requests):
-    rows = tuples(insights.taste_segments(spark, odd_folder))
+def test_segments_have_high_modularity(results, odd_requests):
+    rows = tuples(results[insights.taste_segments].result())
     assert [row[:2] for row in rows] == [row[:2] for row in expected_components(odd_requests)]
     segment = {row[:2]: row[2] for row in rows}
     ends = [(segment["person", r.person_id], segment["item", r.item_id]) for r in brute_force.first_rows(odd_requests)]
@@ -48,12 +62,12 @@ def test_segments_have_high_modularity(spark, odd_folder, odd_requests):
     assert fmean(a == b for a, b in ends) - by_chance >= 0.7
 
 
-def test_recommendations_beat_the_best_sellers(spark, odd_folder, odd_requests):
+def test_recommendations_beat_the_best_sellers(results, odd_requests):
     lists = brute_force.grouped((row.person_id, row.item_id) for row in brute_force.first_rows(odd_requests))
     held_out = {person: items.pop() for person, items in lists.items() if len(items) > 1}
     popularity = Counter(item for items in lists.values() for item in items)
     best_sellers = sorted(popularity, key=lambda item: (-popularity[item], item))
-    rows = tuples(insights.recommend_items(spark, odd_folder))
+    rows = tuples(results[insights.recommend_items].result())
     picks = brute_force.grouped((person, item) for person, _, item in rows)
 
     assert [row[:2] for row in rows] == [(person, place) for person in sorted(held_out) for place in range(1, 6)]
@@ -82,8 +96,8 @@ def test_unsold_items_are_offered_within_their_tasting_group(spark):
     assert set(Counter(person for _, person in offers + sales).values()) == {3}
 
 
-def test_suggested_buyers_never_listed_the_item(spark, odd_folder, odd_requests):
-    offers = tuples(insights.suggest_buyers_for_unsold(spark, odd_folder))
+def test_suggested_buyers_never_listed_the_item(results, odd_requests):
+    offers = tuples(results[insights.suggest_buyers_for_unsold].result())
     assert 0 < len(offers) == len({item for item, _, _ in offers})
     assert not {offer[:2] for offer in offers} & {(row.item_id, row.person_id) for row in odd_requests}
     assert all(0 < affinity <= 1 for _, _, affinity in offers)
@@ -116,8 +130,8 @@ def test_success_is_predicted_better_than_by_the_overall_rate(spark, sample_fold
     assert early == [(seq, chance) for seq, _, chance in rows[:-150]]
 
 
-def test_load_sizes_are_close(spark, odd_folder, odd_requests):
-    rows = tuples(demand.approx_load_sizes(spark, odd_folder))
+def test_load_sizes_are_close(results, odd_requests):
+    rows = tuples(results[demand.approx_load_sizes].result())
     assert [row[:2] for row in rows] == sorted(Counter(row.load_no for row in odd_requests).items())
     for load_no, _, *estimates in rows:
         load = {row[1:3] for row in odd_requests if row.load_no == load_no}
@@ -134,8 +148,8 @@ def assert_hot_ids(found, requests):
     assert all(counts[key] >= tolerance >= abs(estimate - counts[key]) for key, estimate in estimates.items())
 
 
-def test_hot_ids(spark, odd_folder, odd_requests):
-    assert_hot_ids(demand.approx_hot_keys(spark, odd_folder), odd_requests)
+def test_hot_ids(results, odd_requests):
+    assert_hot_ids(results[demand.approx_hot_keys].result(), odd_requests)
 
 
 def test_hot_ids_when_the_sketch_overflows(spark):
@@ -145,8 +159,8 @@ def test_hot_ids_when_the_sketch_overflows(spark):
     assert_hot_ids(sketches.hot_ids(frame(spark, rows).coalesce(2)), rows)
 
 
-def test_quantiles_lie_near_their_rank(spark, odd_folder, odd_requests):
-    rows = tuples(demand.approx_demand_quantiles(spark, odd_folder))
+def test_quantiles_lie_near_their_rank(results, odd_requests):
+    rows = tuples(results[demand.approx_demand_quantiles].result())
     assert len(rows) == 12
     for measure, per_mille, estimate in rows:
         values = sorted(Counter(r.item_id if measure == "demand" else r.person_id for r in odd_requests).values())

@@ -1,26 +1,29 @@
 """The allocations that take several passes, against one-at-a-time versions."""
 
+import pytest
+
 from allotment.operators import offers, stable
 from allotment.queries import allocation, maximum
 from tests import brute_force
-from tests.compare import tuples
+from tests.compare import side_by_side, tuples
 from tests.inputs import frame, shorthand, small_markets
 
-
-def test_refill(spark, odd_folder, odd_requests):
-    assert tuples(allocation.refill_unsold(spark, odd_folder)) == brute_force.refill(odd_requests)
-
-
-def test_first_come(spark, odd_folder, odd_requests):
-    assert tuples(allocation.allocate_first_come(spark, odd_folder)) == brute_force.first_come(odd_requests)
+PLAIN_VERSIONS = {
+    maximum.peel_sure_sales: brute_force.peel,
+    allocation.refill_unsold: brute_force.refill,
+    allocation.allocate_first_come: brute_force.first_come,
+    allocation.allocate_with_reoffers: brute_force.reoffers,
+}
 
 
-def test_reoffers(spark, odd_folder, odd_requests):
-    assert tuples(allocation.allocate_with_reoffers(spark, odd_folder)) == brute_force.reoffers(odd_requests)
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, odd_folder):
+    return side_by_side(lambda query: tuples(query(spark, odd_folder)), PLAIN_VERSIONS)
 
 
-def test_peeling(spark, odd_folder, odd_requests):
-    assert tuples(maximum.peel_sure_sales(spark, odd_folder)) == brute_force.peel(odd_requests)
+@pytest.mark.parametrize("query", PLAIN_VERSIONS)
+def test_query_equals_its_plain_version(on_odd_tables, odd_requests, query):
+    assert on_odd_tables[query].result() == PLAIN_VERSIONS[query](odd_requests)
 
 
 def test_refill_sells_the_item_that_the_cap_cut(spark):

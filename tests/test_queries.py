@@ -1,12 +1,11 @@
 """Every query against its SQL statement, and on tables without rows."""
 
 import inspect
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from allotment.queries import find_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, side_by_side
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -24,23 +23,17 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def run_side_by_side(spark, folder, names) -> dict[str, Future]:
-    """Small queries mostly wait for the scheduler, so running them together saves minutes."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
-
-
 @pytest.fixture(scope="module", params=SETTINGS)
 def on_odd_tables(spark, odd_folder, request):
     session = spark.newSession()
     for name, value in SETTINGS[request.param].items():
         session.conf.set(name, value)
-    return run_side_by_side(session, odd_folder, STATEMENTS)
+    return side_by_side(lambda name: QUERIES[name](session, odd_folder).toArrow(), STATEMENTS)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, empty_folder):
-    return run_side_by_side(spark, empty_folder, QUERIES)
+    return side_by_side(lambda name: QUERIES[name](spark, empty_folder).toArrow(), QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -2,6 +2,7 @@
 
 import random
 import time
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,23 @@ from allotment.streaming.demand import DailyDemand, ItemDemand, NetDemand
 from allotment.streaming.intake import HeldItemNotices, RequestLoader
 from allotment.streaming.lists import ListLimitFlags, Sittings
 from allotment.streaming.sales import InstantSales, LiveResult, ProvisionalAllocation
-from tests.compare import assert_matches_sql, assert_maximal, stopped_at_commit, tuples, valid_sales
+from tests.compare import assert_matches_sql, assert_maximal, side_by_side, stopped_at_commit, tuples, valid_sales
 
 DELIVERIES = 3
 
+# Each job's input tables, the table that it changes last in a batch, and the SQL for its final result.
+JOBS = {
+    ProvisionalAllocation: (["requests"], "allocation", streams.STREAM_ALLOCATION_SQL),
+    NetDemand: (["requests", "withdrawals"], "demand", streams.STREAM_NET_DEMAND_SQL),
+    ListLimitFlags: (["requests"], "view", streams.STREAM_LIST_LIMIT_SQL),
+    Sittings: (["requests"], "view", streams.STREAM_LIST_SITTINGS_SQL),
+    InstantSales: (["requests"], "refusals", None),
+    DailyDemand: (["requests"], "days", streams.STREAM_DAILY_DEMAND_SQL),
+    ItemDemand: (["requests"], "demand", streams.STREAM_ITEM_DEMAND_SQL),
+    RequestLoader: (["request_lines"], "quarantine", streams.STREAM_LOAD_REQUESTS_SQL),
+    HeldItemNotices: (["requests"], "notices", streams.STREAM_HELD_ITEM_REQUESTS_SQL),
+}
+
 
 class Inbox:
     """A folder in which the rows of some tables arrive shuffled, in deliveries of falling size."""
@@ -38,66 +52,61 @@ class Inbox:
         return [stream_table(self._spark, str(self._folder), name, files_per_batch=1) for name in self._tables]
 
 
-def run_with_stops(open_job, inbox, stop_at):
-    """Run three batches. The second stops at its ``stop_at``-th table change, then again after its last."""
+def run_with_stops(open_job, inbox, last_table):
+    """Run three batches. The second stops before it changes its last table, and then again just after."""
     after_first = tuples(open_job().catch_up(*inbox.deliver(0)))
     second = inbox.deliver(1)
-    with stopped_at_commit(stop_at):
-        open_job().catch_up(*second)
+
+    job = open_job()
+    stop = mock.Mock(side_effect=OSError("stopped by the test"))
+    with mock.patch.multiple(getattr(job, last_table), append=stop, merge=stop):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job.catch_up(*second)
 
     job = open_job()
     apply = job.apply
+    with mock.patch.object(job, "apply", lambda batch, label: stop(apply(batch, label))):
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            job.catch_up(*second)
+
+    job = open_job()
+    job.catch_up(*inbox.deliver(2))
+    return job, after_first
 
-    def apply_and_stop(batch, label):
-        apply(batch, label)
-        raise OSError("stopped before Spark records the batch")
-
-    job.apply = apply_and_stop
-    with pytest.raises(StreamingQueryException, match="stopped before Spark"):
-        job.catch_up(*second)
-    return after_first, open_job().catch_up(*inbox.deliver(2))
-
-
-@pytest.mark.parametrize(
-    "job, tables, stop_at, statement",
-    [
-        (ItemDemand, ["requests"], 1, streams.STREAM_ITEM_DEMAND_SQL),
-        (DailyDemand, ["requests"], 1, streams.STREAM_DAILY_DEMAND_SQL),
-        (NetDemand, ["requests", "withdrawals"], 1, streams.STREAM_NET_DEMAND_SQL),
-        (ListLimitFlags, ["requests"], 2, streams.STREAM_LIST_LIMIT_SQL),
-        (Sittings, ["requests"], 2, streams.STREAM_LIST_SITTINGS_SQL),
-        (ProvisionalAllocation, ["requests"], 4, streams.STREAM_ALLOCATION_SQL),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_the_final_table_equals_the_batch_result(spark, odd_folder, tmp_path, job, tables, stop_at, statement):
-    inbox = Inbox(spark, odd_folder, tmp_path, *tables)
-    _, result = run_with_stops(lambda: job(spark, f"{tmp_path}/job"), inbox, stop_at)
-    assert_matches_sql(result, statement, odd_folder)
-
-
-def test_every_line_lands_in_exactly_one_table(spark, odd_folder, tmp_path):
-    inbox = Inbox(spark, odd_folder, tmp_path, "request_lines")
-    _, result = run_with_stops(lambda: RequestLoader(spark, f"{tmp_path}/job"), inbox, 2)
-    assert_matches_sql(result, streams.STREAM_LOAD_REQUESTS_SQL, odd_folder)
-    both = result.unionByName(RequestLoader(spark, f"{tmp_path}/job").quarantine.read(), allowMissingColumns=True)
-    lines = read_table(spark, odd_folder, "request_lines")
-    assert tuples(both, "file_no", "line_no") == tuples(lines, "file_no", "line_no")
 
+@pytest.fixture(scope="module")
+def finished(spark, odd_folder, tmp_path_factory):
+    """For each kind of job: the job after all deliveries, and its result after the first."""
+    folders = {kind: tmp_path_factory.mktemp(kind.__name__) for kind in JOBS}
 
-def test_every_request_for_a_held_item_gets_one_notice(spark, odd_folder, tmp_path):
-    holdings, inbox = read_table(spark, odd_folder, "holdings"), Inbox(spark, odd_folder, tmp_path, "requests")
-    _, result = run_with_stops(lambda: HeldItemNotices(spark, f"{tmp_path}/job", holdings), inbox, 1)
-    assert_matches_sql(result, streams.STREAM_HELD_ITEM_REQUESTS_SQL, odd_folder)
+    def run(kind):
+        tables, last_table, _ = JOBS[kind]
+        extra = [read_table(spark, odd_folder, "holdings")] if kind is HeldItemNotices else []
+        inbox = Inbox(spark, odd_folder, folders[kind], *tables)
+        return run_with_stops(lambda: kind(spark, f"{folders[kind]}/job", *extra), inbox, last_table)
+
+    return side_by_side(run, JOBS)
+
+
+@pytest.mark.parametrize("kind", [kind for kind in JOBS if kind is not InstantSales])
+def test_the_final_table_equals_the_batch_result(finished, odd_folder, kind):
+    job, _ = finished[kind].result()
+    assert_matches_sql(job.result(), JOBS[kind][2], odd_folder)
+
+
+def test_every_line_lands_in_exactly_one_table(spark, finished, odd_folder):
+    job, _ = finished[RequestLoader].result()
+    both = job.requests.read().unionByName(job.quarantine.read(), allowMissingColumns=True)
+    lines = read_table(spark, odd_folder, "request_lines")
+    assert tuples(both, "file_no", "line_no") == tuples(lines, "file_no", "line_no")
 
 
-def test_instant_sales_are_valid_and_never_taken_back(spark, odd_folder, odd_requests, tmp_path):
-    inbox = Inbox(spark, odd_folder, tmp_path, "requests")
-    after_first, result = run_with_stops(lambda: InstantSales(spark, f"{tmp_path}/job"), inbox, 2)
+def test_instant_sales_are_valid_and_never_taken_back(finished, odd_requests):
+    job, after_first = finished[InstantSales].result()
+    result = job.result()
     assert_maximal(valid_sales(result, odd_requests), odd_requests)
     assert {row for row in after_first if row[1] is not None} <= set(tuples(result))
     assert tuples(result, "item_id") == sorted({(row.item_id,) for row in odd_requests})
-    job = InstantSales(spark, f"{tmp_path}/job")
     decided = job.ledger.read().union(job.refusals.read())
     assert tuples(decided, "seq", "person_id", "item_id") == [row[:3] for row in odd_requests]
 
