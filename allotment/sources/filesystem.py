@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,11 @@ class Location:
         """Create an empty file; fail if it is there already."""
         self._fs.create(self._path, False).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file; fail if it is there already."""
+        with contextlib.closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
     def make_temporary_folder(self) -> None:
         """Create the folder and have it removed when the application ends."""
         self._fs.mkdirs(self._path)
