@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
 from allotment.operators.nodes import Nodes, relabel
-from allotment.sources.scratch import snapshot, stored
+from allotment.sources.scratch import Snapshot, discard, snapshot, stored
 
 
 def leaders(choices: DataFrame, hops: int = 4) -> DataFrame:
@@ -29,30 +29,40 @@ def both_ways(edges: DataFrame, first: str, second: str) -> DataFrame:
     return edges.select("*", F.inline(F.array(*ends))).drop(first, second)
 
 
-def request_components(requests: DataFrame) -> DataFrame:
-    """``side, member_id, market_id, market_persons, market_items``: markets that share no person or item.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, leader`` for both ends of every stored edge ``a, b``; connected nodes have the same leader.
 
     Each pass merges every node with a randomly ranked neighbour and drops the edges inside the merged groups.
     The graph shrinks by a constant factor, so even a long chain takes a logarithmic number of passes.
-    ``market_id`` is the lowest ``seq`` in the market.
     """
-    nodes = Nodes(requests)
-    edges = nodes.links().rows.toDF("a", "b")
-    merges: list[DataFrame] = []
+    merges: list[Snapshot] = []
+    spent: list[Snapshot] = []
     while True:
         rank = F.xxhash64("neighbour", F.lit(len(merges)))
-        choices = both_ways(edges, "a", "b").groupBy("node").agg(F.min_by("neighbour", rank).alias("choice"))
-        merges.append(stored(leaders(stored(choices))))
-        merged = relabel(edges, {"a": merges[-1], "b": merges[-1]}).where(F.col("a") != F.col("b"))
+        choices = snapshot(both_ways(edges, "a", "b").groupBy("node").agg(F.min_by("neighbour", rank).alias("choice")))
+        merges.append(snapshot(leaders(choices.rows)))
+        merged = relabel(edges, {"a": merges[-1].rows, "b": merges[-1].rows}).where(F.col("a") != F.col("b"))
         left = snapshot(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        discard(choices, *spent)
+        edges, spent = left.rows, [left]
         if not left.count:
             break
-        edges = left.rows
 
-    final = merges.pop()
-    while merges:
-        final = relabel(merges.pop(), {"leader": final}, partial=True)
-    placed = stored(nodes.members.join(final, "node"))
+    final = merges[-1].rows
+    for earlier in reversed(merges[:-1]):
+        final = relabel(earlier.rows, {"leader": final}, partial=True)
+    components = stored(final)
+    discard(*merges, *spent)
+    return components
+
+
+def request_components(requests: DataFrame) -> DataFrame:
+    """``side, member_id, market_id, market_persons, market_items``: markets that share no person or item.
+
+    ``market_id`` is the lowest ``seq`` in the market.
+    """
+    nodes = Nodes(requests)
+    placed = stored(nodes.members.join(connected_components(nodes.links().rows.toDF("a", "b")), "node"))
     markets = placed.groupBy("leader").agg(
         F.min("node").alias("market_id"),
         F.count_if(F.col("side") == "person").alias("market_persons"),

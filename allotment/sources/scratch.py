@@ -100,6 +100,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return snapshot(rows).rows
 
 
+def discard(*spent: Snapshot) -> None:
+    """Free the space of snapshots that nothing will read again."""
+    for table in spent:
+        table.discard()
+
+
 @contextlib.contextmanager
 def released_afterwards() -> Iterator[None]:
     """Discard every snapshot taken inside the block when it ends, so that an endless job does not fill the disk."""
