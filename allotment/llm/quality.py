@@ -75,8 +75,11 @@ def _repeated_words(words: Column) -> Column:
         covered = _let(_let(F.sort_array(placed), _repeated_starts), _covered_words)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    def window_at(start: Column) -> Column:
+        # Not ``slice``, which inside a lambda copies the whole array on every call.
+        return F.concat_ws(" ", *(F.get(words, start + skip) for skip in range(REPEAT_WINDOW)))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
     return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)), F.lit(0))
 
 

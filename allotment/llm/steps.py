@@ -30,11 +30,6 @@ def step(rows: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(rows, **metrics)
 
 
-def discard(*spent: Snapshot) -> None:
-    for table in spent:
-        table.discard()
-
-
 def sum_before(value: Column | str, order: Sequence[Column | str], within: Sequence[str] = ()) -> Column:
     """The sum of ``value`` over the earlier rows of a group that fits in one task."""
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
