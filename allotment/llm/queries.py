@@ -1,22 +1,38 @@
-"""Ready-made runs of the text operators over a folder of ``documents``, ``benchmark`` and ``pages`` tables."""
+"""Ready-made runs of the text operators over a folder of ``documents``, ``benchmark`` and ``pages`` tables.
+
+The ``*_SQL`` constants state in DuckDB's SQL those columns of a result that do not depend on the method, and the tests
+hold the queries to them.
+"""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allotment.llm.decontamination import contamination
 from allotment.llm.html_text import extract_main_text
+from allotment.llm.jaccard_join import similarity_classes
+from allotment.llm.lm_scoring import score_documents
 from allotment.llm.mixing import mix_sources
+from allotment.llm.pii import redact_personal_data
+from allotment.llm.pii_candidates import KINDS
 from allotment.llm.quality import judge_quality
+from allotment.llm.substring_dedup import remove_repeated_passages
 from allotment.llm.token_counts import Vocabulary, count_tokens
+from allotment.llm.token_files import read_token_files, write_token_files
+from allotment.sources.scratch import scratch_path
 
 # The sources, in the order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 
-# Files in the folder that the environment variable TOKENIZER_DIR names.
+# Files in the folder that the environment variable TOKENIZER_DIR names, and the id that ends a document.
 WORD_PIECES = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_50k.json"
+END_ID = 2
+
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 
 def read(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -27,21 +43,117 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a context-mixing model and a unigram model of nine tenths of the corpus."""
+    return score_documents(read(spark, folder))
+
+
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+  SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+         translate(unnest({_WORDS} || ['']), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS token
+  FROM documents
+), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it contains an item of the benchmark."""
+    return contamination(read(spark, folder), read(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of every document's words repeat an earlier passage, and a digest of the others."""
+    stripped = remove_repeated_passages(read(spark, folder))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+  SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM (SELECT doc_id, {_WORDS} AS w FROM documents)
+), windows AS (
+  SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run FROM words
+), judged AS (
+  SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats FROM windows
+), covered AS (
+  SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and whether it passes the base rules and its group's thresholds."""
     return judge_quality(read(spark, folder))
 
 
+BASE_QUALITY_SQL = rf"""
+WITH split AS (
+  SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS w,
+         [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+  FROM documents
+), repeated AS (
+  SELECT doc_id, place FROM split, range(1, len(w) - 3) AS starts(place)
+  QUALIFY count(*) OVER (PARTITION BY doc_id, w[place:place + 4]) > 1
+), covered AS (SELECT doc_id, count(DISTINCT place + skip) AS n FROM repeated, range(5) AS skips(skip) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix as large as the corpus."""
     return mix_sources(read(spark, folder), SOURCE_WEIGHTS).usage()
 
 
+def encode_and_verify(docs: DataFrame, path: str) -> DataFrame:
+    """Write token files to the new folder ``path``; return ``doc_id, start, n_tokens, ids_crc32`` as read from them."""
+    write_token_files(docs, path, tokenizer_file(BYTE_PAIRS), END_ID)
+    return read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the corpus's compressed token files, and the checksum of its decoded ids."""
+    return encode_and_verify(read(spark, folder), scratch_path(spark, "tokens"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return similarity_classes(read(spark, folder))
+
+
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's length in words and in greedy word pieces."""
     return count_tokens(read(spark, folder), Vocabulary.load(tokenizer_file(WORD_PIECES)))
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of that in standard form."""
+    strict = F.filter("spans", lambda span: span["strict"])
+    return redact_personal_data(read(spark, folder)).select(
+        "doc_id",
+        *(F.size(_of_kind(strict, kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     return extract_main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
