@@ -47,6 +47,7 @@ def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[gaps] = (data[gaps + 1] > ord(" ")) & ~np.isin(data[gaps + 1], list(b"<" + _WIDE_SPACE_LEADS))
+    is_cut[offsets[1:] - 1] = False  # what follows a text's last byte belongs to another text
     stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets] = True
