@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
+from allotment.functions.numbering import number_rows
 from allotment.functions.sizes import is_small, reads_little, shuffle_partitions, will_be_broadcast
-from allotment.sources.scratch import snapshot
+from allotment.sources.scratch import snapshot, stored
 
 # A key with this many rows or fewer is never treated as hot.
 HOT_KEY_ROWS = 1_000
@@ -19,6 +23,9 @@ _SLICES_PER_PARTITION = 4
 
 Keys = str | Sequence[str]
 
+# A loop joins the same table again and again, and has to sample it only once.
+_sampled: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame | None]] = WeakKeyDictionary()
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -55,27 +62,68 @@ def lookup(
         is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
         return side.join(F.broadcast(slices), is_hot, "left").select(*side.columns, salt.alias("_salt"))
 
-    # The salt follows the input partition. That spreads even identical rows, and a retried task repeats it.
+    # The row's own values spread a key that lies in one partition, and the partition spreads identical rows. A
+    # retried task repeats both.
     count = F.coalesce("_slices", F.lit(1))
-    spread = salted(rows, F.spark_partition_id() % count)
+    draw = F.spark_partition_id() + _row_hash(rows, keys)
+    spread = salted(rows, F.when(count > 1, F.pmod(draw, count)).otherwise(0))
     copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """A hash of the columns that tell the rows of one key apart."""
+    exact = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType))
+    plain = [name for name in exact if name not in keys]
+    return F.hash(*(["seq"] if "seq" in plain else plain)).cast("bigint") if plain else F.lit(0)
+
+
 def _hot_slices(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    known, partitions = _sampled.setdefault(rows, {}), shuffle_partitions(rows.sparkSession)
+    if (question := (partitions, *keys)) not in known:
+        known[question] = _sample_hot_slices(rows, keys, partitions)
+    return known[question]
+
+
+def _sample_hot_slices(rows: DataFrame, keys: list[str], partitions: int) -> DataFrame | None:
     """The keys that overfill a slice and how many they need: a few per shuffle partition at most, or None."""
     counts = snapshot(
         rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows")),
         total=F.zeroifnull(F.sum("_rows")),
         most=F.zeroifnull(F.max("_rows")),
     )
-    partitions = shuffle_partitions(rows.sparkSession)
     slice_rows = max(counts.metrics["total"] / (partitions * _SLICES_PER_PARTITION), HOT_KEY_ROWS * _SAMPLED_SHARE)
-    if counts.metrics["most"] <= slice_rows:
-        counts.discard()
+    hot = counts.rows.where(F.col("_rows") > slice_rows).select(
+        F.struct(*(F.col(key).alias(f"_hot_{key}") for key in keys)).alias("key"),
+        F.ceil(F.col("_rows") / slice_rows).alias("slices"),
+    )
+    # As JSON, keys of any type fit into a literal, and no table has to outlive this call.
+    needed = dict(hot.select(F.to_json("key"), "slices").collect()) if counts.metrics["most"] > slice_rows else {}
+    counts.discard()
+    if not needed:
         return None
-    needed = F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices")
-    return counts.rows.where(F.col("_rows") > slice_rows).select(*(F.col(k).alias(f"_hot_{k}") for k in keys), needed)
+    entries = F.explode(F.from_json(F.lit(json.dumps(needed)), "MAP<STRING, INT>")).alias("key", "_slices")
+    listed = rows.sparkSession.range(0, 1, numPartitions=1).select(entries)
+    return listed.withColumn("key", F.from_json("key", hot.schema["key"].dataType)).select("key.*", "_slices")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, tile_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, where a key may be hot on either side or on both.
+
+    Each side's rows for a key are dealt into tiles of about ``tile_rows``, and every pair of tiles is joined apart.
+    """
+    keys = _names(keys)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    counts = {"_left": F.count_if("_is_left"), "_right": F.count_if(~F.col("_is_left"))}
+    tiles = sides.groupBy(*keys).agg(*(F.ceil(count / tile_rows).alias(name) for name, count in counts.items()))
+    large = stored(tiles.where("_left > 1 OR _right > 1"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, large, keys, "left").fillna(1, list(counts)).where(F.col(other) > 0)
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, *counts]).drop(*counts)
 
 
 def top_k(rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -89,6 +137,15 @@ def top_k(rows: DataFrame, keys: Keys, order: Sequence[Column | str], k: int) ->
     return ranked.withColumn("place", F.col("place").cast("bigint"))
 
 
+def up_to_limit(rows: DataFrame, key: str, order: Sequence[Column | str], limit: str, highest: int) -> DataFrame:
+    """The first rows of every group, as many as its column ``limit`` says, which never exceeds ``highest``."""
+    if highest <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = top_k(rows, key, order, highest)
+    else:
+        ranked = number_rows(rows, order, "place", [key])
+    return ranked.where(F.col("place") <= F.col(limit)).drop("place")
+
+
 def hot_keys(rows: DataFrame, keys: Keys, count_name: str) -> DataFrame:
     """The busiest keys with their exact row counts, ready to broadcast.
 

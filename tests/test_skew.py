@@ -10,6 +10,7 @@ from allotment import allocate
 from allotment.functions import skew
 from allotment.functions.numbering import number_rows
 from allotment.operators.counts import item_demand, pairs_with_degree
+from allotment.operators.similarity import copied_lists
 from allotment.sources.scratch import stored
 from allotment.sources.tables import read_table
 from tests.compare import tuples
@@ -53,6 +54,29 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_heaps_up(lopsided, large_d
     assert busiest_task_share(skew.lookup(rows, demand, "item_id", "left").where(keep_join)) < 1 / 10
 
 
+def test_a_lookup_spreads_a_hot_key_that_lies_in_one_partition(lopsided, large_data, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": 64})
+    joined = skew.lookup(lopsided.repartition(8, "item_id"), item_demand(lopsided), "item_id")
+    assert busiest_task_share(joined) < 1 / 10
+
+
+def test_a_tiled_join_spreads_a_key_that_is_hot_on_both_sides(lopsided, large_data, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": 32})
+    left = lopsided.where("seq < 900").select("item_id", "seq")
+    right = lopsided.where("seq BETWEEN 600 AND 1200").selectExpr("item_id", "seq AS other")
+    joined = skew.tiled_join(left, right, "item_id", tile_rows=10)
+    assert tuples(joined) == tuples(left.join(right, "item_id"))
+    assert busiest_task_share(joined) < 1 / 10
+
+
+def test_the_pairs_of_many_equal_lists_come_from_many_tasks(spark, large_data, set_conf, monkeypatch):
+    set_conf({"spark.sql.shuffle.partitions": 32})
+    monkeypatch.setattr("allotment.operators.similarity.TILE_PERSONS", 20)
+    pairs = copied_lists(spark.range(2_400).selectExpr("string(id div 4) AS person_id", "string(id % 4) AS item_id"))
+    assert pairs.distinct().count() == 600 * 599 // 2
+    assert busiest_task_share(pairs) < 1 / 10
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("keys", [["item_id"], ["person_id", "item_id"]])
 def test_a_salted_lookup_returns_the_rows_of_a_plain_join(lopsided, large_data, how, keys):
