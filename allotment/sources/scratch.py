@@ -46,11 +46,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, options: Mapping[str, Any] | None = None, **metrics: Column
+) -> dict[str, Any]:
     """Write a new Parquet folder; return its row ``count`` and further aggregates, taken during the write."""
     observation = Observation()
     aggregates = [column.alias(name) for name, column in {"count": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path)
+    rows.observe(observation, *aggregates).write.options(**options or {}).parquet(path)
     return observation.get
 
 

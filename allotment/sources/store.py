@@ -22,12 +22,21 @@ log = logging.getLogger(__name__)
 # After this many changes of a kind the table is rewritten as one folder, which keeps reads short.
 COMPACT_AFTER = {"merge": 16, "append": 256}
 
+# A restarted job may look back past its own last rewrite and a compaction, so this many full versions stay.
+KEPT_VERSIONS = 3
+
+# Parquet skips pages by their lowest and highest values, so in an ordered table a key costs about this many rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|merge)(?:-([\w.-]+))?")
-_MARKER = "_COMMITTED"
+_MARKER_PREFIX = "_committed-"
+_INNER_MARKER = "_COMMITTED"  # where version 0.1 marked a change
 _DELETED = StructField("_deleted", BooleanType())
 
 Check = Callable[[DataFrame], None]
 
+_written_by_this_run: set[str] = set()
+
 
 class _Commit(NamedTuple):
     kind: str
@@ -39,23 +48,35 @@ class StoredTable:
     """A table kept as numbered Parquet folders, one per change, for one writer at a time.
 
     A change counts once its marker file exists, so a stop midway leaves the table as it was. A change with a
-    label is applied only once, which makes it safe to repeat a job or a micro-batch. Nothing is ever deleted.
+    label is applied only once, which makes it safe to repeat a job or a micro-batch. A run deletes the folders
+    that it wrote itself once they lie before the last ``KEPT_VERSIONS`` full versions; markers always stay.
 
-    ``key`` names the columns that identify a row. They must not be null, and only merged tables need them.
+    Args:
+        key: the columns that identify a row. They must not be null, and only merged tables need them.
+        ordered_by: a column to sort the files by, so that a filter on a few of its values reads little.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        ordered_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
+        self._ordered_by = ordered_by
         self._commits: list[_Commit] = []
         self._next_number = 1
-        for entry in Location(spark, path).entries():
-            if match := _FOLDER_NAME.fullmatch(entry):
+        entries = set(Location(spark, path).entries())
+        for name in sorted({entry.removeprefix(_MARKER_PREFIX) for entry in entries}):
+            if match := _FOLDER_NAME.fullmatch(name):
                 self._next_number = int(match[1]) + 1
-                if Location(spark, f"{path}/{entry}/{_MARKER}").exists():
-                    self._commits.append(_Commit(match[2], match[3], f"{path}/{entry}"))
+                if _MARKER_PREFIX + name in entries or Location(spark, f"{path}/{name}/{_INNER_MARKER}").exists():
+                    self._commits.append(_Commit(match[2], match[3], f"{path}/{name}"))
 
     @property
     def labels(self) -> list[str | None]:
@@ -75,6 +96,18 @@ class StoredTable:
             changes = top_k(changes.select("*", "_metadata.file_path"), self._key, [F.desc("file_path")], 1)
         return self._conform(untouched).union(self._conform(changes.where(F.isnull(_DELETED.name))))
 
+    def parquet_folders(self) -> list[str]:
+        """Plain Parquet folders that together hold the current rows, for other tools. Merges are rewritten first."""
+        if any(commit.kind == "merge" for commit in self._in_effect()):
+            self.replace(self.read())
+        return [commit.path for commit in self._in_effect()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that nothing reads any more. Those left by earlier runs are the caller's to delete."""
+        versions = [n for n, commit in enumerate(self._commits) if commit.kind == "replace"]
+        end = versions[-KEPT_VERSIONS] if len(versions) >= KEPT_VERSIONS else 0
+        return [commit.path for commit in self._commits[:end]]
+
     def written_as(self, label: str) -> DataFrame:
         """The rows that the ``append`` or ``replace`` with this label wrote."""
         return self._scan([self._commits[self.labels.index(label)]])
@@ -137,11 +170,17 @@ class StoredTable:
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
         self._next_number += 1
         commit = _Commit(kind, label, f"{self.path}/{name}")
-        written = write_measured(rows, commit.path)["count"]
+        if self._ordered_by:
+            rows = rows.orderBy(self._ordered_by) if kind == "replace" else rows.sortWithinPartitions(self._ordered_by)
+        written = write_measured(rows, commit.path, _SMALL_PAGES if self._ordered_by else None)["count"]
+        _written_by_this_run.add(commit.path)
         if check:
             check(self._scan([commit]))
-        Location(self.spark, f"{commit.path}/{_MARKER}").touch()
+        Location(self.spark, f"{self.path}/{_MARKER_PREFIX}{name}").touch()
         self._commits.append(commit)
+        for spent in _written_by_this_run.intersection(self.superseded_folders()):
+            Location(self.spark, spent).remove()
+            _written_by_this_run.remove(spent)
         piled_up = Counter(change.kind for change in self._in_effect())
         if any(piled_up[change] >= limit for change, limit in COMPACT_AFTER.items()):
             self.replace(self.read())
@@ -152,5 +191,5 @@ def publish(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame
     """Make ``rows`` the content of the stored table at ``path``, and return them as read back."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
     written = table.replace(rows, check=check)
-    log.info("stored %d rows in %s", written, path)
+    log.info("stored %d rows in %s", written, *table.parquet_folders())
     return table.read()

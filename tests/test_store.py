@@ -54,6 +54,25 @@ def test_compaction_keeps_rows_and_labels(reopen, sales, monkeypatch):
     assert (content(reopen().read()), content(reopen().written_as("b2"))) == ("a1 b2", "b2")
 
 
+def test_many_changes_leave_few_copies_and_all_labels(spark, reopen, sales, monkeypatch, tmp_path):
+    monkeypatch.setitem(store.COMPACT_AFTER, "merge", 2)
+    for number in range(11):
+        reopen().merge(sales(f"a{number % 2}"), label=f"m{number}")
+    assert len(list(tmp_path.glob("0*-replace"))) == store.KEPT_VERSIONS
+    assert list(filter(None, reopen().labels)) == [f"m{number}" for number in range(11)]
+    assert content(reopen().read(before="m9")) == content(spark.read.parquet(*reopen().parquet_folders())) == "a0 a1"
+
+
+def test_what_an_earlier_run_wrote_is_read_but_never_deleted(reopen, sales, tmp_path):
+    earlier = tmp_path / "0000000001-replace"
+    sales("a1").write.parquet(str(earlier))
+    (earlier / "_COMMITTED").touch()
+    for _ in range(store.KEPT_VERSIONS):
+        reopen().replace(reopen().read())
+    assert content(reopen().read()) == "a1"
+    assert reopen().superseded_folders() == [str(earlier)] and earlier.exists()
+
+
 def test_a_merged_table_cannot_be_read_without_its_key(spark, reopen, sales):
     reopen().merge(deletes=sales("a1"))
     with pytest.raises(ValueError, match="key"):
