@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from allotment.operators.audit import InvalidAllocation
 from allotment.operators.maximum import UnprovenMaximum
 from allotment.plans import files
-from allotment.plans.inspection import audit_result_folder
+from allotment.plans.inspection import audit_request_files, audit_result_folder
 from allotment.queries import find_queries
 from allotment.rules import ANCHORED, CAP, POLICIES, require_cap
 from allotment.session import build_session
@@ -41,9 +41,15 @@ def _maximize(spark: SparkSession, args: argparse.Namespace) -> Totals:
     return files.maximize_files(spark, args.input, args.output, tables, cap=args.cap, single_file=args.single_file)
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> Totals:
+    """Report what each request file would add to a lasting store, without loading it."""
+    findings = audit_request_files(args.input, _request_store(spark, args.store).read())
+    return write_measured(findings, args.report, fresh=F.zeroifnull(F.sum("fresh")))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> Totals:
     """Append request files to a lasting store."""
-    return files.load_request_files(args.input, _request_store(spark, args.store), args.load_id)._asdict()
+    return files.load_request_files(args.input, _request_store(spark, args.store))._asdict()
 
 
 def _reallocate(spark: SparkSession, args: argparse.Namespace) -> Totals:
@@ -96,7 +102,6 @@ def _parser() -> argparse.ArgumentParser:
         "folder": {"help": "folder that holds requests.parquet and the other input tables"},
         "name": {"choices": names, "metavar": "name", "help": ", ".join(names)},
         "--tables": {"help": "folder that keeps the run's tables (default: scratch space)"},
-        "--load-id": {"help": "name under which the load is stored once (default: a fingerprint of the files)"},
         "--interval": {"help": "time between batches, such as '5 minutes' (default: catch up once and end)"},
         "--cap": {"type": _cap, "default": CAP, "help": "most items per person (default: %(default)s)"},
         "--policy": {"choices": POLICIES, "default": ANCHORED, "help": "how winners are chosen"},
@@ -105,7 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Totals], str]] = {
         "allocate": (_allocate, "input output --tables --cap --policy --single-file"),
         "maximize": (_maximize, "input output --tables --cap --single-file"),
-        "load": (_load, "input store --load-id"),
+        "preview": (_preview, "input store report"),
+        "load": (_load, "input store"),
         "reallocate": (_reallocate, "input store output --cap --policy --single-file"),
         "watch": (_watch, "input store output --interval --cap --policy"),
         "audit": (_audit, "input results report --cap"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allotment.operators.allocation import allocate, cap_per_person, item_winners
 from allotment.operators.audit import require_feasible
@@ -15,10 +17,11 @@ from allotment.operators.outcomes import stage_counts
 from allotment.plans.allocate import store_demand
 from allotment.plans.maximum import store_maximum
 from allotment.rules import ANCHORED, CAP
+from allotment.sources.load_ledger import LOAD_PREFIX, claim_new_files
 from allotment.sources.result_file import require_result_path, write_result
-from allotment.sources.scratch import stored
+from allotment.sources.scratch import snapshot
 from allotment.sources.store import StoredTable, publish
-from allotment.sources.text_files import fingerprint, read_requests
+from allotment.sources.text_files import ParsedFiles, parse_files, read_requests
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,13 @@ class LoadReport(NamedTuple):
     lines_dropped: int
 
 
+def _store_requests(parsed: ParsedFiles, path: str) -> tuple[DataFrame, LoadReport]:
+    table = StoredTable(parsed.requests.sparkSession, path, parsed.requests.schema)
+    loaded = table.replace(parsed.requests)
+    log.info("read %d lines: %d requests stored, %d dropped", parsed.lines_read, loaded, parsed.lines_read - loaded)
+    return table.read(), LoadReport(loaded, parsed.lines_read - loaded)
+
+
 def allocate_files(
     spark: SparkSession,
     input_path: str,
@@ -40,18 +50,23 @@ def allocate_files(
 ) -> dict[str, int]:
     """Read request files, allocate by the quick rule and write the result. Return the totals of each stage.
 
-    The tables ``requests``, ``demand`` and ``allocation`` in the folder ``tables`` are replaced on the way.
+    The tables ``requests``, ``demand`` and ``allocation`` in the folder ``tables`` are replaced on the way. Each
+    stage logs its counts as it ends, so a run that fails later has shown them.
     """
     require_result_path(spark, output_path, single_file)
     parsed = read_requests(spark, input_path)
-    requests = publish(parsed.requests, f"{tables}/requests")
-    winners = stored(item_winners(requests, policy))
-    publish(winners.select("item_id", "demand"), f"{tables}/demand")
-    sales = cap_per_person(winners, cap).select("item_id", "person_id", "seq")
+    requests, load = _store_requests(parsed, f"{tables}/requests")
+
+    winners = snapshot(item_winners(requests, policy), contested=F.count_if(F.col("demand") > 1))
+    lost = load.lines_stored - winners.count
+    log.info("chose winners for %d items, %d contested: %d requests lost", winners.count, winners.metrics["contested"], lost)
+    publish(winners.rows.select("item_id", "demand"), f"{tables}/demand")
+
+    sales = cap_per_person(winners.rows, cap).select("item_id", "person_id", "seq")
     allocation = publish(sales, f"{tables}/allocation", check=functools.partial(require_feasible, cap=cap))
+    totals = stage_counts(winners.rows, parsed.lines_read, cap).first().asDict()
+    log.info("capped %(over_cap_persons)d persons: %(removed_over_cap)d items cut, %(items_sold)d sold", totals)
     write_result(allocation, output_path, single_file)
-    totals = stage_counts(winners, parsed.lines_read, cap).first().asDict()
-    log.info("allocated %s: %s", input_path, totals)
     return totals
 
 
@@ -64,31 +79,29 @@ def maximize_files(
     """
     require_result_path(spark, output_path, single_file)
     parsed = read_requests(spark, input_path)
-    requests = publish(parsed.requests, f"{tables}/requests")
+    requests, load = _store_requests(parsed, f"{tables}/requests")
     solution = store_maximum(requests, f"{tables}/maximum", cap)
     write_result(solution.sales, output_path, single_file)
-    loaded = requests.count()
     return {
         "lines_read": parsed.lines_read,
-        "lines_dropped": parsed.lines_read - loaded,
-        "requests_loaded": loaded,
+        "lines_dropped": load.lines_dropped,
+        "requests_loaded": load.lines_stored,
         "items_sold": solution.sold,
         "upper_bound": solution.upper_bound,
     }
 
 
-def load_request_files(input_path: str, store: StoredTable, load_id: str | None = None) -> LoadReport:
+def load_request_files(input_path: str, store: StoredTable) -> LoadReport:
     """Append the requests in some files to ``store``, numbered on from its highest ``seq``.
 
-    A load is all or nothing, and a second one with the same ``load_id`` stores nothing. By default the id is
-    the fingerprint of the files.
+    A load is all or nothing, and takes only the files that the store does not hold yet; see ``claim_new_files``.
     """
-    label = f"load-{load_id or fingerprint(store.spark, input_path)}"
-    if label in store.labels:
-        log.info("%s is already loaded as %s", input_path, label)
+    new = claim_new_files(input_path, store)
+    if not new:
+        log.info("%s has no new files", input_path)
         return LoadReport(0, 0)
-    parsed = read_requests(store.spark, input_path, after_seq=store.highest("seq"))
-    lines_stored = store.append(parsed.requests, label)
+    parsed = parse_files(new.lines, after_seq=store.highest("seq"))
+    lines_stored = store.append(parsed.requests, new.label)
     report = LoadReport(lines_stored, parsed.lines_read - lines_stored)
     log.info("loaded %s: %d lines stored, %d dropped", input_path, *report)
     return report
@@ -106,17 +119,22 @@ def reallocate_with_files(
 ) -> DataFrame:
     """Add request files to what earlier runs left in ``store``, allocate it all again and write the result.
 
-    Only the sold pairs stay in the store, and an earlier buyer can lose. Running the job again with the same
-    files finishes whatever a stop left undone. Returns ``item_id, person_id, held_before`` for every sale.
+    Only the sold pairs stay in the store, and an earlier buyer can lose. Running the job again finishes
+    whatever a stop left undone. Returns ``item_id, person_id, held_before`` for every sale.
     """
     require_result_path(store.spark, output_path, single_file)
-    load_id = fingerprint(store.spark, input_path)
-    load_request_files(input_path, store, load_id)
-    label = f"allocate-{load_id}"
+    load_request_files(input_path, store)
+    label = f"allocate-{sum(map(_is_load, store.labels))}"
     if label not in store.labels:
         requests = store.read()
         store_demand(requests, demand_path)
         store.replace(allocate(requests, cap, policy), label, functools.partial(require_feasible, cap=cap))
     write_result(store.read(), output_path, single_file)
-    sales = mark_held(store.read(), store.read(before=f"load-{load_id}"), "held_before")
+    earlier = filter(None, reversed(store.labels[: store.labels.index(label)]))
+    *_, first_change = label, *itertools.takewhile(_is_load, earlier)
+    sales = mark_held(store.read(), store.read(before=first_change), "held_before")
     return sales.select("item_id", "person_id", "held_before")
+
+
+def _is_load(label: str | None) -> bool:
+    return bool(label) and label.startswith(LOAD_PREFIX)

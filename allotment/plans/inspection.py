@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import functools
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from allotment.functions.frames import union_all
+from allotment.functions.skew import lookup
 from allotment.operators.audit import (
     RULES,
     audit_results,
@@ -17,11 +20,11 @@ from allotment.operators.audit import (
     require_feasible,
     violations,
 )
-from allotment.rules import CAP
-from allotment.sources.lines import malformed_lines
-from allotment.sources.scratch import snapshot, stored
+from allotment.rules import CAP, PAIR
+from allotment.sources.lines import line_ids, malformed_lines
+from allotment.sources.scratch import Snapshot, discard, snapshot, stored
 from allotment.sources.store import publish
-from allotment.sources.text_files import read_documents
+from allotment.sources.text_files import read_documents, scan_documents
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +57,46 @@ def audit_result_folder(folder: str, requests: DataFrame, cap: int = CAP) -> Dat
     return audit_results(read_documents(requests.sparkSession, folder), requests, cap)
 
 
+def _stage(what: str, rows: DataFrame, *counts: str) -> Snapshot:
+    """Store a stage's rows, and log the totals of its counts at once."""
+    done = snapshot(rows, **{name: F.zeroifnull(F.sum(name)) for name in counts})
+    log.info("%s: %s", what, ", ".join(f"{done.metrics[name]} {name}" for name in counts))
+    return done
+
+
+def audit_request_files(source: str | Sequence[str], requests: DataFrame) -> DataFrame:
+    """What each file in a folder, or each of some named files, would add to ``requests``: one row per ``name``.
+
+    Files count in name order. Each of the ``lines_read`` falls under the first that applies: ``malformed``; ``resent``,
+    if its pair is in an earlier file; ``repeated``, if on an earlier line of its own; ``already_stored``; or ``fresh``.
+    ``resent_from`` names the file in which most of the resent lines were first seen, the earliest of several. A
+    missing file, or one that cannot be read to its end, fails the audit.
+    """
+    names, lines = scan_documents(requests.sparkSession, source)
+    copies, is_resent = F.col("lines_read"), F.col("name") != F.col("origin")
+
+    counted = lines.withColumns(line_ids()).groupBy("name", *PAIR).agg(F.count("*").alias("lines_read"))
+    malformed = F.when(F.col("person_id").isNull(), copies)
+    read = _stage("read the files", counted.withColumn("malformed", malformed), "lines_read", "malformed")
+
+    origins = read.rows.groupBy(*PAIR).agg(F.min("name").alias("origin"))
+    traced = lookup(read.rows, origins, PAIR, "left").withColumns(
+        {"resent": F.when(is_resent, copies), "repeated": F.when(~is_resent, copies - 1)}
+    )
+    compared = _stage("compared them with each other", traced, "resent", "repeated")
+
+    known = requests.select(*PAIR).distinct().withColumn("known", F.lit(1))
+    is_known = F.when(~is_resent, F.zeroifnull("known"))
+    marked = lookup(compared.rows, known, PAIR, "left").withColumns({"already_stored": is_known, "fresh": 1 - is_known})
+    counts = ("lines_read", "malformed", "resent", "repeated", "already_stored", "fresh")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    by_origin = _stage("compared them with the store", marked.groupBy("name", "origin").agg(*sums), *counts[-2:])
+    discard(read, compared)
+
+    commonest = F.min_by("origin", F.when(F.col("resent") > 0, F.struct(-F.col("resent"), "origin")))
+    return union_all([by_origin.rows, names]).groupBy("name").agg(*sums, commonest.alias("resent_from"))
+
+
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the lines that are no request, each with its place and the reason."""
     return publish(malformed_lines(lines), path)

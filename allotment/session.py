@@ -5,21 +5,28 @@ The jobs give the same results under any session. These settings only make them
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextlib
+import threading
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Loops shrink their data from pass to pass, and adaptive execution shrinks their shuffles with it.
-    "spark.sql.adaptive.enabled": "true",
-    # Late rows always count, so stream state never expires and has to live off the heap.
+# Late rows always count, so stream state never expires and has to live off the heap.
+OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Loops shrink their data from pass to pass, and adaptive execution shrinks their shuffles with it.
+    "spark.sql.adaptive.enabled": "true",
+}
+
+_changing_settings = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and whatever the cluster sets win over the recommended settings."""
@@ -34,6 +41,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextlib.contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings on which the session has made no choice of its own."""
+    with _changing_settings, contextlib.ExitStack() as restore:
+        for name in settings.keys() - spark.conf.getAll.keys():
+            spark.conf.set(name, settings[name])
+            restore.callback(spark.conf.unset, name)
+        yield
+
+
 def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A second session with the same settings but another number of shuffle partitions."""
     session = spark.newSession()

@@ -3,9 +3,27 @@
 from __future__ import annotations
 
 import contextlib
+import re
 
 from pyspark.sql import SparkSession
 
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file of this name, even if they are given its path."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def is_marker(name: str) -> bool:
+    """Whether Spark's writers leave an entry of this name beside their data."""
+    return bool(_MARKER.fullmatch(name))
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Location:
     """A file or folder on HDFS, an object store or the local disk."""
@@ -19,6 +37,9 @@ class Location:
         """The absolute, escaped form of the path."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -30,6 +51,17 @@ class Location:
         listing = self._fs.listStatus(self._path) if self.is_folder() else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def hidden_entries(self) -> list[str]:
+        """The names at any depth in the folder that Spark's readers skip, but for the markers of Spark's writers."""
+        names, level = [], as_pattern(self._path.toString())
+        while len(self._matches(f"{level}/*")):
+            names += [status.getPath().getName() for status in self._matches(f"{level}/[_.]*")]
+            level += "/*"
+        return sorted(name for name in names if is_hidden(name) and not is_marker(name))
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(Location(self._spark, pattern)._path) or []
+
     def touch(self) -> None:
         """Create an empty file; fail if it is there already."""
         self._fs.create(self._path, False).close()
@@ -39,9 +71,12 @@ class Location:
         with contextlib.closing(self._fs.create(self._path, False)) as stream:
             stream.write(content)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def make_temporary_folder(self) -> None:
         """Create the folder and have it removed when the application ends."""
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

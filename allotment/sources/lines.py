@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.text import strip_padding, tokens
 from allotment.rules import PAIR
 
 
+def line_ids() -> dict[str, Column]:
+    """The ``person_id`` and ``item_id`` in ``line_text``; both are null if the line is malformed."""
+    fields = tokens("line_text")
+    return {name: F.when(F.size(fields) == 2, strip_padding(F.get(fields, place))) for place, name in enumerate(PAIR)}
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn ``line_text`` into ``person_id, item_id``, keeping the other columns and dropping malformed lines.
 
     A line needs exactly two tokens. They are counted before their padding is stripped, so a token of spaces
     counts and becomes the empty id.
     """
-    fields = tokens("line_text")
-    ids = {name: strip_padding(F.get(fields, position)) for position, name in enumerate(PAIR)}
-    return lines.where(F.size(fields) == 2).withColumns(ids).drop("line_text")
+    return lines.where(F.size(tokens("line_text")) == 2).withColumns(line_ids()).drop("line_text")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -37,12 +37,22 @@ def write_result(allocation: DataFrame, path: str, single_file: bool = False) ->
 
     By default ``path`` becomes a folder of part files that form the result in name order. With
     ``single_file`` it becomes one file, which one task has to write; keep that for results of modest size.
+    The text is first written beside ``path``, so a job that fails leaves the earlier result as it was.
     """
-    require_result_path(allocation.sparkSession, path, single_file)
-    if single_file:
-        _write_single_file(result_text(allocation, max_parts=1), path)
-    else:
-        result_text(allocation).write.mode("overwrite").text(path, compression="none", lineSep="\n")
+    spark = allocation.sparkSession
+    require_result_path(spark, path, single_file)
+    text = result_text(allocation, max_parts=1 if single_file else _MAX_PARTS)
+    staging = f"{path.rstrip('/')}.{uuid.uuid4().hex}.staging"
+    try:
+        text.write.option("maxRecordsPerFile", 0).text(staging, "none", lineSep="\n")
+        parts = [entry for entry in Location(spark, staging).entries() if entry.startswith("part-")]
+        if single_file:
+            (part,) = parts
+            Location(spark, f"{staging}/{part}").move_onto(Location(spark, path))
+        else:
+            _swap_in_parts(spark, staging, parts, path)
+    finally:
+        Location(spark, staging).remove()
 
 
 def require_result_path(spark: SparkSession, path: str, single_file: bool) -> None:
@@ -58,13 +68,17 @@ def require_result_path(spark: SparkSession, path: str, single_file: bool) -> No
         raise FileExistsError(f"{target.uri()} holds {foreign[0]}, which is not part of an earlier result")
 
 
-def _write_single_file(text: DataFrame, path: str) -> None:
-    spark = text.sparkSession
-    staging_path = f"{path}.{uuid.uuid4().hex}.staging"
-    staging = Location(spark, staging_path)
-    try:
-        text.write.option("maxRecordsPerFile", 0).text(staging_path, "none", lineSep="\n")
-        (part,) = [entry for entry in staging.entries() if entry.startswith("part-")]
-        Location(spark, f"{staging_path}/{part}").move_onto(Location(spark, path))
-    finally:
-        staging.remove()
+def _swap_in_parts(spark: SparkSession, staging: str, parts: list[str], path: str) -> None:
+    """Rename the staged parts onto those of the earlier result, and empty files onto any that it has in excess.
+
+    The part with the count line is emptied first and replaced last, so a swap that breaks off is no valid result.
+    """
+    names = [f"part-{number:05d}.txt" for number in range(len(parts))]
+    Location(spark, path).make_folder()
+    earlier = [entry for entry in Location(spark, path).entries() if entry.startswith("part-")]
+    for name in sorted(set(earlier) - set(names[1:])):
+        blank = Location(spark, f"{staging}/blank")
+        blank.touch()
+        blank.move_onto(Location(spark, f"{path}/{name}"))
+    for part, name in reversed(list(zip(parts, names))):
+        Location(spark, f"{staging}/{part}").move_onto(Location(spark, f"{path}/{name}"))

@@ -20,6 +20,8 @@ SCHEMAS = {
     "item_weights": "weight_id BIGINT, item_id STRING, weight BIGINT",
     "draft_allocation": "person_id STRING, item_id STRING",
     "result_lines": LINES,
+    "item_stock": "lot_id BIGINT, item_id STRING, units INT",
+    "person_caps": "cap_id BIGINT, person_id STRING, cap INT",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT",
     "lineitem": "l_orderkey BIGINT, l_linenumber INT, l_partkey BIGINT",
 }
@@ -27,6 +29,9 @@ SCHEMAS = {
 # The columns that identify a row, for the tables that jobs change.
 KEYS = {"requests": ["seq"], "holdings": ["seq"], "item_weights": ["weight_id"]}
 
+# By default a file stream ignores files that are a week older than the newest one, as those of a backfill are.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
@@ -37,6 +42,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Read ``<folder>/<name>.parquet`` as a stream of the files that it holds now or gains later."""
     if not Location(spark, f"{folder}/{name}.parquet").exists():
         raise FileNotFoundError(f"no table {name}.parquet in {folder}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     # A file stream takes a folder or a pattern. The braces make a pattern, so that a lone file works too.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,27 +1,44 @@
 """UTF-8 text files, read in parallel with every line's position kept.
 
-A path may be a file, a folder or a pattern. Files count in name order, lines may end in LF, CRLF or CR, and
-compressed files are unpacked by their extension. Names that start with ``_`` or ``.`` are skipped.
+A path may be a file, a folder or, if nothing has that very name, a pattern. Files count in name order, lines may end
+in LF, CRLF or CR, and compressed files are unpacked by their extension. A file that is named is read whatever it is
+called. Inside a folder of requests, names that start with ``_`` or ``.`` are skipped with a warning, since that is
+how files are hidden while they are being written.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from allotment.functions.frames import union_all
 from allotment.functions.numbering import number_runs
 from allotment.rules import PAIR
-from allotment.sources.filesystem import Location
+from allotment.sources.filesystem import Location, as_pattern, is_hidden, is_marker
 from allotment.sources.lines import parse_lines
+from allotment.sources.tables import ANY_FILE_AGE
+
+log = logging.getLogger(__name__)
 
 # One task reads a split from start to end, so these columns put whole runs of lines in order.
 _SPLIT = ("file_path", "file_block_start")
 
+# What is known of a file without reading it.
+FILE_STAMP = ("file_path", "file_size", "file_modification_time")
+
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_AUTHORITY = "^[^:]+:(?://[^/]*)?"
+_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 
 Paths = str | list[str]
 
@@ -31,9 +48,31 @@ class ParsedFiles(NamedTuple):
     lines_read: int
 
 
+class Documents(NamedTuple):
+    """The ``name`` of every document, and the lines of those that have any."""
+
+    names: DataFrame
+    lines: DataFrame
+
+
+def _visible_path(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The path and the options with which Spark's readers open what the caller has named."""
+    location = Location(spark, path)
+    if not location.exists():
+        return path, {}
+    if not is_hidden(location.name()):
+        return as_pattern(path), {}
+    # A link in a Hadoop view gives the file another name without copying it. The extension has to stay.
+    view = "v" + hashlib.sha256(location.uri().encode()).hexdigest()[:32]
+    alias = "file" + re.sub(r"[^A-Za-z0-9.]", "_", location.name())
+    return f"viewfs://{view}/{alias}", {f"fs.viewfs.mounttable.{view}.link./{alias}": location.uri()}
+
+
 def _load(spark: SparkSession, path: Paths, source: str, **options: bool) -> DataFrame:
+    """Open a path, or a list of files that Spark has listed."""
+    target, links = _visible_path(spark, path) if isinstance(path, str) else ([as_pattern(file) for file in path], {})
     try:
-        return spark.read.load(path, source, recursiveFileLookup=True, **options)
+        return spark.read.load(target, source, recursiveFileLookup=True, **links, **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no such input: {path}") from error
@@ -41,53 +80,111 @@ def _load(spark: SparkSession, path: Paths, source: str, **options: bool) -> Dat
 
 
 def _scan(spark: SparkSession, path: Paths, **options: bool) -> DataFrame:
-    text = _load(spark, path, "text", **options)
-    return text.select(*(f"_metadata.{name}" for name in _SPLIT), F.col("value").alias("line_text"))
+    metadata = (f"_metadata.{name}" for name in dict.fromkeys([*_SPLIT, *FILE_STAMP]))
+    return _load(spark, path, "text", **options).select(*metadata, F.col("value").alias("line_text"))
+
+
+def scan_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """Every ``line_text`` with its split and its file's ``FILE_STAMP``. A folder of only skipped files is refused."""
+    lines = _scan(spark, path)
+    folder = Location(spark, path) if isinstance(path, str) else None
+    if folder and folder.is_folder() and (skipped := folder.hidden_entries()):
+        if not lines.inputFiles():
+            raise FileNotFoundError(f"{path} holds only hidden files such as {skipped[0]}; name one to read it")
+        log.warning("skipping %d hidden entries in %s: %s", len(skipped), path, ", ".join(skipped[:20]))
+    return lines
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_STAMP`` of every file that has content. None of that is read."""
+    return _load(spark, path, "binaryFile").select(*(f"_metadata.{name}" for name in FILE_STAMP))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line_text`` of all files taken as one text, numbered from 1."""
-    return number_runs(_scan(spark, path), _SPLIT, "line_no").select("line_no", "line_text")
+    lines = scan_files(spark, path).select(*_SPLIT, "line_text")
+    return number_runs(lines, _SPLIT, "line_no").select("line_no", "line_text")
 
 
-def read_requests(spark: SparkSession, path: Paths, after_seq: int = 0) -> ParsedFiles:
-    """Parse request files. ``seq`` follows the order of the lines without gaps, from ``after_seq + 1``."""
+def parse_files(lines: DataFrame, after_seq: int = 0) -> ParsedFiles:
+    """Parse what ``scan_files`` reads. ``seq`` follows the order of the lines without gaps, from ``after_seq + 1``."""
     seen = Observation()
-    lines = _scan(spark, path).observe(seen, F.count("*").alias("lines"))
-    numbered = number_runs(parse_lines(lines), _SPLIT, "seq")
+    counted = lines.select(*_SPLIT, "line_text").observe(seen, F.count("*").alias("lines"))
+    numbered = number_runs(parse_lines(counted), _SPLIT, "seq")
     requests = numbered.select((F.col("seq") + after_seq).alias("seq"), *PAIR)
     return ParsedFiles(requests, seen.get.get("lines", 0))
 
 
+def read_requests(spark: SparkSession, path: Paths, after_seq: int = 0) -> ParsedFiles:
+    """The requests in some files, numbered as by ``parse_files``."""
+    return parse_files(scan_files(spark, path), after_seq)
+
+
+def _entry_name(folder: Location, file_path: Column) -> Column:
+    """The name of the folder's entry that is, or holds, this file."""
+    depth = urlsplit(folder.uri()).path.rstrip("/").count("/")
+    escaped = F.regexp_extract(file_path, rf"{_AUTHORITY}(?:/[^/]+){{{depth}}}/([^/]+)", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _listed(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+
+
+def scan_documents(spark: SparkSession, source: str | Sequence[str], **options: bool) -> Documents:
+    """Each entry of a folder, be it a file or a folder of part files; or one or more files, named by their paths."""
+    if isinstance(source, str) and (folder := Location(spark, source)).is_folder():
+        names = [name for name in folder.entries() if not is_marker(name)]
+        scans = [_scan(spark, source, **options).withColumn("name", _entry_name(folder, F.col("file_path")))]
+        apart = {name: f"{source}/{name}" for name in names if is_hidden(name)}
+    else:
+        names = list(dict.fromkeys([source] if isinstance(source, str) else source))
+        scans, apart = [], {name: name for name in names}
+    scans += [_scan(spark, path, **options).withColumn("name", F.lit(name)) for name, path in apart.items()]
+    return Documents(_listed(spark, names), union_all(scans))
+
+
+def _number_readable_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
+    """Number each document's lines as far as they can be read; also return the files that break off.
+
+    Spark tells of such a file only by failing, so each one costs another start of the read.
+    """
+    damaged: list[str] = []
+    readable = lines
+    while True:
+        try:
+            return number_runs(readable.select("name", *_SPLIT, "line_text"), _SPLIT, "line_no", ["name"]), damaged
+        except (Py4JJavaError, PySparkException) as error:
+            found = _UNREADABLE_FILE.search(str(error))
+            if not found or found[1] in damaged:
+                raise
+        log.warning("cannot read %s to its end", found[1])
+        damaged.append(found[1])
+        is_damaged = F.regexp_replace("file_path", _AUTHORITY, "").isin([urlsplit(file).path for file in damaged])
+        prefixes = scan_documents(lines.sparkSession, folder, ignoreCorruptFiles=True).lines.where(is_damaged)
+        readable = lines.where(~is_damaged).union(prefixes)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``name, line_no, line_text`` for every entry of a folder, be it a file or a folder of part files.
+    """``name, line_no, line_text`` for every entry of a folder. An entry without lines gets one row of nulls.
 
-    An entry without lines gets one row of nulls. A file that cannot be decoded ends where it breaks.
+    A file that cannot be read to its end gives its lines up to the break, and an empty line numbered 0 for the rest.
     """
     location = Location(spark, folder)
     if not location.is_folder():
         raise FileNotFoundError(f"no such folder: {folder}")
-    depth = urlsplit(location.uri()).path.rstrip("/").count("/")
-    escaped = F.regexp_extract("file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)", 1)
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    lines = _scan(spark, folder, ignoreCorruptFiles=True).withColumn("name", name)
-    numbered = number_runs(lines, _SPLIT, "line_no", within=["name"]).select("name", "line_no", "line_text")
+    names, lines = scan_documents(spark, folder)
+    numbered, damaged = _number_readable_lines(lines, folder)
+    breaks = _listed(spark, damaged).select(_entry_name(location, F.col("name")), F.lit(0), F.lit(""))
+    found = numbered.select("name", "line_no", "line_text").union(breaks)
+    return union_all([found, names.join(found.select("name").distinct(), "name", "left_anti")])
 
-    names = [entry for entry in location.entries() if not entry.startswith(("_", "."))]
-    entries = spark.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("name"))
-    empty = entries.join(numbered.select("name").distinct(), "name", "left_anti")
-    return numbered.unionByName(empty, allowMissingColumns=True)
 
+def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the ``path`` of each file that a folder holds or gains.
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for a set of input files, from their paths, sizes and times. No content is read."""
-    identity = F.xxhash64("path", "length", "modificationTime")
-    digest = _load(spark, path, "binaryFile").agg(F.hex(F.bit_xor(identity))).first()[0]
-    return digest or "empty"
-
-
-def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """A stream with the ``path`` of each file that a folder holds or gains, as a pattern for just that file."""
+    All files that are waiting form one batch. Spark would cut smaller batches by the files' times, and the order of
+    the requests would then depend on where it cuts.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
-    return files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
+    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).load(folder).select("path")

@@ -13,6 +13,17 @@ from allotment.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
 
+_DISTINCT_SLICES = 256
+
+
+def _distinct(stream: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns.
+
+    A stream does not combine copies before it shuffles them, so those of a hot value are first thinned out in slices.
+    """
+    salt = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), _DISTINCT_SLICES)
+    return stream.select(*columns, salt.alias("slice")).distinct().drop("slice").distinct()
+
 
 def _upsert(table: StoredTable, batch: DataFrame, label: str) -> None:
     if label in table.labels:
@@ -56,9 +67,10 @@ class DailyDemand(StreamJob):
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (requests,) = streams
         day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / _SECONDS_PER_DAY).cast("int"))
-        dated = requests.where(F.col("requested_at").isNotNull()).select(day.alias("request_day"), *PAIR)
+        dated = requests.where(F.col("requested_at").isNotNull()).select(day.alias("request_day"), *PAIR, "seq")
         # A stream cannot count distinct values, but it can count the rows that survive deduplication.
-        events = dated.withColumn("is_new", F.lit(False)).union(dated.distinct().withColumn("is_new", F.lit(True)))
+        firsts = _distinct(dated, "request_day", *PAIR).withColumn("is_new", F.lit(True))
+        events = dated.drop("seq").withColumn("is_new", F.lit(False)).union(firsts)
         return events.groupBy("request_day", "item_id").agg(
             F.count_if(~F.col("is_new")).alias("demand"), F.count_if("is_new").alias("requesters")
         )
@@ -82,7 +94,7 @@ class NetDemand(StreamJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         requests, withdrawals = streams
-        withdrawn = requests.select("seq", "item_id").join(withdrawals.select("seq").dropna().distinct(), "seq")
+        withdrawn = requests.select("seq", "item_id").join(_distinct(withdrawals.dropna(subset="seq"), "seq"), "seq")
         asked = requests.select("item_id", F.lit(1).alias("demand"))
         return union_all([asked, withdrawn.select("item_id", F.lit(1).alias("withdrawn"))])
 

@@ -8,12 +8,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allotment.operators.counts import rows_for_keys
 from allotment.operators.lists import beyond_list_limit
 from allotment.operators.sittings import SITTING_GAP, list_sittings
 from allotment.rules import LIST_LIMIT, PAIR
 from allotment.sources.scratch import stored
 from allotment.sources.tables import ORDERED_PAIRS
+from allotment.streaming.history import TouchedIds
 from allotment.streaming.job import StreamJob
 
 
@@ -25,8 +25,8 @@ class PersonView(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, history_schema: str, schema: str, key: Sequence[str]):
         super().__init__(spark, folder)
-        self.requests = self._table("requests", history_schema)
-        self.view = self._table("view", schema, key)
+        self.requests = self._table("requests", history_schema, ordered_by="person_id")
+        self.view = self._table("view", schema, key, ordered_by="person_id")
 
     @abstractmethod
     def compute(self, requests: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ class PersonView(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self.requests.append(batch, label)
         arrived = self.requests.written_as(label)
-        history = stored(rows_for_keys(self.requests.read(before=label), arrived, "person_id")).union(arrived)
-        outdated = rows_for_keys(self.view.read(before=label), arrived, "person_id")
+        persons = TouchedIds(arrived, "person_id")
+        history = stored(persons.rows_in(self.requests.read(before=label))).union(arrived)
+        outdated = persons.rows_in(self.view.read(before=label))
         self.view.revise(outdated, stored(self.compute(history)), label)
 
     def result(self) -> DataFrame:

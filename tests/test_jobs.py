@@ -1,5 +1,6 @@
 """What the batch jobs store, and that they can be stopped and repeated."""
 
+import os
 from unittest import mock
 
 import pytest
@@ -57,14 +58,50 @@ def test_files_to_result(spark, tmp_path):
 def test_a_restarted_load_stores_no_line_twice(table, tmp_path):
     source = request_file(tmp_path, "b1 b1")
     table("holdings", shorthand("a1", first_seq=40))
-    with stopped_at_commit(1):
-        files.load_request_files(source, table("holdings"))
+    for change in (1, 2):
+        with stopped_at_commit(change):
+            files.load_request_files(source, table("holdings"))
     assert files.load_request_files(source, table("holdings")) == (2, 1)
     assert files.load_request_files(source, table("holdings")) == (0, 0)
     assert files.load_request_files(request_file(tmp_path, "c2", "more.tsv"), table("holdings")) == (1, 1)
     assert tuples(table("holdings").read()) == [row[:3] for row in shorthand("a1 b1 b1 c2", first_seq=40)]
 
 
+def test_a_growing_folder_is_loaded_once(table, tmp_path):
+    (inbox := tmp_path / "in box").mkdir()
+    first = request_file(inbox, "a1 a2", "a [1].tsv")
+    assert files.load_request_files(str(inbox), table("holdings")) == (2, 1)
+    os.utime(first, (0, 1_000_000))
+    request_file(inbox, "b1", "b.tsv")
+    assert files.load_request_files(str(inbox), table("holdings")) == (1, 1)
+    request_file(inbox, "c3 c4", "b.tsv")
+    assert files.load_request_files(str(inbox), table("holdings")) == (2, 1)
+    assert files.load_request_files(first, table("holdings")) == (0, 0)
+    assert tuples(table("holdings").read()) == [row[:3] for row in shorthand("a1 a2 b1 c3 c4")]
+
+
+def test_a_file_may_arrive_between_a_load_and_its_allocation(spark, table, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    table("holdings", shorthand("a1"))
+
+    def run():
+        return files.reallocate_with_files(str(inbox), f"{tmp_path}/result", table("holdings"), f"{tmp_path}/demand")
+
+    request_file(inbox, "b2", "b.tsv")
+    with stopped_at_commit(3):
+        run()
+    request_file(inbox, "c3", "c.tsv")
+    assert tuples(run()) == [("w1", "a", True), ("w2", "b", False), ("w3", "c", False)]
+    assert tuples(StoredTable(spark, f"{tmp_path}/demand", DEMAND).read()) == [("w1", 1), ("w2", 1), ("w3", 1)]
+
+
+def test_a_run_that_fails_late_has_shown_its_counts(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "allotment")
+    with stopped_at_commit(3):
+        allocate_files(spark, request_file(tmp_path, "a1 b1 b2"), f"{tmp_path}/result", str(tmp_path))
+    assert "3 requests stored, 1 dropped" in caplog.text and "2 items, 1 contested: 1 requests lost" in caplog.text
+
+
 def test_a_second_run_can_take_an_item_from_its_holder(spark, table, tmp_path):
     source, result, demand = request_file(tmp_path, "b1"), tmp_path / "result.txt", f"{tmp_path}/demand"
     table("holdings", shorthand("a1 a2"))

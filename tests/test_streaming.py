@@ -1,7 +1,9 @@
 """The streaming jobs with rows out of order, several batches, and stops in the middle of one."""
 
+import os
 import random
 import time
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -12,10 +14,12 @@ from allotment.queries import streams
 from allotment.sources.tables import read_table, stream_table
 from allotment.sources.text_files import stream_file_paths
 from allotment.streaming.demand import DailyDemand, ItemDemand, NetDemand
+from allotment.streaming.history import TouchedIds
 from allotment.streaming.intake import HeldItemNotices, RequestLoader
 from allotment.streaming.lists import ListLimitFlags, Sittings
 from allotment.streaming.sales import InstantSales, LiveResult, ProvisionalAllocation
 from tests.compare import assert_matches_sql, assert_maximal, side_by_side, stopped_at_commit, tuples, valid_sales
+from tests.inputs import frame
 
 DELIVERIES = 3
 
@@ -33,8 +37,12 @@ JOBS = {
 }
 
 
+def backdate(file, days):
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 class Inbox:
-    """A folder in which the rows of some tables arrive shuffled, in deliveries of falling size."""
+    """A folder in which the rows of some tables arrive shuffled, in ever smaller and older deliveries."""
 
     def __init__(self, spark, source, folder, *tables):
         self._spark, self._source, self._folder, self._tables = spark, source, folder, tables
@@ -48,6 +56,7 @@ class Inbox:
             turns = random.Random(name).choices(range(DELIVERIES), weights=(60, 37, 3), k=rows.num_rows)
             target = self._folder / f"{name}.parquet"
             pq.write_table(rows.filter([turn == number for turn in turns]), target / "_arriving")
+            backdate(target / "_arriving", days=30 * number)
             (target / "_arriving").rename(target / f"{number}.parquet")
         return [stream_table(self._spark, str(self._folder), name, files_per_batch=1) for name in self._tables]
 
@@ -122,11 +131,38 @@ def test_the_result_follows_arriving_request_files(spark, tmp_path):
     (inbox / "week [9].tsv").write_text("a\tw1\na\tw2\n")
     assert catch_up() == "2\na\tw1\na\tw2\n"
     (inbox / "week [10].tsv").write_text("b\tw1\n")
+    backdate(inbox / "week [10].tsv", days=30)
     with stopped_at_commit(3):
         catch_up()
     assert catch_up() == "2\na\tw2\nb\tw1\n"
 
 
+def test_waiting_files_count_in_name_order_whatever_their_times(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for age, person in enumerate("abc"):
+        (inbox / f"{person}.tsv").write_text(f"{person}\tw1\n")
+        backdate(inbox / f"{person}.tsv", days=age)
+    job = LiveResult(spark, f"{tmp_path}/job", f"{tmp_path}/result")
+    assert tuples(job.catch_up(stream_file_paths(spark, str(inbox)))) == [("w1", "a", 1)]
+
+
+def test_state_is_off_the_heap_in_a_plain_session(spark, finished):
+    job, _ = finished[ItemDemand].result()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert "RocksDBStateStoreProvider" in Path(job.folder, "checkpoint/offsets/0").read_text()
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": False})
+    history = ListLimitFlags(spark, str(tmp_path)).requests
+    history.append(spark.range(0, 400_000, numPartitions=2).selectExpr("id AS seq", "hash(id % 99991) AS person_id", "id AS item_id"))
+    persons = frame(spark, history.read().where("seq < 12").select("person_id").collect(), "person_id STRING")
+    theirs = TouchedIds(persons, "person_id").rows_in(history.read())
+    assert len(theirs.collect()) == 12 * 5
+    scan = theirs._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000 / 10
+
+
 def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "requests")

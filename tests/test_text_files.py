@@ -1,12 +1,14 @@
 """Request files in and result files out. All lines, broken bytes included, are made up for the tests."""
 
 import gzip
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from allotment import read_requests, write_result
+from allotment import allocate_files, read_requests, write_result
 from allotment.operators import audit
-from allotment.plans.inspection import audit_result_folder
+from allotment.plans.inspection import audit_request_files, audit_result_folder
 from allotment.sources.lines import malformed_lines, parse_lines
 from allotment.sources.tables import SALES
 from tests.compare import tuples
@@ -35,6 +37,12 @@ def concatenated(folder) -> bytes:
     return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*")))
 
 
+def cut_off_gzip(readable: bytes) -> bytes:
+    """A compressed file that breaks off right after these bytes."""
+    packer = zlib.compressobj(wbits=31)
+    return packer.compress(readable) + packer.flush(zlib.Z_FULL_FLUSH)
+
+
 def test_every_line_is_either_parsed_or_set_aside(spark):
     lines = frame(spark, [(n, text) for n, (text, _) in enumerate(LINES)], "line_no INT, line_text STRING")
     outcomes = [(n, (person, item)) for n, person, item in tuples(parse_lines(lines))]
@@ -62,6 +70,37 @@ def test_a_missing_input_fails_but_an_empty_one_does_not(spark, tmp_path):
     assert (parsed.requests.count(), parsed.lines_read) == (0, 0)
 
 
+@pytest.mark.parametrize("name", ["week [9].tsv", "{a,b}*?.tsv", "_week.tsv", ".week [1] 5%.tsv.gz"])
+def test_a_named_file_is_read_whatever_it_is_called(spark, tmp_path, name):
+    (tmp_path / "week 9.tsv").write_text("other\tw0\n")
+    (tmp_path / name).write_bytes(gzip.compress(b"a\tw1\n") if name.endswith(".gz") else b"a\tw1\n")
+    assert tuples(read_requests(spark, str(tmp_path / name)).requests) == [(1, "a", "w1")]
+
+
+def test_hidden_files_in_a_folder_never_vanish_silently(spark, tmp_path, caplog):
+    inbox, result = tmp_path / "inbox", tmp_path / "result.txt"
+    (inbox / "deep").mkdir(parents=True)
+    for name in ("_SUCCESS", "deep/_week.tsv"):
+        (inbox / name).write_text("a\tw1\n")
+    result.write_text("earlier")
+    with pytest.raises(FileNotFoundError, match="_week.tsv"):
+        allocate_files(spark, str(inbox), str(result), str(tmp_path), single_file=True)
+    assert result.read_text() == "earlier"
+
+    (inbox / "b.tsv").write_text("b\tw2\n")
+    assert tuples(read_requests(spark, str(inbox)).requests) == [(1, "b", "w2")]
+    assert "_week.tsv" in caplog.text and "_SUCCESS" not in caplog.text
+
+
+def test_a_failed_export_keeps_the_earlier_result(spark, tmp_path):
+    target = tmp_path / "result"
+    write_result(frame(spark, shorthand("a1")), str(target))
+    failing = spark.range(3).selectExpr("'b' AS person_id", "string(id) AS item_id")
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_result(failing.where(F.assert_true(F.col("item_id") != "2", "stopped by the test").isNull()), str(target))
+    assert concatenated(target) == b"1\na\tw1\n" and list(tmp_path.iterdir()) == [target]
+
+
 def test_part_files_in_name_order_form_the_result(spark, tmp_path, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
     pairs = sorted((person, item) for person in [*ODD_IDS, "p10", "p2", "p2\x01"] for item in ("w2", "w10", ""))
@@ -97,9 +136,11 @@ def test_each_result_is_audited_by_itself(spark, tmp_path, monkeypatch):
     requests = frame(spark, shorthand("a1 a2 a3 a4 b4 b5 b6 b7 c5 d6"))
     write_result(frame(spark, shorthand("a1 b4 c5")), str(folder / "parts"))
     files = {
+        "_hidden": b"1\na\tw1\n",
         "a+b é.txt": b"1\r\na\tw1",
         "binary": b"\xff\xfe\n\xc3\tw1\n",
         "broken.gz": b"not compressed",
+        "cut off.gz": cut_off_gzip(b"1\na\tw1\n"),
         "empty": b"",
         "greedy": b"4\na\tw1\na\tw2\na\tw3\na\tw4\n",
         "miscounted": b"2\na\tw1\n",
@@ -109,9 +150,11 @@ def test_each_result_is_audited_by_itself(spark, tmp_path, monkeypatch):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     assert tuples(audit_result_folder(str(folder), requests)) == [
+        ("_hidden", 1, 1, 0, 0, 0, 0, 0, True),
         ("a+b é.txt", 1, 1, 0, 0, 0, 0, 0, True),
         ("binary", None, 1, 1, 0, 0, 1, 0, False),
-        ("broken.gz", None, 0, 0, 0, 0, 0, 0, False),
+        ("broken.gz", None, 0, 1, 0, 0, 0, 0, False),
+        ("cut off.gz", 1, 1, 1, 0, 0, 0, 0, False),
         ("empty", None, 0, 0, 0, 0, 0, 0, False),
         ("greedy", 4, 4, 0, 0, 1, 0, 0, False),
         ("miscounted", 2, 1, 0, 0, 0, 0, 0, False),
@@ -119,3 +162,33 @@ def test_each_result_is_audited_by_itself(spark, tmp_path, monkeypatch):
         ("twice", 2, 2, 0, 1, 0, 0, 0, False),
         ("unsorted", 4, 4, 3, 0, 0, 0, 3, False),
     ]
+
+
+def test_request_files_are_audited_before_a_load(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "allotment")
+    stored = frame(spark, shorthand("a1 c3 c3"))
+    files = {
+        ".first": "a\tw1\ra\tw1\rb\tw2\rbroken",
+        "_second [2]": "a\tw1\r\n c \tw3\r\nd\tw4\r\nd\tw4\r\n",
+        "empty": "",
+        "third": "d\tw4\nd\tw4\nb\tw2\n",
+        "tie": "d\tw4\nb\tw2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    assert tuples(audit_request_files(str(tmp_path), stored)) == [
+        (".first", 4, 1, 0, 1, 1, 1, None),
+        ("_second [2]", 4, 0, 1, 1, 1, 1, ".first"),
+        ("empty", 0, 0, 0, 0, 0, 0, None),
+        ("third", 3, 0, 3, 0, 0, 0, "_second [2]"),
+        ("tie", 2, 0, 2, 0, 0, 0, ".first"),
+    ]
+    assert "13 lines_read, 1 malformed" in caplog.text and "6 resent, 2 repeated" in caplog.text
+    named = str(tmp_path / "_second [2]")
+    assert tuples(audit_request_files(named, stored)) == [(named, 4, 0, 0, 1, 2, 1, None)]
+
+    with pytest.raises(FileNotFoundError):
+        audit_request_files([named, str(tmp_path / "missing")], stored)
+    (tmp_path / "cut.gz").write_bytes(cut_off_gzip(b"e\tw5\n"))
+    with pytest.raises(Exception, match="cut.gz"):
+        audit_request_files(str(tmp_path), stored)
