@@ -1,10 +1,12 @@
-"""Requests seen as a graph of persons and items, and the independent markets in it."""
+"""Components, distances and cycles in a table of edges, and the independent markets among requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from allotment.functions.frames import union_all
+from allotment.functions.shrinking import ShrinkingTable
 from allotment.functions.skew import lookup
 from allotment.operators.nodes import Nodes, relabel
 from allotment.sources.scratch import Snapshot, discard, snapshot, stored
@@ -56,6 +58,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def distances(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``node, distance`` for every node that ``arcs`` (``origin, node``) lead to from the distinct nodes in ``sources``."""
+    ahead = ShrinkingTable(arcs, "node")
+    levels: list[Snapshot] = []
+    reached = sources
+    while True:
+        levels.append(snapshot(reached.withColumn("distance", F.lit(len(levels)).cast("bigint"))))
+        if not levels[-1].count:
+            ahead.discard()
+            return Snapshot.union(levels)
+        ahead.strike(levels[-1])
+        frontier = levels[-1].rows.select(F.col("node").alias("origin"))
+        reached = ahead.alive(lookup(ahead.rows, frontier, "origin", "left_semi")).select("node").distinct()
+
+
+def _lowest_ranks(arcs: DataFrame, seed: int) -> Snapshot:
+    """``node, forward, rank``: the lowest random rank among the nodes that lead to a node, and those it leads to."""
+    both = arcs.selectExpr("stack(2, origin, node, true, node, origin, false) AS (node, next, forward)")
+    nodes = both.select("node").distinct().withColumn("forward", F.explode(F.lit([True, False])))
+    ranks = snapshot(nodes.withColumns({"rank": F.xxhash64(F.lit(seed), "node"), "is_news": F.lit(True)}))
+    while True:
+        passed = lookup(both, ranks.rows.where("is_news"), ["node", "forward"]).selectExpr("next AS node", "forward", "rank")
+        heard = union_all([passed, ranks.rows.withColumn("before", F.col("rank"))]).groupBy("node", "forward")
+        lowest = heard.agg(F.min("rank").alias("rank"), (F.min("rank") < F.min("before")).alias("is_news"))
+        before, ranks = ranks, snapshot(lowest, news=F.count_if("is_news"))
+        before.discard()
+        if not ranks.metrics["news"]:
+            return ranks
+
+
+def arcs_on_cycles(arcs: DataFrame) -> DataFrame:
+    """Those of the distinct arcs ``origin, node`` between integers that lie on a cycle.
+
+    The nodes of a cycle agree on the lowest rank behind them and ahead of them, so other arcs are cut. Where those
+    two ranks are the same, all nodes lead to and from its owner. The rest is ranked afresh (Fleischer et al., 2000).
+    """
+    passes = [snapshot(arcs.withColumn("on_cycle", F.lit(False)), open=F.count("*"))]
+    while passes[-1].metrics["open"]:
+        rest = passes[-1].rows.where("NOT on_cycle").select("origin", "node")
+        ranks = _lowest_ranks(rest, len(passes))
+        sides = [F.min(F.when(F.col("forward") == forward, F.col("rank"))) for forward in (True, False)]
+        marks = ranks.rows.groupBy("node").agg(F.array(*sides).alias("mark"))
+        marked = lookup(lookup(rest, marks, "node"), marks.toDF("origin", "other"), "origin", source=rest)
+        kept = marked.where("mark = other").selectExpr("origin", "node", "mark[0] = mark[1] AS on_cycle")
+        passes.append(snapshot(kept, open=F.count_if(~F.col("on_cycle"))))
+        ranks.discard()
+    return Snapshot.union(passes).where("on_cycle").select("origin", "node")
+
+
 def request_components(requests: DataFrame) -> DataFrame:
     """``side, member_id, market_id, market_persons, market_items``: markets that share no person or item.
 

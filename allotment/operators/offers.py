@@ -12,11 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from allotment.functions.shrinking import ShrinkingTable
 from allotment.functions.skew import lookup, top_k
 from allotment.operators.allocation import allocate
 from allotment.operators.counts import item_demand, request_pairs
 from allotment.rules import ANCHORED, CAP, PAIR, require_cap
-from allotment.sources.scratch import Snapshot, snapshot, stored
+from allotment.sources.scratch import Snapshot, discard, snapshot, stored
 
 
 class Passes(NamedTuple):
@@ -47,14 +48,21 @@ def accept(offers: DataFrame, order: Sequence[Column | str], cap: int) -> DataFr
     return top_k(offers, "person_id", order, cap).where(F.col("place") <= F.col("room"))
 
 
+def while_shrinking(before: int, after: int) -> bool:
+    """Go on only as long as a pass strikes out a quarter of the pairs."""
+    return 0 < after <= 0.75 * before
+
+
 def sell_in_passes(
     pairs: Snapshot,
     choose: Callable[[DataFrame], DataFrame],
     go_on: Callable[[int, int], bool] = lambda before, after: after > 0,
+    strike: Callable[[DataFrame, DataFrame], DataFrame] = _strike,
 ) -> Passes:
     """Apply ``choose``, which picks final sales among open pairs, until it finds none.
 
     ``go_on`` can end the loop sooner; it is given the numbers of open pairs before and after a pass.
+    ``strike`` gives the pairs that a pass's sales leave open.
     """
     sales: list[Snapshot] = []
     remaining = pairs
@@ -63,7 +71,7 @@ def sell_in_passes(
         sales.append(snapshot(choose(remaining.rows).withColumn("pass_no", pass_no)))
         if not sales[-1].count:
             break
-        before, remaining = remaining, snapshot(_strike(remaining.rows, sales[-1].rows))
+        before, remaining = remaining, snapshot(strike(remaining.rows, sales[-1].rows))
         if before is not pairs:
             before.discard()
         if not go_on(before.count, remaining.count):
@@ -113,18 +121,22 @@ def peel_sure_sales(requests: DataFrame, cap: int = CAP) -> DataFrame:
     The core is large and there are many passes, so each looks only at the lists that the last one shortened.
     """
     require_cap(cap)
-    pairs = lists = stored(requests.select(*PAIR).distinct())
+    pairs = ShrinkingTable(requests.select(*PAIR).distinct(), "item_id")
+    lists = pairs.rows
     passes: list[Snapshot] = []
+    spent: list[Snapshot] = []
     while True:
         length = F.count("*").over(Window.partitionBy("person_id"))
         heads = top_k(lists, "person_id", ["item_id"], cap + 1).withColumn("length", length)
         sales = heads.where(F.col("length") <= cap).groupBy("item_id").agg(F.min("person_id").alias("person_id"))
         passes.append(snapshot(sales.withColumn("peel_round", F.lit(len(passes) + 1).cast("bigint"))))
+        discard(*spent)
         if not passes[-1].count:
+            pairs.discard()
             return with_unsold_items(Snapshot.union(passes), requests)
-        shortened = stored(lookup(pairs, passes[-1].rows, "item_id", "left_semi").select("person_id").distinct())
-        theirs = lookup(pairs, shortened, "person_id", "left_semi")
-        lists = lookup(theirs, Snapshot.union(passes), "item_id", "left_anti", source=pairs)
+        shortened = snapshot(lookup(pairs.rows, passes[-1].rows, "item_id", "left_semi").select("person_id").distinct())
+        pairs.strike(passes[-1])
+        lists, spent = pairs.alive(lookup(pairs.rows, shortened.rows, "person_id", "left_semi")), [shortened]
 
 
 def with_unsold_items(sales: DataFrame, requests: DataFrame) -> DataFrame:

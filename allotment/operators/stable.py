@@ -16,9 +16,10 @@ def deferred_acceptance(pairs: Snapshot, item_rank: Column, person_rank: Column,
     """The open pairs that end up as sales when each item is offered down its ranking until someone keeps it.
 
     A person keeps the best offers that fit their room and releases the others (Gale and Shapley, 1962). Lower
-    ranks are better, and ranks must not tie. Two shortcuts leave the outcome as it is but need only a few
-    passes, each over a smaller table: an offer that a person prefers to all they could still get is final,
-    and a person whose room is filled with offers is struck from every item they like less.
+    ranks are better, and ranks must not tie. Two shortcuts leave the outcome as it is but shrink the table in
+    every pass: an offer that a person prefers to all they could still get is final, and a person whose room is
+    filled with offers is struck from every item they like less. Decisions that wait on each other still take
+    one pass per link of their chain.
     """
     held: list[Snapshot] = []
     remaining = pairs

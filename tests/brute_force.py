@@ -114,6 +114,25 @@ def maximum(requests, cap=3) -> int:
     return len(sales)
 
 
+def most_units(pairs, units: dict, caps: dict) -> int:
+    """The largest flow through distinct (person, item) pairs; the defaults are one unit and a cap of three."""
+    spare = defaultdict(Counter)
+    for person, item in pairs:
+        spare["source"]["item", item], spare["person", person]["sink"] = units.get(item, 1), caps.get(person, 3)
+        spare["item", item]["person", person] = 1
+
+    def push(node, seen) -> bool:
+        seen.add(node)
+        for other in +spare[node]:
+            if other == "sink" or (other not in seen and push(other, seen)):
+                spare[node][other] -= 1
+                spare[other][node] += 1
+                return True
+        return False
+
+    return next(flow for flow in itertools.count() if not push("source", set()))
+
+
 def best_with_draft(requests, draft: set, cap=3) -> tuple[int, int]:
     """The most items sold and then the most drafted pairs kept, by trying every way to fill each market."""
     totals = []
