@@ -51,6 +51,16 @@ def test_a_market_that_is_one_long_chain(spark):
     assert tuples(graph.request_components(frame(spark, rows))) == expected_components(rows)
 
 
+def test_arcs_on_cycles_are_those_with_a_way_back(spark):
+    rng = random.Random(2)
+    arcs = {(a, b) for a in range(120) for b in rng.sample(range(max(a - 3, 0), a + 5), 2) if a != b and a // 15 == b // 15}
+    reach = set(arcs)
+    for middle in range(120):
+        reach |= {(a, d) for a, b in reach if b == middle for c, d in reach if c == middle}
+    found = graph.arcs_on_cycles(frame(spark, arcs, "origin BIGINT, node BIGINT"))
+    assert tuples(found) == sorted((a, b) for a, b in arcs if (b, a) in reach)
+
+
 def test_segments_have_high_modularity(results, odd_requests):
     rows = tuples(results[insights.taste_segments].result())
     assert [row[:2] for row in rows] == [row[:2] for row in expected_components(odd_requests)]
@@ -90,19 +100,41 @@ def test_unsold_items_are_offered_within_their_tasting_group(spark):
         sales += [(f"{group}{n}", f"{group}-keen") for n in (3, 4, 5)]
         sales += [(f"{group}{n}", f"{group}-shy{n % 2}") for n in range(3)]
     requests = frame(spark, [Request(seq, *pair) for seq, pair in enumerate(pairs)])
-    offers = tuples(recommend.suggest_buyers(frame(spark, sales, SALES), requests), "item_id", "person_id")
+    rows = tuples(recommend.suggest_buyers(frame(spark, sales, SALES), requests), "item_id", "person_id")
+    offers = [row for row in rows if row[1]]
+    assert [item for item, _ in rows] == [f"{group}{n}" for group in "abcdef" for n in range(6, 10)]
     assert all(item[0] == person[0] and (person, item) not in pairs for item, person in offers)
     assert len(dict(offers + sales)) == len(offers + sales)
     assert set(Counter(person for _, person in offers + sales).values()) == {3}
 
 
 def test_suggested_buyers_never_listed_the_item(results, odd_requests):
-    offers = tuples(results[insights.suggest_buyers_for_unsold].result())
-    assert 0 < len(offers) == len({item for item, _, _ in offers})
+    rows = tuples(results[insights.suggest_buyers_for_unsold].result())
+    offers = [row for row in rows if row[1] is not None]
+    unsold = len(brute_force.requesters(odd_requests)) - brute_force.maximum(odd_requests)
+    assert 0 < len(offers) <= len(rows) == len({row[0] for row in rows}) == unsold
     assert not {offer[:2] for offer in offers} & {(row.item_id, row.person_id) for row in odd_requests}
     assert all(0 < affinity <= 1 for _, _, affinity in offers)
 
 
+def test_suggested_buyers_go_on_to_ask_for_such_items(spark, sample_requests):
+    """A suggestion is right if the person's held-out request is for the item, or for one that shares a list with it."""
+    lists = brute_force.grouped((row.person_id, row) for row in brute_force.first_rows(sample_requests))
+    held_out = {person: rows.pop().item_id for person, rows in lists.items() if len(rows) > 1}
+    training = sorted(row for rows in lists.values() for row in rows)
+    wanted_by = {item: {p for p in persons if len(lists[p]) <= 10} for item, persons in brute_force.requesters(training).items()}
+    sales = brute_force.buyers(brute_force.quick_rule(training))
+    offers = tuples(recommend.suggest_buyers(frame(spark, sales.items(), SALES), frame(spark, training)))
+
+    def is_right(item, person):
+        return bool(wanted_by[item] & wanted_by.get(held_out[person], set()))
+
+    tested = [(item, person) for item, person, _ in offers if person in held_out]
+    with_room = [person for person in held_out if list(sales.values()).count(person) < 3]
+    by_chance = fmean(is_right(item, person) for item, _ in tested for person in with_room)
+    assert len(tested) > 50 and fmean(is_right(*offer) for offer in tested) > 1.5 * by_chance
+
+
 def test_the_demand_forecast_beats_both_baselines(spark, sample_folder, sample_requests):
     rows = tuples(insights.forecast_item_demand(spark, sample_folder))
     counts = Counter((row.item_id, row.load_no) for row in sample_requests)
