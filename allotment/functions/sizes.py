@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -12,6 +13,11 @@ def is_small(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark rows for broadcast if a known bound on their number, array elements included, allows it."""
+    return F.broadcast(rows) if is_small(at_most) else rows
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` are computed from is small."""
     tables, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows)

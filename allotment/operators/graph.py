@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def distances(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node, distance`` for every node that ``arcs`` (``origin, node``) lead to from the distinct nodes in ``sources``."""
+    """``node, distance`` for every node that ``arcs`` (``origin, node``) lead to from the distinct ``sources``."""
     ahead = ShrinkingTable(arcs, "node")
     levels: list[Snapshot] = []
     reached = sources
@@ -79,7 +79,7 @@ def _lowest_ranks(arcs: DataFrame, seed: int) -> Snapshot:
     nodes = both.select("node").distinct().withColumn("forward", F.explode(F.lit([True, False])))
     ranks = snapshot(nodes.withColumns({"rank": F.xxhash64(F.lit(seed), "node"), "is_news": F.lit(True)}))
     while True:
-        passed = lookup(both, ranks.rows.where("is_news"), ["node", "forward"]).selectExpr("next AS node", "forward", "rank")
+        passed = lookup(both, ranks.rows.where("is_news"), ["node", "forward"]).withColumn("node", F.col("next"))
         heard = union_all([passed, ranks.rows.withColumn("before", F.col("rank"))]).groupBy("node", "forward")
         lowest = heard.agg(F.min("rank").alias("rank"), (F.min("rank") < F.min("before")).alias("is_news"))
         before, ranks = ranks, snapshot(lowest, news=F.count_if("is_news"))

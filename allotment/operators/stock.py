@@ -118,9 +118,9 @@ def _sell_most_tickets(market: DataFrame, max_steps: int) -> tuple[DataFrame, in
 
 
 def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS) -> Solution:
-    """Choose the most of the stored ``pairs_with_limits`` that keep within all units and caps; ``sales`` are their rows.
+    """Choose the most of the stored ``pairs_with_limits`` that keep within all units and caps.
 
-    Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``.
+    The ``sales`` are their rows. Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``.
     """
     sellable = pairs.where("units > 0 AND cap > 0").selectExpr("seq", *PAIR, "units", "bigint(cap) AS room")
     start = snapshot(sellable, units=F.max("units"), room=F.max("room"))

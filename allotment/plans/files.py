@@ -58,8 +58,8 @@ def allocate_files(
     requests, load = _store_requests(parsed, f"{tables}/requests")
 
     winners = snapshot(item_winners(requests, policy), contested=F.count_if(F.col("demand") > 1))
-    lost = load.lines_stored - winners.count
-    log.info("chose winners for %d items, %d contested: %d requests lost", winners.count, winners.metrics["contested"], lost)
+    contested, lost = winners.metrics["contested"], load.lines_stored - winners.count
+    log.info("chose winners for %d items, %d contested: %d requests lost", winners.count, contested, lost)
     publish(winners.rows.select("item_id", "demand"), f"{tables}/demand")
 
     sales = cap_per_person(winners.rows, cap).select("item_id", "person_id", "seq")

@@ -53,7 +53,8 @@ def test_a_market_that_is_one_long_chain(spark):
 
 def test_arcs_on_cycles_are_those_with_a_way_back(spark):
     rng = random.Random(2)
-    arcs = {(a, b) for a in range(120) for b in rng.sample(range(max(a - 3, 0), a + 5), 2) if a != b and a // 15 == b // 15}
+    arcs = {(a, b) for a in range(120) for b in rng.sample(range(max(a - 3, 0), a + 5), 2)}
+    arcs = {(a, b) for a, b in arcs if a != b and a // 15 == b // 15}
     reach = set(arcs)
     for middle in range(120):
         reach |= {(a, d) for a, b in reach if b == middle for c, d in reach if c == middle}
@@ -122,7 +123,8 @@ def test_suggested_buyers_go_on_to_ask_for_such_items(spark, sample_requests):
     lists = brute_force.grouped((row.person_id, row) for row in brute_force.first_rows(sample_requests))
     held_out = {person: rows.pop().item_id for person, rows in lists.items() if len(rows) > 1}
     training = sorted(row for rows in lists.values() for row in rows)
-    wanted_by = {item: {p for p in persons if len(lists[p]) <= 10} for item, persons in brute_force.requesters(training).items()}
+    lawful = {person for person, rows in lists.items() if len(rows) <= 10}
+    wanted_by = {item: lawful & set(persons) for item, persons in brute_force.requesters(training).items()}
     sales = brute_force.buyers(brute_force.quick_rule(training))
     offers = tuples(recommend.suggest_buyers(frame(spark, sales.items(), SALES), frame(spark, training)))
 

@@ -25,7 +25,8 @@ def tight_markets(count: int):
     for market in range(count):
         size = rng.randint(3, 12)
         pairs |= {(f"m{market}p{rng.randrange(size)}", f"m{market}w{rng.randrange(size)}") for _ in range(5 * size)}
-    caps, units = ({name: rng.randint(1, max(n - 1, 1)) for name, n in Counter(side).items()} for side in zip(*sorted(pairs)))
+    sides = map(Counter, zip(*sorted(pairs)))
+    caps, units = ({name: rng.randint(1, max(n - 1, 1)) for name, n in side.items()} for side in sides)
     return sorted(pairs), units, caps
 
 
@@ -58,5 +59,6 @@ def test_an_unproven_result_is_not_stored(spark, tmp_path):
 
 @pytest.mark.parametrize("second", [("b", "w1", 1, 1), ("a", "w2", 1, 1)])
 def test_a_breach_of_either_limit_is_refused(spark, second):
+    sales = frame(spark, [("a", "w1", 1, 1), second], "person_id STRING, item_id STRING, units INT, cap INT")
     with pytest.raises(InvalidAllocation):
-        stock.require_within_limits(frame(spark, [("a", "w1", 1, 1), second], "person_id STRING, item_id STRING, units INT, cap INT"))
+        stock.require_within_limits(sales)

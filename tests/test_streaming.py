@@ -155,7 +155,8 @@ def test_state_is_off_the_heap_in_a_plain_session(spark, finished):
 def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, set_conf):
     set_conf({"spark.sql.adaptive.enabled": False})
     history = ListLimitFlags(spark, str(tmp_path)).requests
-    history.append(spark.range(0, 400_000, numPartitions=2).selectExpr("id AS seq", "hash(id % 99991) AS person_id", "id AS item_id"))
+    numbers = spark.range(0, 400_000, numPartitions=2)
+    history.append(numbers.selectExpr("id AS seq", "hash(id % 99991) AS person_id", "id AS item_id"))
     persons = frame(spark, history.read().where("seq < 12").select("person_id").collect(), "person_id STRING")
     theirs = TouchedIds(persons, "person_id").rows_in(history.read())
     assert len(theirs.collect()) == 12 * 5
