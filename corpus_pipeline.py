@@ -1,7 +1,7 @@
 """From raw documents to token files for training.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return rows of ``documents`` with their columns unchanged.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the stage before it kept. All but the last return rows of ``documents`` with their columns unchanged.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from allotment.sources.scratch import discard, scratch_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts. Of rows that share an id, one is judged."""
+    """Drop what the quality rules reject, such as null and empty texts. Of rows that share an id, one counts."""
     return drop_low_quality(docs)
 
 
@@ -33,7 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document, under its own id, as often as the mix uses it: 0 to 3 times, and never if it has no words."""
+    """Repeat each document, under its own id, as often as the mix uses it: 0 to 3 times, never if it is empty."""
     return mix_sources(docs, SOURCE_WEIGHTS).whole_documents(docs)
 
 
