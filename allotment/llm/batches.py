@@ -25,7 +25,7 @@ _shipped_to: set[str] = set()
 
 
 def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library where it is not installed. An archive given to spark-submit is there already."""
+    """Let executors import this library where it is not installed, unless it already comes from an archive."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _shipped_to or not package.is_dir():
         return

@@ -39,7 +39,8 @@ def _grow(rows: np.ndarray, residual: np.ndarray, curvature: np.ndarray, depth:
     if best is None:
         return float(rate * total / weight)
     is_low = rows[:, best[0]] <= best[1]
-    return _Split(*best, *(_grow(rows[side], residual[side], curvature[side], depth - 1, rate) for side in (is_low, ~is_low)))
+    low, high = (_grow(rows[side], residual[side], curvature[side], depth - 1, rate) for side in (is_low, ~is_low))
+    return _Split(*best, low, high)
 
 
 def _apply(tree: _Split | float, rows: np.ndarray) -> np.ndarray | float:
@@ -59,7 +60,9 @@ class BoostedTrees:
     trees: tuple[_Split | float, ...]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, rate: float = 0.4) -> BoostedTrees:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, rate: float = 0.4
+    ) -> BoostedTrees:
         """Fit on a matrix of integer features and a label of 0 or 1 for each of its rows."""
         grown, margins = [], np.zeros(len(rows))
         for _ in range(trees):

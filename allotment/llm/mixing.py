@@ -68,8 +68,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     one source, so the highest such level is the true one.
     """
     cap = F.col("source_size") * max_epochs
-    wanted = sources.where("weight > 0").select("key", "weight", cap.alias("cap"), (cap / F.col("weight")).alias("full"))
-    weighted = step(wanted, weight=F.zeroifnull(F.sum("weight")))
+    wanted = sources.where("weight > 0").select("key", "weight", cap.alias("cap"))
+    weighted = step(wanted.withColumn("full", F.expr("cap / weight")), weight=F.zeroifnull(F.sum("weight")))
     ordered = with_sums_before(weighted.rows, ["full", "key"], capped="cap", capped_weight="weight")
     levels = F.try_divide(budget - F.col("capped"), weighted.metrics["weight"] - F.col("capped_weight"))
     level = ordered.agg(F.max(levels)).first()[0] or 0.0
@@ -98,11 +98,13 @@ def _slots(sources: DataFrame, n_blocks: int) -> DataFrame:
 def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The stretches of documents that make up each ``key, block``. Every epoch is shuffled afresh."""
     epochs = F.explode(F.expr("sequence(0, int((quota - 1) div source_size))"))
-    uses = documents.where("size > 0 AND quota > 0").select("key", "source", "doc_id", "size", "quota", epochs.alias("epoch"))
-    shuffled = uses.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    uses = documents.where("size > 0 AND quota > 0").withColumn("epoch", epochs)
+    draw = F.xxhash64(F.lit(seed), "epoch", "doc_id").alias("draw")
+    shuffled = uses.select("key", "source", "doc_id", "size", "quota", "epoch", draw)
     laid = with_sums_before(shuffled, ["epoch", "draw", "doc_id"], ["key"], start="size")
     taken = laid.where("start < quota").withColumn("end", F.expr("least(start + size, quota)"))
-    cut = taken.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
+    blocks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
+    cut = taken.withColumn("block", F.explode(blocks))
     block_start = F.col("block") * block_words
     begin = F.greatest("start", block_start)
     return cut.withColumns(

@@ -48,10 +48,12 @@ class SpanModel:
             return (span["kind"] == F.col("kind")) & (span["start"] < F.col("end")) & (F.col("start") < span["end"])
 
         labelled = step(labelled).rows
-        proposed = candidates(texts_by_id(labelled)).where(~F.col("strict")).join(labelled.select("doc_id", "spans"), "doc_id")
-        sample = proposed.orderBy(F.xxhash64("doc_id", "kind", "start", "end")).limit(max_examples)
+        proposed = candidates(texts_by_id(labelled)).where(~F.col("strict"))
+        with_truth = proposed.join(labelled.select("doc_id", "spans"), "doc_id")
+        sample = with_truth.orderBy(F.xxhash64("doc_id", "kind", "start", "end")).limit(max_examples)
         label = F.coalesce(F.exists("spans", confirms), F.lit(False)).cast("int")
-        table = np.array(sample.select(F.pmod(F.xxhash64("doc_id"), _CALIBRATION_FOLDS), label, *features().values()).collect())
+        fold = F.pmod(F.xxhash64("doc_id"), _CALIBRATION_FOLDS)
+        table = np.array(sample.select(fold, label, *features().values()).collect())
         if not len(table):
             raise ValueError("the labelled texts hold no candidates to learn from")
         held_out, labels, rows = table[:, 0] == 0, table[:, 1], table[:, 2:]
@@ -68,8 +70,8 @@ class SpanModel:
         """``doc_id, kind, strict, start, end, probability`` for the candidates that are to be redacted."""
         described = features()
         log_odds = self.slope * F.expr(self.trees.as_sql(list(described))) + self.offset
-        probability = F.when(F.col("strict"), 1.0).otherwise(1 / (1 + F.exp(-log_odds)))
-        scored = proposed.withColumns(described).select("doc_id", "kind", "strict", "start", "end", probability.alias("probability"))
+        probability = F.when(F.col("strict"), 1.0).otherwise(1 / (1 + F.exp(-log_odds))).alias("probability")
+        scored = proposed.withColumns(described).select("doc_id", "kind", "strict", "start", "end", probability)
         threshold = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in self.thresholds.items()))
         # Stored first, or the optimizer would copy every feature's expression into every branch that tests it.
         return step(scored).rows.where(F.col("probability") >= threshold)
@@ -77,7 +79,7 @@ class SpanModel:
 
 def _outermost(selected: DataFrame) -> DataFrame:
     """Drop the model's spans that lie within another span; add how far the earlier spans reach as ``covered``."""
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("strict"), F.desc("probability"), "kind")
+    order = Window.partitionBy("doc_id").orderBy("start", *map(F.desc, ("end", "strict", "probability")), "kind")
     covered = F.zeroifnull(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     return selected.withColumn("covered", covered).where("strict OR end > covered")
 
@@ -95,15 +97,16 @@ def _redacted(text: Column, spans: Column) -> Column:
 def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``doc_id, spans, text``: every document's personal data, and its text without it.
 
-    ``spans`` lists ``start, end, kind, strict, probability`` by start, in code points and with the end exclusive. All strict
-    spans are there, even if they overlap. Without a ``model``, one is fitted on ``made_up_examples``.
+    ``spans`` lists ``start, end, kind, strict, probability`` by start, in code points and with the end exclusive. All
+    strict spans are there, even if they overlap. Without a ``model``, one is fitted on ``made_up_examples``.
 
     A null text is empty and has no spans. Ids are made unique by ``one_per_id``, and no documents give no rows.
     """
     model = model or SpanModel.fit(made_up_examples(docs.sparkSession, MAX_EXAMPLES))
     texts = texts_by_id(docs)
     span = F.struct("start", "end", "kind", "strict", "probability", "covered")
-    found = _outermost(model.select(candidates(texts))).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    selected = _outermost(model.select(candidates(texts)))
+    found = selected.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
         F.coalesce(F.transform("spans", lambda span: span.dropFields("covered")), F.array()).alias("spans"),

@@ -109,14 +109,15 @@ def _matches(number: int, generator: Generator) -> Column:
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """``doc_id, kind, strict, start, end, span, before, after``; offsets count code points, and the end is exclusive."""
+    """``doc_id, kind, strict, start, end, span, before, after``, in code points and with the end exclusive."""
     may_match = F.col("text").rlike(r"(?i)[0-9@]|[ \[({]at[ \])}]|:[a-f]{0,4}:")
     matches = F.concat(*(_matches(number, generator) for number, generator in enumerate(GENERATORS)))
     so_far = Window.partitionBy("doc_id", "generator").orderBy("match_no")
     end = F.sum(F.col("gap") + F.length("span")).over(so_far).cast("int")
     placed = texts.where(may_match).select("doc_id", F.inline(matches)).withColumn("end", end)
     start = (F.col("end") - F.length("span")).alias("start")
-    return placed.where(~F.col("strict") | _is_valid()).select("doc_id", "kind", "strict", start, "end", "span", "before", "after")
+    possible = placed.where(~F.col("strict") | _is_valid())
+    return possible.select("doc_id", "kind", "strict", start, "end", "span", "before", "after")
 
 
 def features() -> dict[str, Column]:

@@ -1,13 +1,12 @@
 """Labelled examples for the span classifier, for users who have no annotated texts.
 
-Each is a made-up value in one of the shapes below, set in a short phrase. In a shape, ``#`` is a digit, ``x`` a hex digit,
-``~`` a letter, and a final ``!`` the Luhn check digit.
+Each is a made-up value in one of the shapes below, set in a short phrase. In a shape, ``#`` is a digit, ``x`` a hex
+digit, ``~`` a letter, and a final ``!`` the Luhn check digit.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,24 +31,64 @@ _PHONE = "phone: |call |Tel. |fax |mobile |appelez le |Telefon |llame al "
 _OTHER = "order |invoice no. |serial |ticket #|tracking |ref: |ID |commande |Rechnung |pedido |ISBN |build "
 
 _FAMILIES = (
-    _Family("email", f"{_PLAIN}|{_EMAIL}", "~~~~ [at] ~~~~ [dot] com|~~.~~~(at)~~~~.de|~~~#{at}~~~{dot}~~|~~~[at]~~~~.~~~"),
+    _Family(
+        "email",
+        f"{_PLAIN}|{_EMAIL}",
+        "~~~~ [at] ~~~~ [dot] com|~~.~~~(at)~~~~.de|~~~#{at}~~~{dot}~~|~~~[at]~~~~.~~~",
+    ),
     _Family("email", f"{_PLAIN}|{_EMAIL}", "~~~~ at ~~~~~ dot org|~~~~ @ ~~~~.com|~~~@~~~~ dot net|~~~~ AT ~~~ DOT fr"),
     _Family("email", _EMAIL, "~~~~~ at ~~~~~.com|~~~.~~~~ at ~~~.org"),
-    _Family(None, _PLAIN, "~~~~~ at ~~~~~.com|~~~ at www.~~~~.org|~~~~ at ~~~~.~~~~|~~ at ~~~ dot ~~~~~|~~~ @ ~~~~.~~~~"),
-    _Family("ip", f"{_PLAIN}|{_IP}", "2xxx:xxx:xxxx:x:xxxx:xxxx:xxx:xxxx|2xxx:xxx::xxxx|fe80::xxx:xxxx:xxxx:xxxx|2xxx:xx:x::#"),
+    _Family(
+        None,
+        _PLAIN,
+        "~~~~~ at ~~~~~.com|~~~ at www.~~~~.org|~~~~ at ~~~~.~~~~|~~ at ~~~ dot ~~~~~|~~~ @ ~~~~.~~~~",
+    ),
+    _Family(
+        "ip",
+        f"{_PLAIN}|{_IP}",
+        "2xxx:xxx:xxxx:x:xxxx:xxxx:xxx:xxxx|2xxx:xxx::xxxx|fe80::xxx:xxxx:xxxx:xxxx|2xxx:xx:x::#",
+    ),
     _Family("ip", f"{_PLAIN}|{_IP}", "1##[.]##[.]#[.]1##|##.1##.##[.]#|1## dot ## dot # dot ##|##(.)#(.)##(.)1##"),
-    _Family(None, f"{_PLAIN}|{_IP}|version ", "1#:3#:5#|#:0#:1#:2#|xx:xx:xx:xx:xx:xx|a::b|face::add|#.#.3##.#|9##.##.7##.#"),
+    _Family(
+        None,
+        f"{_PLAIN}|{_IP}|version ",
+        "1#:3#:5#|#:0#:1#:2#|xx:xx:xx:xx:xx:xx|a::b|face::add|#.#.3##.#|9##.##.7##.#",
+    ),
     _Family("card", f"{_PLAIN}|{_CARD}", "4##############!|5##############!|4### #### #### ###!|6###-####-####-###!"),
     _Family("card", f"{_PLAIN}|{_CARD}", "37## ###### ####!|34############!|36##-######-###!|5###.####.####.###!"),
     _Family("card", _CARD, "4###############|5### #### #### ####|4###-####-####-####|37#############|4###########!"),
-    _Family(None, f"{_PLAIN}|{_OTHER}", "################|###############|1############|978##########|#### #### #### ####"),
+    _Family(
+        None,
+        f"{_PLAIN}|{_OTHER}",
+        "################|###############|1############|978##########|#### #### #### ####",
+    ),
     _Family("phone", f"{_PLAIN}|{_PHONE}", "(###) ###-####|###-###-####|###.###.####|1-8##-###-####|(+##) ### ### ###"),
-    _Family("phone", f"{_PLAIN}|{_PHONE}", "0# ## ## ## ##|0#.##.##.##.##|0## #### ####|0###/######|(0##) #######|+## ##/######"),
+    _Family(
+        "phone",
+        f"{_PLAIN}|{_PHONE}",
+        "0# ## ## ## ##|0#.##.##.##.##|0## #### ####|0###/######|(0##) #######|+## ##/######",
+    ),
     _Family("phone", _PHONE, "##########|###-####|6## ### ###|0##########|### ### ####|9## ## ## ##"),
-    _Family(None, f"{_PLAIN}|{_OTHER}", "#######|########|##########|############|###-####|####-#####|978-#-###-#####-#"),
-    _Family(None, f"{_PLAIN}|{_OTHER}", "# ### ###|## ## ## ## ## ##|### ### ###|#.#######|###.######|##.###.###|# # # # # # # #"),
-    _Family(None, f"{_PLAIN}|{_PHONE}|{_IP}", "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|20##-1#-2# 1#|1##.1##.##.1##|##.##.#.1##"),
-    _Family(None, f"{_PLAIN}|{_PHONE}|{_CARD}", f"{'x' * 32}|~~##########~|a################f|#.################|## ### ### EUR"),
+    _Family(
+        None,
+        f"{_PLAIN}|{_OTHER}",
+        "#######|########|##########|############|###-####|####-#####|978-#-###-#####-#",
+    ),
+    _Family(
+        None,
+        f"{_PLAIN}|{_OTHER}",
+        "# ### ###|## ## ## ## ## ##|### ### ###|#.#######|###.######|##.###.###|# # # # # # # #",
+    ),
+    _Family(
+        None,
+        f"{_PLAIN}|{_PHONE}|{_IP}",
+        "20##-0#-1#|1#.0#.19##|0#/2#/20##|19##-20##|20##-1#-2# 1#|1##.1##.##.1##|##.##.#.1##",
+    ),
+    _Family(
+        None,
+        f"{_PLAIN}|{_PHONE}|{_CARD}",
+        f"{'x' * 32}|~~##########~|a################f|#.################|## ### ### EUR",
+    ),
 )
 _ENDINGS = "|.|, and so on| for now| is the one|\n|!| merci"
 
@@ -66,9 +105,8 @@ def _fill(mark: Column, place: Column) -> Column:
     return F.coalesce(*drawn, mark)
 
 
-def _literal(families: Sequence[_Family]) -> Column:
-    fields = _Family._fields
-    return F.array(*(F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(fields, f))) for f in families))
+def _literal(family: _Family) -> Column:
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in family._asdict().items()))
 
 
 def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
@@ -77,7 +115,7 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
     def one_of(options: Column, salt: str) -> Column:
         return _pick(F.split(options, r"\|"), salt).alias(salt)
 
-    families = spark.range(count).select("id", F.inline(F.array(_pick(_literal(_FAMILIES), "family"))))
+    families = spark.range(count).select("id", F.inline(F.array(_pick(F.array(*map(_literal, _FAMILIES)), "family"))))
     parts = families.select("id", "kind", one_of(F.col("phrases"), "phrase"), one_of(F.col("shapes"), "shape"))
     filled = parts.withColumn("value", F.array_join(F.transform(F.split("shape", ""), _fill), ""))
     check_digit = F.pmod(-luhn_sum(F.translate("value", "!", "0")), 10).cast("string")

@@ -74,9 +74,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = f"""
 WITH words AS (
-  SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM (SELECT doc_id, {_WORDS} AS w FROM documents)
+  SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place
+  FROM (SELECT doc_id, {_WORDS} AS w FROM documents)
 ), windows AS (
-  SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run FROM words
+  SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+  FROM words
 ), judged AS (
   SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeats FROM windows
 ), covered AS (
@@ -95,7 +97,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 BASE_QUALITY_SQL = rf"""
 WITH split AS (
   SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS w,
-         [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
   FROM documents
 ), repeated AS (
   SELECT doc_id, place FROM split, range(1, len(w) - 3) AS starts(place)
@@ -116,7 +118,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame, path: str) -> DataFrame:
     """Write token files to the new folder ``path``; return ``doc_id, start, n_tokens, ids_crc32`` as read from them."""
     write_token_files(docs, path, tokenizer_file(BYTE_PAIRS), END_ID)
-    return read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    decoded = read_token_files(docs.sparkSession, path)
+    return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +143,8 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 def _listed(spans: Column) -> Column:
     by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
-    return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

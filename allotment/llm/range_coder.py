@@ -82,7 +82,7 @@ class _Model:
         return self._id_at.take((points - below[0] - below[1]) // self._order0_weight, mode="clip").astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in every lane's id and predict the next. A guess gains trust by a hit and is replaced when it has none."""
+        """Take in every lane's id and predict the next. A guess whose misses have used up its trust is replaced."""
         hit = self._guess == ids
         np.add.at(self._counts, ids, 1)
         np.add.at(self._outcomes, 4 * self._situation + hit[0] + 2 * hit[1], 1)

@@ -28,7 +28,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added = definition["added_tokens"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex", True)) == ("ByteLevel", False, True)
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and not any(definition.get(part) for part in ("normalizer", "padding", "truncation"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all(token["content"][0] == "<" and not set(token["content"]) & set(" \n.,") for token in added)

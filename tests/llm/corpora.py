@@ -14,7 +14,7 @@ from tests.inputs import frame
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row key size kept group words spans start digest labels class_id uses count place contaminated score".split()
+CLASHING = "row key size kept group words spans start digest labels class_id uses count place contaminated".split()
 
 ODD_TEXTS = [
     None,

@@ -22,11 +22,13 @@ PAGES = {
         <section id="comments">{COMMENTS}</section></main><aside><p>{NOISE}</aside><footer>{NOISE}</footer>""",
     "class names": f"""<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div>{BODY}</div>
         <div class="side-menu">{NOISE}</div></div><div role="contentinfo">{NOISE}</div>""",
-    "density alone": f"<div>{LINKS}</div><div>{NOISE}</div><div><div>{BODY}</div><div>{NOISE}{LINKS}</div></div><p>{NOISE}</p>",
+    "density alone": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{BODY}</div><div>{NOISE}{LINKS}</div></div>
+        <p>{NOISE}</p>""",
     "table layout": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{NOISE}</table>",
     "page-wide form": f"<form>{LINKS}<div>{BODY}</div><select><option>{NOISE}</select></form>",
     "furniture in the article": f"""<article><header><h1>Title</h1></header><p>{A}</p><div class="ad">{NOISE}</div>
-        <div><p>{B}<!-- {NOISE} --></p><p hidden>{NOISE}</p><p>Ok.</p><p>{C}</p></div>{LINKS}<form>{NOISE}</form></article>""",
+        <div><p>{B}<!-- {NOISE} --></p><p hidden>{NOISE}</p><p>Ok.</p><p>{C}</p></div>
+        {LINKS}<form>{NOISE}</form></article>""",
     "article in two parts": f"""{LINKS}<div><h1>Title</h1><div class="x"><p>{A}</p></div><div>{LINKS}</div>
         <div class="x"><p>{B}</p><p>Ok.</p><p>{C}</p></div></div>""",
     "line breaks": f"{LINKS}<div><b>Title</b><br>{A}<br><br>{B}<br/>Ok.<br>{C}</div><div>{NOISE}</div>",
@@ -44,14 +46,18 @@ def test_references_are_decoded_and_inline_markup_joins():
     assert main_text(html) == "café & 🍇 bold link <p>\nnext"
 
 
+MARKUP = [" ", *"< > </ <! <![ <!-- --> & &# ; x a p div <a> </a> <p> <li> <td> <nav> <script> =".split()]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> & &# ; x a p div <a> </a> <p> <li> <td> <nav> <script> =".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_broken_markup_never_fails(parts):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(parts)).splitlines())
 
 
 def test_every_row_gets_its_text(spark):
-    rows = [(None, None, None), (1, "u", ""), (2, "u", f"<nav>{LINKS}"), (3, "u", BODY), (3, "u", BODY), (4, None, BODY * 2_000)]
+    rows = [(None, None, None), (1, "u", ""), (2, "u", f"<nav>{LINKS}"), (3, "u", BODY), (3, "u", BODY)]
+    rows.append((4, None, BODY * 2_000))
     pages = frame(spark, rows, "page_id BIGINT, url STRING, html STRING").withColumn("text", F.lit(7))
     texts = ["", "", "", TEXT, TEXT, "\n".join([TEXT] * 2_000)]
     assert tuples(extract_main_text(pages)) == [(*row[:2], text) for row, text in zip(rows, texts)]

@@ -61,7 +61,8 @@ def test_targets_are_reshared_and_met(mixture):
 
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
     weights = {"é": 1, None: 5}
-    assert_meets(mix_sources(awkward_table(spark, DOCS), weights, share=2).usage(), reshared(weights, 2 * sum(SIZES.values())))
+    usage = mix_sources(awkward_table(spark, DOCS), weights, share=2).usage()
+    assert_meets(usage, reshared(weights, 2 * sum(SIZES.values())))
 
 
 def test_the_schedule_is_even_and_made_of_equal_blocks(mixture):

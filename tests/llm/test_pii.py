@@ -100,4 +100,5 @@ def test_trees_learn_an_interaction_and_run_as_sql(spark):
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 4, 20_000)
-    assert platt_scaling(margins, rng.random(len(margins)) < sigmoid(0.5 * margins - 1)) == pytest.approx((0.5, -1), abs=0.06)
+    labels = rng.random(len(margins)) < sigmoid(0.5 * margins - 1)
+    assert platt_scaling(margins, labels) == pytest.approx((0.5, -1), abs=0.06)

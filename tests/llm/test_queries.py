@@ -16,7 +16,11 @@ from allotment.sources.scratch import stored
 from tests.compare import side_by_side, tuples
 from tests.llm.corpora import CLASHING, ODD_TEXTS
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if inspect.getfullargspec(query).args == ["spark", "folder"]]
+QUERIES = [
+    query
+    for _, query in inspect.getmembers(queries, inspect.isfunction)
+    if inspect.getfullargspec(query).args == ["spark", "folder"]
+]
 STATEMENTS = {
     queries.language_model_scores: queries.UNIGRAM_SCORES_SQL,
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
@@ -78,7 +82,8 @@ def test_every_stage_takes_effect_and_passes_other_columns_on(spark, odd_corpus,
 
     _, passed, distinct, clean, mixed = states
     verdicts = results[queries.quality_verdicts].result().to_pylist()
-    leaks = {row["doc_id"] for row in results[queries.benchmark_contamination].result().to_pylist() if row["contaminated"]}
+    searched = results[queries.benchmark_contamination].result().to_pylist()
+    leaks = {row["doc_id"] for row in searched if row["contaminated"]}
     assert {row[0] for row in passed} == {row["doc_id"] for row in verdicts if row["kept"]}
     assert len({row[1] for row in distinct}) == len(distinct)
     assert clean == [row for row in distinct if row[0] not in leaks]
