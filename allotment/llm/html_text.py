@@ -17,7 +17,10 @@ from allotment.llm.batches import map_rows
 from allotment.llm.corpus import text_of
 from allotment.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Element, parse_page
 
-# A further part of the article needs this share of the best density sum, unless it is styled like the best part.
+# A title with a single paragraph needs this share of the highest density sum, or it may be a site's name and motto.
+_TITLED_SHARE = 0.2
+
+# Prose beside the best part belongs to it with this share of its density sum, or if it is styled alike.
 _PART_SHARE = 0.5
 
 # A block is a menu if several links hold this share of its text.
@@ -48,6 +51,25 @@ def _densities(body: Element) -> tuple[dict[Element, float], dict[Element, float
     return density, sums
 
 
+def _is_prose(element: Element) -> bool:
+    """Whether most of the text stands in the element's own paragraphs, and not in boxes such as comments."""
+    return 2 * sum(child.chars for child in element.elements() if child.tag in PROSE - HEADINGS) > element.chars
+
+
+def _best_container(sums: dict[Element, float]) -> Element:
+    """The one with the highest density sum, among those with a title if any has one: comments can be denser."""
+    least = _TITLED_SHARE * max(sums.values())
+
+    def is_titled(element: Element) -> bool:
+        tops = element.elements()
+        tops += [inner for child in tops if child.tag == "header" for inner in child.elements()]
+        is_substantial = sum(child.tag == "p" for child in tops) > 1 or sums[element] >= least
+        is_article = element.tag == "article" or (is_substantial and _is_prose(element))
+        return is_article and any(child.tag == "h1" for child in tops)
+
+    return max(list(filter(is_titled, sums)) or sums, key=sums.get)
+
+
 def _content(body: Element) -> set[Element]:
     """The subtrees that make up the article.
 
@@ -55,7 +77,7 @@ def _content(body: Element) -> set[Element]:
     through elements that reach it. A part brings its ``<article>``, or else the title and prose right beside it.
     """
     density, sums = _densities(body)
-    best = max(sums, key=sums.get)
+    best = _best_container(sums)
     path = best.path()
     articles = [element for element in path if element.tag == "article"]
     if articles:
@@ -63,10 +85,11 @@ def _content(body: Element) -> set[Element]:
     threshold = min(density[element] for element in path)
 
     def belongs(element: Element) -> bool:
+        is_beside = element.parent is best.parent
         if element.tag in PROSE:
-            return element.parent is best.parent and element.parent is not body
+            return is_beside and element.parent is not body
         alike = (element.tag, element.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section")
-        return bool(alike) or sums.get(element, 0.0) >= _PART_SHARE * sums[best]
+        return bool(alike) or (is_beside and _is_prose(element) and sums.get(element, 0) >= _PART_SHARE * sums[best])
 
     content = {best, *(child for above in path[1:3] for child in above.elements() if child.tag == "h1")}
     on_path, waiting = set(path), [body]

@@ -14,7 +14,9 @@ CONTAINERS = frozenset("article body center div form main section td".split())
 _OTHER_BLOCKS = "address aside caption dd details dialog dt fieldset figcaption footer header hgroup hr li menu nav"
 BLOCKS = PROSE | CONTAINERS | frozenset(f"{_OTHER_BLOCKS} summary tbody tfoot th thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # A start tag ends an open element of the first kinds, unless one of the second kinds was opened since.
@@ -28,10 +30,10 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that name page furniture, and words that name the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog discussion footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion feedback footer gdpr header
+    login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo related
+    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -99,6 +101,8 @@ class _TreeBuilder(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        if tag == "article" and self._depth(["article"]):
+            return True  # the standard way to mark up a comment
         if not attributes and tag not in _FURNITURE:
             return False
         # In code, classes name syntax. The id of a heading or of inline text is an anchor made from its words.
@@ -106,7 +110,7 @@ class _TreeBuilder(HTMLParser):
         names = "" if self._depth(["pre", "code"]) else " ".join(attributes.get(name, "") for name in named)
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-        if words & _ARTICLE_WORDS or self._depth(["article"]):
+        if words & _ARTICLE_WORDS or self._depth(["article", "main"]):
             hints -= {"header"}
         return bool(hints)
 

@@ -24,6 +24,8 @@ PAGES = {
         <div class="side-menu">{NOISE}</div></div><div role="contentinfo">{NOISE}</div>""",
     "density alone": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{BODY}</div><div>{NOISE}{LINKS}</div></div>
         <p>{NOISE}</p>""",
+    "long unmarked comments": f"<div><div>{BODY}</div><div>{COMMENTS.replace('article', 'div')}</div></div>",
+    "comments in the article": f"<article>{BODY}{COMMENTS}</article>{COMMENTS}",
     "table layout": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{NOISE}</table>",
     "page-wide form": f"<form>{LINKS}<div>{BODY}</div><select><option>{NOISE}</select></form>",
     "furniture in the article": f"""<article><header><h1>Title</h1></header><p>{A}</p><div class="ad">{NOISE}</div>
