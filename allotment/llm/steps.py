@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,16 +13,24 @@ from allotment.sources.scratch import Snapshot, snapshot
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with steps under way, what the setting was at the start of each.
+_running: dict[SparkSession, list[str]] = {}
+_running_lock = threading.Lock()
+
 
 @contextlib.contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of a write when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _running_lock:
+        _running.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _running_lock:
+            spark.conf.set(_FREE_SHUFFLES, _running[spark].pop())
+            if not _running[spark]:
+                del _running[spark]
 
 
 def step(rows: DataFrame, **metrics: Column) -> Snapshot:
