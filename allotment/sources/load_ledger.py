@@ -41,8 +41,10 @@ def claim_new_files(path: str, store: StoredTable) -> NewFiles | None:
     loaded = ledger.read().where(F.col("label").isin(finished))
     lines = scan_files(store.spark, path)
     if finished:
-        unfamiliar = list_files(store.spark, path).join(loaded, list(FILE_STAMP), "left_anti")
-        lines = lines.where(F.col("file_path").isin(_paths(unfamiliar)))
+        unfamiliar = _paths(list_files(store.spark, path).join(loaded, list(FILE_STAMP), "left_anti"))
+        if not unfamiliar:
+            return None
+        lines = lines.where(F.col("file_path").isin(unfamiliar))
 
     label = f"{LOAD_PREFIX}{uuid.uuid4().hex}"
     digest = F.sum(F.xxhash64("line_text").cast("decimal(20)")).alias("digest")

@@ -84,14 +84,20 @@ def _scan(spark: SparkSession, path: Paths, **options: bool) -> DataFrame:
     return _load(spark, path, "text", **options).select(*metadata, F.col("value").alias("line_text"))
 
 
+def _report_hidden(spark: SparkSession, path: str) -> list[str]:
+    """Warn of the entries that a read of this folder skips, and return them."""
+    folder = Location(spark, path)
+    skipped = folder.hidden_entries() if folder.is_folder() else []
+    if skipped:
+        log.warning("skipping %d hidden entries in %s: %s", len(skipped), path, ", ".join(skipped[:20]))
+    return skipped
+
+
 def scan_files(spark: SparkSession, path: Paths) -> DataFrame:
     """Every ``line_text`` with its split and its file's ``FILE_STAMP``. A folder of only skipped files is refused."""
     lines = _scan(spark, path)
-    folder = Location(spark, path) if isinstance(path, str) else None
-    if folder and folder.is_folder() and (skipped := folder.hidden_entries()):
-        if not lines.inputFiles():
-            raise FileNotFoundError(f"{path} holds only hidden files such as {skipped[0]}; name one to read it")
-        log.warning("skipping %d hidden entries in %s: %s", len(skipped), path, ", ".join(skipped[:20]))
+    if isinstance(path, str) and (skipped := _report_hidden(spark, path)) and not lines.inputFiles():
+        raise FileNotFoundError(f"{path} holds only hidden files such as {skipped[0]}; name one to read it")
     return lines
 
 
@@ -186,5 +192,7 @@ def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
     All files that are waiting form one batch. Spark would cut smaller batches by the files' times, and the order of
     the requests would then depend on where it cuts.
     """
+    _report_hidden(spark, folder)
+    target, links = _visible_path(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE).load(folder).select("path")
+    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE, **links).load(target).select("path")
