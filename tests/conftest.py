@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from allotment.session import build_session
 from tests import inputs
@@ -75,3 +78,24 @@ def set_conf(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def losing_shuffle_output(spark, monkeypatch, set_conf):
+    """Once during each table write, make Spark forget all shuffle output, as it does for a lost executor."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    write, rng = DataFrameWriter.parquet, random.Random(9)
+
+    def lose_output():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def write_with_a_loss(writer, path):
+        timer = threading.Timer(rng.uniform(0.1, 0.8), lose_output)
+        timer.start()
+        try:
+            write(writer, path)
+        finally:
+            timer.cancel()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_with_a_loss)

@@ -1,10 +1,6 @@
 """Results and counts stay exact when shuffle output is lost in the middle of a job."""
 
-import random
-import threading
-
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from allotment.queries import demand, lines, maximum, outcomes
 from allotment.sources.scratch import snapshot
@@ -12,27 +8,6 @@ from tests import brute_force
 from tests.compare import assert_matches_sql, valid_sales
 
 
-@pytest.fixture
-def losing_shuffle_output(spark, monkeypatch, set_conf):
-    """Once during each table write, make Spark forget all shuffle output, as it does for a lost executor."""
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    write, rng = DataFrameWriter.parquet, random.Random(9)
-
-    def lose_output():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    def write_with_a_loss(writer, path):
-        timer = threading.Timer(rng.uniform(0.1, 0.8), lose_output)
-        timer.start()
-        try:
-            write(writer, path)
-        finally:
-            timer.cancel()
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_with_a_loss)
-
-
 @pytest.mark.parametrize(
     "query, statement",
     [
