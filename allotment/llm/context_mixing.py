@@ -1,12 +1,13 @@
 """Bitwise prediction of text by online logistic mixing of hashed contexts, on arrays inside a task.
 
-The scheme is that of Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Every context
-of a byte hashes to one slot for each of its two nibbles, and a slot counts the 16 values. The counts give each of a
-nibble's four bits its log-odds. A mixer adds these up with weights that a gate selects, and a last stage rescales the
-sum according to its size. Both keep learning as a text is read.
-
-Log-odds are stored in favour of the bit that occurred, so that one lookup serves a whole nibble. Mixer and last stage are
-odd functions, so the probabilities of a bit's two values still add up to 1.
+The scheme is that of Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Bytes are
+spelled in nibbles, common ones in a single nibble, which nearly halves the bits to predict. Every context of a nibble
+hashes to a slot that counts the 16 values, and the counts give each of its four bits its log-odds. A mixer adds these
+up with weights that a gate selects, and a last stage rescales the sum according to its size. Both keep learning as a
+text is read.
+
+Log-odds are stored in favour of the bit that occurred, so that one lookup serves a whole nibble. Mixer and last stage
+are odd functions, so the probabilities of a bit's two values still add up to 1.
 """
 
 from __future__ import annotations
@@ -18,26 +19,39 @@ from dataclasses import dataclass
 import numpy as np
 
 from allotment.llm.batches import ranges
-from allotment.llm.words import SPREAD
 
-# The contexts are the last 2, 3 and 5 bytes, the word so far, and that with the previous word. Their tables have
+# The contexts are the last 3 and 5 nibbles, the word so far, and that with the previous word. Their tables have
 # 2**bits slots, which together bound what is broadcast to 4 * CELLS bytes.
-_ORDERS = (2, 3, 5)
-_SLOT_BITS = (14, 16, 17, 19, 17)
-_TABLE_STARTS = np.cumsum([0, *(16 << bits for bits in _SLOT_BITS)])
-CELLS = int(_TABLE_STARTS[-1])
+_ORDERS = (3, 5)
+_SLOT_BITS = (14, 17, 19, 16)
+_TABLE_STARTS = np.cumsum([0, *(16 << bits for bits in _SLOT_BITS)]).tolist()
+CELLS = _TABLE_STARTS[-1]
 
 _PRIOR_COUNT = 0.2
 _STEPS_PER_NAT = 10
 
-# A gate for either nibble at each depth in a word, and a gain for each size of the mixed log-odds.
-_DEPTHS, _GAINS = 12, 12
-_GATES = 2 * _DEPTHS
+# A gate for each depth in a word, and a gain for each size of the mixed log-odds.
+_GATES, _GAINS = 12, 12
 
 # A step moves a parameter by this rate times its mean gradient, damped while it has had few uses in the step.
 _WEIGHT_RATE, _GAIN_RATE, _DAMPING = 0.3, 1.0, 400
 
+# Work goes in runs of about this many nibbles, whose arrays stay in the processor's cache.
+_RUN = 1 << 12
+
 _END, _LEAD_IN = b"\n", 8
+_ENDS_WORD, _UNUSED = 0x10, 0xFF
+_SPREAD = np.uint32(0x9E3779B1)
+
+
+def nibble_code(byte_counts: np.ndarray) -> np.ndarray:
+    """A prefix code in which the 12 commonest bytes take one nibble, the next 48 two and the others three."""
+    code = np.full((256, 4), _UNUSED, np.uint8)
+    for rank, byte in enumerate(np.argsort(-byte_counts, kind="stable")):
+        nibbles = [rank] if rank < 12 else divmod(12 * 15 + rank, 16) if rank < 60 else [15, *divmod(byte, 16)]
+        code[byte, : len(nibbles)] = nibbles
+        code[byte, len(nibbles) - 1] |= _ENDS_WORD * (byte in (ord(" "), ord(_END)))
+    return code.view(np.uint32).ravel()
 
 
 def log_odds(counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
@@ -58,121 +72,126 @@ def log_odds(counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
 
 
 class Texts:
-    """Texts as the model reads them: A-Z in lower case, words joined by one space, and an end mark."""
+    """Texts as the model reads them: A-Z in lower case, words joined by one space, and an end mark.
+
+    Attributes:
+        n_bytes: the length of each text in that form.
+        starts, lengths: where each text lies among the nibbles of all.
+    """
+
+    def __init__(self, texts: Sequence[bytes], code: np.ndarray):
+        def spelled(text: bytes) -> bytes:
+            return code.take(np.frombuffer(text, np.uint8)).tobytes().translate(None, bytes([_UNUSED]))
 
-    def __init__(self, texts: Sequence[bytes]):
         plain = [b" ".join(text.lower().split()) + _END for text in texts]
-        self.lengths = np.array([len(text) for text in plain])
-        # End marks before each text keep its contexts clear of the text before.
+        self.n_bytes = np.array([len(text) for text in plain])
+        coded = [spelled(text) for text in plain]
+        self.lengths = np.array([len(text) for text in coded])
+        # Empty words before each text keep its contexts clear of the text before.
         self.starts = np.cumsum(self.lengths + _LEAD_IN) - self.lengths
-        joined = b"".join(_END * _LEAD_IN + text for text in plain)
-        self._bytes = np.frombuffer(joined, np.uint8)
-        self._eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+        joined = bytes([_ENDS_WORD] * _LEAD_IN).join([b"", *coded])
+        self._nibbles = np.frombuffer(joined, np.uint8)
 
-        ends = np.flatnonzero((self._bytes == ord(" ")) | (self._bytes == ord(_END))).astype(np.int32)
+        ends = np.flatnonzero(self._nibbles >= _ENDS_WORD).astype(np.int32)
         sizes = np.diff(ends, prepend=np.int32(-1))
-        begins = ends - sizes + 1
-        depth = (np.arange(len(joined), dtype=np.int32) - np.repeat(begins, sizes)).view(np.uint32)
-        # A word's hash so far is a sum of scrambled (depth, byte) pairs, which a running total gives for all at once.
-        terms = (depth << 8 | self._bytes) * np.uint32(0x9E3779B1)
-        terms = (terms ^ terms >> 15) * np.uint32(0x85EBCA6B) ^ terms >> 7
-        totals = np.cumsum(terms, dtype=np.uint32) - terms
-        self._word = totals - np.repeat(totals[begins], sizes)
-        self._word_pair = self._word + np.repeat(np.roll(self._word[ends], 1) * np.uint32(0x2545F491), sizes)
-        self._depth = np.minimum(depth, _DEPTHS - 1).astype(np.uint8)
-
-    def cells(self, places: np.ndarray) -> Iterator[np.ndarray]:
-        """For each context, the cells of the high nibbles at these places and then those of the low ones."""
-        byte = self._bytes.take(places).astype(np.int64)
-        nibbles = np.concatenate([byte >> 4, byte & 15])
-        after_high = ((byte >> 4) + 1).view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        recent = self._eights[places - 8]
-        contexts = [recent >> np.uint64(64 - 8 * order) for order in _ORDERS]
-        contexts += [self._word.take(places), self._word_pair.take(places)]
-        for context, bits, table_start in zip(contexts, _SLOT_BITS, _TABLE_STARTS):
-            hashed = context * SPREAD
-            slots = (np.concatenate([hashed, hashed + after_high]) >> np.uint64(64 - bits)).view(np.int64)
-            slots <<= 4
-            slots += nibbles
-            slots += table_start
-            yield slots
-
-    def gates(self, places: np.ndarray) -> np.ndarray:
-        depth = self._depth.take(places)
-        return np.concatenate([depth, depth + _DEPTHS])
-
-    def stretches(self, most: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The text numbers and places of all bytes, at most about ``most`` at a time.
+        begins, word_of = ends - sizes + 1, np.repeat(np.arange(len(ends), dtype=np.int32), sizes)
+        depth = (np.arange(len(joined), dtype=np.int32) - begins[word_of]).view(np.uint32)
+        # A word's hash so far is a sum of scrambled (depth, nibble) pairs, which a running total gives for all at once.
+        terms = (depth << 5 | self._nibbles) + 1
+        terms *= terms * _SPREAD
+        terms ^= terms >> 15
+        self._word = np.cumsum(terms, dtype=np.uint32) - terms
+        self._word -= self._word[begins][word_of]
+        self._word_pair = self._word + (np.roll(self._word[ends], 1) * _SPREAD)[word_of]
+        self.gates = np.minimum(depth, _GATES - 1).astype(np.uint8)
+
+    def cells(self) -> Iterator[tuple[slice, int, np.ndarray]]:
+        """Run by run and context by context: the run, the context's number, and the cell of each nibble."""
+        for start in range(_LEAD_IN, len(self._nibbles), 4 * _RUN):
+            run = slice(start, min(start + 4 * _RUN, len(self._nibbles)))
+            nibbles = self._nibbles[start - _LEAD_IN : run.stop].astype(np.uint32)
+            recent = sum(nibbles[_LEAD_IN - back : -back] << 5 * (back - 1) for back in range(1, max(_ORDERS) + 1))
+            contexts = [*(recent & (1 << 5 * order) - 1 for order in _ORDERS), self._word[run], self._word_pair[run]]
+            values = nibbles[_LEAD_IN:] & 15
+            for number, (context, bits) in enumerate(zip(contexts, _SLOT_BITS)):
+                yield run, number, (context * _SPREAD >> 32 - bits << 4 | values) + _TABLE_STARTS[number]
+
+    def count_into(self, counts: np.ndarray) -> None:
+        """Add every nibble of the texts to the counts of all its contexts."""
+        is_text = np.ones(len(self._nibbles), counts.dtype)
+        is_text[self.starts[:, None] - np.arange(1, _LEAD_IN + 1)] = 0
+        for run, _, cells in self.cells():
+            np.add.at(counts, cells.astype(np.intp), is_text[run])
+
+    def look_up(self, tables: np.ndarray) -> np.ndarray:
+        """A row for each nibble with the log-odds of its bits, context by context."""
+        odds = np.empty((len(self._nibbles), len(_SLOT_BITS)), np.uint32)
+        for run, number, cells in self.cells():
+            odds[run, number] = tables.take(cells)
+        return odds.view(np.int8)
+
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All nibbles in runs: the numbers of some texts, how many nibbles come from each, and their places.
 
         Every text is cut at the same offsets, into stretches that grow as less is left to learn, and its stretches
         come in order. So what is learned from a text does not depend on the texts beside it.
         """
         offset, open_texts = 0, np.arange(len(self.lengths))
         while len(open_texts := open_texts[self.lengths[open_texts] > offset]):
-            size = min(max(offset // 2, 128), 4096)
-            for numbers in np.array_split(open_texts, math.ceil(len(open_texts) * size / most)):
+            size = min(max(offset // 2, 128), _RUN)
+            for first in range(0, len(open_texts), together := math.ceil(_RUN / size)):
+                numbers = open_texts[first : first + together]
                 lengths = np.minimum(self.lengths[numbers] - offset, size)
-                yield np.repeat(numbers, lengths), ranges(self.starts[numbers] + offset, lengths)
+                yield numbers, lengths, ranges(self.starts[numbers] + offset, lengths)
             offset += size
 
 
 @dataclass
 class Mixers:
-    """The weights and gains of one or more independent mixers, side by side."""
+    """The weights (context, mixer, gate) and the gains (mixer, size) of one or more independent mixers."""
 
     weights: np.ndarray
     gains: np.ndarray
 
     @classmethod
     def untrained(cls) -> Mixers:
-        weights = np.full((len(_SLOT_BITS), _GATES), 1 / len(_SLOT_BITS), np.float32)
-        return cls(weights, np.ones(_GAINS, np.float32))
+        weights = np.full((len(_SLOT_BITS), 1, _GATES), 1 / len(_SLOT_BITS), np.float32)
+        return cls(weights, np.ones((1, _GAINS), np.float32))
 
     def copies(self, count: int) -> Mixers:
-        return Mixers(np.tile(self.weights, count), np.tile(self.gains, count))
-
-    def read(self, texts: Texts, places: np.ndarray, readers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The bits that each byte costs its reader, which then learns from it. ``readers`` ascend."""
-        first, last = readers[0], readers[-1] + 1
-        weights, gains = self.weights[:, first * _GATES : last * _GATES], self.gains[first * _GAINS : last * _GAINS]
-        readers = np.tile(readers - first, 2)
-        gates = readers * _GATES + texts.gates(places)
-
-        inputs = np.empty((len(_SLOT_BITS), 4, len(gates)), np.float32)
-        for of_context, cells in zip(inputs, texts.cells(places)):
-            of_context[:] = tables.take(cells).view(np.int8).reshape(-1, 4).T
+        return Mixers(self.weights.repeat(count, axis=1), self.gains.repeat(count, axis=0))
+
+    def read(self, readers: np.ndarray, lengths: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """Have some of the mixers each read so many nibbles and learn from them; return the bits that it cost each."""
+        weights, gains = self.weights[:, readers].reshape(len(_SLOT_BITS), -1), self.gains[readers].ravel()
+        reader = np.arange(len(readers)).repeat(lengths)
+        gates = reader * _GATES + gates
+
+        inputs = odds.T.astype(np.float32, order="C").reshape(len(_SLOT_BITS), 4, -1)
         mixed = np.einsum("cbn,cn->bn", inputs, (weights / _STEPS_PER_NAT).take(gates, axis=1))
-        sizes = np.minimum(2 * np.abs(mixed), _GAINS - 1).astype(np.int32) + readers * _GAINS
-        odds_against = np.exp(np.minimum(-mixed * gains.take(sizes), 30))
+        sizes = np.minimum((2 * np.abs(mixed)).astype(np.int32), _GAINS - 1) + reader * _GAINS
+        odds_against = np.exp((mixed * (-gains).take(sizes)).clip(-20, 20))
         total_odds = 1 + odds_against
         error = odds_against / total_odds
 
-        uses = np.bincount(gates, minlength=weights.shape[1]) + _DAMPING
-        for of_context, gradient in zip(weights, np.einsum("cbn,bn->cn", inputs, error)):
-            of_context += _WEIGHT_RATE / _STEPS_PER_NAT * np.bincount(gates, gradient, len(uses)) / uses
-        gradient = np.zeros_like(gains)
-        np.add.at(gradient, sizes.ravel(), (error * mixed).ravel())
-        gains += _GAIN_RATE * gradient / np.repeat(np.bincount(readers) + _DAMPING, _GAINS)
-        return np.log2(total_odds).reshape(8, -1).sum(axis=0)
-
-
-def count_nibbles(texts: Texts, counts: np.ndarray) -> None:
-    """Add every nibble of the texts to the counts of all its contexts."""
-    places = ranges(texts.starts, texts.lengths)
-    for some in np.array_split(places, math.ceil(len(places) / (1 << 14))):
-        for cells in texts.cells(some):
-            np.add.at(counts, cells, counts.dtype.type(1))
+        rates = _WEIGHT_RATE / _STEPS_PER_NAT / (np.bincount(gates, minlength=weights.shape[1]) + _DAMPING)
+        weights += rates * [np.bincount(gates, slope, len(rates)) for slope in np.einsum("cbn,bn->cn", inputs, error)]
+        slopes = np.bincount(sizes.ravel(), (error * mixed).ravel(), len(gains)).reshape(-1, _GAINS)
+        self.weights[:, readers] = weights.reshape(len(_SLOT_BITS), -1, _GATES)
+        self.gains[readers] += _GAIN_RATE * slopes / (lengths[:, None] + _DAMPING)
+        return np.add.reduceat(np.log2(total_odds.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
 
 def tune(mixer: Mixers, texts: Texts, tables: np.ndarray) -> None:
     """Let one mixer learn from all the texts."""
-    for numbers, places in texts.stretches(most=4096):
-        mixer.read(texts, places, np.zeros_like(numbers), tables)
+    odds = texts.look_up(tables)
+    for _, _, places in texts.stretches():
+        mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
 
 
 def code_lengths(mixer: Mixers, texts: Texts, tables: np.ndarray) -> np.ndarray:
     """The bits that each text costs a fresh copy of the mixer."""
-    readers, bits = mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
-    for numbers, places in texts.stretches():
-        bits[numbers[0] : numbers[-1] + 1] += np.bincount(numbers - numbers[0], readers.read(texts, places, numbers, tables))
+    odds, mixers, bits = texts.look_up(tables), mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
+    for numbers, lengths, places in texts.stretches():
+        bits[numbers] += mixers.read(numbers, lengths, odds.take(places, axis=0), texts.gates.take(places))
     return bits

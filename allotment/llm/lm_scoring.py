@@ -7,6 +7,7 @@ unigram model over the corpus's whole vocabulary serves as the baseline. The tex
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -61,13 +62,25 @@ def _count_words(training: DataFrame) -> Snapshot:
     return step(partial.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.zeroifnull(F.sum("n")))
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    pending = slices(batches, 1 << 20)
+def _nibble_code(vocabulary: DataFrame) -> np.ndarray:
+    """The code that suits the training texts' bytes, counted from their words."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        uses = batch["n"].to_numpy().repeat(pc.binary_length(batch["text"]).to_numpy() + 1)
+        return {"byte": range(256), "n": np.bincount(np.frombuffer(b" ".join([*utf8(batch), b""]), np.uint8), uses, 256)}
+
+    partial = map_texts(vocabulary.withColumnRenamed("word", "text"), count, "byte INT, n DOUBLE")
+    counts = dict(partial.groupBy("byte").sum("n").collect())
+    return context_mixing.nibble_code(np.array([counts.get(byte, 0) for byte in range(256)]))
+
+
+def _tally(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pending = slices(batches, 1 << 17)
     for first in pending:
         counts, read = np.zeros(CELLS, np.uint32), 0
         for batch in itertools.chain([first], pending):
-            texts = Texts(utf8(batch))
-            context_mixing.count_nibbles(texts, counts)
+            texts = Texts(utf8(batch), code)
+            texts.count_into(counts)
             if (read := read + texts.lengths.sum()) > _BYTES_PER_TALLY:
                 break
         shards = counts.reshape(-1, _SHARD_CELLS)
@@ -84,9 +97,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"shard": [shard], "odds": odds[:1], "left_out_odds": odds[1:]}
 
 
-def _count_contexts(training: DataFrame) -> Snapshot:
+def _count_contexts(training: DataFrame, code: np.ndarray) -> Snapshot:
     """``shard, odds, left_out_odds``: the context tables of the training texts, in a fixed number of rows."""
-    tallies = map_partitions(training.select("text"), _tally, "shard INT, counts BINARY")
+    tallies = map_partitions(training.select("text"), functools.partial(_tally, code), "shard INT, counts BINARY")
     by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
     return step(map_partitions(by_shard, _add_up, "shard INT, odds BINARY, left_out_odds BINARY"))
 
@@ -102,7 +115,7 @@ def _unpack_tables(shards: dict[int, bytes]) -> np.ndarray:
     return tables
 
 
-def _tuned_mixer(training: DataFrame, shards: DataFrame, documents: int) -> Mixers:
+def _tuned_mixer(training: DataFrame, code: np.ndarray, shards: DataFrame, documents: int) -> Mixers:
     """The state that every document's mixer starts from, fitted on the documents with the lowest hashes of their ids."""
     mixer, draw = Mixers.untrained(), F.xxhash64("doc_id")
     last = training.select(draw.alias("draw")).orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
@@ -113,11 +126,12 @@ def _tuned_mixer(training: DataFrame, shards: DataFrame, documents: int) -> Mixe
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tuned, tables = Mixers.untrained(), _unpack_tables(packed.value)
         for batch in slices(batches, 1 << 18):
-            context_mixing.tune(tuned, Texts(utf8(batch)), tables)
-        yield {"weights": [tuned.weights.ravel()], "gains": [tuned.gains]}
+            context_mixing.tune(tuned, Texts(utf8(batch), code), tables)
+        yield {"weights": [tuned.weights.ravel()], "gains": [tuned.gains.ravel()]}
 
     sample = training.where(draw <= last).repartition(1).sortWithinPartitions(draw).select("text")
-    ((mixer.weights.flat, mixer.gains.flat),) = map_partitions(sample, tune, "weights ARRAY<FLOAT>, gains ARRAY<FLOAT>").collect()
+    (fitted,) = map_partitions(sample, tune, "weights ARRAY<FLOAT>, gains ARRAY<FLOAT>").collect()
+    mixer.weights.flat, mixer.gains.flat = fitted
     packed.destroy()
     return mixer
 
@@ -136,7 +150,7 @@ def _score_common_words(batch: pa.RecordBatch, common: pa.Table) -> Columns:
     }
 
 
-def _read_texts(texts: DataFrame, shards: DataFrame, mixer: Mixers, vocabulary: Snapshot) -> Snapshot:
+def _read_texts(texts: DataFrame, code: np.ndarray, shards: DataFrame, mixer: Mixers, vocabulary: Snapshot) -> Snapshot:
     """Read every text with both models, but for the baseline's rare words."""
     is_common = F.col("n") >= vocabulary.metrics["tokens"] / MAX_COMMON_WORDS
     common_words = vocabulary.rows.where(is_common & (F.octet_length("word") <= _MAX_COMMON_WORD_BYTES))
@@ -147,9 +161,10 @@ def _read_texts(texts: DataFrame, shards: DataFrame, mixer: Mixers, vocabulary:
         tables = None
         for batch in slices(batches):
             tables = _unpack_tables(packed.value) if tables is None else tables
-            plain = Texts(utf8(batch))
+            plain = Texts(utf8(batch), code)
             bits = context_mixing.code_lengths(mixer, plain, tables)
-            yield {"doc_id": batch["doc_id"], "bits": bits, "n_bytes": plain.lengths} | _score_common_words(batch, common.value)
+            baseline = _score_common_words(batch, common.value)
+            yield {"doc_id": batch["doc_id"], "bits": bits, "n_bytes": plain.n_bytes, **baseline}
 
     schema = "doc_id BIGINT, bits DOUBLE, n_bytes BIGINT, n_tokens BIGINT, log_counts DOUBLE, rare ARRAY<STRING>"
     scored = step(map_partitions(texts, read, schema))
@@ -165,7 +180,7 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
     the mixing model's log10 probability of the text, and ``base_score`` that of the unigram model. Tokens are the words,
     with A-Z in lower case, and one end; they are known if training has seen them.
 
-    A null or empty text is just the end. With nothing to train on, a byte costs 8 bits and the baseline scores 0. Ids are
+    A null or empty text is just the end. With nothing to train on, all bits have even odds and the baseline scores 0. Ids are
     made unique by ``one_per_id``, and no documents give no rows. Scores do not depend on how the rows are partitioned.
 
     Args:
@@ -175,8 +190,11 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
     """
     texts = texts_by_id(docs)
     training = texts.where(~is_held_out(folds))
-    vocabulary, shards = _count_words(training), _count_contexts(training)
-    read = _read_texts(texts, shards.rows, _tuned_mixer(training, shards.rows, tuning_documents), vocabulary)
+    vocabulary = _count_words(training)
+    code = _nibble_code(vocabulary.rows)
+    shards = _count_contexts(training, code)
+    mixer = _tuned_mixer(training, code, shards.rows, tuning_documents)
+    read = _read_texts(texts, code, shards.rows, mixer, vocabulary)
 
     rare = lookup(read.rows.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")
     of_rare = rare.groupBy("doc_id").agg(

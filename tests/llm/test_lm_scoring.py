@@ -1,5 +1,6 @@
 """Context mixing against the laws of probability and held-out text; its baseline against plain counting."""
 
+import itertools
 import math
 import zlib
 from collections import Counter
@@ -49,38 +50,46 @@ def test_held_out_prose_is_cheap_and_its_shuffled_letters_are_not(scores):
     assert all(-math.inf < row.score < 0 for row in scores.values())
 
 
+TRAINING = Prose(2).text(5_000).encode()
+CODE = context_mixing.nibble_code(np.bincount(list(TRAINING), minlength=256))
+
+
 @pytest.fixture(scope="module")
-def tables() -> np.ndarray:
+def code_lengths():
     counts = np.zeros(CELLS, np.uint32)
-    context_mixing.count_nibbles(Texts([Prose(2).text(5_000).encode()]), counts)
-    return np.concatenate([context_mixing.log_odds(part, False) for part in np.split(counts, 16)])
+    Texts([TRAINING], CODE).count_into(counts)
+    tables = np.concatenate([context_mixing.log_odds(part, False) for part in np.split(counts, 16)])
+    return lambda *texts: context_mixing.code_lengths(Mixers.untrained(), Texts(texts, CODE), tables)
+
+
+def test_no_byte_is_spelled_like_the_start_of_another():
+    spellings = [bytes(nibble & 15 for nibble in row if nibble != 0xFF) for row in CODE.view(np.uint8).reshape(256, 4)]
+    assert not any(a.startswith(b) for a, b in itertools.permutations(spellings, 2))
+    assert len(spellings[ord(" ")]) == 1
 
 
-def test_the_probabilities_of_all_bytes_add_up_to_one(tables):
-    total = 0.0
-    for byte in range(256):
-        texts = Texts([b"bake lix"])
-        place = texts.starts + 7
-        texts._bytes = texts._bytes.copy()
-        texts._bytes[place] = byte
-        total += 2.0 ** -Mixers.untrained().read(texts, place, np.array([0]), tables)[0]
-    assert total == pytest.approx(1, abs=1e-4)
+def test_the_probabilities_of_all_nibbles_add_up_to_one():
+    rng = np.random.default_rng(0)
+    slots = context_mixing.log_odds(rng.geometric(0.01, 4 * 16), False).reshape(4, 16)
+    mixer = Mixers.untrained()
+    mixer.weights[:], mixer.gains[:] = rng.random(mixer.weights.shape), 2 * rng.random(mixer.gains.shape)
+    bits = mixer.copies(16).read(np.arange(16), np.ones(16, int), slots.T.copy().view(np.int8), np.full(16, 3))
+    assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_a_text_costs_the_same_in_any_company(tables):
-    texts = [Prose(2).text(size).encode() for size in (3, 2_000, 40, 700)]
-    together = context_mixing.code_lengths(Mixers.untrained(), Texts(texts), tables)
-    alone = [context_mixing.code_lengths(Mixers.untrained(), Texts([text]), tables)[0] for text in texts]
-    assert together == pytest.approx(alone, rel=1e-5)
+def test_a_text_costs_the_same_in_any_company(code_lengths):
+    texts = [Prose(2).text(size).encode() for size in (3, 2_000, 0, 40, 700)]
+    assert code_lengths(*texts) == pytest.approx([code_lengths(text)[0] for text in texts], rel=1e-5)
 
 
-def test_the_mixer_learns_while_it_reads(tables):
+def test_the_mixer_learns_while_it_reads(code_lengths):
     text = Prose(3).text(1_000).encode()
-    once, twice = context_mixing.code_lengths(Mixers.untrained(), Texts([text, text + b" " + text]), tables)
+    once, twice = code_lengths(text, text + b" " + text)
     assert twice - once < 0.999 * once
 
 
-def test_without_training_a_byte_costs_eight_bits(spark):
+def test_without_training_all_bits_have_even_odds(spark):
     (row,) = lm_scoring.score_documents(awkward_table(spark, [Doc(HELD_OUT[0], "all alone")])).collect()
+    (nibbles,) = Texts([b"all alone"], context_mixing.nibble_code(np.zeros(256))).lengths
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
-    assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 8))
+    assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 4 * nibbles / 10))
