@@ -67,7 +67,8 @@ def _nibble_code(vocabulary: DataFrame) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> Columns:
         uses = batch["n"].to_numpy().repeat(pc.binary_length(batch["text"]).to_numpy() + 1)
-        return {"byte": range(256), "n": np.bincount(np.frombuffer(b" ".join([*utf8(batch), b""]), np.uint8), uses, 256)}
+        spaced = np.frombuffer(b" ".join([*utf8(batch), b""]), np.uint8)
+        return {"byte": range(256), "n": np.bincount(spaced, uses, 256)}
 
     partial = map_texts(vocabulary.withColumnRenamed("word", "text"), count, "byte INT, n DOUBLE")
     counts = dict(partial.groupBy("byte").sum("n").collect())
@@ -116,7 +117,7 @@ def _unpack_tables(shards: dict[int, bytes]) -> np.ndarray:
 
 
 def _tuned_mixer(training: DataFrame, code: np.ndarray, shards: DataFrame, documents: int) -> Mixers:
-    """The state that every document's mixer starts from, fitted on the documents with the lowest hashes of their ids."""
+    """The state that every document's mixer starts from, fitted on the documents whose ids hash lowest."""
     mixer, draw = Mixers.untrained(), F.xxhash64("doc_id")
     last = training.select(draw.alias("draw")).orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
     if last is None:
@@ -176,12 +177,13 @@ def _read_texts(texts: DataFrame, code: np.ndarray, shards: DataFrame, mixer: Mi
 def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_000) -> DataFrame:
     """Train on ``doc_id, text`` without one fold, and score every whole document.
 
-    The result is ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. ``score`` is
-    the mixing model's log10 probability of the text, and ``base_score`` that of the unigram model. Tokens are the words,
-    with A-Z in lower case, and one end; they are known if training has seen them.
+    The result is ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. ``score``
+    is the mixing model's log10 probability of the text, and ``base_score`` that of the unigram model. Tokens are the
+    words, with A-Z in lower case, and one end; they are known if training has seen them.
 
-    A null or empty text is just the end. With nothing to train on, all bits have even odds and the baseline scores 0. Ids are
-    made unique by ``one_per_id``, and no documents give no rows. Scores do not depend on how the rows are partitioned.
+    A null or empty text is just the end. With nothing to train on, all bits have even odds and the baseline scores 0.
+    Ids are made unique by ``one_per_id``, and no documents give no rows. Scores do not depend on how the rows are
+    partitioned.
 
     Args:
         folds: a document is held out if this divides the CRC-32 of its id as text.

@@ -38,8 +38,9 @@ def test_baseline_equals_plain_counting(corpus, scores):
     total = counts.total() + 0.1 * (len(counts) + 1)
     assert scores.keys() == tokens.keys()
     for doc_id, own in tokens.items():
-        assert scores[doc_id][1:5] == (held_out[doc_id], len(own), sum(token in counts for token in own), counts.total())
-        assert scores[doc_id].base_score == pytest.approx(sum(math.log10((counts[token] + 0.1) / total) for token in own))
+        row = scores[doc_id]
+        assert row[1:5] == (held_out[doc_id], len(own), sum(token in counts for token in own), counts.total())
+        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.1) / total) for token in own))
 
 
 def test_held_out_prose_is_cheap_and_its_shuffled_letters_are_not(scores):

@@ -63,7 +63,8 @@ def test_a_query_matches_its_sql(odd_corpus, results, query):
         expected = database.sql(STATEMENTS[query]).to_arrow_table().sort_by("doc_id")
     actual = results[query].result().sort_by("doc_id")
     for name in expected.column_names:
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9)
+        values = expected[name].to_pylist()
+        assert actual[name].to_pylist() == (pytest.approx(values, rel=1e-9) if name == "base_score" else values)
 
 
 def test_empty_tables_give_no_rows(spark, sample_folder, tmp_path, results):
