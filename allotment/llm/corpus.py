@@ -53,12 +53,23 @@ def bitmap(rows: DataFrame, hashed: Column) -> DataFrame:
     return rows.groupBy(row.alias("bitmap_row")).agg(F.bit_or(bit).alias("bits"))
 
 
-def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Join stored ``rows`` to the ``text`` of their ``doc_id``. A Bloom filter keeps other texts out of the shuffle."""
+def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of the stored ``ids``, which takes a few other ids for theirs."""
     hashed = F.xxhash64("doc_id")
     row, bit = _bit_of(hashed)
     is_set = (row == F.col("bitmap_row")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return texts.join(F.broadcast(bitmap(rows, hashed)), is_set, "left_semi").join(rows, "doc_id")
+    return docs.join(F.broadcast(bitmap(ids, hashed)), is_set, how)
+
+
+def join_few(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """An inner join on ``doc_id`` with stored ``rows``, which shuffles hardly any document that has no partner."""
+    return _filtered(docs, rows, "left_semi").join(rows, "doc_id")
+
+
+def without_few(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the stored ``ids``. Hardly any of them is shuffled."""
+    mistaken = _filtered(docs, ids, "left_semi").join(ids, "doc_id", "left_anti")
+    return _filtered(docs, ids, "left_anti").unionByName(mistaken)
 
 
 def texts_by_id(docs: DataFrame, key: str = "doc_id") -> DataFrame:

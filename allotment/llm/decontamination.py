@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
 from allotment.llm.batches import Columns, map_rows, map_texts
-from allotment.llm.corpus import BITMAP_ROWS, bitmap, one_per_id, only, texts_by_id, with_text
+from allotment.llm.corpus import BITMAP_ROWS, bitmap, join_few, one_per_id, only, texts_by_id
 from allotment.llm.steps import step
 from allotment.llm.words import SHINGLE_WORDS, HashedWords, shingles
 from allotment.sources.scratch import discard
@@ -52,7 +52,7 @@ def _levels(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, key: str, shingle_words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``<key>, size, shingle, level`` for each text's distinct shingles, or just for those in the Bloom filter ``wanted``."""
+    """``<key>, size, shingle, level`` of each text's distinct shingles, or of those in the bitmap ``wanted``."""
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def is_wanted(hashes: np.ndarray) -> np.ndarray:
@@ -92,8 +92,8 @@ def _size_partition(size: Column | str) -> Column:
 def _item_index(signatures: DataFrame, threshold: float) -> DataFrame:
     """``shingle, item_id, item_level, item_partition, load``.
 
-    An item leaves out its stock phrases, which would make it a candidate for very many documents, as long as it keeps half
-    of the overlap that the threshold demands. The overlap that is left sets the ``load`` that its bins can bear.
+    An item leaves out its stock phrases, which would make it a candidate for very many documents, as long as it keeps
+    half of the overlap that the threshold demands. The overlap that is left sets the ``load`` that its bins can bear.
     """
     uses = signatures.groupBy("shingle").agg(F.count("*").alias("items"))
     stock = step(uses.where(F.col("items") > _STOCK_PHRASE_ITEMS)).rows
@@ -124,7 +124,8 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_wo
 
     probes = step(_signatures(texts, "doc_id", shingle_words, wanted))
     bins = (_size_partition("size") + F.col("item_partition")) / F.col("load")
-    agreeing = lookup(probes.rows, index.rows, "shingle").where(F.greatest("level", "item_level") <= F.ceil(F.log2(bins)))
+    leads_both_bins = F.greatest("level", "item_level") <= F.ceil(F.log2(bins))
+    agreeing = lookup(probes.rows, index.rows, "shingle").where(leads_both_bins)
     candidates = step(agreeing.select("doc_id", "item_id").distinct()).rows
     discard(of_items, index, probes)
     return candidates
@@ -135,9 +136,9 @@ def contained_items(
 ) -> DataFrame:
     """``doc_id, item_id, containment`` where a document has at least ``threshold`` of an item's distinct shingles.
 
-    ``benchmark`` is ``item_id, text`` and may have any size; only a Bloom filter of fixed size is broadcast. Case and ASCII
-    punctuation do not count. A text that is null or shorter than a shingle matches nothing, and nor does an empty table.
-    The ids of both tables are made unique by ``one_per_id``.
+    ``benchmark`` is ``item_id, text`` and may have any size; only a Bloom filter of fixed size is broadcast. Case and
+    ASCII punctuation do not count. A text that is null or shorter than a shingle matches nothing, and nor does an
+    empty table. The ids of both tables are made unique by ``one_per_id``.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
@@ -155,7 +156,7 @@ def contained_items(
     rows_needed = F.ceil(F.count("*").over(Window.partitionBy("doc_id")) / _ITEMS_PER_ROW)
     dealt = candidates.withColumn("row", F.pmod(F.xxhash64("item_id"), rows_needed))
     lists = dealt.groupBy("doc_id", "row").agg(F.collect_list(F.struct("item_id", "text")).alias("items")).drop("row")
-    return map_rows(with_text(step(lists).rows, texts), verify, "doc_id BIGINT, item_id BIGINT, containment DOUBLE")
+    return map_rows(join_few(texts, step(lists).rows), verify, "doc_id BIGINT, item_id BIGINT, containment DOUBLE")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -168,8 +169,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
         F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
         F.max("containment").alias("containment"),
     )
-    judged = texts_by_id(docs).select("doc_id").join(step(found).rows, "doc_id", "left").fillna(0, ["n_items", "containment"])
-    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "containment")
+    judged = texts_by_id(docs).select("doc_id").join(step(found).rows, "doc_id", "left")
+    return judged.fillna(0, ["n_items", "containment"]).selectExpr(
+        "doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "containment"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -1,8 +1,9 @@
 """Link documents whose word shingles have a high Jaccard similarity, and group them into classes.
 
-Exact copies are first folded into one text. An LSH forest gathers the texts into neighbourhoods, in which real shingles are
-compared. A large neighbourhood is cut into tiles of bounded size, and each pair of tiles is compared in a task of its own.
-A comparison gives back one row per text, never one per link, so a large group of near copies makes no flood of pairs.
+Exact copies are first folded into one text. An LSH forest gathers the texts into neighbourhoods, in which real
+shingles are compared. A large neighbourhood is cut into tiles of bounded size, and each pair of tiles is compared in
+a task of its own. A comparison gives back one row per text, never one per link, so a large group of near copies makes
+no flood of pairs.
 """
 
 from __future__ import annotations
@@ -14,19 +15,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from allotment.functions.sizes import shuffle_partitions
 from allotment.functions.skew import lookup
 from allotment.llm.batches import Columns, map_partitions, map_texts, slices, utf8
-from allotment.llm.corpus import one_per_id, only, texts_by_id, with_text
+from allotment.llm.corpus import join_few, one_per_id, only, texts_by_id, without_few
 from allotment.llm.lsh_forest import Forest
 from allotment.llm.steps import step
 from allotment.llm.words import SHINGLE_WORDS, HashedWords, shingles
 from allotment.operators.graph import connected_components
-from allotment.sources.scratch import discard
 
 MIN_SIMILARITY = 0.8
 
@@ -59,17 +59,45 @@ def _sketch(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     return map_texts(texts, sketch, "doc_id BIGINT, digest BINARY, size BIGINT, labels ARRAY<BIGINT>")
 
 
+def _with_copies(digests: DataFrame) -> DataFrame:
+    """``doc_id, size, text_id, copies``: the lowest id with the same digest stands for the text."""
+    texts = digests.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
+    marked = lookup(digests, step(texts.where("copies > 1")).rows, "digest", "left").fillna(1, ["copies"])
+    return marked.withColumn("text_id", F.coalesce("text_id", "doc_id")).drop("digest")
+
+
+def _places(members: DataFrame) -> DataFrame:
+    """``doc_id, leader, tile, meets``: in this neighbourhood the text's tile meets the first so many tiles.
+
+    Two texts may share several leaders, and only the lowest one's neighbourhood counts their link. So those members of
+    a neighbourhood who share its lowest other leader get the later tiles, which do not meet each other. That spares a
+    large group of near copies all but one of its neighbourhoods.
+    """
+    lowest = F.array_min("leaders").alias("lowest")
+    entries = members.select("doc_id", "size", lowest, F.explode("leaders").alias("leader"))
+    rivals = step(entries.where("lowest < leader").groupBy("leader").agg(F.min("lowest").alias("rival"))).rows
+    entries = lookup(entries, rivals, "leader", "left").withColumn("is_late", F.expr("lowest <=> rival"))
+
+    def tiles(chosen: Column) -> Column:
+        load = F.zeroifnull(F.sum(F.when(chosen, F.col("size") + _SHINGLES_PER_TEXT)))
+        return F.least(F.ceil(load / _TILE_SHINGLES), F.count_if(chosen))
+
+    is_late = F.col("is_late")
+    counts = entries.groupBy("leader").agg(tiles(~is_late).alias("early"), tiles(is_late).alias("late"))
+    return lookup(entries, step(counts.where("early > 0")).rows, "leader").selectExpr(
+        "doc_id",
+        "leader",
+        "if(is_late, early + pmod(xxhash64(doc_id), late), pmod(xxhash64(doc_id), early)) AS tile",
+        "if(is_late, early, early + late) AS meets",
+    )
+
+
 def _tile_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text once for every pair of tiles that it is compared in, sorted so that a pair's rows are together."""
-    entries = members.select("doc_id", "size", F.explode("leaders").alias("leader"))
-    needed = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES)
-    counts = step(entries.groupBy("leader").agg(F.least(needed, F.count("*")).alias("tiles")).where("tiles > 1")).rows
-    tiled = lookup(entries, counts, "leader", "left").fillna(1, ["tiles"])
-    places = tiled.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "tiles")).alias("places"))
-    placed = with_text(step(members.join(places, "doc_id")).rows, texts).select("*", F.inline("places"))
-
-    tile, other = F.pmod(F.xxhash64("doc_id"), "tiles"), F.col("other")
-    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+    places = _places(members).groupBy("doc_id").agg(F.collect_list(F.struct("leader", "tile", "meets")).alias("places"))
+    placed = join_few(texts, step(members.join(places, "doc_id")).rows).select("*", F.inline("places"))
+    tile, other = F.col("tile"), F.col("other")
+    copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1))).select(
         "leader",
         F.least(tile, other).alias("low"),
         F.greatest(tile, other).alias("high"),
@@ -101,7 +129,6 @@ def _links(members: list[dict], threshold: float, shingle_words: int) -> Iterato
     leader, low, high = itemgetter("leader", "low", "high")(members[0])
     sets = _bit_rows(shingles(_padded_words(member["text"], shingle_words), shingle_words) for member in members)
     sizes = np.bitwise_count(sets).sum(axis=1, dtype=np.int64)
-    # Two texts may meet in several neighbourhoods. Only that of their lowest common leader counts the link.
     lower_leaders = _bit_rows([other for other in member["leaders"] if other < leader] for member in members)
     copies = np.array([member["copies"] for member in members])
     links, roots = np.zeros_like(copies), np.array([member["doc_id"] for member in members])
@@ -135,10 +162,12 @@ def _verify(tile_pairs: DataFrame, threshold: float, shingle_words: int) -> Data
 
 def _classes(links: DataFrame) -> DataFrame:
     """``text_id, class_id, links`` for the texts that have links."""
-    components = connected_components(step(links.where("doc_id != root").select("doc_id", "root").distinct()).rows.toDF("a", "b"))
+    edges = step(links.where("doc_id != root").selectExpr("doc_id AS a", "root AS b").distinct())
+    components = connected_components(edges.rows)
     lowest = step(components.groupBy("leader").agg(F.min("node").alias("class_id"))).rows
     totals = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
-    return lookup(components, lowest, "leader").join(totals, "node").select(F.col("node").alias("text_id"), "class_id", "links")
+    classed = lookup(components, lowest, "leader").join(totals, "node")
+    return classed.selectExpr("node AS text_id", "class_id", "links")
 
 
 def similarity_classes(
@@ -150,25 +179,24 @@ def similarity_classes(
 ) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document of ``doc_id, text``.
 
-    Two documents are linked if the Jaccard similarity of their sets of word shingles is at least ``threshold``. ``n_links``
-    counts a document's partners, copies included, and ``class_id`` is the lowest id that its links lead to.
+    Two documents are linked if the Jaccard similarity of their sets of word shingles is at least ``threshold``.
+    ``n_links`` counts a document's partners, copies included, and ``class_id`` is the lowest id that its links lead
+    to.
 
-    Words compare exactly. A text shorter than a shingle is one shingle, so it is linked to its copies alone, and all null
-    and empty texts are copies. Ids are made unique by ``one_per_id``, and no documents give no rows.
+    Words compare exactly. A text shorter than a shingle is one shingle, so it is linked to its copies alone, and all
+    null and empty texts are copies. Ids are made unique by ``one_per_id``, and no documents give no rows.
 
     Args:
         recall: the chance of finding all of a text's links if they lie right at the threshold. None is ever false.
     """
     texts, forest = texts_by_id(docs), Forest(threshold, recall, trees)
     sketches = step(_sketch(texts, forest, shingle_words))
-    folded = step(sketches.rows.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")).where("copies > 1"))
-    marked = lookup(sketches.rows, folded.rows, "digest", "left").drop("digest").fillna(1, ["copies"])
-    documents = step(marked.withColumn("text_id", F.coalesce("text_id", "doc_id"))).rows
-    discard(sketches, folded)
-
-    distinct = documents.where("doc_id = text_id")
-    members = forest.neighbourhoods(distinct.select("doc_id", "labels")).join(distinct.select("doc_id", "size", "copies"), "doc_id")
-    links = step(_verify(_tile_pairs(step(members).rows, texts), threshold, shingle_words)).rows
+    documents = step(_with_copies(sketches.rows.drop("labels"))).rows
+    labelled = without_few(sketches.rows.select("doc_id", "labels"), documents.where("doc_id != text_id"))
+    members = step(forest.neighbourhoods(labelled).join(documents.drop("text_id"), "doc_id")).rows
+    sketches.discard()
+
+    links = step(_verify(_tile_pairs(members, texts), threshold, shingle_words)).rows
     return lookup(documents, step(_classes(links)).rows, "text_id", "left").select(
         "doc_id",
         F.coalesce("class_id", "text_id").alias("class_id"),

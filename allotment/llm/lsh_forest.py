@@ -1,9 +1,10 @@
 """A MinHash LSH forest, which brings similar texts together (Bawa, Condie and Ganesan, "LSH Forest", 2005).
 
-In each tree a text has a label, a string of MinHash symbols packed into an integer. Sorting a tree by label lays out its
-prefix trie: the texts below a node lie side by side. Texts of similarity s share a node at depth d with probability
-s**d in each tree, so a shorter prefix finds more partners and more strangers. Every text starts at the longest prefix that
-can meet the target recall, and only texts with many partners, which have more links to lose, go on to shorter ones.
+In each tree a text has a label, a string of MinHash symbols packed into an integer. Sorting a tree by label lays out
+its prefix trie: the texts below a node lie side by side. Texts of similarity s share a node at depth d with
+probability s**d in each tree, so a shorter prefix finds more partners and more strangers. Every text starts at the
+longest prefix that can meet the target recall, and only texts with many partners, which have more links to lose, go
+on to shorter ones.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from xxhash import xxh32_intdigest
 
 from allotment.functions.skew import lookup
 from allotment.llm.batches import Columns, map_partitions
+from allotment.llm.corpus import join_few
 from allotment.llm.steps import step
 from allotment.sources.scratch import Snapshot, discard
 
@@ -42,7 +44,8 @@ def _shared_nodes(labelled: DataFrame, depth: int) -> Snapshot:
     entries = labelled.select("doc_id", F.posexplode("labels").alias("tree", "label"))
     tries = entries.orderBy("tree", "label", "doc_id")  # ranges split even a node that holds most texts
     prefix = F.shiftright("label", (_DEPTH - depth) * _SYMBOL_BITS).alias("prefix")
-    crowded = step(map_partitions(tries.select("doc_id", "tree", prefix), _with_equal_neighbour, "doc_id BIGINT, tree INT, prefix BIGINT"))
+    schema = "doc_id BIGINT, tree INT, prefix BIGINT"
+    crowded = step(map_partitions(tries.select("doc_id", "tree", prefix), _with_equal_neighbour, schema))
     counted = crowded.rows.groupBy("tree", "prefix").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     nodes = step(counted.where("members > 1"))
     shared = step(lookup(crowded.rows, nodes.rows, ["tree", "prefix"]).select("doc_id", "leader", "members"))
@@ -83,19 +86,18 @@ class Forest:
     def neighbourhoods(self, labelled: DataFrame) -> DataFrame:
         """``doc_id, leaders`` for the stored ``doc_id, labels`` that meet others. Partners have a leader in common.
 
-        A text's partners are estimated by the upper quartile of its nodes' sizes. Boilerplate crowds a node in only a few
-        trees, so it does not send a text to shorter prefixes.
+        A text's partners are estimated by the upper quartile of its nodes' sizes. Boilerplate crowds a node in only a
+        few trees, so it does not send a text to shorter prefixes.
         """
         longest = max(depth for depth in range(1, _DEPTH + 1) if self.partners_covered(depth) >= 1)
         met = [_shared_nodes(labelled, longest)]
         for depth in range(longest, 1, -1):
             sizes = F.sort_array(F.collect_list("members"), asc=False)
             partners = met[-1].rows.groupBy("doc_id").agg((F.get(sizes, self.trees // 4) - 1).alias("partners"))
-            short = partners.where(F.col("partners") > self.partners_covered(depth))
-            unfinished = step(labelled.join(short, "doc_id", "left_semi"))
+            unfinished = step(partners.where(F.col("partners") > self.partners_covered(depth)).select("doc_id"))
             if not unfinished.count:
                 break
-            labelled = unfinished.rows
+            labelled = step(join_few(labelled, unfinished.rows)).rows
             met.append(_shared_nodes(labelled, depth - 1))
         found = step(Snapshot.union(met).groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))).rows
         discard(*met)

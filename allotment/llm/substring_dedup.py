@@ -7,8 +7,8 @@ lower id, or further up in the same one. The corpus is its own reference.
    The index names the reference block in which each anchor first occurs.
 2. Each document meets the blocks that its anchors lead to, and is factored against them greedily from left to right, by
    comparing the words themselves. A factor as long as a window is a duplicate span.
-3. A window that sticks out of the factor through its anchor differs from the anchor's first occurrence, and then so do all
-   its other occurrences. So these few boundary windows need only be checked against each other.
+3. A window that sticks out of the factor through its anchor differs from the anchor's first occurrence, and so do
+   all its other occurrences. So these few boundary windows need only be checked against each other.
 
 No window is missed, and a clash of anchor hashes only makes more boundary windows.
 """
@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from allotment.functions.skew import lookup
 from allotment.llm.batches import Columns, map_rows, map_texts, utf8
-from allotment.llm.corpus import texts_by_id, with_text
+from allotment.llm.corpus import join_few, texts_by_id
 from allotment.llm.steps import step
 from allotment.llm.words import HashedWords
 from allotment.sources.scratch import Snapshot, discard
@@ -40,7 +40,7 @@ _BLOCK_WORDS = 64
 
 
 def _anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``anchor, doc_id, at, lead, windows``: it anchors that many windows, of which the first starts at ``at - lead``."""
+    """``anchor, doc_id, at, lead, windows``: it anchors that many windows, the first at ``at - lead``."""
     anchor_words = min(_ANCHOR_WORDS, window)
 
     def find(batch: pa.RecordBatch) -> Columns:
@@ -97,7 +97,7 @@ def _reference_blocks(texts: DataFrame, routes: DataFrame, window: int) -> DataF
             yield doc_id, block, b" ".join(words[_block_start(block, window) : (block + 1) * _BLOCK_WORDS + window])
 
     wanted = routes.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    return map_rows(with_text(step(wanted).rows, texts), cut, "first_doc BIGINT, block INT, words BINARY")
+    return map_rows(join_few(texts, step(wanted).rows), cut, "first_doc BIGINT, block INT, words BINARY")
 
 
 def _longest_match(words: Sequence[bytes], at: int, block: Sequence[bytes], block_at: int) -> tuple[int, int]:
@@ -116,7 +116,8 @@ def _factor(words: Sequence[bytes], references: list[dict], window: int) -> Iter
     seeds = []
     for reference in references:
         block, offset = reference["words"].split(), _block_start(reference["block"], window)
-        seeds += [(seed["at"], seed["lead"], seed["windows"], seed["first_place"] - offset, block) for seed in reference["seeds"]]
+        for seed in reference["seeds"]:
+            seeds.append((seed["at"], seed["lead"], seed["windows"], seed["first_place"] - offset, block))
     settled = range(0)  # the starts of the windows inside the latest long factor
     for at, lead, windows, block_at, block in sorted(seeds):
         starts = range(at - lead, at - lead + windows)
@@ -142,7 +143,8 @@ def _duplicate_spans(texts: DataFrame, window: int) -> DataFrame:
     blocks = step(_reference_blocks(texts, routes.rows, window))
     met = lookup(routes.rows, blocks.rows, ["first_doc", "block"])
     references = met.groupBy("doc_id").agg(F.collect_list(F.struct("block", "words", "seeds")).alias("references"))
-    parsed = step(map_rows(texts.join(references, "doc_id"), factor, "doc_id BIGINT, start INT, end INT, digest BINARY"))
+    schema = "doc_id BIGINT, start INT, end INT, digest BINARY"
+    parsed = step(map_rows(texts.join(references, "doc_id"), factor, schema))
 
     factors = parsed.rows.where("digest IS NULL")
     boundaries = _later_occurrences(parsed.rows.where("digest IS NOT NULL"), "digest", "start").select(factors.columns)
