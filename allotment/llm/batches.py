@@ -58,6 +58,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(columns, arrow_schema).to_batches()
+        pa.default_memory_pool().release_unused()  # the worker lives on, and its next task may need other memory
 
     return rows.mapInArrow(run, schema)
 

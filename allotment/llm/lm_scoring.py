@@ -160,7 +160,7 @@ def _read_texts(texts: DataFrame, code: np.ndarray, shards: DataFrame, mixer: Mi
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tables = None
-        for batch in slices(batches):
+        for batch in slices(batches, 1 << 20):
             tables = _unpack_tables(packed.value) if tables is None else tables
             plain = Texts(utf8(batch), code)
             bits = context_mixing.code_lengths(mixer, plain, tables)
