@@ -6,16 +6,26 @@ the stage before it kept. All but the last return rows of ``documents`` with the
 
 from __future__ import annotations
 
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from allotment.llm.decontamination import drop_contaminated
 from allotment.llm.jaccard_join import drop_near_copies
 from allotment.llm.mixing import mix_sources
 from allotment.llm.quality import drop_low_quality
-from allotment.llm.queries import SOURCE_WEIGHTS, encode_and_verify, read
+from allotment.llm.queries import BYTE_PAIRS, SOURCE_WEIGHTS, encode_and_verify, read, tokenizer_file
 from allotment.llm.steps import step
+from allotment.session import build_session
+from allotment.sources.filesystem import Location
 from allotment.sources.scratch import discard, scratch_path
 
+log = logging.getLogger("corpus_pipeline")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, such as null and empty texts. Of rows that share an id, one counts."""
@@ -51,14 +61,54 @@ STAGES = [
 ]
 
 
+def _require_new(spark: SparkSession, path: str) -> None:
+    if Location(spark, path).exists():
+        raise FileExistsError(f"{path} exists already")
+
+
+def _require_inputs(spark: SparkSession, sf_dir: str) -> None:
+    for table in ("documents", "benchmark"):
+        if not Location(spark, f"{sf_dir}/{table}.parquet").exists():
+            raise FileNotFoundError(f"no {table}.parquet in {sf_dir}")
+    if not Path(tokenizer := tokenizer_file(BYTE_PAIRS)).is_file():
+        raise FileNotFoundError(f"no such tokenizer: {tokenizer}")
+
+
 def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back as the next stage's input.
 
     The token files go to the new folder ``token_path``, or else to scratch space, where they end with the application.
+    If that folder exists, or a table or the tokenizer is missing, this raises before the first stage starts.
     """
+    _require_inputs(spark, sf_dir)
+    if token_path:
+        _require_new(spark, token_path)
     docs, spent = read(spark, sf_dir), []
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         output = step(encode(spark, docs, sf_dir, token_path) if stage is encode else stage(spark, docs, sf_dir))
+        log.info("%s gave %d rows", name, output.count)
         discard(*spent)
         docs, spent = output.rows, [output]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the pipeline from the command line and return the exit status."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description="Turn raw documents into token files for training.")
+    parser.add_argument("folder", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets the token files in tokens/ and their index in index/")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session()
+    try:
+        _require_new(spark, args.output)
+        run(spark, args.folder, f"{args.output}/tokens").write.parquet(f"{args.output}/index")
+    except (FileNotFoundError, FileExistsError) as error:
+        print(f"corpus_pipeline: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
