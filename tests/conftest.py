@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from allotment.session import build_session
+from allotment.sources import scratch
+from allotment.sources.filesystem import Location
 from tests import inputs
 
 
@@ -80,6 +82,19 @@ def set_conf(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_tables(spark, monkeypatch):
+    """A function that counts the snapshots which the test has taken and which still take up space."""
+    new_path, paths = scratch.scratch_path, []
+
+    def recorded_path(*args):
+        paths.append(path := new_path(*args))
+        return path
+
+    monkeypatch.setattr(scratch, "scratch_path", recorded_path)
+    return lambda: sum(Location(spark, path).exists() for path in paths)
+
+
 @pytest.fixture
 def losing_shuffle_output(spark, monkeypatch, set_conf):
     """Once during each table write, make Spark forget all shuffle output, as it does for a lost executor."""
