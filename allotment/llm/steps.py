@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from allotment.sources.scratch import Snapshot, snapshot
+from allotment.sources.scratch import Snapshot, released_afterwards, snapshot
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,6 +40,13 @@ def step(rows: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(rows, **metrics)
 
 
+def result_of(job: Callable[..., DataFrame], *args: object) -> Snapshot:
+    """Store what ``job(*args)`` returns, and free all the steps that it took on the way, even if it fails."""
+    outside = contextvars.copy_context()
+    with released_afterwards():
+        return outside.run(step, job(*args))
+
+
 def sum_before(value: Column | str, order: Sequence[Column | str], within: Sequence[str] = ()) -> Column:
     """The sum of ``value`` over the earlier rows of a group that fits in one task."""
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
