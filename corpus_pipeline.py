@@ -10,6 +10,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from allotment.llm.jaccard_join import drop_near_copies
 from allotment.llm.mixing import mix_sources
 from allotment.llm.quality import drop_low_quality
 from allotment.llm.queries import BYTE_PAIRS, SOURCE_WEIGHTS, encode_and_verify, read, tokenizer_file
-from allotment.llm.steps import step
+from allotment.llm.steps import result_of
 from allotment.session import build_session
 from allotment.sources.filesystem import Location
 from allotment.sources.scratch import discard, scratch_path
@@ -79,13 +80,14 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
 
     The token files go to the new folder ``token_path``, or else to scratch space, where they end with the application.
     If that folder exists, or a table or the tokenizer is missing, this raises before the first stage starts.
+    A stage's input and working tables are freed as it ends, so scratch space holds one stage at a time.
     """
     _require_inputs(spark, sf_dir)
     if token_path:
         _require_new(spark, token_path)
     docs, spent = read(spark, sf_dir), []
     for name, stage in STAGES:
-        output = step(encode(spark, docs, sf_dir, token_path) if stage is encode else stage(spark, docs, sf_dir))
+        output = result_of(partial(encode, path=token_path) if stage is encode else stage, spark, docs, sf_dir)
         log.info("%s gave %d rows", name, output.count)
         discard(*spent)
         docs, spent = output.rows, [output]
