@@ -43,3 +43,18 @@ def test_the_command_writes_token_files_and_their_index(spark, sample_folder, tm
     assert index and index == tuples(decoded.select("doc_id", "start", "n_tokens", F.crc32("ids")))
     logged = dict(record.args for record in caplog.records if record.name == "corpus_pipeline")
     assert list(logged) == [name for name, _ in corpus_pipeline.STAGES] and logged["token_files"] == len(index)
+
+
+def test_only_its_input_is_left_in_scratch_space_when_a_stage_starts(spark, sample_folder, monkeypatch, scratch_tables):
+    left = []
+
+    def counting(stage):
+        def run(*args):
+            left.append(scratch_tables())
+            return stage(*args)
+
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, counting(stage)) for name, stage in corpus_pipeline.STAGES])
+    assert tuples(corpus_pipeline.run(spark, sample_folder))
+    assert [*left, scratch_tables()] == [0, 1, 1, 1, 1, 1]
