@@ -86,6 +86,19 @@ def utf8(batch: pa.RecordBatch) -> list[bytes]:
     return batch["text"].cast(pa.large_binary()).to_pylist()
 
 
+def from_bytes(content: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``content`` cut into strings of these lengths, without a copy."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def to_bytes(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the strings, end to end, and their lengths."""
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, end to end."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

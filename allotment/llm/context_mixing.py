@@ -2,7 +2,7 @@
 
 The scheme is that of Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Bytes are
 spelled in nibbles, common ones in a single nibble, which nearly halves the bits to predict. Every context of a nibble
-hashes to a slot that counts the 16 values, and the counts give each of its four bits its log-odds. A mixer adds these
+has its own counts of the 16 values, and these counts give each of its four bits its log-odds. A mixer adds these
 up with weights that a gate selects, and a last stage rescales the sum according to its size. Both keep learning as a
 text is read.
 
@@ -13,18 +13,18 @@ are odd functions, so the probabilities of a bit's two values still add up to 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from allotment.llm.batches import ranges
+from allotment.llm.batches import from_bytes, ranges
 
-# The contexts are the last 3 and 5 nibbles, the word so far, and that with the previous word. Their tables have
-# 2**bits slots, which together bound what is broadcast to 4 * CELLS bytes.
-_ORDERS = (3, 5)
-_SLOT_BITS = (14, 17, 19, 16)
-_TABLE_STARTS = np.cumsum([0, *(16 << bits for bits in _SLOT_BITS)]).tolist()
+# The contexts are the last 3 and 5 nibbles, the word so far, and that with the previous word. The first two are spelled
+# in 16 values and a word's end, so tables have a slot for every one that can occur. The last two have no bound, and are
+# counted by ``word_contexts``.
+_ORDERS, _SYMBOLS, _CONTEXTS = (3, 5), 17, 4
+_TABLE_STARTS = np.cumsum([0, *(16 * _SYMBOLS**order for order in _ORDERS)]).tolist()
 CELLS = _TABLE_STARTS[-1]
 
 _PRIOR_COUNT = 0.2
@@ -41,7 +41,6 @@ _RUN = 1 << 12
 
 _END, _LEAD_IN = b"\n", 8
 _ENDS_WORD, _UNUSED = 0x10, 0xFF
-_SPREAD = np.uint32(0x9E3779B1)
 
 
 def nibble_code(byte_counts: np.ndarray) -> np.ndarray:
@@ -54,6 +53,12 @@ def nibble_code(byte_counts: np.ndarray) -> np.ndarray:
     return code.view(np.uint32).ravel()
 
 
+def bit_odds(seen: np.ndarray, other: np.ndarray | int, leave_one_out: bool) -> np.ndarray:
+    """As one byte, the log-odds of a bit's value from how often it and the other value were seen."""
+    ratio = (np.maximum(seen - leave_one_out, 0) + _PRIOR_COUNT) / (other + _PRIOR_COUNT)
+    return np.clip(np.rint(np.log(ratio) * _STEPS_PER_NAT), -127, 127).astype(np.int8)
+
+
 def log_odds(counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
     """For each cell of whole slots, the log-odds of its nibble's four bits as one byte each.
 
@@ -64,8 +69,7 @@ def log_odds(counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
     odds = np.empty((len(by_value), 16, 4), np.int8)
     for bit in reversed(range(4)):
         halves = by_value.reshape(len(odds), -1, 2)
-        ratio = (np.maximum(halves - leave_one_out, 0) + _PRIOR_COUNT) / (halves[:, :, ::-1] + _PRIOR_COUNT)
-        steps = np.clip(np.rint(np.log(ratio) * _STEPS_PER_NAT), -127, 127).reshape(len(odds), -1)
+        steps = bit_odds(halves, halves[:, :, ::-1], leave_one_out).reshape(len(odds), -1)
         odds[:, :, bit] = np.repeat(steps, 8 >> bit, axis=1)
         by_value = halves[:, :, 0] + halves[:, :, 1]
     return odds.reshape(-1).view(np.uint32)
@@ -77,6 +81,7 @@ class Texts:
     Attributes:
         n_bytes: the length of each text in that form.
         starts, lengths: where each text lies among the nibbles of all.
+        words: those nibbles, cut after each word.
     """
 
     def __init__(self, texts: Sequence[bytes], code: np.ndarray):
@@ -94,38 +99,40 @@ class Texts:
 
         ends = np.flatnonzero(self._nibbles >= _ENDS_WORD).astype(np.int32)
         sizes = np.diff(ends, prepend=np.int32(-1))
-        begins, word_of = ends - sizes + 1, np.repeat(np.arange(len(ends), dtype=np.int32), sizes)
-        depth = (np.arange(len(joined), dtype=np.int32) - begins[word_of]).view(np.uint32)
-        # A word's hash so far is a sum of scrambled (depth, nibble) pairs, which a running total gives for all at once.
-        terms = (depth << 5 | self._nibbles) + 1
-        terms *= terms * _SPREAD
-        terms ^= terms >> 15
-        self._word = np.cumsum(terms, dtype=np.uint32) - terms
-        self._word -= self._word[begins][word_of]
-        self._word_pair = self._word + (np.roll(self._word[ends], 1) * _SPREAD)[word_of]
+        self.words, self._word_ends = from_bytes(self._nibbles, sizes), ends
+        depth = np.arange(len(joined), dtype=np.int32)
+        depth -= (ends - sizes + 1).repeat(sizes)
         self.gates = np.minimum(depth, _GATES - 1).astype(np.uint8)
 
+    def words_in(self, chosen: np.ndarray) -> np.ndarray:
+        """For each of ``words``, whether it lies in one of the ``chosen`` texts."""
+        bounds = np.searchsorted(self._word_ends, np.column_stack([self.starts, self.starts + self.lengths]).ravel())
+        return np.column_stack([np.zeros_like(chosen), chosen]).ravel().repeat(np.diff(bounds, prepend=0))
+
     def cells(self) -> Iterator[tuple[slice, int, np.ndarray]]:
-        """Run by run and context by context: the run, the context's number, and the cell of each nibble."""
+        """Run by run and table by table: the run, the table's number, and the cell of each nibble."""
         for start in range(_LEAD_IN, len(self._nibbles), 4 * _RUN):
             run = slice(start, min(start + 4 * _RUN, len(self._nibbles)))
             nibbles = self._nibbles[start - _LEAD_IN : run.stop].astype(np.uint32)
-            recent = sum(nibbles[_LEAD_IN - back : -back] << 5 * (back - 1) for back in range(1, max(_ORDERS) + 1))
-            contexts = [*(recent & (1 << 5 * order) - 1 for order in _ORDERS), self._word[run], self._word_pair[run]]
-            values = nibbles[_LEAD_IN:] & 15
-            for number, (context, bits) in enumerate(zip(contexts, _SLOT_BITS)):
-                yield run, number, (context * _SPREAD >> 32 - bits << 4 | values) + _TABLE_STARTS[number]
+            symbols, cells = np.minimum(nibbles, _ENDS_WORD), nibbles[_LEAD_IN:] & 15
+            for back in range(1, max(_ORDERS) + 1):
+                cells += symbols[_LEAD_IN - back : -back] * (16 * _SYMBOLS ** (back - 1))
+                if back in _ORDERS:
+                    number = _ORDERS.index(back)
+                    yield run, number, cells + _TABLE_STARTS[number]
 
     def count_into(self, counts: np.ndarray) -> None:
-        """Add every nibble of the texts to the counts of all its contexts."""
+        """Add every nibble of the texts to the counts of its contexts in the tables."""
         is_text = np.ones(len(self._nibbles), counts.dtype)
         is_text[self.starts[:, None] - np.arange(1, _LEAD_IN + 1)] = 0
         for run, _, cells in self.cells():
             np.add.at(counts, cells.astype(np.intp), is_text[run])
 
-    def look_up(self, tables: np.ndarray) -> np.ndarray:
+    def look_up(self, tables: np.ndarray, word_odds: Iterable[np.ndarray]) -> np.ndarray:
         """A row for each nibble with the log-odds of its bits, context by context."""
-        odds = np.empty((len(self._nibbles), len(_SLOT_BITS)), np.uint32)
+        odds = np.empty((len(self._nibbles), _CONTEXTS), np.uint32)
+        for number, column in enumerate(word_odds, len(_ORDERS)):
+            odds[:, number] = column
         for run, number, cells in self.cells():
             odds[run, number] = tables.take(cells)
         return odds.view(np.int8)
@@ -155,7 +162,7 @@ class Mixers:
 
     @classmethod
     def untrained(cls) -> Mixers:
-        weights = np.full((len(_SLOT_BITS), 1, _GATES), 1 / len(_SLOT_BITS), np.float32)
+        weights = np.full((_CONTEXTS, 1, _GATES), 1 / _CONTEXTS, np.float32)
         return cls(weights, np.ones((1, _GAINS), np.float32))
 
     def copies(self, count: int) -> Mixers:
@@ -163,11 +170,11 @@ class Mixers:
 
     def read(self, readers: np.ndarray, lengths: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """Have some of the mixers each read so many nibbles and learn from them; return the bits that it cost each."""
-        weights, gains = self.weights[:, readers].reshape(len(_SLOT_BITS), -1), self.gains[readers].ravel()
+        weights, gains = self.weights[:, readers].reshape(_CONTEXTS, -1), self.gains[readers].ravel()
         reader = np.arange(len(readers)).repeat(lengths)
         gates = reader * _GATES + gates
 
-        inputs = odds.T.astype(np.float32, order="C").reshape(len(_SLOT_BITS), 4, -1)
+        inputs = odds.T.astype(np.float32, order="C").reshape(_CONTEXTS, 4, -1)
         mixed = np.einsum("cbn,cn->bn", inputs, (weights / _STEPS_PER_NAT).take(gates, axis=1))
         sizes = np.minimum((2 * np.abs(mixed)).astype(np.int32), _GAINS - 1) + reader * _GAINS
         odds_against = np.exp((mixed * (-gains).take(sizes)).clip(-20, 20))
@@ -177,21 +184,20 @@ class Mixers:
         rates = _WEIGHT_RATE / _STEPS_PER_NAT / (np.bincount(gates, minlength=weights.shape[1]) + _DAMPING)
         weights += rates * [np.bincount(gates, slope, len(rates)) for slope in np.einsum("cbn,bn->cn", inputs, error)]
         slopes = np.bincount(sizes.ravel(), (error * mixed).ravel(), len(gains)).reshape(-1, _GAINS)
-        self.weights[:, readers] = weights.reshape(len(_SLOT_BITS), -1, _GATES)
+        self.weights[:, readers] = weights.reshape(_CONTEXTS, -1, _GATES)
         self.gains[readers] += _GAIN_RATE * slopes / (lengths[:, None] + _DAMPING)
         return np.add.reduceat(np.log2(total_odds.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
 
-def tune(mixer: Mixers, texts: Texts, tables: np.ndarray) -> None:
+def tune(mixer: Mixers, texts: Texts, odds: np.ndarray) -> None:
     """Let one mixer learn from all the texts."""
-    odds = texts.look_up(tables)
     for _, _, places in texts.stretches():
         mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
 
 
-def code_lengths(mixer: Mixers, texts: Texts, tables: np.ndarray) -> np.ndarray:
+def code_lengths(mixer: Mixers, texts: Texts, odds: np.ndarray) -> np.ndarray:
     """The bits that each text costs a fresh copy of the mixer."""
-    odds, mixers, bits = texts.look_up(tables), mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
+    mixers, bits = mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
     for numbers, lengths, places in texts.stretches():
         bits[numbers] += mixers.read(numbers, lengths, odds.take(places, axis=0), texts.gates.take(places))
     return bits

@@ -1,8 +1,9 @@
 """Score every document by how well a language model of the corpus predicts it.
 
-Spark counts the contexts of ``context_mixing`` over all training documents: each task fills its own tables, and the
-tables are added up shard by shard. Every document is then read by its own copy of the mixer, which adapts to it. A word
-unigram model over the corpus's whole vocabulary serves as the baseline. The texts are never shuffled.
+Spark counts the contexts of ``context_mixing`` over all training documents. For the short contexts each task fills its
+own tables, which are added up and broadcast. The word contexts grow with the corpus and are never in one place: blocks
+of documents send their phrases to shards, which count them and send back log-odds. Every document is then read by its
+own copy of the mixer, which adapts to it. A word unigram model over the whole vocabulary serves as the baseline.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
-from allotment.llm import context_mixing
+from allotment.llm import context_mixing, word_contexts
 from allotment.llm.batches import Columns, map_partitions, map_texts, slices, utf8
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
 from allotment.llm.corpus import texts_by_id
@@ -38,6 +40,15 @@ MAX_COMMON_WORDS = 1 << 21
 _MAX_COMMON_WORD_BYTES = 32
 
 _SHARD_CELLS = 1 << 15
+_TABLE_SHARDS = math.ceil(CELLS / _SHARD_CELLS)
+
+# There is a block of documents, and a shard of word contexts, for every so many bytes of text.
+BLOCK_BYTES = 3 << 20
+_DOCUMENT_BYTES = 16  # what even an empty document takes up
+_BLOCK = pa.schema({"doc_id": pa.int64(), "counted": pa.bool_(), "text": pa.large_string()})
+
+# Blocks, questions and answers are all rows of this form. A block's own row sorts before its answers.
+_MESSAGE, _NO_SHARD = "block INT, shard INT, content BINARY", -1
 
 # A task hands in its 32-bit counts before they can overflow.
 _BYTES_PER_TALLY = 1 << 30
@@ -78,19 +89,25 @@ def _nibble_code(vocabulary: DataFrame) -> np.ndarray:
 def _tally(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     pending = slices(batches, 1 << 17)
     for first in pending:
-        counts, read = np.zeros(CELLS, np.uint32), 0
+        counts, read = np.zeros(_TABLE_SHARDS * _SHARD_CELLS, np.uint32), 0
         for batch in itertools.chain([first], pending):
             texts = Texts(utf8(batch), code)
             texts.count_into(counts)
             if (read := read + texts.lengths.sum()) > _BYTES_PER_TALLY:
                 break
         shards = counts.reshape(-1, _SHARD_CELLS)
-        yield {"shard": np.arange(len(shards)), "counts": [zstandard.compress(shard, 1) for shard in shards]}
+        used = np.flatnonzero(shards.any(axis=1))
+        yield {"shard": used, "counts": [zstandard.compress(shards[shard], 1) for shard in used]}
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    """The rows of a task that is sorted by ``key``, key by key."""
+    parts = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
+    return itertools.groupby((row for part in parts for row in part.to_pylist()), itemgetter(key))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tallies = (tally for batch in batches for tally in batch.to_pylist())
-    for shard, of_shard in itertools.groupby(tallies, itemgetter("shard")):
+    for shard, of_shard in _groups(batches, "shard"):
         counts = np.zeros(_SHARD_CELLS, np.int64)
         for tally in of_shard:
             counts += np.frombuffer(zstandard.decompress(tally["counts"]), np.uint32)
@@ -99,7 +116,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _count_contexts(training: DataFrame, code: np.ndarray) -> Snapshot:
-    """``shard, odds, left_out_odds``: the context tables of the training texts, in a fixed number of rows."""
+    """``shard, odds, left_out_odds``: the tables of the training texts' short contexts."""
     tallies = map_partitions(training.select("text"), functools.partial(_tally, code), "shard INT, counts BINARY")
     by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
     return step(map_partitions(by_shard, _add_up, "shard INT, odds BINARY, left_out_odds BINARY"))
@@ -110,13 +127,81 @@ def _broadcast_tables(shards: DataFrame, column: str) -> Broadcast:
 
 
 def _unpack_tables(shards: dict[int, bytes]) -> np.ndarray:
-    tables = np.zeros(CELLS, np.uint32)
+    tables = np.zeros(_TABLE_SHARDS * _SHARD_CELLS, np.uint32)
     for shard, odds in shards.items():
         tables.reshape(-1, _SHARD_CELLS)[shard] = np.frombuffer(zstandard.decompress(odds), np.uint32)
     return tables
 
 
-def _tuned_mixer(training: DataFrame, code: np.ndarray, shards: DataFrame, documents: int) -> Mixers:
+def _blocks(texts: DataFrame, block: Column, counted: Column) -> DataFrame:
+    """A row for each block, which holds its documents in an order that depends only on their ids."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, docs in _groups(batches, "block"):
+            content = pa.RecordBatch.from_pylist(list(docs), _BLOCK).serialize()
+            yield {"block": [number], "shard": [_NO_SHARD], "content": [zstandard.compress(content)]}
+
+    dealt = texts.withColumns({"block": block, "counted": counted}).repartition("block")
+    return map_partitions(dealt.sortWithinPartitions("block", F.xxhash64("doc_id")), pack, _MESSAGE)
+
+
+def _unpack_block(content: bytes) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(content)), _BLOCK)
+
+
+@dataclass
+class _Corpus:
+    """The documents in ``blocks``, with their nibble code and the number of shards of their word contexts."""
+
+    blocks: DataFrame
+    code: np.ndarray
+    shards: int
+
+    def read(
+        self,
+        packed: Broadcast,
+        leave_one_out: bool,
+        work: Callable[[pa.RecordBatch, Texts, np.ndarray], Columns],
+        schema: str,
+        wanted: Column | str = "true",
+    ) -> DataFrame:
+        """Apply ``work`` to each block's documents, their texts and their log-odds in all contexts."""
+        code, shards = self.code, self.shards
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for block, (row,) in _groups(batches, "block"):
+                docs = _unpack_block(row["content"])
+                texts = Texts(utf8(docs), code)
+                counted = texts.words_in(docs["counted"].to_numpy(zero_copy_only=False))
+                asked = dict(word_contexts.Phrases(texts, shards).questions(counted))
+                yield {"block": [block] * len(asked), "shard": list(asked), "content": list(asked.values())}
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for shard, rows in _groups(batches, "shard"):
+                blocks, questions = zip(*map(itemgetter("block", "content"), rows))
+                answers = word_contexts.answers(questions, leave_one_out)
+                for start in range(0, len(blocks), 64):
+                    some = blocks[start : start + 64]
+                    yield {"block": some, "shard": [shard] * len(some), "content": [next(answers) for _ in some]}
+
+        def read_block(tables: np.ndarray, content: bytes, *answers: bytes) -> Columns:
+            docs = _unpack_block(content)
+            texts = Texts(utf8(docs), code)
+            return work(docs, texts, texts.look_up(tables, word_contexts.Phrases(texts, shards).odds(answers)))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            tables = None
+            for _, rows in _groups(batches, "block"):
+                tables = _unpack_tables(packed.value) if tables is None else tables
+                yield read_block(tables, *(row["content"] for row in rows))
+                pa.default_memory_pool().release_unused()
+
+        questions = map_partitions(self.blocks, ask, _MESSAGE).repartition("shard").sortWithinPartitions("shard")
+        answered = self.blocks.unionByName(map_partitions(questions, answer, _MESSAGE)).where(wanted)
+        return map_partitions(answered.repartition("block").sortWithinPartitions("block", "shard"), read, schema)
+
+
+def _tuned_mixer(training: DataFrame, corpus: _Corpus, shards: DataFrame, documents: int) -> Mixers:
     """The state that every document's mixer starts from, fitted on the documents whose ids hash lowest."""
     mixer, draw = Mixers.untrained(), F.xxhash64("doc_id")
     last = training.select(draw.alias("draw")).orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
@@ -124,14 +209,14 @@ def _tuned_mixer(training: DataFrame, code: np.ndarray, shards: DataFrame, docum
         return mixer
     packed = _broadcast_tables(shards, "left_out_odds")
 
-    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tuned, tables = Mixers.untrained(), _unpack_tables(packed.value)
-        for batch in slices(batches, 1 << 18):
-            context_mixing.tune(tuned, Texts(utf8(batch), code), tables)
-        yield {"weights": [tuned.weights.ravel()], "gains": [tuned.gains.ravel()]}
+    def tune(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
+        tuned = Mixers.untrained()
+        context_mixing.tune(tuned, texts, odds)
+        return {"weights": [tuned.weights.ravel()], "gains": [tuned.gains.ravel()]}
 
-    sample = training.where(draw <= last).repartition(1).sortWithinPartitions(draw).select("text")
-    (fitted,) = map_partitions(sample, tune, "weights ARRAY<FLOAT>, gains ARRAY<FLOAT>").collect()
+    sample = _blocks(training.where(draw <= last), F.lit(-1), F.lit(False))
+    with_sample = _Corpus(corpus.blocks.unionByName(sample), corpus.code, corpus.shards)
+    (fitted,) = with_sample.read(packed, True, tune, "weights ARRAY<FLOAT>, gains ARRAY<FLOAT>", "block < 0").collect()
     mixer.weights.flat, mixer.gains.flat = fitted
     packed.destroy()
     return mixer
@@ -151,24 +236,20 @@ def _score_common_words(batch: pa.RecordBatch, common: pa.Table) -> Columns:
     }
 
 
-def _read_texts(texts: DataFrame, code: np.ndarray, shards: DataFrame, mixer: Mixers, vocabulary: Snapshot) -> Snapshot:
+def _read_texts(corpus: _Corpus, shards: DataFrame, mixer: Mixers, vocabulary: Snapshot) -> Snapshot:
     """Read every text with both models, but for the baseline's rare words."""
     is_common = F.col("n") >= vocabulary.metrics["tokens"] / MAX_COMMON_WORDS
     common_words = vocabulary.rows.where(is_common & (F.octet_length("word") <= _MAX_COMMON_WORD_BYTES))
-    common = texts.sparkSession.sparkContext.broadcast(common_words.toArrow())
+    common = shards.sparkSession.sparkContext.broadcast(common_words.toArrow())
     packed = _broadcast_tables(shards, "odds")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tables = None
-        for batch in slices(batches, 1 << 20):
-            tables = _unpack_tables(packed.value) if tables is None else tables
-            plain = Texts(utf8(batch), code)
-            bits = context_mixing.code_lengths(mixer, plain, tables)
-            baseline = _score_common_words(batch, common.value)
-            yield {"doc_id": batch["doc_id"], "bits": bits, "n_bytes": plain.n_bytes, **baseline}
+    def read(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
+        bits = context_mixing.code_lengths(mixer, texts, odds)
+        baseline = _score_common_words(docs, common.value)
+        return {"doc_id": docs["doc_id"], "bits": bits, "n_bytes": texts.n_bytes, **baseline}
 
     schema = "doc_id BIGINT, bits DOUBLE, n_bytes BIGINT, n_tokens BIGINT, log_counts DOUBLE, rare ARRAY<STRING>"
-    scored = step(map_partitions(texts, read, schema))
+    scored = step(corpus.read(packed, False, read, schema))
     common.destroy()
     packed.destroy()
     return scored
@@ -195,8 +276,12 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
     vocabulary = _count_words(training)
     code = _nibble_code(vocabulary.rows)
     shards = _count_contexts(training, code)
-    mixer = _tuned_mixer(training, code, shards.rows, tuning_documents)
-    read = _read_texts(texts, code, shards.rows, mixer, vocabulary)
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _DOCUMENT_BYTES))).first()[0]
+    n_blocks = size // BLOCK_BYTES + 1
+    blocks = step(_blocks(texts, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)), ~is_held_out(folds)))
+    corpus = _Corpus(blocks.rows, code, n_blocks)
+    mixer = _tuned_mixer(training, corpus, shards.rows, tuning_documents)
+    read = _read_texts(corpus, shards.rows, mixer, vocabulary)
 
     rare = lookup(read.rows.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")
     of_rare = rare.groupBy("doc_id").agg(
@@ -216,5 +301,5 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
     result = step(scores).rows
-    discard(vocabulary, shards, read)
+    discard(vocabulary, shards, blocks, read)
     return result

@@ -3,12 +3,12 @@
 import itertools
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from allotment.llm import context_mixing, lm_scoring
+from allotment.llm import context_mixing, lm_scoring, word_contexts
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
 from tests.llm.corpora import ODD_TEXTS, Doc, Prose, awkward_table, words
 
@@ -55,12 +55,54 @@ TRAINING = Prose(2).text(5_000).encode()
 CODE = context_mixing.nibble_code(np.bincount(list(TRAINING), minlength=256))
 
 
-@pytest.fixture(scope="module")
-def code_lengths():
+def odds_after_training(texts, tables, shards=1, leave_one_out=False):
+    trained, phrases = Texts([TRAINING], CODE), word_contexts.Phrases(texts, shards)
+    counted = dict(word_contexts.Phrases(trained, shards).questions(trained.words_in(np.array([True]))))
+    asked = phrases.questions(texts.words_in(np.zeros(len(texts.lengths), bool)))
+    answers = [next(word_contexts.answers([question, counted[shard]], leave_one_out)) for shard, question in asked]
+    return texts.look_up(tables, phrases.odds(answers))
+
+
+def trained_tables(leave_one_out=False):
     counts = np.zeros(CELLS, np.uint32)
     Texts([TRAINING], CODE).count_into(counts)
-    tables = np.concatenate([context_mixing.log_odds(part, False) for part in np.split(counts, 16)])
-    return lambda *texts: context_mixing.code_lengths(Mixers.untrained(), Texts(texts, CODE), tables)
+    return np.concatenate([context_mixing.log_odds(part, leave_one_out) for part in np.split(counts, 17)])
+
+
+@pytest.fixture(scope="module")
+def code_lengths():
+    tables = trained_tables()
+
+    def of(*texts):
+        plain = Texts(texts, CODE)
+        return context_mixing.code_lengths(Mixers.untrained(), plain, odds_after_training(plain, tables))
+
+    return of
+
+
+def plain_contexts(text):
+    spellings, recent, previous, word = CODE.view(np.uint8).reshape(256, 4).tolist(), (16,) * 5, (), ()
+    for nibble in (nibble for byte in text + b"\n" for nibble in spellings[byte] if nibble != 0xFF):
+        yield list(enumerate([recent[2:], recent, word, (previous, word)])), nibble & 15
+        recent, word = (*recent[1:], min(nibble, 16)), (*word, nibble)
+        if nibble >= 16:
+            previous, word = word, ()
+
+
+@pytest.mark.parametrize("shards, leave_one_out, chunk_bytes", [(1, False, 1 << 20), (7, True, 1)])
+def test_no_two_contexts_share_their_counts(monkeypatch, shards, leave_one_out, chunk_bytes):
+    monkeypatch.setattr(word_contexts, "_CHUNK_BYTES", chunk_bytes)
+    counts = defaultdict(lambda: np.zeros(16))
+    for contexts, value in plain_contexts(TRAINING):
+        for context in contexts:
+            counts[context][value] += 1
+    read = [Prose(2).text(500).encode(), b"", Prose(3).text(300).encode(), "a é 東京 a".encode()]
+    texts = Texts(read, CODE)
+    odds = odds_after_training(texts, trained_tables(leave_one_out), shards, leave_one_out).view(np.uint32)
+    for text, start in zip(read, texts.starts):
+        for place, (contexts, value) in enumerate(plain_contexts(text), start):
+            slots = context_mixing.log_odds(np.array([counts[context] for context in contexts]), leave_one_out)
+            assert list(odds[place]) == list(slots[value::16])
 
 
 def test_no_byte_is_spelled_like_the_start_of_another():
