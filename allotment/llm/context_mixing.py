@@ -39,6 +39,9 @@ _WEIGHT_RATE, _GAIN_RATE, _DAMPING = 0.3, 1.0, 400
 # Work goes in runs of about this many nibbles, whose arrays stay in the processor's cache.
 _RUN = 1 << 12
 
+# Tuning reads texts of about this many nibbles side by side.
+_TUNING_NIBBLES = 1 << 19
+
 _END, _LEAD_IN = b"\n", 8
 _ENDS_WORD, _UNUSED = 0x10, 0xFF
 
@@ -137,13 +140,13 @@ class Texts:
             odds[run, number] = tables.take(cells)
         return odds.view(np.int8)
 
-    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All nibbles in runs: the numbers of some texts, how many nibbles come from each, and their places.
+    def stretches(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ``chosen`` texts in runs: the numbers of some, how many nibbles come from each, and their places.
 
         Every text is cut at the same offsets, into stretches that grow as less is left to learn, and its stretches
         come in order. So what is learned from a text does not depend on the texts beside it.
         """
-        offset, open_texts = 0, np.arange(len(self.lengths))
+        offset, open_texts = 0, chosen
         while len(open_texts := open_texts[self.lengths[open_texts] > offset]):
             size = min(max(offset // 2, 128), _RUN)
             for first in range(0, len(open_texts), together := math.ceil(_RUN / size)):
@@ -189,15 +192,17 @@ class Mixers:
         return np.add.reduceat(np.log2(total_odds.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
 
-def tune(mixer: Mixers, texts: Texts, odds: np.ndarray) -> None:
-    """Let one mixer learn from all the texts."""
-    for _, _, places in texts.stretches():
-        mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
+def tune(mixer: Mixers, texts: Texts, odds: np.ndarray, chosen: np.ndarray) -> None:
+    """Let one mixer learn from the ``chosen`` texts, a few at a time, lest it end on the longest ones alone."""
+    filled = np.cumsum(texts.lengths[chosen]) // _TUNING_NIBBLES
+    for some in np.split(chosen, np.flatnonzero(np.diff(filled)) + 1):
+        for _, _, places in texts.stretches(some):
+            mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
 
 
 def code_lengths(mixer: Mixers, texts: Texts, odds: np.ndarray) -> np.ndarray:
     """The bits that each text costs a fresh copy of the mixer."""
     mixers, bits = mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
-    for numbers, lengths, places in texts.stretches():
+    for numbers, lengths, places in texts.stretches(np.arange(len(bits))):
         bits[numbers] += mixers.read(numbers, lengths, odds.take(places, axis=0), texts.gates.take(places))
     return bits

@@ -163,7 +163,6 @@ class _Corpus:
         leave_one_out: bool,
         work: Callable[[pa.RecordBatch, Texts, np.ndarray], Columns],
         schema: str,
-        wanted: Column | str = "true",
     ) -> DataFrame:
         """Apply ``work`` to each block's documents, their texts and their log-odds in all contexts."""
         code, shards = self.code, self.shards
@@ -197,27 +196,27 @@ class _Corpus:
                 pa.default_memory_pool().release_unused()
 
         questions = map_partitions(self.blocks, ask, _MESSAGE).repartition("shard").sortWithinPartitions("shard")
-        answered = self.blocks.unionByName(map_partitions(questions, answer, _MESSAGE)).where(wanted)
+        answered = self.blocks.unionByName(map_partitions(questions, answer, _MESSAGE))
         return map_partitions(answered.repartition("block").sortWithinPartitions("block", "shard"), read, schema)
 
 
-def _tuned_mixer(training: DataFrame, corpus: _Corpus, shards: DataFrame, documents: int) -> Mixers:
-    """The state that every document's mixer starts from, fitted on the documents whose ids hash lowest."""
-    mixer, draw = Mixers.untrained(), F.xxhash64("doc_id")
-    last = training.select(draw.alias("draw")).orderBy("draw").limit(documents).agg(F.max("draw")).first()[0]
-    if last is None:
-        return mixer
-    packed = _broadcast_tables(shards, "left_out_odds")
+def _tuned_mixer(corpus: _Corpus, shards: DataFrame) -> Mixers:
+    """The state that every document's mixer starts from: the mean, by training bytes, of one tuned in each block."""
+    mixer, packed = Mixers.untrained(), _broadcast_tables(shards, "left_out_odds")
 
     def tune(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
-        tuned = Mixers.untrained()
-        context_mixing.tune(tuned, texts, odds)
-        return {"weights": [tuned.weights.ravel()], "gains": [tuned.gains.ravel()]}
-
-    sample = _blocks(training.where(draw <= last), F.lit(-1), F.lit(False))
-    with_sample = _Corpus(corpus.blocks.unionByName(sample), corpus.code, corpus.shards)
-    (fitted,) = with_sample.read(packed, True, tune, "weights ARRAY<FLOAT>, gains ARRAY<FLOAT>", "block < 0").collect()
-    mixer.weights.flat, mixer.gains.flat = fitted
+        tuned, training = Mixers.untrained(), np.flatnonzero(docs["counted"].to_numpy(zero_copy_only=False))
+        context_mixing.tune(tuned, texts, odds, training)
+        return {"parameters": [np.append(tuned.weights, tuned.gains)], "n_bytes": [texts.n_bytes[training].sum()]}
+
+    fitted = corpus.read(packed, True, tune, "parameters ARRAY<FLOAT>, n_bytes BIGINT").where("n_bytes > 0")
+    values = fitted.select("n_bytes", F.posexplode("parameters").alias("place", "value"))
+    # Decimals add up to the same in any order.
+    mean = F.sum((F.col("value").cast("double") * F.col("n_bytes")).cast("decimal(28, 8)")) / F.sum("n_bytes")
+    means = step(values.groupBy("place").agg(mean.cast("float").alias("value")))
+    if parameters := [value for _, value in sorted(means.rows.collect())]:
+        mixer.weights.flat, mixer.gains.flat = np.split(parameters, [mixer.weights.size])
+    discard(means)
     packed.destroy()
     return mixer
 
@@ -255,7 +254,7 @@ def _read_texts(corpus: _Corpus, shards: DataFrame, mixer: Mixers, vocabulary: S
     return scored
 
 
-def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_000) -> DataFrame:
+def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     """Train on ``doc_id, text`` without one fold, and score every whole document.
 
     The result is ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. ``score``
@@ -268,8 +267,6 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
 
     Args:
         folds: a document is held out if this divides the CRC-32 of its id as text.
-        tuning_documents: the bound on the sample that the mixer's starting weights are fitted on. All counts cover
-            all training documents.
     """
     texts = texts_by_id(docs)
     training = texts.where(~is_held_out(folds))
@@ -280,7 +277,7 @@ def score_documents(docs: DataFrame, folds: int = 10, tuning_documents: int = 1_
     n_blocks = size // BLOCK_BYTES + 1
     blocks = step(_blocks(texts, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)), ~is_held_out(folds)))
     corpus = _Corpus(blocks.rows, code, n_blocks)
-    mixer = _tuned_mixer(training, corpus, shards.rows, tuning_documents)
+    mixer = _tuned_mixer(corpus, shards.rows)
     read = _read_texts(corpus, shards.rows, mixer, vocabulary)
 
     rare = lookup(read.rows.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")

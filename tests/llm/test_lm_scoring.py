@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from allotment.llm import context_mixing, lm_scoring, word_contexts
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
@@ -51,6 +52,27 @@ def test_held_out_prose_is_cheap_and_its_shuffled_letters_are_not(scores):
     assert all(-math.inf < row.score < 0 for row in scores.values())
 
 
+def test_the_starting_mixer_learns_from_every_training_document(spark, monkeypatch):
+    class Tuned(Exception):
+        pass
+
+    def stop_when_tuned(*args, tune=lm_scoring._tuned_mixer):
+        raise Tuned(tune(*args))
+
+    def weights(texts):
+        with pytest.raises(Tuned) as stopped:
+            lm_scoring.score_documents(awkward_table(spark, list(map(Doc, ids, texts)), repeats=False))
+        return stopped.value.args[0].weights
+
+    monkeypatch.setattr(lm_scoring, "_tuned_mixer", stop_when_tuned)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 20_000)
+    training = spark.range(1_400).toDF("doc_id").where(~lm_scoring.is_held_out(10))
+    ids, prose = [row.doc_id for row in training.orderBy(F.xxhash64("doc_id")).collect()], Prose(5)
+    texts = [prose.text(5) for _ in ids]
+    # Exchanging the last texts leaves all counts as they are, so only tuning on them can tell the difference.
+    assert not np.array_equal(weights(texts), weights(texts[:-100] + texts[:-101:-1]))
+
+
 TRAINING = Prose(2).text(5_000).encode()
 CODE = context_mixing.nibble_code(np.bincount(list(TRAINING), minlength=256))
 
