@@ -26,6 +26,9 @@ _PART_SHARE = 0.5
 # A block is a menu if several links hold this share of its text.
 _MENU_SHARE = 0.7
 
+# Code, tables, lists, figures and quotes have few characters per tag even where they belong to the article.
+_SET_OFF = PROSE - HEADINGS - {"p"}
+
 
 def composite_density(element: Element, body: Element) -> float:
     """Characters per tag, scaled up where few of either belong to links and down to 0 where all do."""
@@ -70,19 +73,55 @@ def _best_container(sums: dict[Element, float]) -> Element:
     return max(list(filter(is_titled, sums)) or sums, key=sums.get)
 
 
-def _content(body: Element) -> set[Element]:
-    """The subtrees that make up the article.
+def _sparse_boxes(article: Element, best: Element, density: dict[Element, float], threshold: float) -> set[Element]:
+    """The containers in an article that fall short of the threshold, such as teasers, adverts and comments.
+
+    Parts of the article can be sparse too, so these stay: its headings, code, tables and the like, bare wrappers of
+    paragraphs, and containers that are styled like a dense one or hold a block as dense as the best container.
+    """
+    elements = article.measure()
+    dense, titled, set_off = set(best.path()), set(), {}
+    for element in reversed(elements):
+        if element in dense or (element.tag in BLOCKS and density[element] >= density[best]):
+            dense.update((element, element.parent))
+        if element in titled or element.tag == "h1":
+            titled.update((element, element.parent))
+        below = sum(set_off[child] for child in element.elements())
+        set_off[element] = element.chars - element.link_chars if element.tag in _SET_OFF else below
+    dense.update(element for element in elements if density[element] >= threshold)
+    styles = {(element.tag, element.classes) for element in elements if element in dense}
+
+    def belongs(box: Element) -> bool:
+        kinds = {child.tag for child in box.elements() if child.chars}
+        is_heading = box.chars == sum(child.chars for child in box.elements() if child.tag in HEADINGS)
+        is_bare = not box.classes and kinds & BLOCKS <= PROSE
+        alike = (box.tag, box.classes) in styles and (box.classes or box.tag == "section")
+        return bool(alike) or 2 * set_off[box] > box.chars or (not box.link_chars and (is_heading or is_bare))
+
+    sparse, waiting = set(), [article]
+    while waiting:
+        element = waiting.pop()
+        if element.tag not in CONTAINERS or element in dense or element in titled:
+            waiting.extend(child for child in element.elements() if child.tag not in PROSE)
+        elif not belongs(element):
+            sparse.add(element)
+    return sparse
+
+
+def _content(body: Element) -> tuple[set[Element], set[Element]]:
+    """The subtrees that make up the article, and the boxes in them that are no part of it.
 
     The lowest density on the path from the body to the best container is the threshold. Further parts are sought only
-    through elements that reach it. A part brings its ``<article>``, or else the title and prose right beside it.
+    through elements that reach it. A part brings its ``<article>`` without the boxes that fall short of it, or else
+    the title and prose right beside it.
     """
     density, sums = _densities(body)
     best = _best_container(sums)
     path = best.path()
+    threshold = min(density[element] for element in path)
     articles = [element for element in path if element.tag == "article"]
     if articles:
-        return {articles[-1]}
-    threshold = min(density[element] for element in path)
+        return {articles[-1]}, _sparse_boxes(articles[-1], best, density, threshold)
 
     def belongs(element: Element) -> bool:
         is_beside = element.parent is best.parent
@@ -99,7 +138,7 @@ def _content(body: Element) -> set[Element]:
             content.add(element)
         elif element is not best:
             waiting.extend(child for child in element.elements() if density[child] >= threshold)
-    return content
+    return content, set()
 
 
 def _is_menu(element: Element) -> bool:
@@ -110,7 +149,7 @@ def _is_menu(element: Element) -> bool:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line. ``<br>`` ends a block, and white space in one is collapsed."""
     body = parse_page(html)
-    content = _content(body)
+    content, boxes = _content(body)
     blocks: list[list[str]] = [[]]
     waiting: list[tuple[Element | str | None, bool]] = [(body, False)]
     while waiting:
@@ -123,7 +162,7 @@ def main_text(html: str) -> str:
             if node.tag in BLOCKS or node.tag == "br":
                 blocks.append([])
                 waiting.append((None, wanted))
-            if not (wanted and _is_menu(node)):
+            if not (wanted and (node in boxes or _is_menu(node))):
                 waiting.extend((child, wanted or node in content) for child in reversed(node.children))
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 

@@ -43,6 +43,33 @@ def test_the_article_is_found(name):
     assert main_text(PAGES[name]) == TEXT
 
 
+BOXES = {
+    "teaser": '<div><h3>Read next</h3><p>Ten ways to rest <a href="/rest">more</a></p></div>',
+    "advert": '<div class="k7"><p>Buy <b>two</b>, pay for one</p></div>',
+    "comments": "<section>" + "<div><b>ann</b> <i>today</i><p>Nice one!</p></div>" * 3 + "</section>",
+}
+
+
+@pytest.mark.parametrize("name", BOXES)
+@pytest.mark.parametrize("layout", ["{}{}", "<div>{}</div>{}", "<div>{}{}</div>"])
+def test_sparse_boxes_inside_an_article_are_left_out(name, layout):
+    assert main_text(f"{LINKS}<article>{layout.format(BODY, BOXES[name])}</article>") == TEXT
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<div class="code"><div><pre><b>x</b> <i>=</i> <b>1</b></pre></div></div>', "x = 1"),
+        ('<div class="wide"><table><tr><td>1<td>2</table></div>', "1\n2"),
+        ('<div class="head"><h2>End</h2></div>', "End"),
+        ("<section><h2>End</h2><p>Ok.</p></section>", "End\nOk."),
+        (f'<div class="x"><p>{C}</p></div><div class="x"><p>See <a href=x>it</a>.</p></div>', f"{C}\nSee it."),
+    ],
+)
+def test_sparse_parts_of_the_article_stay(part, text):
+    assert main_text(f"<article>{BODY}{part}</article>") == f"{TEXT}\n{text}"
+
+
 def test_references_are_decoded_and_inline_markup_joins():
     html = "<p> caf&eacute; &amp;&#32;&#x1F347;\n\t<b>bo</b>ld <a href=x>link</a>&nbsp;&lt;p&gt; </p><p>next</p>"
     assert main_text(html) == "café & 🍇 bold link <p>\nnext"
