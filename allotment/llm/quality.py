@@ -27,13 +27,20 @@ REPEAT_WINDOW = 5
 
 SYMBOL = "[#*$%&|<>]"
 
+# The quartile range of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
+
+# However short a text is, chance excuses only this part of the way from the usual share to the greatest possible one.
+_MOST_BY_CHANCE = 0.75
+
 
 class Signal(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in for the quartile range of a group that hardly varies."""
+    """A ratio of two counts, observed on so many ``units``. If ``count`` has a bound, ``most`` is that, as SQL."""
 
     count: str
     per: str
-    least_spread: float
+    units: str = "n_words"
+    most: str | None = None
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -41,11 +48,11 @@ class Signal(NamedTuple):
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.4, two_sided=True),
-    "symbols": Signal("n_symbols", "n_words", 0.02),
-    "capitals": Signal("n_capitals", "word_chars", 0.02),
-    "non_letters": Signal("n_non_letters", "word_chars", 0.03),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.08),
+    "word_length": Signal("word_chars", "n_words", two_sided=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "capitals": Signal("n_capitals", "word_chars", most="word_chars"),
+    "non_letters": Signal("n_non_letters", "word_chars", most="word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", units="n_lines", most="n_lines - 1"),
 }
 
 
@@ -146,8 +153,15 @@ def _is_outlier(name: str, signal: Signal, fence: float) -> Column:
     norm = F.col("norms")[name]
     # A ratio over few words scatters more, so the fence moves out for documents below their group's median length.
     scatter = F.sqrt(F.greatest(F.try_divide(F.col("norms")["n_words"]["middle"], "n_words"), F.lit(1.0)))
-    margin = fence * scatter * F.greatest(norm["high"] - norm["low"], F.lit(signal.least_spread))
-    too_high = signal.value() > norm["high"] + margin
+    high, spread, units = norm["high"], norm["high"] - norm["low"], F.col(signal.units)
+    # Counts vary by chance even where the quartiles coincide: this is the Poisson error of the usual count plus one.
+    by_chance = _NORMAL_QUARTILE_RANGE * F.try_divide(F.sqrt(high * units + 1), units)
+    margin = fence * (scatter * spread + by_chance)
+    too_high = signal.value() > high + margin
+    if signal.most:
+        room = F.try_divide(F.expr(signal.most), signal.per) - high
+        usual = fence * (spread + 2 * quantile_sketch.RELATIVE_ERROR * high)
+        too_high |= signal.value() > high + F.greatest(_MOST_BY_CHANCE * room, usual)
     return too_high | (signal.value() < norm["low"] - margin) if signal.two_sided else too_high
 
 
@@ -155,7 +169,8 @@ def judge_quality(docs: DataFrame, fence: float = 4.0, min_documents: int = 100)
     """One row per document of ``doc_id, text, lang, source``: its counts, ``base_failed``, ``kept`` and ``outliers``.
 
     ``outliers`` names the signals that lie more than ``fence`` quartile ranges outside the quartiles of the document's
-    group, joined by commas. A document is kept if it passes the base rules and has none.
+    group, joined by commas. The range is widened by what chance does to a text of that length. A document is kept if
+    it passes the base rules and has no outliers.
 
     A null language or source is one like any other. A null or empty text has zero counts and fails the base rules.
     Ids are made unique by ``one_per_id``, and no documents give no rows.

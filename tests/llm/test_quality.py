@@ -29,6 +29,7 @@ SPECIAL = {
     "counted by hand": Doc(8, "a b c d e f\n \n \n<é🍇> x\na b c d e f\n"),
     "a fifth repeats": Doc(9, "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))),
     "null": Doc(10, None),
+    "fewer symbols where there are none": Doc(11, " ".join(f"{PROSE.text(20)}#" for _ in range(40))),
 }
 
 
@@ -57,6 +58,7 @@ def test_documents_that_are_usual_for_their_group_stay(verdicts):
         ("capitals in a tiny language", "capitals"),
         ("prose in a tiny language", ""),
         ("symbols", "symbols,non_letters"),
+        ("fewer symbols where there are none", "symbols,non_letters"),
     ],
 )
 def test_thresholds_follow_the_group(verdicts, name, outlier):
@@ -64,6 +66,15 @@ def test_thresholds_follow_the_group(verdicts, name, outlier):
     assert (row.outliers, row.kept, row.base_failed) == (outlier, not outlier, False)
 
 
+def test_fences_stay_within_reach_of_short_texts(spark):
+    lines = "\n".join(("kemo", "banura")[int(bit)] for bit in "0000100011001010")
+    prose = Prose(7)
+    docs = [Doc(0, lines), Doc(1, prose.text(10).upper()), Doc(2, prose.text(10))]
+    docs += [Doc(doc_id, prose.text(2_000)) for doc_id in range(3, 23)]
+    rejected = judge_quality(awkward_table(spark, docs)).where("NOT kept").select("doc_id", "base_failed", "outliers")
+    assert tuples(rejected) == [(0, False, "duplicate_lines"), (1, False, "capitals")]
+
+
 def test_base_rules(verdicts):
     assert verdicts[8][1:8] == (14, 17, 2, 1, 12, True, False)
     assert (verdicts[9].n_words, verdicts[9].n_repeat_words, verdicts[9].base_failed) == (50, 10, False)
