@@ -7,13 +7,15 @@ Zhu et al., "LSH Ensemble", 2016).
 A signature splits one hash function's range into 2**k bins and keeps the lowest shingle of each. Those signatures nest:
 a shingle's ``level`` is the least k at which it leads its bin, so one sort gives them at every length. An item and a
 document are candidates if their signatures agree in a bin, and their real shingles then decide.
+
+An item shorter than a shingle is one shingle of its own length, and is sought among all runs of that length.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +53,14 @@ def _levels(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], 54 - differing])
 
 
-def _signatures(texts: DataFrame, key: str, shingle_words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``<key>, size, shingle, level`` of each text's distinct shingles, or of those in the bitmap ``wanted``."""
+def _signatures(
+    texts: DataFrame, key: str, shingle_words: int, wanted: np.ndarray | None = None, short: Sequence[int] = ()
+) -> DataFrame:
+    """``<key>, size, shingle, level, words`` of each text's distinct shingles, or of those in the bitmap ``wanted``.
+
+    A text shorter than a shingle gives itself, and every text its runs of the ``short`` lengths. Those have level 0,
+    so they are in every signature.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def is_wanted(hashes: np.ndarray) -> np.ndarray:
@@ -66,14 +74,21 @@ def _signatures(texts: DataFrame, key: str, shingle_words: int, wanted: np.ndarr
         starts = words.starts(shingle_words)
         hashes, owners = words.runs(shingle_words)[starts], words.owner[starts]
         bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-        found = [np.empty((4, 0), np.int64)]
+        ids, found = batch[key].to_numpy(), [np.empty((5, 0), np.int64)]
         for owner in np.unique(owners[is_wanted(hashes)]):
             own = np.unique(hashes[bounds[owner] : bounds[owner + 1]])
-            columns = np.broadcast_arrays(batch[key][owner].as_py(), len(own), own.view(np.int64), _levels(own))
+            columns = np.broadcast_arrays(ids[owner], len(own), own.view(np.int64), _levels(own), shingle_words)
             found.append(np.stack(columns)[:, is_wanted(own)])
-        return dict(zip((key, "size", "shingle", "level"), np.concatenate(found, axis=1)))
+        n_words = np.bincount(words.owner)
+        for length in {*short, *n_words[n_words < shingle_words].tolist()} - {0}:
+            starts = words.starts(length)
+            hashes, owners = words.runs(length)[starts], words.owner[starts]
+            taken = is_wanted(hashes) & ((length in short) | (n_words[owners] == length))
+            of_text, runs = np.unique(np.stack([ids[owners[taken]], hashes[taken].view(np.int64)]), axis=1)
+            found.append(np.stack(np.broadcast_arrays(of_text, 1, runs, 0, length)))
+        return dict(zip((key, "size", "shingle", "level", "words"), np.concatenate(found, axis=1)))
 
-    return map_texts(texts, sign, f"{key} BIGINT, size BIGINT, shingle BIGINT, level INT")
+    return map_texts(texts, sign, f"{key} BIGINT, size BIGINT, shingle BIGINT, level INT, words INT")
 
 
 def _highest_load(overlap: int) -> float:
@@ -122,7 +137,8 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_wo
     wanted, rows = np.zeros(BITMAP_ROWS, np.int64), bitmap(index.rows, F.col("shingle")).toArrow()
     wanted[rows["bitmap_row"].to_numpy()] = rows["bits"].to_numpy()
 
-    probes = step(_signatures(texts, "doc_id", shingle_words, wanted))
+    short = of_items.rows.select("words").where(F.col("words") < shingle_words).distinct().collect()
+    probes = step(_signatures(texts, "doc_id", shingle_words, wanted, [row.words for row in short]))
     bins = (_size_partition("size") + F.col("item_partition")) / F.col("load")
     leads_both_bins = F.greatest("level", "item_level") <= F.ceil(F.log2(bins))
     agreeing = lookup(probes.rows, index.rows, "shingle").where(leads_both_bins)
@@ -137,17 +153,20 @@ def contained_items(
     """``doc_id, item_id, containment`` where a document has at least ``threshold`` of an item's distinct shingles.
 
     ``benchmark`` is ``item_id, text`` and may have any size; only a Bloom filter of fixed size is broadcast. Case and
-    ASCII punctuation do not count. A text that is null or shorter than a shingle matches nothing, and nor does an
-    empty table. The ids of both tables are made unique by ``one_per_id``.
+    ASCII punctuation do not count. An item shorter than a shingle must occur whole. A text without words matches
+    nothing, and nor does an empty table. The ids of both tables are made unique by ``one_per_id``.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
 
     def verify(doc_id: int, text: str, items: list[dict]) -> Iterator[tuple]:
-        present = set(shingles(_plain_words(text), shingle_words))
+        words, present = _plain_words(text), {}
         for item in items:
-            sought = set(shingles(_plain_words(item["text"]), shingle_words))
-            if (containment := len(sought & present) / len(sought)) >= threshold:
+            own = _plain_words(item["text"])
+            if (length := min(len(own), shingle_words)) not in present:
+                present[length] = set(shingles(words, length))
+            sought = set(shingles(own, length))
+            if (containment := len(sought & present[length]) / len(sought)) >= threshold:
                 yield doc_id, item["item_id"], containment
 
     texts, items = texts_by_id(docs), texts_by_id(benchmark, "item_id")
