@@ -39,10 +39,12 @@ def _ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs with about ``size`` bytes of ``text``. A text is never cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs with about ``size`` bytes in ``column``. A value is never cut."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
@@ -99,6 +101,16 @@ def to_bytes(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """One list for each row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def to_matrix(lists: pa.ListArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, end to end."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

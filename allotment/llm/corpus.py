@@ -66,6 +66,12 @@ def join_few(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return _filtered(docs, rows, "left_semi").join(rows, "doc_id")
 
 
+def only_few(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``only`` for stored ``ids`` that few documents have. Hardly any other document is shuffled."""
+    packed = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return join_few(packed, ids).select("row.*")
+
+
 def without_few(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the stored ``ids``. Hardly any of them is shuffled."""
     mistaken = _filtered(docs, ids, "left_semi").join(ids, "doc_id", "left_anti")

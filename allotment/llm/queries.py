@@ -1,4 +1,4 @@
-"""Ready-made runs of the text operators over a folder of ``documents``, ``benchmark`` and ``pages`` tables.
+"""Ready-made runs of the text operators over a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 The ``*_SQL`` constants state in DuckDB's SQL those columns of a result that do not depend on the method, and the tests
 hold the queries to them.
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from allotment.llm.decontamination import contamination
 from allotment.llm.html_text import extract_main_text
+from allotment.llm.importance import importance_ranks
 from allotment.llm.jaccard_join import similarity_classes
 from allotment.llm.lm_scoring import score_documents
 from allotment.llm.mixing import mix_sources
 from allotment.llm.pii import redact_personal_data
 from allotment.llm.pii_candidates import KINDS
 from allotment.llm.quality import judge_quality
+from allotment.llm.quality_classifier import classify_quality
 from allotment.llm.substring_dedup import remove_repeated_passages
 from allotment.llm.token_counts import Vocabulary, count_tokens
 from allotment.llm.token_files import read_token_files, write_token_files
@@ -161,3 +163,41 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     return extract_main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good. A third is ``held_out``: the classifier never sees those labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = classify_quality(read(spark, folder), read(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight towards the benchmark, and its rank if it is among the twentieth drawn."""
+    return importance_ranks(read(spark, folder), read(spark, folder, "benchmark"))
+
+
+BENCHMARK_LIKE_SAMPLE_SQL = r"""
+WITH split AS (
+  SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body,
+         regexp_extract_all(body, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+  FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)
+), features AS (
+  SELECT doc_id, crc32(unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)])) % 10000 AS bucket
+  FROM split, range(1, 4) AS sizes(n)
+), gains AS (
+  SELECT bucket, count(doc_id)::DOUBLE AS s, count(*) - s AS t,
+         floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+  FROM features GROUP BY bucket
+), sums AS (SELECT doc_id, count(*) AS n, sum(gain) AS total FROM features JOIN gains USING (bucket) GROUP BY doc_id
+), scored AS (
+  SELECT doc_id, len(w) >= 20 AS in_pool, coalesce(n, 0) AS n_features, coalesce(total, 0)::BIGINT AS weight,
+         ('0x' || sha256('42:' || doc_id)[:8])::BIGINT::DOUBLE AS h,
+         weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+  FROM split LEFT JOIN sums USING (doc_id) WHERE doc_id IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER (ORDER BY in_pool DESC, score DESC, doc_id) AS place,
+         5 * sum(in_pool::INT) OVER () // 100 AS drawn
+  FROM scored)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= drawn THEN place END AS rank FROM placed
+"""

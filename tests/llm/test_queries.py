@@ -25,11 +25,12 @@ STATEMENTS = {
     queries.language_model_scores: queries.UNIGRAM_SCORES_SQL,
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
     queries.quality_verdicts: queries.BASE_QUALITY_SQL,
+    queries.benchmark_like_sample: queries.BENCHMARK_LIKE_SAMPLE_SQL,
 }
 
 
 def write_corpus(folder, sample_folder, change) -> str:
-    for name in ("documents", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages"):
         pq.write_table(change(name, pq.read_table(f"{sample_folder}/{name}.parquet")), folder / f"{name}.parquet")
     return str(folder)
 
