@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
@@ -18,10 +18,29 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if is_small(at_most) else rows
 
 
+def gathered_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Stored rows in one partition if they are few enough to broadcast. Grouping them then takes no shuffle."""
+    return rows.coalesce(1) if is_small(at_most) else rows
+
+
+def join_gathered(rows: DataFrame, table: DataFrame, on: Column | str, how: str = "inner") -> DataFrame:
+    """Join two small tables where they are read. A broadcast or a shuffle would be a Spark job of its own."""
+    return rows.coalesce(1).join(table.coalesce(1).hint("shuffle_hash"), on, how)
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [tables.apply(n).stats().sizeInBytes() for n in range(tables.size())]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables and files that ``rows`` are computed from."""
+    return sum(_input_sizes(rows))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` are computed from is small."""
-    tables, limit = rows._jdf.queryExecution().analyzed().collectLeaves(), _broadcast_limit(rows)
-    return all(tables.apply(n).stats().sizeInBytes() <= limit for n in range(tables.size()))
+    return max(_input_sizes(rows)) <= _broadcast_limit(rows)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.frames import union_all
+from allotment.functions.patching import PatchedTable
 from allotment.functions.shrinking import ShrinkingTable
 from allotment.functions.skew import lookup
 from allotment.operators.nodes import Nodes, relabel
@@ -73,19 +74,19 @@ def distances(arcs: DataFrame, sources: DataFrame) -> DataFrame:
         reached = ahead.alive(lookup(ahead.rows, frontier, "origin", "left_semi")).select("node").distinct()
 
 
-def _lowest_ranks(arcs: DataFrame, seed: int) -> Snapshot:
+def _lowest_ranks(arcs: DataFrame, seed: int) -> PatchedTable:
     """``node, forward, rank``: the lowest random rank among the nodes that lead to a node, and those it leads to."""
+    key = ["node", "forward"]
     both = arcs.selectExpr("stack(2, origin, node, true, node, origin, false) AS (node, next, forward)")
     nodes = both.select("node").distinct().withColumn("forward", F.explode(F.lit([True, False])))
-    ranks = snapshot(nodes.withColumns({"rank": F.xxhash64(F.lit(seed), "node"), "is_news": F.lit(True)}))
-    while True:
-        passed = lookup(both, ranks.rows.where("is_news"), ["node", "forward"]).withColumn("node", F.col("next"))
-        heard = union_all([passed, ranks.rows.withColumn("before", F.col("rank"))]).groupBy("node", "forward")
-        lowest = heard.agg(F.min("rank").alias("rank"), (F.min("rank") < F.min("before")).alias("is_news"))
-        before, ranks = ranks, snapshot(lowest, news=F.count_if("is_news"))
-        before.discard()
-        if not ranks.metrics["news"]:
-            return ranks
+    news = snapshot(nodes.withColumn("rank", F.xxhash64(F.lit(seed), "node")))
+    ranks = PatchedTable(news, key)
+    while news.count:
+        passed = lookup(both, news.rows, key, at_most=news.count)
+        heard = passed.groupBy(F.col("next").alias("node"), "forward").agg(F.min("rank").alias("heard"))
+        news = ranks.patch(heard.join(ranks.rows, key).where("heard < rank").selectExpr(*key, "heard AS rank"))
+        ranks.tidy()
+    return ranks
 
 
 def arcs_on_cycles(arcs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ The loops work on *open pairs*: ``person_id, item_id, room`` for unsold items an
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from allotment.operators.counts import item_demand, request_pairs
 from allotment.rules import ANCHORED, CAP, PAIR, require_cap
 from allotment.sources.scratch import Snapshot, discard, snapshot, stored
 
+log = logging.getLogger(__name__)
+
 
 class Passes(NamedTuple):
     """The sales of all passes, each with its ``pass_no``, their number, and the pairs still open."""
@@ -72,6 +75,7 @@ def sell_in_passes(
         if not sales[-1].count:
             break
         before, remaining = remaining, snapshot(strike(remaining.rows, sales[-1].rows))
+        log.info("pass %d made %d sales and left %d pairs open", len(sales), sales[-1].count, remaining.count)
         if before is not pairs:
             before.discard()
         if not go_on(before.count, remaining.count):

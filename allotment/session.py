@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Loops shrink their data from pass to pass, and adaptive execution shrinks their shuffles with it.
     "spark.sql.adaptive.enabled": "true",
+    # Only tables that were counted and found small are put in one partition. Spark takes a join of two such tables to
+    # be as large as their product, and would shuffle it.
+    "spark.sql.maxSinglePartitionBytes": str(2**63 - 1),
 }
 
 _changing_settings = threading.Lock()

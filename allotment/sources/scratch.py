@@ -87,14 +87,25 @@ class Snapshot:
         return first.sparkSession.read.schema(first.schema).parquet(*(part._path for part in parts))
 
 
-def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Compute ``rows`` once and keep them in scratch space."""
-    spark = rows.sparkSession
+def _new_step(spark: SparkSession) -> str:
     path = scratch_path(spark, "step")
     if scope := _to_release.get():
         scope.callback(Location(spark, path).remove)
-    measured = write_measured(rows, path, **metrics)
-    return Snapshot(spark.read.schema(rows.schema).parquet(path), measured, path)
+    return path
+
+
+def snapshot(rows: DataFrame, options: Mapping[str, Any] | None = None, **metrics: Column) -> Snapshot:
+    """Compute ``rows`` once and keep them in scratch space, written with these options."""
+    path = _new_step(rows.sparkSession)
+    measured = write_measured(rows, path, options, **metrics)
+    return Snapshot(rows.sparkSession.read.schema(rows.schema).parquet(path), measured, path)
+
+
+def partitioned_snapshot(rows: DataFrame, by: Sequence[str], options: Mapping[str, Any]) -> Snapshot:
+    """A snapshot with a folder for each value of ``by`` and with these Parquet options. Nothing is measured."""
+    path = _new_step(rows.sparkSession)
+    rows.write.partitionBy(*by).options(**options).parquet(path)
+    return Snapshot(rows.sparkSession.read.schema(rows.schema).parquet(path), {}, path)
 
 
 def stored(rows: DataFrame) -> DataFrame:

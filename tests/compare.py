@@ -74,3 +74,10 @@ def stopped_at_commit(number: int) -> Iterator[None]:
 
     with mock.patch.object(Location, "touch", touch_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def scanned(rows: DataFrame, metric: str = "numOutputRows") -> int:
+    """Run a filter on one table, and return a figure of its scan, by default the rows that came from the files."""
+    rows = rows.select("*")
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(metric).value()
