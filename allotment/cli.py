@@ -18,14 +18,19 @@ from allotment.plans.inspection import audit_request_files, audit_result_folder
 from allotment.queries import find_queries
 from allotment.rules import ANCHORED, CAP, POLICIES, require_cap
 from allotment.session import build_session
+from allotment.sources.load_ledger import ChangedInput
 from allotment.sources.scratch import scratch_path, write_measured
+from allotment.sources.staged_lines import UnreadableInput
 from allotment.sources.store import StoredTable
-from allotment.sources.tables import ORDERED_PAIRS
+from allotment.sources.tables import TRACED_REQUESTS
 from allotment.sources.text_files import read_requests, stream_file_paths
 from allotment.streaming.sales import LiveResult
 
 Totals = dict[str, int]
 
+# Failures that need a message rather than a stack trace.
+_REFUSALS = (FileNotFoundError, FileExistsError, UnreadableInput, ChangedInput, InvalidAllocation, UnprovenMaximum)
+
 
 def _allocate(spark: SparkSession, args: argparse.Namespace) -> Totals:
     """Allocate request files by the quick rule and write the result."""
@@ -48,16 +53,16 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> Totals:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Totals:
-    """Append request files to a lasting store."""
-    return files.load_request_files(args.input, _request_store(spark, args.store))._asdict()
+    """Append to a lasting store the lines of request files and zip archives that it lacks."""
+    store = _request_store(spark, args.store).path
+    return files.load_request_archives(spark, args.input, store, reload_changed=args.reload_changed)._asdict()
 
 
 def _reallocate(spark: SparkSession, args: argparse.Namespace) -> Totals:
     """Add request files to a lasting store, allocate all of it again and write the result."""
     store, demand = _request_store(spark, args.store), f"{args.store}/demand"
-    sales = files.reallocate_with_files(
-        args.input, args.output, store, demand, cap=args.cap, policy=args.policy, single_file=args.single_file
-    )
+    options = {name: getattr(args, name) for name in ("cap", "policy", "single_file", "reload_changed")}
+    sales = files.reallocate_with_files(args.input, args.output, store, demand, **options)
     return sales.agg(F.count("*").alias("items_sold"), F.count_if("held_before").alias("held_before")).first().asDict()
 
 
@@ -80,7 +85,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Totals:
 
 
 def _request_store(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/requests", ORDERED_PAIRS, key=["seq"])
+    return StoredTable(spark, f"{folder}/requests", TRACED_REQUESTS, key=["seq"])
 
 
 def _cap(text: str) -> int:
@@ -94,7 +99,7 @@ def _cap(text: str) -> int:
 def _parser() -> argparse.ArgumentParser:
     names = sorted(find_queries())
     arguments = {
-        "input": {"help": "request file, folder or pattern: lines of person, tab, item"},
+        "input": {"help": "request file, zip archive, folder or pattern: lines of person, tab, item"},
         "output": {"help": "where the result goes; an earlier result is replaced"},
         "store": {"help": "folder of the lasting store"},
         "results": {"help": "folder of result files"},
@@ -106,13 +111,14 @@ def _parser() -> argparse.ArgumentParser:
         "--cap": {"type": _cap, "default": CAP, "help": "most items per person (default: %(default)s)"},
         "--policy": {"choices": POLICIES, "default": ANCHORED, "help": "how winners are chosen"},
         "--single-file": {"action": "store_true", "help": "write one file instead of a folder of parts"},
+        "--reload-changed": {"action": "store_true", "help": "load a file in full if its loaded lines have changed"},
     }
     commands: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Totals], str]] = {
         "allocate": (_allocate, "input output --tables --cap --policy --single-file"),
         "maximize": (_maximize, "input output --tables --cap --single-file"),
         "preview": (_preview, "input store report"),
-        "load": (_load, "input store"),
-        "reallocate": (_reallocate, "input store output --cap --policy --single-file"),
+        "load": (_load, "input store --reload-changed"),
+        "reallocate": (_reallocate, "input store output --cap --policy --single-file --reload-changed"),
         "watch": (_watch, "input store output --interval --cap --policy"),
         "audit": (_audit, "input results report --cap"),
         "query": (_query, "name folder report"),
@@ -134,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("allotment").setLevel(logging.INFO)
     try:
         totals = args.run(build_session(), args)
-    except (FileNotFoundError, FileExistsError, InvalidAllocation, UnprovenMaximum) as error:
+    except _REFUSALS as error:
         print(f"allotment: {error}", file=sys.stderr)
         return 1
     print(json.dumps(totals))

@@ -10,21 +10,31 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allotment.functions.sizes import input_bytes
+from allotment.functions.tasks import Progress, with_progress
 from allotment.operators.allocation import allocate, cap_per_person, item_winners
 from allotment.operators.audit import require_feasible
 from allotment.operators.holdings import mark_held
 from allotment.operators.outcomes import stage_counts
 from allotment.plans.allocate import store_demand
 from allotment.plans.maximum import store_maximum
-from allotment.rules import ANCHORED, CAP
-from allotment.sources.load_ledger import LOAD_PREFIX, claim_new_files
+from allotment.rules import ANCHORED, CAP, PAIR
+from allotment.sources.load_ledger import LoadLedger, is_load
 from allotment.sources.result_file import require_result_path, write_result
-from allotment.sources.scratch import snapshot
+from allotment.sources.scratch import released_afterwards, snapshot
+from allotment.sources.staged_lines import StagedLines
 from allotment.sources.store import StoredTable, publish
-from allotment.sources.text_files import ParsedFiles, parse_files, read_requests
+from allotment.sources.tables import TRACED_REQUESTS
+from allotment.sources.text_files import ParsedFiles, read_requests
 
 log = logging.getLogger(__name__)
 
+# A load tells of its progress after about this many requests.
+REPORT_EVERY = 100_000
+
+# To that end it stores them in pieces. A piece has at least one line for this many bytes of input, so there are few.
+_BYTES_PER_PIECE_LINE = 10_000
+
 
 class LoadReport(NamedTuple):
     lines_stored: int
@@ -91,22 +101,48 @@ def maximize_files(
     }
 
 
-def load_request_files(input_path: str, store: StoredTable) -> LoadReport:
-    """Append the requests in some files to ``store``, numbered on from its highest ``seq``.
+def load_request_files(
+    input_path: str, store: StoredTable, *, reload_changed: bool = False, progress: Progress | None = None
+) -> LoadReport:
+    """Append the requests in some files and zip archives to ``store``, numbered on from its highest ``seq``.
+
+    A load is all or nothing, reads each file once at most, and takes only the lines that the store lacks: a file that
+    has grown adds its new lines. Input that is no text raises ``UnreadableInput``. The store keeps those columns of
+    ``TRACED_REQUESTS`` that it has.
 
-    A load is all or nothing, and takes only the files that the store does not hold yet; see ``claim_new_files``.
+    Args:
+        reload_changed: take a file whose loaded lines have changed for a new one, rather than raise ``ChangedInput``.
+        progress: given the number of requests written so far while the load runs; see ``with_progress``.
     """
-    new = claim_new_files(input_path, store)
-    if not new:
-        log.info("%s has no new files", input_path)
-        return LoadReport(0, 0)
-    parsed = parse_files(new.lines, after_seq=store.highest("seq"))
-    lines_stored = store.append(parsed.requests, new.label)
-    report = LoadReport(lines_stored, parsed.lines_read - lines_stored)
+    ledger, report = LoadLedger(store), LoadReport(0, 0)
+    with released_afterwards():
+        if (lines := ledger.scan_unfamiliar(input_path)) is not None:
+            piece = max(REPORT_EVERY, input_bytes(lines) // _BYTES_PER_PIECE_LINE) if progress else 0
+            if new := ledger.claim(StagedLines(lines, *PAIR, "line_hash", rows_per_file=piece), reload_changed):
+                requests = with_progress(new.requests, progress, REPORT_EVERY) if progress else new.requests
+                lines_stored = store.append(requests, new.label)
+                report = LoadReport(lines_stored, new.line_count - lines_stored)
     log.info("loaded %s: %d lines stored, %d dropped", input_path, *report)
     return report
 
 
+def _log_progress(count: int) -> None:
+    log.info("%d requests loaded so far", count)
+
+
+def load_request_archives(
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    *,
+    reload_changed: bool = False,
+    progress: Progress | None = _log_progress,
+) -> LoadReport:
+    """``load_request_files`` into a store that traces every request to its archive, file and line."""
+    store = StoredTable(spark, store_path, TRACED_REQUESTS, key=["seq"])
+    return load_request_files(input_path, store, reload_changed=reload_changed, progress=progress)
+
+
 def reallocate_with_files(
     input_path: str,
     output_path: str,
@@ -116,25 +152,26 @@ def reallocate_with_files(
     cap: int = CAP,
     policy: str = ANCHORED,
     single_file: bool = False,
+    reload_changed: bool = False,
 ) -> DataFrame:
     """Add request files to what earlier runs left in ``store``, allocate it all again and write the result.
 
-    Only the sold pairs stay in the store, and an earlier buyer can lose. Running the job again finishes
+    Only the sold pairs stay in the store, and an earlier buyer can lose. Files are loaded as by ``load_request_files``,
+    so no line counts towards demand and degree in two runs, even if its file has grown. Running the job again finishes
     whatever a stop left undone. Returns ``item_id, person_id, held_before`` for every sale.
     """
     require_result_path(store.spark, output_path, single_file)
-    load_request_files(input_path, store)
-    label = f"allocate-{sum(map(_is_load, store.labels))}"
+    load_request_files(input_path, store, reload_changed=reload_changed)
+    label = f"allocate-{sum(map(is_load, store.labels))}"
     if label not in store.labels:
         requests = store.read()
         store_demand(requests, demand_path)
-        store.replace(allocate(requests, cap, policy), label, functools.partial(require_feasible, cap=cap))
+        sold = allocate(requests, cap, policy)
+        if set(requests.columns) > set(sold.columns):
+            sold = requests.join(sold, "seq", "left_semi")
+        store.replace(sold, label, functools.partial(require_feasible, cap=cap))
     write_result(store.read(), output_path, single_file)
     earlier = filter(None, reversed(store.labels[: store.labels.index(label)]))
-    *_, first_change = label, *itertools.takewhile(_is_load, earlier)
+    *_, first_change = label, *itertools.takewhile(is_load, earlier)
     sales = mark_held(store.read(), store.read(before=first_change), "held_before")
     return sales.select("item_id", "person_id", "held_before")
-
-
-def _is_load(label: str | None) -> bool:
-    return bool(label) and label.startswith(LOAD_PREFIX)

@@ -23,6 +23,7 @@ from allotment.operators.audit import (
 from allotment.rules import CAP, PAIR
 from allotment.sources.lines import line_ids, malformed_lines
 from allotment.sources.scratch import Snapshot, discard, snapshot, stored
+from allotment.sources.staged_lines import UnreadableInput, line_fault
 from allotment.sources.store import publish
 from allotment.sources.text_files import read_documents, scan_documents
 
@@ -70,14 +71,17 @@ def audit_request_files(source: str | Sequence[str], requests: DataFrame) -> Dat
     Files count in name order. Each of the ``lines_read`` falls under the first that applies: ``malformed``; ``resent``,
     if its pair is in an earlier file; ``repeated``, if on an earlier line of its own; ``already_stored``; or ``fresh``.
     ``resent_from`` names the file in which most of the resent lines were first seen, the earliest of several. A
-    missing file, or one that cannot be read to its end, fails the audit.
+    zip archive counts as one file. A missing file fails the audit, as does one that is not UTF-8 text to its end.
     """
     names, lines = scan_documents(requests.sparkSession, source)
     copies, is_resent = F.col("lines_read"), F.col("name") != F.col("origin")
 
-    counted = lines.withColumns(line_ids()).groupBy("name", *PAIR).agg(F.count("*").alias("lines_read"))
+    parsed = lines.withColumns(line_ids() | {"fault": line_fault()})
+    counted = parsed.groupBy("name", *PAIR, "fault").agg(F.count("*").alias("lines_read"))
     malformed = F.when(F.col("person_id").isNull(), copies)
     read = _stage("read the files", counted.withColumn("malformed", malformed), "lines_read", "malformed")
+    if faulty := read.rows.where("fault IS NOT NULL").select("name", "fault").first():
+        raise UnreadableInput(" ".join(faulty))
 
     origins = read.rows.groupBy(*PAIR).agg(F.min("name").alias("origin"))
     traced = lookup(read.rows, origins, PAIR, "left").withColumns(

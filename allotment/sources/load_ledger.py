@@ -1,54 +1,103 @@
-"""Which request files a store already holds."""
+"""How much of each request file a store already holds.
+
+The ledger lies in the store's folder. For every plain file and every member of an archive it has the number of lines
+that were loaded and a digest of them. An entry is written first and takes effect with the store's own change, so a stop
+between the two neither loses nor repeats a line.
+"""
 
 from __future__ import annotations
 
+import logging
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from allotment.functions.skew import top_k
+from allotment.sources.scratch import Snapshot, snapshot
+from allotment.sources.staged_lines import FILE_STAMP, TEXT, StagedLines, text_name
 from allotment.sources.store import StoredTable
-from allotment.sources.text_files import FILE_STAMP, list_files, scan_files
+from allotment.sources.text_files import list_files, scan_files
+
+log = logging.getLogger(__name__)
 
 LOAD_PREFIX = "load-"
 
-_SCHEMA = "label STRING, file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP, digest DECIMAL(30)"
-_IDENTITY = ["file_path", "file_size", "digest"]
+_SCHEMA = (
+    "label STRING, entry_no BIGINT, file_path STRING, member STRING, file_size BIGINT, "
+    "file_modification_time TIMESTAMP, lines BIGINT, requests BIGINT, lines_digest BIGINT"
+)
+
 
+class ChangedInput(ValueError):
+    """A file no longer begins with the lines that were loaded from it."""
 
-class NewFiles(NamedTuple):
-    """The lines of the files that a store lacks. They count as loaded once it has a change with this label."""
 
-    lines: DataFrame
+class NewLines(NamedTuple):
+    """The requests on the lines that a store lacks. They count as loaded once it has a change with this label."""
+
+    requests: DataFrame
+    line_count: int
     label: str
 
 
-def _paths(files: DataFrame) -> list[str]:
-    """These are fewer than Spark keeps in memory to plan the scan."""
-    return [row.file_path for row in files.select("file_path").collect()]
+def is_load(label: str | None) -> bool:
+    return bool(label) and label.startswith(LOAD_PREFIX)
+
 
+class LoadLedger:
+    """The ledger of one store, as it stands before a load."""
 
-def claim_new_files(path: str, store: StoredTable) -> NewFiles | None:
-    """Find the files at ``path`` that are not in ``store`` yet, and enter them in the ledger inside its folder.
+    def __init__(self, store: StoredTable):
+        self._store = store
+        self._table = StoredTable(store.spark, f"{store.path}/loaded_files", _SCHEMA)
+        self._loads = list(filter(is_load, store.labels))
 
-    A file is known by its path and content, so one that was merely touched is old, and one that was rewritten is new
-    as a whole. A file whose size and time are in the ledger is not even read. The entry comes first and takes effect
-    with the store's own change, so a stop between the two neither loses nor repeats a file.
-    """
-    ledger = StoredTable(store.spark, f"{store.path}/loaded_files", _SCHEMA)
-    finished = [label for label in store.labels if label and label.startswith(LOAD_PREFIX)]
-    loaded = ledger.read().where(F.col("label").isin(finished))
-    lines = scan_files(store.spark, path)
-    if finished:
-        unfamiliar = _paths(list_files(store.spark, path).join(loaded, list(FILE_STAMP), "left_anti"))
-        if not unfamiliar:
+    def loaded(self) -> DataFrame:
+        """The entry in effect for every text. One without a label only notes a new stamp, and needs no change."""
+        entries = self._table.read().where(F.col("label").isNull() | F.col("label").isin(self._loads))
+        return top_k(entries.fillna({"member": ""}), TEXT, [F.desc("entry_no"), F.desc("file_modification_time")], 1)
+
+    def scan_unfamiliar(self, path: str) -> DataFrame | None:
+        """The lines of the files at ``path`` whose size and time are not in the ledger, or None if there are none."""
+        lines = scan_files(self._store.spark, path)
+        if not self._loads:
+            return lines
+        unfamiliar = list_files(self._store.spark, path).join(self.loaded(), list(FILE_STAMP), "left_anti")
+        # These are fewer paths than Spark has just listed in this process.
+        only = [row.path for row in unfamiliar.select("path").collect()]
+        return scan_files(self._store.spark, path, only) if only else None
+
+    def claim(self, staged: StagedLines, reload_changed: bool = False) -> NewLines | None:
+        """Enter the staged texts, and return what follows their loaded parts, numbered on from the store's last row.
+
+        If a loaded part has changed or is cut short, this raises ``ChangedInput`` and enters nothing. With
+        ``reload_changed`` such a text counts as new from its first line instead.
+        """
+        intact = self._intact_parts(staged, reload_changed) if self._loads else None
+        line_count = staged.line_count - (intact.metrics["lines"] if intact else 0)
+        label = f"{LOAD_PREFIX}{uuid.uuid4().hex}" if line_count else None
+        if staged.line_count:
+            entry = {"label": F.lit(label), "entry_no": F.lit(len(self._table.labels))}
+            self._table.append(staged.summary().withColumns(entry))
+        if not label:
             return None
-        lines = lines.where(F.col("file_path").isin(unfamiliar))
-
-    label = f"{LOAD_PREFIX}{uuid.uuid4().hex}"
-    digest = F.sum(F.xxhash64("line_text").cast("decimal(20)")).alias("digest")
-    new = lines.groupBy(*FILE_STAMP).agg(digest).join(loaded, _IDENTITY, "left_anti")
-    if not ledger.append(new.withColumn("label", F.lit(label)), label):
-        return None
-    return NewFiles(lines.where(F.col("file_path").isin(_paths(ledger.written_as(label)))), label)
+        return NewLines(staged.requests(self._store.highest("seq"), intact and intact.rows), line_count, label)
+
+    def _intact_parts(self, staged: StagedLines, reload_changed: bool) -> Snapshot:
+        known = self.loaded().join(staged.texts, TEXT, "left_semi")
+        now = staged.summary(known).select(*TEXT, F.struct("lines", "lines_digest").alias("now"))
+        is_intact = F.col("now").eqNullSafe(F.struct("lines", "lines_digest"))
+        compared = snapshot(
+            known.join(now, TEXT, "left"),
+            lines=F.zeroifnull(F.sum(F.when(is_intact, F.col("lines")))),
+            changed=F.count_if(~is_intact),
+            example=F.min(F.when(~is_intact, text_name())),
+        )
+        if compared.metrics["changed"]:
+            message = "lines that were loaded have changed in {changed} file(s), such as {example}"
+            if not reload_changed:
+                raise ChangedInput(message.format_map(compared.metrics))
+            log.warning("%s; loading them again in full", message.format_map(compared.metrics))
+        return compared.with_rows(compared.rows.where(is_intact))

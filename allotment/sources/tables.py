@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from allotment.sources.filesystem import Location
 
 ORDERED_PAIRS = "seq BIGINT, person_id STRING, item_id STRING"
+TRACED_REQUESTS = f"{ORDERED_PAIRS}, archive_name STRING, file_name STRING, line_place BIGINT"
 LINES = "file_no BIGINT, line_no BIGINT, line_text STRING"
 DEMAND = "item_id STRING, demand BIGINT"
 SALES = "item_id STRING, person_id STRING"
@@ -38,10 +39,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` as a stream of the files that it holds now or gains later."""
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` as a stream of the files that it holds now or gains later.
+
+    All files that are waiting form one batch, unless ``files_per_batch`` bounds it. Such a bound can change the result
+    of a job whose decisions are final, as those of ``InstantSales`` are.
+    """
     if not Location(spark, f"{folder}/{name}.parquet").exists():
         raise FileNotFoundError(f"no table {name}.parquet in {folder}")
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    bound = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound, **ANY_FILE_AGE)
     # A file stream takes a folder or a pattern. The braces make a pattern, so that a lone file works too.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,9 +1,9 @@
 """UTF-8 text files, read in parallel with every line's position kept.
 
-A path may be a file, a folder or, if nothing has that very name, a pattern. Files count in name order, lines may end
-in LF, CRLF or CR, and compressed files are unpacked by their extension. A file that is named is read whatever it is
-called. Inside a folder of requests, names that start with ``_`` or ``.`` are skipped with a warning, since that is
-how files are hidden while they are being written.
+A path may be a file, a folder or, if nothing has that very name, a pattern. Files count in name order, and lines may end
+in LF, CRLF or CR. Zip archives, and files compressed in a way that Hadoop knows, are unpacked by their extension. A file
+that is named is read whatever it is called. Inside a folder of requests, names that start with ``_`` or ``.`` are
+skipped with a warning, since that is how files are hidden while they are being written.
 """
 
 from __future__ import annotations
@@ -11,34 +11,31 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.functions.frames import union_all
 from allotment.functions.numbering import number_runs
 from allotment.rules import PAIR
+from allotment.sources import archives
 from allotment.sources.filesystem import Location, as_pattern, is_hidden, is_marker
-from allotment.sources.lines import parse_lines
+from allotment.sources.staged_lines import FILE_STAMP, RUN, StagedLines
 from allotment.sources.tables import ANY_FILE_AGE
 
 log = logging.getLogger(__name__)
 
-# One task reads a split from start to end, so these columns put whole runs of lines in order.
-_SPLIT = ("file_path", "file_block_start")
-
-# What is known of a file without reading it.
-FILE_STAMP = ("file_path", "file_size", "file_modification_time")
-
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _AUTHORITY = "^[^:]+:(?://[^/]*)?"
-_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
+
+# The ends of the names of the files that Spark's text reader unpacks.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 Paths = str | list[str]
 
@@ -68,20 +65,37 @@ def _visible_path(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     return f"viewfs://{view}/{alias}", {f"fs.viewfs.mounttable.{view}.link./{alias}": location.uri()}
 
 
-def _load(spark: SparkSession, path: Paths, source: str, **options: bool) -> DataFrame:
-    """Open a path, or a list of files that Spark has listed."""
-    target, links = _visible_path(spark, path) if isinstance(path, str) else ([as_pattern(file) for file in path], {})
+def _load(spark: SparkSession, path: Paths, source: str, only: Sequence[str] = (), **options: object) -> DataFrame:
+    """Open a path, or ``only`` some files that Spark has listed there, or a list of files that it has listed."""
+    target, links = _visible_path(spark, path) if isinstance(path, str) else (list(map(as_pattern, path)), {})
     try:
-        return spark.read.load(target, source, recursiveFileLookup=True, **links, **options)
+        reader = spark.read.options(recursiveFileLookup=True, **links, **options)
+        files = reader.load(list(map(as_pattern, only)) or target, source)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no such input: {path}") from error
         raise
+    return files.select("*", *(f"_metadata.{name}" for name in (*FILE_STAMP, "file_block_start")))
+
+
+def _is_unpacked_here(suffixes: Collection[str]) -> Column:
+    """Whether a file is a zip archive, or has one of these suffixes and is small enough to go the same way."""
+    suffix = F.substring_index("file_path", ".", -1)
+    return (F.lower(suffix) == "zip") | (suffix.isin(*suffixes) & (F.col("file_size") <= archives.MAX_PACKED_BYTES))
 
 
-def _scan(spark: SparkSession, path: Paths, **options: bool) -> DataFrame:
-    metadata = (f"_metadata.{name}" for name in dict.fromkeys([*_SPLIT, *FILE_STAMP]))
-    return _load(spark, path, "text", **options).select(*metadata, F.col("value").alias("line_text"))
+def _scan(
+    spark: SparkSession, path: Paths, only: Sequence[str] = (), unpacked: Collection[str] = (), **options: object
+) -> DataFrame:
+    """The lines that Spark reads itself, and those of zip archives and of files with a suffix in ``unpacked``."""
+    lines = _load(spark, path, "text", only, **options).withColumnRenamed("value", "line_text")
+    lines = lines.withColumns({"member": F.lit(""), "fault": F.lit(None).cast("string")})
+    pattern = "*.{" + ",".join(["[zZ][iI][pP]", *unpacked]) + "}"
+    packed = _load(spark, path, "binaryFile", only, pathGlobFilter=pattern, **options)
+    if not packed.inputFiles():
+        return lines
+    members = archives.unpacked_lines(packed.where(_is_unpacked_here(unpacked)).select(*FILE_STAMP, "content"))
+    return lines.where(~_is_unpacked_here(unpacked)).unionByName(members.withColumn("file_block_start", F.lit(0)))
 
 
 def _report_hidden(spark: SparkSession, path: str) -> list[str]:
@@ -93,37 +107,34 @@ def _report_hidden(spark: SparkSession, path: str) -> list[str]:
     return skipped
 
 
-def scan_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """Every ``line_text`` with its split and its file's ``FILE_STAMP``. A folder of only skipped files is refused."""
-    lines = _scan(spark, path)
-    if isinstance(path, str) and (skipped := _report_hidden(spark, path)) and not lines.inputFiles():
+def scan_files(spark: SparkSession, path: Paths, only: Sequence[str] = ()) -> DataFrame:
+    """Every ``line_text`` with its ``RUN`` and its file's ``FILE_STAMP``, and a ``fault`` where an archive breaks off.
+
+    ``only`` picks some files by their ``path`` in ``list_files``. A folder of only skipped files is refused.
+    """
+    lines = _scan(spark, path, only)
+    if isinstance(path, str) and not only and (skipped := _report_hidden(spark, path)) and not lines.inputFiles():
         raise FileNotFoundError(f"{path} holds only hidden files such as {skipped[0]}; name one to read it")
     return lines
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``FILE_STAMP`` of every file that has content. None of that is read."""
-    return _load(spark, path, "binaryFile").select(*(f"_metadata.{name}" for name in FILE_STAMP))
+    """The ``path`` and ``FILE_STAMP`` of every file that has content. None of that is read."""
+    return _load(spark, path, "binaryFile").select("path", *FILE_STAMP)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line_text`` of all files taken as one text, numbered from 1."""
-    lines = scan_files(spark, path).select(*_SPLIT, "line_text")
-    return number_runs(lines, _SPLIT, "line_no").select("line_no", "line_text")
-
-
-def parse_files(lines: DataFrame, after_seq: int = 0) -> ParsedFiles:
-    """Parse what ``scan_files`` reads. ``seq`` follows the order of the lines without gaps, from ``after_seq + 1``."""
-    seen = Observation()
-    counted = lines.select(*_SPLIT, "line_text").observe(seen, F.count("*").alias("lines"))
-    numbered = number_runs(parse_lines(counted), _SPLIT, "seq")
-    requests = numbered.select((F.col("seq") + after_seq).alias("seq"), *PAIR)
-    return ParsedFiles(requests, seen.get.get("lines", 0))
+    """``line_no, line_text`` of all files taken as one text, numbered from 1. Raises ``UnreadableInput``."""
+    return StagedLines(scan_files(spark, path), "line_text").lines()
 
 
 def read_requests(spark: SparkSession, path: Paths, after_seq: int = 0) -> ParsedFiles:
-    """The requests in some files, numbered as by ``parse_files``."""
-    return parse_files(scan_files(spark, path), after_seq)
+    """The requests in some files. ``seq`` follows the order of the lines without gaps, from ``after_seq + 1``.
+
+    Raises ``UnreadableInput`` for a damaged or unknown archive, and for anything else that is not UTF-8 text.
+    """
+    staged = StagedLines(scan_files(spark, path), *PAIR)
+    return ParsedFiles(staged.requests(after_seq).select("seq", *PAIR), staged.line_count)
 
 
 def _entry_name(folder: Location, file_path: Column) -> Column:
@@ -137,52 +148,71 @@ def _listed(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
 
 
-def scan_documents(spark: SparkSession, source: str | Sequence[str], **options: bool) -> Documents:
-    """Each entry of a folder, be it a file or a folder of part files; or one or more files, named by their paths."""
+def scan_documents(
+    spark: SparkSession, source: str | Sequence[str], scan: Callable[[SparkSession, str], DataFrame] = _scan
+) -> Documents:
+    """Each entry of a folder, be it a file, an archive or a folder of parts; or some files, named by their paths."""
     if isinstance(source, str) and (folder := Location(spark, source)).is_folder():
         names = [name for name in folder.entries() if not is_marker(name)]
-        scans = [_scan(spark, source, **options).withColumn("name", _entry_name(folder, F.col("file_path")))]
+        scans = [scan(spark, source).withColumn("name", _entry_name(folder, F.col("file_path")))]
         apart = {name: f"{source}/{name}" for name in names if is_hidden(name)}
     else:
         names = list(dict.fromkeys([source] if isinstance(source, str) else source))
         scans, apart = [], {name: name for name in names}
-    scans += [_scan(spark, path, **options).withColumn("name", F.lit(name)) for name, path in apart.items()]
+    scans += [scan(spark, path).withColumn("name", F.lit(name)) for name, path in apart.items()]
     return Documents(_listed(spark, names), union_all(scans))
 
 
-def _number_readable_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
-    """Number each document's lines as far as they can be read; also return the files that break off.
+def _scan_past_bad_packing(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    """A scan in which a damaged archive or compressed file ends with a ``fault``, at no further cost."""
+    return _scan(spark, path, unpacked=list(archives.STREAM_OPENERS), **options)
+
 
-    Spark tells of such a file only by failing, so each one costs another start of the read.
+def _scan_past_any_damage(spark: SparkSession, path: str) -> DataFrame:
+    """A scan that also marks the files on which Spark's own reader fails, as it does on a wrong checksum.
+
+    That reader can skip the rest of such a file, but does not say so. One more pass therefore lists the files that come
+    back whole: a plain one if its pieces add up to its size, and any other if it can be read in one piece.
     """
-    damaged: list[str] = []
-    readable = lines
-    while True:
-        try:
-            return number_runs(readable.select("name", *_SPLIT, "line_text"), _SPLIT, "line_no", ["name"]), damaged
-        except (Py4JJavaError, PySparkException) as error:
-            found = _UNREADABLE_FILE.search(str(error))
-            if not found or found[1] in damaged:
-                raise
-        log.warning("cannot read %s to its end", found[1])
-        damaged.append(found[1])
-        is_damaged = F.regexp_replace("file_path", _AUTHORITY, "").isin([urlsplit(file).path for file in damaged])
-        prefixes = scan_documents(lines.sparkSession, folder, ignoreCorruptFiles=True).lines.where(is_damaged)
-        readable = lines.where(~is_damaged).union(prefixes)
+
+    def read(source: str, **options: object) -> DataFrame:
+        return _load(spark, path, source, ignoreCorruptFiles=True, **options)
+
+    here, is_compressed = _is_unpacked_here(list(archives.STREAM_OPENERS)), F.col("file_path").rlike(_COMPRESSED)
+    pieces = read("text", lineSep="\n").where(~here & ~is_compressed).groupBy("file_path", "file_size")
+    # Spark drops a byte-order mark, which has three bytes.
+    whole = [
+        pieces.agg(F.sum(F.octet_length("value") + 1).alias("read")).where("read + 3 >= file_size"),
+        read("binaryFile").where(here & (F.octet_length("content") > 0)),
+        read("text", wholetext=True).where(~here & is_compressed),
+    ]
+    damaged = list_files(spark, path).join(union_all(rows.select("file_path") for rows in whole), "file_path", "left_anti")
+    rest = damaged.selectExpr("file_path", "'' AS member", "file_size AS file_block_start", "'is unreadable' AS fault")
+    return union_all([_scan_past_bad_packing(spark, path, ignoreCorruptFiles=True), rest])
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``name, line_no, line_text`` for every entry of a folder. An entry without lines gets one row of nulls.
 
     A file that cannot be read to its end gives its lines up to the break, and an empty line numbered 0 for the rest.
+    The folder is read once, or at most three times if the damage is of a kind that stops Spark, however many files
+    are damaged.
     """
-    location = Location(spark, folder)
-    if not location.is_folder():
+    if not Location(spark, folder).is_folder():
         raise FileNotFoundError(f"no such folder: {folder}")
-    names, lines = scan_documents(spark, folder)
-    numbered, damaged = _number_readable_lines(lines, folder)
-    breaks = _listed(spark, damaged).select(_entry_name(location, F.col("name")), F.lit(0), F.lit(""))
-    found = numbered.select("name", "line_no", "line_text").union(breaks)
+
+    def numbered(scan: Callable[[SparkSession, str], DataFrame]) -> Documents:
+        names, lines = scan_documents(spark, folder, scan)
+        return Documents(names, number_runs(lines.select("name", *RUN, "line_text", "fault"), RUN, "line_no", ["name"]))
+
+    try:
+        names, lines = numbered(_scan_past_bad_packing)
+    except (Py4JJavaError, PySparkException) as error:
+        if "[FAILED_READ_FILE" not in str(error):
+            raise
+        log.warning("some files in %s cannot be read to their end; looking for all of them", folder)
+        names, lines = numbered(_scan_past_any_damage)
+    found = lines.selectExpr("name", "if(fault IS NULL, line_no, 0) AS line_no", "ifnull(line_text, '') AS line_text")
     return union_all([found, names.join(found.select("name").distinct(), "name", "left_anti")])
 
 

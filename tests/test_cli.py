@@ -48,3 +48,10 @@ def test_a_ready_made_query(run, sample_folder):
 def test_a_missing_input_leaves_no_result(run, tmp_path):
     assert run("allocate @missing.tsv @result") == (1, {})
     assert not (tmp_path / "result").exists()
+
+
+def test_a_rewritten_file_is_loaded_only_on_request(run, tmp_path):
+    run("load @in.tsv @store")
+    (tmp_path / "in.tsv").write_text("e\tw1\n")
+    assert run("load @in.tsv @store") == (1, {})
+    assert run("load @in.tsv @store --reload-changed") == (0, {"lines_stored": 1, "lines_dropped": 0})

@@ -75,7 +75,7 @@ def test_a_growing_folder_is_loaded_once(table, tmp_path):
     request_file(inbox, "b1", "b.tsv")
     assert files.load_request_files(str(inbox), table("holdings")) == (1, 1)
     request_file(inbox, "c3 c4", "b.tsv")
-    assert files.load_request_files(str(inbox), table("holdings")) == (2, 1)
+    assert files.load_request_files(str(inbox), table("holdings"), reload_changed=True) == (2, 1)
     assert files.load_request_files(first, table("holdings")) == (0, 0)
     assert tuples(table("holdings").read()) == [row[:3] for row in shorthand("a1 a2 b1 c3 c4")]
 

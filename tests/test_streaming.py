@@ -164,6 +164,17 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, set_conf)
     assert scan.metrics().apply("numOutputRows").value() < 400_000 / 10
 
 
+def test_all_waiting_files_form_one_batch_unless_a_bound_is_given(spark, odd_folder, tmp_path):
+    (tmp_path / "requests.parquet").mkdir()
+    row = pq.read_table(f"{odd_folder}/requests.parquet").slice(0, 1)
+    for number in range(1_001):
+        pq.write_table(row, tmp_path / "requests.parquet" / f"{number}.parquet")
+    batches = []
+    writer = stream_table(spark, str(tmp_path), "requests").writeStream.foreachBatch(lambda _, n: batches.append(n))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches == [0]
+
+
 def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "requests")
