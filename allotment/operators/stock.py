@@ -19,7 +19,7 @@ from allotment.functions.skew import lookup, up_to_limit
 from allotment.operators.audit import InvalidAllocation
 from allotment.operators.chains import ChainSearch
 from allotment.operators.counts import request_pairs
-from allotment.operators.maximum import MAX_STEPS, Solution, finish_search
+from allotment.operators.maximum import MAX_STEPS, Solution, UnprovenMaximum, finish_search
 from allotment.operators.offers import sell_in_passes, while_shrinking
 from allotment.rules import CAP, PAIR
 from allotment.sources.scratch import discard, snapshot, stored
@@ -112,30 +112,47 @@ def _sell_most_tickets(market: DataFrame, max_steps: int) -> tuple[DataFrame, in
         max_steps -= search.steps
         held = search.sales.select(buyer.alias("buyer"), F.col("item_id").alias("ticket"), F.lit(True).alias("holds"))
         market = stored(market.drop("holds").join(held, ["buyer", "ticket"], "left").fillna({"holds": False}))
+        is_proof = search.tree_persons.groupBy(buyer, parts.alias("parts")).count().where("count < parts").isEmpty()
+        search.discard()
         discard(split)
-        if search.tree_persons.groupBy(buyer, parts.alias("parts")).count().where("count < parts").isEmpty():
+        if is_proof:
             return market, search.upper_bound
 
 
-def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS) -> Solution:
+def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS, start: DataFrame | None = None) -> Solution:
     """Choose the most of the stored ``pairs_with_limits`` that keep within all units and caps.
 
-    The ``sales`` are their rows. Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``.
+    The ``sales`` are their rows. Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``. The distinct
+    pairs in ``start`` are chosen first wherever there is a choice, so that few of them move; they need not be valid.
     """
     sellable = pairs.where("units > 0 AND cap > 0").selectExpr("seq", *PAIR, "units", "bigint(cap) AS room")
-    start = snapshot(sellable, units=F.max("units"), room=F.max("room"))
+    first = []
+    if start is not None:
+        sellable = sellable.join(start.select(*PAIR, F.lit(True).alias("was_sold")), list(PAIR), "left")
+        first = [F.desc("was_sold")]
+    opening = snapshot(sellable, units=F.max("units"), room=F.max("room"))
+    units, room = (opening.metrics[limit] or 1 for limit in _LIMITS.values())
 
     def within_limits(sized: DataFrame) -> DataFrame:
         """Each side prefers the partners who have the least other choice."""
-        offers = up_to_limit(sized, "item_id", [F.expr("listed / room"), "seq"], "units", start.metrics["units"] or 1)
-        return up_to_limit(offers, "person_id", [F.expr("wanted / units"), "seq"], "room", start.metrics["room"] or 1)
+        offers = up_to_limit(sized, "item_id", [*first, F.expr("listed / room"), "seq"], "units", units)
+        return up_to_limit(offers, "person_id", [*first, F.expr("wanted / units"), "seq"], "room", room)
 
     def sure_sales(open_pairs: DataFrame) -> DataFrame:
         return within_limits(_with_sizes(open_pairs).where("wanted <= units OR listed <= room"))
 
-    sure = sell_in_passes(start, sure_sales, while_shrinking, _strike)
+    sure = sell_in_passes(opening, sure_sales, while_shrinking, _strike)
     guess = stored(within_limits(_with_sizes(sure.remaining.rows)))
     tickets = snapshot(_as_tickets(sure.remaining.rows, guess), shelved=F.count_if(F.expr("holds AND seq IS NULL")))
     market, most_held = _sell_most_tickets(tickets.rows, max_steps)
     sold = snapshot(pairs.join(market.where("holds").select("seq").dropna().union(sure.sales.select("seq")), "seq"))
-    return Solution(sold.rows, sold.count, sure.sold + most_held - tickets.metrics["shelved"])
+    upper_bound = sure.sold + most_held - tickets.metrics["shelved"]
+    if sold.count != upper_bound:
+        raise UnprovenMaximum(f"{sold.count} units are sold, but the bound is {upper_bound}")
+    return Solution(sold.rows, sold.count, upper_bound)
+
+
+def with_sold(pairs: DataFrame, sales: DataFrame, upper_bound: int) -> DataFrame:
+    """``person_id, item_id, sold, units, cap, upper_bound`` for all ``pairs_with_limits``."""
+    marked = pairs.join(sales.select(*PAIR, F.lit(True).alias("sold")), list(PAIR), "left").fillna({"sold": False})
+    return marked.select(*PAIR, "sold", "units", "cap", F.lit(upper_bound).cast("bigint").alias("upper_bound"))

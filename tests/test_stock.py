@@ -3,14 +3,18 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from allotment import InvalidAllocation, StoredTable, UnprovenMaximum
 from allotment.operators import stock
 from allotment.plans.maximum import store_maximum_with_stock
-from allotment.sources.tables import SALES, SCHEMAS
+from allotment.sources.tables import SALES, SCHEMAS, stream_table
+from allotment.streaming.stock import MaximumWithStock
 from tests import brute_force
-from tests.compare import tuples
+from tests.compare import stopped_at_commit, tuples
 from tests.inputs import Request, frame, shorthand
 
 
@@ -62,3 +66,43 @@ def test_a_breach_of_either_limit_is_refused(spark, second):
     sales = frame(spark, [("a", "w1", 1, 1), second], "person_id STRING, item_id STRING, units INT, cap INT")
     with pytest.raises(InvalidAllocation):
         stock.require_within_limits(sales)
+
+
+def test_the_maximum_follows_lots_and_write_offs_across_stops(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "allotment")
+    pairs, units, caps = tight_markets(4)
+    requests, _, agreed = tables(spark, [Request(seq, *pair) for seq, pair in enumerate(pairs)], [], caps.items())
+    (inbox := tmp_path / "item_stock.parquet").mkdir()
+    balances = Counter()
+
+    def deliver(lots):
+        rows = {"item_id": list(lots), "units": pa.array(lots.values(), pa.int32())}
+        pq.write_table(pa.table(rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        balances.update({item: count for item, count in lots.items() if count is not None})
+
+    def catch_up(**options):
+        job = MaximumWithStock(spark, f"{tmp_path}/job", requests, agreed, **options)
+        rows = tuples(job.catch_up(stream_table(spark, str(tmp_path), "item_stock")))
+        limits = {item: max(balances.get(item, 1), 0) for item in units}
+        most, sold = brute_force.most_units(pairs, limits, caps), [row[:2] for row in rows if row[2]]
+        assert [(*row[:2], *row[3:]) for row in rows] == [(p, item, limits[item], caps[p], most) for p, item in pairs]
+        assert len(sold) == most and tuples(job.allocation.read(), "person_id", "item_id") == sold
+        assert all(Counter(side) <= Counter(limit) for side, limit in zip(zip(*sold), (caps, limits)))
+        return set(sold)
+
+    lost, unlisted, *others = sorted(units, key=units.get, reverse=True)
+    deliver({item: units[item] for item in (lost, *others)} | {unlisted: None})
+    first = catch_up()
+
+    deliver({lost: -units[lost] - 2, unlisted: 2})
+    with pytest.raises(StreamingQueryException, match="not proven"):
+        catch_up(max_steps=0)
+    second = catch_up()
+    markets = tuple(f"{item[:2]}w" for item in (lost, unlisted))
+    assert first != second and all(item.startswith(markets) for _, item in first ^ second)
+
+    deliver({lost: 1, "never requested": 5})
+    with stopped_at_commit(2):
+        catch_up()
+    assert catch_up(max_steps=0) == second
+    assert "search step 1" in caplog.text and f"batch-1 is allocated: {len(second)} units sold" in caplog.text
