@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
-from allotment.llm.batches import Columns, map_rows, map_texts
+from allotment.functions.tasks import Columns
+from allotment.llm.batches import map_rows, map_texts
 from allotment.llm.corpus import BITMAP_ROWS, bitmap, join_few, one_per_id, only, texts_by_id
 from allotment.llm.steps import step
 from allotment.llm.words import SHINGLE_WORDS, HashedWords, shingles

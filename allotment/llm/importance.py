@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.numbering import number_rows
-from allotment.llm.batches import Columns, from_bytes, map_partitions, map_texts, slices, to_bytes, utf8
+from allotment.functions.tasks import Columns, map_partitions
+from allotment.llm.batches import from_bytes, map_texts, slices, to_bytes, utf8
 from allotment.llm.corpus import one_per_id, only_few, text_of, texts_by_id
 from allotment.llm.ngram_buckets import DICTIONARY_BYTES, ngram_crcs
 from allotment.llm.steps import step

@@ -21,7 +21,8 @@ from xxhash import xxh3_128_digest
 
 from allotment.functions.sizes import shuffle_partitions
 from allotment.functions.skew import lookup
-from allotment.llm.batches import Columns, map_partitions, map_texts, slices, utf8
+from allotment.functions.tasks import Columns, map_partitions
+from allotment.llm.batches import map_texts, slices, utf8
 from allotment.llm.corpus import join_few, one_per_id, only, texts_by_id, without_few
 from allotment.llm.lsh_forest import Forest
 from allotment.llm.steps import step

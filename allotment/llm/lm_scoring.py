@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
+from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm import context_mixing, word_contexts
-from allotment.llm.batches import Columns, map_partitions, map_texts, slices, utf8
+from allotment.llm.batches import map_texts, slices, utf8
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
 from allotment.llm.corpus import texts_by_id
 from allotment.llm.steps import step

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from allotment.functions.frames import union_all
 from allotment.functions.numbering import number_rows
 from allotment.functions.skew import lookup
-from allotment.llm.batches import Columns, from_bytes, map_partitions, ranges, slices, to_bytes
+from allotment.functions.tasks import Columns, map_partitions
+from allotment.llm.batches import from_bytes, ranges, slices, to_bytes
 from allotment.llm.corpus import text_of
 from allotment.llm.parentheses import Parentheses
 from allotment.llm.steps import step

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allotment.llm.batches import Columns, from_matrix, map_partitions, to_matrix
+from allotment.functions.tasks import Columns, map_partitions
+from allotment.llm.batches import from_matrix, to_matrix
 from allotment.llm.corpus import texts_by_id
 from allotment.llm.steps import step
 from allotment.llm.text_statistics import NAMES, text_statistics

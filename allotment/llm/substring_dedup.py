@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from allotment.functions.skew import lookup
-from allotment.llm.batches import Columns, map_rows, map_texts, utf8
+from allotment.functions.tasks import Columns
+from allotment.llm.batches import map_rows, map_texts, utf8
 from allotment.llm.corpus import join_few, texts_by_id
 from allotment.llm.steps import step
 from allotment.llm.words import HashedWords

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from allotment.llm.batches import Columns, from_matrix, map_texts, utf8
+from allotment.functions.tasks import Columns
+from allotment.llm.batches import from_matrix, map_texts, utf8
 from allotment.llm.words import HashedWords
 
 _PUNCTUATION = ".,;:'\"()-"

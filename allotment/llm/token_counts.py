@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from allotment.llm.batches import Columns, map_texts
+from allotment.functions.tasks import Columns
+from allotment.llm.batches import map_texts
 from allotment.llm.corpus import text_of
 from allotment.llm.words import words_and_end
 

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allotment.functions.skew import lookup
+from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm import range_coder
-from allotment.llm.batches import Columns, map_partitions, slices
+from allotment.llm.batches import slices
 from allotment.llm.corpus import text_of
 from allotment.llm.steps import shuffles_freed, step, sum_before
 from allotment.llm.tokenizing import worker_tokenizer
