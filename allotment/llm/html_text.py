@@ -2,7 +2,8 @@
 
 Articles have many characters per tag and few links; menus and teasers are the opposite. Every element gets a density
 that weighs both, and the article is the element whose children's densities have the highest sum (Sun, Song and Liao,
-"DOM Based Content Extraction via Text Density", 2011).
+"DOM Based Content Extraction via Text Density", 2011). Densities are taken on the whole page. Markup that suggests a
+title, an article or furniture only scales the sums, so it never costs a page its best subtree.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from allotment.llm.batches import map_rows
 from allotment.llm.corpus import text_of
 from allotment.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Element, parse_page
 
-# A title with a single paragraph needs this share of the highest density sum, or it may be a site's name and motto.
-_TITLED_SHARE = 0.2
+# Factors on a density sum. Reader comments can be as dense as an article, but they come in boxes and without a title.
+_TITLED, _ARTICLE_TAG, _IN_BOXES, _FURNITURE = 4, 8, 1 / 8, 1 / 32
 
 # Prose beside the best part belongs to it with this share of its density sum, or if it is styled alike.
 _PART_SHARE = 0.5
@@ -41,47 +42,57 @@ def composite_density(element: Element, body: Element) -> float:
     return chars / tags * math.log(plainness, math.log(own_links + usual_links + math.e))
 
 
-def _densities(body: Element) -> tuple[dict[Element, float], dict[Element, float]]:
+def densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Element, float]]:
     """The density of every element, and the density sum of every container; its loose text counts as one child."""
-    elements = body.measure()
+    body = elements[0]
     density = {element: composite_density(element, body) for element in elements}
-    sums = {}
-    for element in elements:
-        if element.tag in CONTAINERS:
-            children = element.elements()
-            loose = Element("p", chars=element.chars - sum(child.chars for child in children))
-            sums[element] = composite_density(loose, body) + sum(density[child] for child in children)
-    return density, sums
 
+    def density_sum(element: Element) -> float:
+        below = (density[child] * (_FURNITURE if child.is_furniture else 1) for child in element.elements())
+        return composite_density(Element("p", chars=element.loose_chars()), body) + sum(below)
+
+    return density, {element: density_sum(element) for element in elements if element.tag in CONTAINERS}
 
-def _is_prose(element: Element) -> bool:
-    """Whether most of the text stands in the element's own paragraphs, and not in boxes such as comments."""
-    return 2 * sum(child.chars for child in element.elements() if child.tag in PROSE - HEADINGS) > element.chars
 
+def _is_titled(element: Element) -> bool:
+    tops = [child for child in element.elements() if not child.is_furniture]
+    tops += [inner for child in tops if child.tag == "header" for inner in child.elements()]
+    return any(child.tag in ("h1", "h2") for child in tops)
 
-def _best_container(sums: dict[Element, float]) -> Element:
-    """The one with the highest density sum, among those with a title if any has one: comments can be denser."""
-    least = _TITLED_SHARE * max(sums.values())
 
-    def is_titled(element: Element) -> bool:
-        tops = element.elements()
-        tops += [inner for child in tops if child.tag == "header" for inner in child.elements()]
-        is_substantial = sum(child.tag == "p" for child in tops) > 1 or sums[element] >= least
-        is_article = element.tag == "article" or (is_substantial and _is_prose(element))
-        return is_article and any(child.tag == "h1" for child in tops)
+def best_container(elements: list[Element], sums: dict[Element, float]) -> Element:
+    """The one with the highest density sum, scaled by its markup. Furniture needs a title or paragraphs to compete."""
+    in_furniture = set()
+    for element in elements:
+        if element.is_furniture or (element.parent in in_furniture and element.parent.tag != "form"):
+            in_furniture.add(element)
+
+    def score(element: Element) -> float:
+        is_titled, is_article = _is_titled(element), element.tag == "article"
+        factor = (_TITLED if is_titled else 1) * (_ARTICLE_TAG if is_article else 1)
+        if element in in_furniture:
+            can_compete = is_titled or is_article or sum(child.tag == "p" for child in element.elements()) > 1
+            factor *= _FURNITURE * can_compete
+        return sums[element] * factor * (1 if element.is_prose() else _IN_BOXES)
 
-    return max(list(filter(is_titled, sums)) or sums, key=sums.get)
+    return max(sums, key=score)
 
 
-def _sparse_boxes(article: Element, best: Element, density: dict[Element, float], threshold: float) -> set[Element]:
-    """The containers in an article that fall short of the threshold, such as teasers, adverts and comments.
+def _sparse_boxes(part: Element, path: list[Element], density: dict[Element, float], threshold: float) -> set[Element]:
+    """The containers in a part that fall short of the threshold, such as teasers, adverts and comments.
 
     Parts of the article can be sparse too, so these stay: its headings, code, tables and the like, bare wrappers of
     paragraphs, and containers that are styled like a dense one or hold a block as dense as the best container.
     """
-    elements = article.measure()
-    dense, titled, set_off = set(best.path()), set(), {}
+    elements = [part]
+    for element in elements:
+        elements.extend(element.elements())
+    best, on_path = path[0], set(path)
+    dense, titled, set_off = set(on_path), set(), {}
     for element in reversed(elements):
+        if element not in on_path and element.is_furniture:
+            set_off[element] = 0
+            continue
         if element in dense or (element.tag in BLOCKS and density[element] >= density[best]):
             dense.update((element, element.parent))
         if element in titled or element.tag == "h1":
@@ -98,7 +109,7 @@ def _sparse_boxes(article: Element, best: Element, density: dict[Element, float]
         alike = (box.tag, box.classes) in styles and (box.classes or box.tag == "section")
         return bool(alike) or 2 * set_off[box] > box.chars or (not box.link_chars and (is_heading or is_bare))
 
-    sparse, waiting = set(), [article]
+    sparse, waiting = set(), [part]
     while waiting:
         element = waiting.pop()
         if element.tag not in CONTAINERS or element in dense or element in titled:
@@ -108,50 +119,70 @@ def _sparse_boxes(article: Element, best: Element, density: dict[Element, float]
     return sparse
 
 
-def _content(body: Element) -> tuple[set[Element], set[Element]]:
-    """The subtrees that make up the article, and the boxes in them that are no part of it.
+def _parts(best: Element, density: dict[Element, float], sums: dict[Element, float], threshold: float) -> set[Element]:
+    """The subtrees that make up the article: the best container's ``<article>``, or else its title and like prose.
 
-    The lowest density on the path from the body to the best container is the threshold. Further parts are sought only
-    through elements that reach it. A part brings its ``<article>`` without the boxes that fall short of it, or else
-    the title and prose right beside it.
+    Further parts are sought only through elements that reach the threshold.
     """
-    density, sums = _densities(body)
-    best = _best_container(sums)
     path = best.path()
-    threshold = min(density[element] for element in path)
-    articles = [element for element in path if element.tag == "article"]
-    if articles:
-        return {articles[-1]}, _sparse_boxes(articles[-1], best, density, threshold)
+    if articles := [element for element in path if element.tag == "article"]:
+        return {articles[-1]}
 
     def belongs(element: Element) -> bool:
         is_beside = element.parent is best.parent
         if element.tag in PROSE:
-            return is_beside and element.parent is not body
+            return is_beside and element.parent is not path[-1]
         alike = (element.tag, element.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section")
-        return bool(alike) or (is_beside and _is_prose(element) and sums.get(element, 0) >= _PART_SHARE * sums[best])
+        return bool(alike) or (is_beside and element.is_prose() and sums.get(element, 0) >= _PART_SHARE * sums[best])
 
-    content = {best, *(child for above in path[1:3] for child in above.elements() if child.tag == "h1")}
-    on_path, waiting = set(path), [body]
+    titles = ([child for child in above.elements() if child.tag == "h1"] for above in path[:3])
+    parts = {best, *next(filter(None, titles), [])}
+    on_path, waiting = set(path), path[-1:]
     while waiting:
         element = waiting.pop()
+        if element not in on_path and element.is_furniture:
+            continue
         if element not in on_path and belongs(element):
-            content.add(element)
+            parts.add(element)
         elif element is not best:
             waiting.extend(child for child in element.elements() if density[child] >= threshold)
-    return content, set()
+    return parts
 
 
-def _is_menu(element: Element) -> bool:
-    is_group = element.tag in BLOCKS and element.tag not in HEADINGS and element.tag != "p"
-    return is_group and element.links > 1 and element.link_chars >= _MENU_SHARE * element.chars
+def _menus(element: Element) -> Iterator[Element]:
+    """The children that are mostly links, but for lists that a heading or a colon brings in, such as sources."""
+    is_announced = False
+    for child in element.elements():
+        is_group = child.tag in BLOCKS and child.tag not in HEADINGS and child.tag != "p"
+        is_links = child.links > 1 and child.link_chars >= _MENU_SHARE * child.chars
+        if is_group and is_links and not (is_announced and child.tag in PROSE):
+            yield child
+        last = child.children[-1] if child.children else ""
+        is_announced = child.tag in HEADINGS - {"h1"} or (isinstance(last, str) and last.rstrip().endswith(":"))
+
+
+def _content(elements: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The subtrees that make up the article, and the boxes in them that are no part of it.
+
+    The threshold for both is the lowest density on the path from the body to the best container.
+    """
+    density, sums = densities(elements)
+    best = best_container(elements, sums)
+    path = best.path()
+    threshold = min(density[element] for element in path)
+    parts = _parts(best, density, sums, threshold)
+    boxes = {box for part in parts for box in _sparse_boxes(part, path, density, threshold)}
+    boxes.update(element for element in elements if element.is_furniture)
+    boxes.update(menu for element in elements if element.links > 1 for menu in _menus(element))
+    return parts, boxes.difference(path)
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line. ``<br>`` ends a block, and white space in one is collapsed."""
-    body = parse_page(html)
-    content, boxes = _content(body)
+    elements = parse_page(html)
+    content, boxes = _content(elements)
     blocks: list[list[str]] = [[]]
-    waiting: list[tuple[Element | str | None, bool]] = [(body, False)]
+    waiting: list[tuple[Element | str | None, bool]] = [(elements[0], False)]
     while waiting:
         node, wanted = waiting.pop()
         if node is None:
@@ -162,7 +193,7 @@ def main_text(html: str) -> str:
             if node.tag in BLOCKS or node.tag == "br":
                 blocks.append([])
                 waiting.append((None, wanted))
-            if not (wanted and (node in boxes or _is_menu(node))):
+            if not (wanted and node in boxes):
                 waiting.extend((child, wanted or node in content) for child in reversed(node.children))
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 

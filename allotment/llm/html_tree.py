@@ -1,4 +1,4 @@
-"""A forgiving element tree of a web page, without the parts that its own markup declares not to be the article."""
+"""A forgiving element tree of a web page, with hints at the parts that its markup says are not the article."""
 
 from __future__ import annotations
 
@@ -28,15 +28,20 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["td", "th"], (["td", "th"], ["table"])),
 }
 
-# Words in a class, id or role that name page furniture, and words that name the article.
+# Words in a class, id or role that name page furniture; those that may also name a topic; those that name the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion feedback footer gdpr header
-    login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo related
-    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary
+    contentinfo cookie cookies footer gdpr header login masthead menu modal nav navbar newsletter overlay pager
+    pagination popup promo replies reply sidebar signup sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+_TOPIC_WORDS = frozenset(
+    """advertising alert announcement consent copyright dialog discussion feedback navigation notice related search
+    share sharing social""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A class such as "has-sidebar" or "tag-social" does not say what the element itself is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -49,6 +54,7 @@ class Element:
     parent: Element | None = None
     classes: str = ""
     is_furniture: bool = False
+    may_be_topic: bool = False
     children: list[Element | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -58,6 +64,19 @@ class Element:
     def elements(self) -> list[Element]:
         return [child for child in self.children if isinstance(child, Element)]
 
+    def loose_chars(self) -> int:
+        """The characters that stand in the element itself, and in none of its children."""
+        return self.chars - sum(child.chars for child in self.elements())
+
+    def is_prose(self) -> bool:
+        """Whether most of the text, furniture aside, is unlinked and the element's own rather than in boxes."""
+        own = self.loose_chars()
+        total = own + sum(child.chars for child in self.elements() if not child.is_furniture)
+        for child in self.elements():
+            if not child.is_furniture and (child.tag in PROSE or child.tag not in BLOCKS):
+                own += child.chars - child.link_chars
+        return 2 * own > total
+
     def path(self) -> list[Element]:
         """This element and its ancestors, up to the body."""
         path = [self]
@@ -100,19 +119,25 @@ class _TreeBuilder(HTMLParser):
         while 0 < depth < len(self._open):
             self._depths[self._open.pop().tag].pop()
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _hints(self, tag: str, attributes: dict[str, str]) -> tuple[bool, bool]:
+        """Whether the markup suggests furniture, and whether it does so only by an id that may come from a heading."""
         if tag == "article" and self._depth(["article"]):
-            return True  # the standard way to mark up a comment
-        if not attributes and tag not in _FURNITURE:
-            return False
-        # In code, classes name syntax. The id of a heading or of inline text is an anchor made from its words.
-        named = ("class", "role", "id") if tag in BLOCKS and tag not in HEADINGS else ("class", "role")
-        names = "" if self._depth(["pre", "code"]) else " ".join(attributes.get(name, "") for name in named)
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        hints = words & _FURNITURE_WORDS | {tag} & _FURNITURE
-        if words & _ARTICLE_WORDS or self._depth(["article", "main"]):
-            hints -= {"header"}
-        return bool(hints)
+            return True, False  # the standard way to mark up a comment
+        if (not attributes and tag not in _FURNITURE) or self._depth(["pre", "code"]):
+            return False, False  # in code, classes name syntax
+
+        def words_in(*names: str) -> set[str]:
+            values = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in names))
+            return {word.lower() for word in _NAME_WORD.findall(values)}
+
+        named, anchor = words_in("class", "role"), words_in("id") if tag in BLOCKS - HEADINGS else set()
+        is_in_article = (named | anchor) & _ARTICLE_WORDS or self._depth(["article", "main"])
+        harmless = {"header"} if is_in_article else set()
+        if (named & (_FURNITURE_WORDS | _TOPIC_WORDS) | {tag} & _FURNITURE) - harmless:
+            return True, False
+        if anchor & _FURNITURE_WORDS - harmless:
+            return True, False
+        return (bool(anchor & _TOPIC_WORDS),) * 2
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -123,7 +148,7 @@ class _TreeBuilder(HTMLParser):
             ended, shielded = map(self._depth, _IMPLIED_ENDS[tag])
             self._end(ended if ended > shielded else 0)
         attributes = {name: value or "" for name, value in attrs}
-        element = Element(tag, self._open[-1], attributes.get("class", ""), self._is_furniture(tag, attributes))
+        element = Element(tag, self._open[-1], attributes.get("class", ""), *self._hints(tag, attributes))
         if not (tag in _UNREAD or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))):
             element.parent.children.append(element)
         if tag not in _VOID:
@@ -141,23 +166,19 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
 
-def parse_page(html: str) -> Element:
-    """The body of a page without scripts, hidden parts and furniture such as menus, adverts, forms and comments.
+def parse_page(html: str) -> list[Element]:
+    """The measured elements of a page but for scripts and hidden parts, the body first and parents before children.
 
-    An element that looks like furniture stays if it wraps the article, like a page-wide form or a ``has-sidebar``
-    layout: that is, if it holds ``<main>``, or most of the page's text together with the title.
+    A hint at furniture is dropped for words inside running text, and for prose whose id may just name its topic.
     """
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
     elements = builder.body.measure()
-    with_main, with_title = set(), set()
     for element in reversed(elements):
-        if element.tag == "main" or element in with_main:
-            with_main.update((element, element.parent))
-        if element.tag == "h1" or element in with_title:
-            with_title.update((element, element.parent))
-        holds_most = element.tag in CONTAINERS and 2 * element.chars > builder.body.chars
-        if element.is_furniture and not (element in with_main or holds_most and element in with_title):
-            element.children = []
-    return builder.body
+        if hinted := [child for child in element.elements() if child.is_furniture]:
+            is_running_text = element.tag not in CONTAINERS or element.loose_chars()
+            for child in hinted:
+                if (is_running_text and child.tag not in BLOCKS) or (child.may_be_topic and child.is_prose()):
+                    child.is_furniture = False
+    return elements

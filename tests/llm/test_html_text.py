@@ -1,11 +1,15 @@
 """Main text of hand-written pages, with and without telling markup. All pages are made up."""
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from allotment.llm import html_text
 from allotment.llm.html_text import extract_main_text, main_text
+from allotment.llm.html_tree import parse_page
 from tests.compare import tuples
 from tests.inputs import frame
 from tests.llm.corpora import Prose
@@ -14,6 +18,7 @@ PROSE = Prose(12)
 A, B, C, NOISE = (PROSE.text(size) for size in (60, 45, 70, 14))
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word} {word}</a>' for word in PROSE.words(8)) + "</ul>"
 BODY, TEXT = f"<h1>Title</h1><p>{A}<p>{B}</p><p>Ok.</p><p>{C}</p>", f"Title\n{A}\n{B}\nOk.\n{C}"
+SUBTITLED = BODY.replace("h1>", "h2>")
 COMMENTS = f"<article><p>{PROSE.text(400)}</p></article>" * 3
 
 PAGES = {
@@ -34,6 +39,12 @@ PAGES = {
     "article in two parts": f"""{LINKS}<div><h1>Title</h1><div class="x"><p>{A}</p></div><div>{LINKS}</div>
         <div class="x"><p>{B}</p><p>Ok.</p><p>{C}</p></div></div>""",
     "line breaks": f"{LINKS}<div><b>Title</b><br>{A}<br><br>{B}<br/>Ok.<br>{C}</div><div>{NOISE}</div>",
+    "furniture word on the article": f'<article class="post social">{BODY}</article><div id=comments>{COMMENTS}</div>',
+    "tagged article": f'<article class="post tag-social">{BODY}</article><div class="comments">{COMMENTS}</div>',
+    "layout class": f'{LINKS}<div class="content has-sidebar">{SUBTITLED}</div><footer>{NOISE}</footer>',
+    "furniture word on the wrapper": f'<nav>{LINKS}</nav><div class="sidebar-layout">{SUBTITLED}</div>',
+    "article as a form": f"<nav>{LINKS}</nav><form>{SUBTITLED}</form>",
+    "site banner": f"<div><h1>Site</h1><p>Since 1990</p><p>All the news</p></div><article>{SUBTITLED}</article>",
     "deep nesting": "<div>" * 5_000 + BODY,
 }
 
@@ -62,6 +73,9 @@ def test_sparse_boxes_inside_an_article_are_left_out(name, layout):
         ('<div class="code"><div><pre><b>x</b> <i>=</i> <b>1</b></pre></div></div>', "x = 1"),
         ('<div class="wide"><table><tr><td>1<td>2</table></div>', "1\n2"),
         ('<div class="head"><h2>End</h2></div>', "End"),
+        ('<section id="discussion"><h2>End</h2><p>Ok.</p></section><section id="related-work"><p>So.', "End\nOk.\nSo."),
+        ('<p>Use <a class="search-term">binary search</a> on sorted data.</p>', "Use binary search on sorted data."),
+        ("<h2>Sources</h2><ul><li><a href=x>One book</a><li><a href=y>Another</a></ul>", "Sources\nOne book\nAnother"),
         ("<section><h2>End</h2><p>Ok.</p></section>", "End\nOk."),
         (f'<div class="x"><p>{C}</p></div><div class="x"><p>See <a href=x>it</a>.</p></div>', f"{C}\nSee it."),
     ],
@@ -70,6 +84,55 @@ def test_sparse_parts_of_the_article_stay(part, text):
     assert main_text(f"<article>{BODY}{part}</article>") == f"{TEXT}\n{text}"
 
 
+def test_nothing_but_density_tells_an_article_from_a_box_of_the_same_make(monkeypatch):
+    teasers = "<p>Read <a href=x>this</a> next, <b>or</b> that</p>" * 12
+    page = f'<div class="a"><h1>More</h1>{teasers}</div><div class="b">{BODY}</div>'
+    assert main_text(page) == TEXT
+    for constant in (0.0, 1.0):
+        monkeypatch.setattr(html_text, "composite_density", lambda *_, constant=constant: constant)
+        assert main_text(page) != TEXT
+
+
+# A node is a number of characters, or a tag with its children.
+_PARAGRAPHS = st.tuples(st.just("p"), st.lists(st.integers(1, 300) | st.just(("a", [9])), max_size=3))
+_BOXES = st.recursive(_PARAGRAPHS, lambda inner: st.tuples(st.just("div"), st.lists(inner, max_size=4)))
+
+
+@given(st.lists(_BOXES, min_size=1, max_size=4))
+def test_densities_sums_and_the_choice_equal_a_plain_recursion(boxes):
+    def written(node):
+        return "x" * node if isinstance(node, int) else f"<{node[0]}>{''.join(map(written, node[1]))}</{node[0]}>"
+
+    def counts(node):
+        """Characters, tags, link characters and links."""
+        if isinstance(node, int):
+            return node, -1, 0, 0
+        chars, tags, linked, links = (sum(column) for column in zip((0, len(node[1]), 0, 0), *map(counts, node[1])))
+        return (chars, tags, chars, 1) if node[0] == "a" else (chars, tags, linked, links)
+
+    def density(node):
+        (c, t, lc, lt), (all_c, _, all_lc, _) = counts(node), counts(body)
+        if not c:
+            return 0
+        base = math.log(c / (c - lc or 1) * (lc or 1) + all_lc / all_c * c + math.e)
+        return c / (t or 1) * math.log(c / (lc or 1) * (t or 1) / (lt or 1)) / math.log(base)
+
+    def score(node):
+        own = sum(counts(child)[0] - counts(child)[2] for child in node[1] if child[0] == "p")
+        return sum(map(density, node[1])) * (1 if 2 * own > counts(node)[0] else 1 / 8)
+
+    nodes = [body := ("body", boxes)]
+    for node in nodes:
+        nodes += [child for child in node[1] if not isinstance(child, int)]
+    containers = [node for node in nodes if node[0] in ("body", "div")]
+    elements = parse_page(written(body))
+    found, sums = html_text.densities(elements)
+    assert list(found.values()) == pytest.approx([density(node) for node in nodes])
+    assert list(sums.values()) == pytest.approx([sum(map(density, node[1])) for node in containers])
+    best = nodes[elements.index(html_text.best_container(elements, sums))]
+    assert score(best) == pytest.approx(max(map(score, containers)))
+
+
 def test_references_are_decoded_and_inline_markup_joins():
     html = "<p> caf&eacute; &amp;&#32;&#x1F347;\n\t<b>bo</b>ld <a href=x>link</a>&nbsp;&lt;p&gt; </p><p>next</p>"
     assert main_text(html) == "café & 🍇 bold link <p>\nnext"
