@@ -127,11 +127,21 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     return quantile_sketch.sketch(wide.unpivot("group", None, "signal", "value"), ["group", "signal"], "value")
 
 
-def group_norms(sketches: DataFrame, min_documents: int) -> DataFrame:
+def _blended(own: Column, prior: Column, prior_documents: float) -> Column:
+    """Quartiles that move smoothly from the prior's to their own as their ``n`` passes ``prior_documents``.
+
+    While both count, the range widens by how far their medians disagree, since either may be the right one.
+    """
+    weight = 1 - F.exp(-((own["n"] / prior_documents) ** 2))
+    low, middle, high = (weight * own[name] + (1 - weight) * prior[name] for name in ("low", "middle", "high"))
+    doubt = weight * (1 - weight) * F.abs(own["middle"] - prior["middle"])
+    return F.struct((low - doubt).alias("low"), middle.alias("middle"), (high + doubt).alias("high"))
+
+
+def group_norms(sketches: DataFrame, prior_documents: float) -> DataFrame:
     """``group, norms``: a map from each signal to its ``low``, ``middle`` and ``high`` quartile.
 
-    A group with fewer than ``min_documents`` takes them from the merged sketches of its language, or, if that has too
-    few as well, of the whole corpus.
+    A group's own quartiles are blended with those of its language's merged sketches, and those with the corpus's.
     """
     # Wrapped in a struct, a null language joins like any other.
     language = F.struct("group.lang")
@@ -144,8 +154,8 @@ def group_norms(sketches: DataFrame, min_documents: int) -> DataFrame:
     own = quartiles("own", "group", "language")
     levels = lookup(own, quartiles("of_language", "language"), ["language", "signal"])
     levels = lookup(levels, quartiles("overall"), "signal", at_most=len(SIGNALS) + 1)
-    enough = [F.when(F.col(level)["n"] >= min_documents, F.col(level)) for level in ("own", "of_language")]
-    entry = F.struct("signal", F.coalesce(*enough, "overall"))
+    levels = levels.withColumn("prior", _blended(F.col("of_language"), F.col("overall"), prior_documents))
+    entry = F.struct("signal", _blended(F.col("own"), F.col("prior"), prior_documents))
     return levels.groupBy("group").agg(F.map_from_entries(F.collect_list(entry)).alias("norms"))
 
 
@@ -165,18 +175,19 @@ def _is_outlier(name: str, signal: Signal, fence: float) -> Column:
     return too_high | (signal.value() < norm["low"] - margin) if signal.two_sided else too_high
 
 
-def judge_quality(docs: DataFrame, fence: float = 4.0, min_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, fence: float = 4.0, prior_documents: float = 40) -> DataFrame:
     """One row per document of ``doc_id, text, lang, source``: its counts, ``base_failed``, ``kept`` and ``outliers``.
 
     ``outliers`` names the signals that lie more than ``fence`` quartile ranges outside the quartiles of the document's
     group, joined by commas. The range is widened by what chance does to a text of that length. A document is kept if
-    it passes the base rules and has no outliers.
+    it passes the base rules and has no outliers. The quartiles of a few documents say little, so a group of far fewer
+    than ``prior_documents`` leans on its language, and one of far more stands alone.
 
     A null language or source is one like any other. A null or empty text has zero counts and fails the base rules.
-    Ids are made unique by ``one_per_id``, and no documents give no rows.
+    A text of any length counts in full. Ids are made unique by ``one_per_id``, and no documents give no rows.
     """
     measured = step(measure(one_per_id(docs))).rows
-    norms = step(group_norms(step(sketch_signals(measured)).rows, min_documents)).rows
+    norms = step(group_norms(step(sketch_signals(measured)).rows, prior_documents)).rows
     outliers = F.concat_ws(",", *(F.when(_is_outlier(name, signal, fence), name) for name, signal in SIGNALS.items()))
     return lookup(measured, norms, "group", "left").select(
         "doc_id",

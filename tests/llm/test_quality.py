@@ -1,5 +1,6 @@
 """Adaptive quality thresholds on groups that differ, and the sketches behind them."""
 
+import math
 import random
 
 import numpy as np
@@ -39,7 +40,7 @@ def verdicts(spark):
     clean += [(compounds(80), "de", "web") for _ in range(60)]
     clean += [(PROSE.text(80).upper(), "en", "telegrams") for _ in range(60)]
     docs = [*SPECIAL.values(), *(Doc(doc_id, *row) for doc_id, row in enumerate(clean, 100))]
-    rows = judge_quality(awkward_table(spark, docs), min_documents=50).collect()
+    rows = judge_quality(awkward_table(spark, docs)).collect()
     assert len(rows) == len(docs)
     return {row.doc_id: row for row in rows}
 
@@ -75,6 +76,29 @@ def test_fences_stay_within_reach_of_short_texts(spark):
     assert tuples(rejected) == [(0, False, "duplicate_lines"), (1, False, "capitals")]
 
 
+def test_no_group_size_is_a_cliff_and_verdicts_follow_exact_quartiles(spark):
+    prose = Prose(8)
+    sources = {"web": (600, str), "ninety-nine": (99, str.upper), "hundred": (100, str.upper), "few": (30, str)}
+    rows = [(case(prose.text(60)), "en", name) for name, (count, case) in sources.items() for _ in range(count)]
+    rows += [(" ".join(word + "a" * extra for word in prose.words(60)), "en", "few") for extra in range(9)]
+    docs = [Doc(doc_id, *row) for doc_id, row in enumerate(rows)]
+
+    def length(doc):
+        return len(doc.text.replace(" ", "")) / 60
+
+    own, prior = (
+        np.quantile([length(doc) for doc in group], [0.25, 0.5, 0.75], method="inverted_cdf")
+        for group in (docs[-39:], docs)
+    )
+    weight = 1 - math.exp(-((39 / 40) ** 2))
+    doubt = weight * (1 - weight) * abs(own[1] - prior[1])
+    low, _, high = weight * own + (1 - weight) * prior + [-doubt, 0, doubt]
+    fence = high + 4 * (high - low + 1.349 * math.sqrt(60 * high + 1) / 60)
+    expected = [(doc.doc_id,) for doc in docs if length(doc) > fence]
+    assert 2 < len(expected) < 8
+    assert tuples(judge_quality(awkward_table(spark, docs)).where("NOT kept"), "doc_id") == expected
+
+
 def test_base_rules(verdicts):
     assert verdicts[8][1:8] == (14, 17, 2, 1, 12, True, False)
     assert (verdicts[9].n_words, verdicts[9].n_repeat_words, verdicts[9].base_failed) == (50, 10, False)
