@@ -1,9 +1,10 @@
 """Link documents whose word shingles have a high Jaccard similarity, and group them into classes.
 
 Exact copies are first folded into one text. An LSH forest gathers the texts into neighbourhoods, in which real
-shingles are compared. A large neighbourhood is cut into tiles of bounded size, and each pair of tiles is compared in
-a task of its own. A comparison gives back one row per text, never one per link, so a large group of near copies makes
-no flood of pairs.
+shingles are compared. Boilerplate can crowd a neighbourhood with strangers, so the members of crowded ones are
+regrouped by an exact prefix filter. What is still large is cut into tiles of bounded size, and each pair of tiles is
+compared in a task of its own. A comparison gives back one row per text, never one per link, so a large group of near
+copies makes no flood of pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm.batches import map_texts, slices, utf8
 from allotment.llm.corpus import join_few, one_per_id, only, texts_by_id, without_few
 from allotment.llm.lsh_forest import Forest
+from allotment.llm.prefix_filter import prefix_leaders
 from allotment.llm.steps import step
 from allotment.llm.words import SHINGLE_WORDS, HashedWords, shingles
 from allotment.operators.graph import connected_components
@@ -34,6 +36,9 @@ MIN_SIMILARITY = 0.8
 # A tile holds about this many shingles. Each text counts for some more than it has, which bounds a tile's pairs too.
 _TILE_SHINGLES, _SHINGLES_PER_TEXT = 200_000, 300
 
+# A text is shipped once for each tile of its neighbourhood. Beyond this many, the prefix filter is cheaper.
+_CROWDED_TILES = 2
+
 _LINK_COLUMNS = ("doc_id", "links", "root")
 
 
@@ -67,6 +72,46 @@ def _with_copies(digests: DataFrame) -> DataFrame:
     return marked.withColumn("text_id", F.coalesce("text_id", "doc_id")).drop("digest")
 
 
+def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, shingles``: the distinct hashes."""
+
+    def distinct(batch: pa.RecordBatch) -> Columns:
+        words = HashedWords(_padded_words(text, shingle_words) for text in utf8(batch))
+        starts = words.starts(shingle_words)
+        hashes = words.runs(shingle_words)[starts].view(np.int64)
+        by_text = np.split(hashes, np.flatnonzero(np.diff(words.owner[starts])) + 1)
+        return {"doc_id": batch["doc_id"], "shingles": list(map(np.unique, by_text))}
+
+    return map_texts(texts, distinct, "doc_id BIGINT, shingles ARRAY<BIGINT>")
+
+
+def _without_crowds(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The members, with those of crowded neighbourhoods regrouped by the prefix filter.
+
+    Boilerplate makes small neighbourhoods too, so those that mostly consist of such texts count as crowded. The filter
+    finds all links among the texts that it is given, so a neighbourhood stays only if it has some other member.
+    """
+    entries = members.select("doc_id", "size", F.explode("leaders").alias("leader"))
+    tiles = F.least(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES, F.count("*")).alias("tiles")
+    crowds = step(entries.groupBy("leader").agg(tiles).where(F.col("tiles") > _CROWDED_TILES))
+    if not crowds.count:
+        return members
+
+    def members_of(neighbourhoods: DataFrame) -> DataFrame:
+        return step(lookup(entries, neighbourhoods, "leader", "left_semi").select("doc_id").distinct()).rows
+
+    marked = entries.join(members_of(crowds.rows).withColumn("in_crowd", F.lit(True)), "doc_id", "left")
+    shares = marked.groupBy("leader").agg((F.count("in_crowd") / F.count("*")).alias("share"))
+    crowded = members_of(shares.where("share > 0.5"))
+    sets = step(_shingle_sets(join_few(texts, crowded), shingle_words))
+    regrouped = prefix_leaders(sets.rows, threshold)
+    sets.discard()
+    needed = step(entries.join(crowded, "doc_id", "left_anti").select("leader").distinct()).rows
+    placed = lookup(entries, needed, "leader", "left_semi").select("doc_id", "leader").union(regrouped)
+    leaders = placed.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
+    return step(members.drop("leaders").join(leaders, "doc_id")).rows
+
+
 def _places(members: DataFrame) -> DataFrame:
     """``doc_id, leader, tile, meets``: in this neighbourhood the text's tile meets the first so many tiles.
 
@@ -185,7 +230,8 @@ def similarity_classes(
     to.
 
     Words compare exactly. A text shorter than a shingle is one shingle, so it is linked to its copies alone, and all
-    null and empty texts are copies. Ids are made unique by ``one_per_id``, and no documents give no rows.
+    null and empty texts are copies. A text of any length counts in full. Ids are made unique by ``one_per_id``, and no
+    documents give no rows.
 
     Args:
         recall: the chance of finding all of a text's links if they lie right at the threshold. None is ever false.
@@ -196,6 +242,7 @@ def similarity_classes(
     labelled = without_few(sketches.rows.select("doc_id", "labels"), documents.where("doc_id != text_id"))
     members = step(forest.neighbourhoods(labelled).join(documents.drop("text_id"), "doc_id")).rows
     sketches.discard()
+    members = _without_crowds(members, texts, threshold, shingle_words)
 
     links = step(_verify(_tile_pairs(members, texts), threshold, shingle_words)).rows
     return lookup(documents, step(_classes(links)).rows, "text_id", "left").select(
