@@ -1,4 +1,4 @@
-"""Find and redact e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Find and redact e-mail and IP addresses, secrets, and card, phone, social security and account numbers.
 
 Standard forms are always redacted. Other candidates are scored by boosted trees on their format and context, and are
 redacted if their calibrated probability reaches their kind's threshold. The trees run as a SQL expression, so no Python
@@ -7,6 +7,7 @@ touches the corpus.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from allotment.llm.boosted_trees import BoostedTrees, best_threshold, platt_scaling, sigmoid
 from allotment.llm.corpus import texts_by_id
-from allotment.llm.pii_candidates import KINDS, candidates, features
+from allotment.llm.pii_candidates import FURTHER_KINDS, KINDS, candidates, features
 from allotment.llm.pii_examples import made_up_examples
 from allotment.llm.steps import step
 
@@ -39,13 +40,15 @@ class SpanModel:
     def fit(cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, miss_cost: float = 1.0) -> SpanModel:
         """Learn from ``doc_id, text, spans``, where ``spans`` lists the true ``kind, start, end`` of a text.
 
+        A candidate is right only if both its ends are.
+
         Args:
             max_examples: the bound on the candidates that are collected for the fit; they are chosen by a hash.
             miss_cost: how many needless redactions are as bad as one missed span.
         """
 
         def confirms(span: Column) -> Column:
-            return (span["kind"] == F.col("kind")) & (span["start"] < F.col("end")) & (F.col("start") < span["end"])
+            return (span["kind"] == F.col("kind")) & (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
 
         labelled = step(labelled).rows
         proposed = candidates(texts_by_id(labelled)).where(~F.col("strict"))
@@ -62,7 +65,7 @@ class SpanModel:
         rows, labels = rows[held_out], labels[held_out]
         slope, offset = platt_scaling(margins := trees.margins(rows), labels)
         probabilities = sigmoid(slope * margins + offset)
-        of_kind = {kind: rows[:, list(features()).index(f"is_{kind}")] == 1 for kind in KINDS}
+        of_kind = {kind: rows[:, list(features()).index(f"is_{kind}")] == 1 for kind in KINDS + FURTHER_KINDS}
         thresholds = {kind: best_threshold(probabilities[own], labels[own], miss_cost) for kind, own in of_kind.items()}
         return cls(trees, slope, offset, thresholds)
 
@@ -85,13 +88,22 @@ def _outermost(selected: DataFrame) -> DataFrame:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """The text with each stretch of overlapping spans replaced by the kind of its first, such as ``[EMAIL]``."""
+    """The text with each stretch of overlapping spans replaced by the kind of its first, such as ``[EMAIL]``.
+
+    In UTF-8 every cut would walk the text from its start, so the cuts are made in UTF-32.
+    """
+
+    def pieces(wide: Column) -> Column:
+        def up_to(span: Column) -> Column:
+            cut = F.substring(wide, 4 * span["covered"] + 1, 4 * (span["start"] - span["covered"]))
+            gap = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+            return F.when(span["start"] >= span["covered"], F.format_string("%s[%s]", gap, F.upper(span["kind"])))
 
-    def up_to(span: Column) -> Column:
-        gap = F.substring(text, span["covered"] + 1, span["start"] - span["covered"])
-        return F.when(span["start"] >= span["covered"], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+        return F.array_join(F.transform(spans, up_to), "")
 
-    return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.array_max(spans["end"]) + 1))
+    # The array of one element has the text encoded once, and not again for every span.
+    start = F.transform(F.array(F.encode(text, "UTF-32")), pieces)[0]
+    return F.when(spans.isNotNull(), F.concat(start, F.substr(text, F.array_max(spans["end"]) + 1)))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -100,15 +112,16 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     ``spans`` lists ``start, end, kind, strict, probability`` by start, in code points and with the end exclusive. All
     strict spans are there, even if they overlap. Without a ``model``, one is fitted on ``made_up_examples``.
 
-    A null text is empty and has no spans. Ids are made unique by ``one_per_id``, and no documents give no rows.
+    A null text is empty and has no spans. A text of any length is searched in full, in time linear in it and its spans.
+    Ids are made unique by ``one_per_id``, and no documents give no rows.
     """
     model = model or SpanModel.fit(made_up_examples(docs.sparkSession, MAX_EXAMPLES))
     texts = texts_by_id(docs)
     span = F.struct("start", "end", "kind", "strict", "probability", "covered")
     selected = _outermost(model.select(candidates(texts)))
-    found = selected.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    found = selected.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
     return texts.join(found, "doc_id", "left").select(
         "doc_id",
-        F.coalesce(F.transform("spans", lambda span: span.dropFields("covered")), F.array()).alias("spans"),
-        F.coalesce(_redacted(F.col("text"), F.col("spans")), "text").alias("text"),
+        F.coalesce(F.transform("found", lambda span: span.dropFields("covered")), F.array()).alias("spans"),
+        F.coalesce(_redacted(F.col("text"), F.col("found")), "text").alias("text"),
     )

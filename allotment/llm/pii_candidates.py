@@ -1,7 +1,7 @@
 """Spans that may be personal data, with the features that tell whether they are. Everything is built-in SQL.
 
 Strict generators find the standard forms, which need no judging. Loose ones propose whatever might be another form of
-the same four kinds, dates and order numbers included, and their spans overlap freely.
+the same four kinds or one of the further kinds, dates and order numbers included, and their spans overlap freely.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The kinds that have a standard form; then keys and passwords, US social security numbers, and bank account numbers.
 KINDS = ("email", "ip", "card", "phone")
+FURTHER_KINDS = ("secret", "ssn", "iban")
 
 CONTEXT_CHARS = 32
 
@@ -24,6 +26,7 @@ class Generator(NamedTuple):
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
+_NUMBER_END = r"(?![0-9]|[./-][0-9])"
 
 # Look-behinds and possessive quantifiers keep the matching linear, and off the stack, in very long runs.
 GENERATORS = (
@@ -35,7 +38,12 @@ GENERATORS = (
     Generator("ip", rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card", r"(?<![0-9])[0-9]{4}([ ./-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])"),
-    Generator("phone", r"(?<![0-9+])\(?\+?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
+    Generator("phone", rf"(?<![0-9+])\(?\+?[0-9](?:[ ()./-]{{0,2}}[0-9]){{6,14}}{_NUMBER_END}"),
+    # The same, but ending as soon as it can, for a number that another follows.
+    Generator("phone", rf"(?<![0-9+])\(?\+?[0-9](?:[ ()./-]{{0,2}}[0-9]){{9,14}}?{_NUMBER_END}(?= [0-9])"),
+    Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
+    Generator("ssn", rf"(?<![0-9-])[0-9]{{3}}([ -])[0-9]{{2}}\1[0-9]{{4}}{_NUMBER_END}"),
+    Generator("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
 )
 
 # Words that announce each kind in English, French, German and Spanish, and words that announce other numbers.
@@ -44,10 +52,13 @@ _CUES = {
     "ip": "ip|host|server|serveur|servidor|address|adresse|client|login|connect",
     "card": "card|visa|mastercard|amex|credit|debit|pay|carte|(kredit)?karte|tarjeta",
     "phone": "phone|t[eé]l|call|mobil|cell|fax|dial|appel|ruf|handy|llam|móvil",
+    "secret": "token|secret|(api)?key|passw|pwd|bearer|auth|credential|mot de passe|kennwort|contraseña",
+    "ssn": "ssn|social security|tax",
+    "iban": "iban|account|bank|transfer|compte|konto|cuenta",
 }
 _OTHER_CUES = (
     "order|invoice|isbn|serial|version|build|release|ref|ticket|tracking|item|sku|total|price|date|id\\b|"
-    "commande|facture|bestell|rechnung|pedido|factura"
+    "checksum|commit|digest|hash|sha|commande|facture|bestell|rechnung|pedido|factura"
 )
 _UNITS = r"%|€|\$|(usd|eur|km|kg|ms|bytes|people|units|views)\b"
 _COMMON_DOMAINS = "com|org|net|edu|gov|io|info|eu|uk|de|fr|es"
@@ -131,7 +142,7 @@ def features() -> dict[str, Column]:
         return before.rlike(rf"(?iu)(?<!\p{{L}})({cues})")
 
     found = {
-        **{f"is_{kind}": F.col("kind") == kind for kind in KINDS},
+        **{f"is_{kind}": F.col("kind") == kind for kind in KINDS + FURTHER_KINDS},
         "n_digits": F.length(_digits()),
         "n_numbers": count("[0-9]+"),
         "first_number_digits": F.length(F.regexp_extract(span, "[0-9]+", 0)),
@@ -146,11 +157,15 @@ def features() -> dict[str, Column]:
         "has_double_colon": span.contains("::"),
         "has_spelled_dot": span.rlike(r"(?i)\bdot\b"),
         "has_common_domain": span.rlike(rf"(?i)\b({_COMMON_DOMAINS})$"),
+        "has_loose_end": span.rlike(r"(?:[0-9][./-][0-9]++|[0-9]{7}) [0-9 ]+$"),
+        "has_mixed_case": span.rlike("[a-z]") & span.rlike("[A-Z]"),
         "is_date": span.rlike(_DATE),
         "all_octets": _all_octets(),
         "passes_luhn": (F.col("kind") == "card") & (luhn_sum(_digits()) % 10 == 0),
         "has_cue": _by_kind(**{kind: announced_by(cues) for kind, cues in _CUES.items()}),
         "has_other_cue": announced_by(_OTHER_CUES),
+        "follows_number": before.rlike(r"[0-9] \z"),
+        "precedes_number": after.rlike("^ [0-9]"),
         "has_unit": after.rlike(f"(?i)^ ?({_UNITS})"),
         "is_inside_token": before.rlike(r"(\p{L}|_|[0-9][.,-])\z") | after.rlike(r"^(\p{L}|_|[.,-][0-9])"),
     }

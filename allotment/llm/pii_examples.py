@@ -1,7 +1,8 @@
 """Labelled examples for the span classifier, for users who have no annotated texts.
 
 Each is a made-up value in one of the shapes below, set in a short phrase. In a shape, ``#`` is a digit, ``x`` a hex
-digit, ``~`` a letter, and a final ``!`` the Luhn check digit.
+digit, ``~`` a letter, ``*`` a letter of either case or a digit, and a final ``!`` the Luhn check digit. Some values
+have another number right behind them, so that the classifier learns where a span ends.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _EMAIL = "email: |write to |contact |courriel : |Kontakt: |correo "
 _IP = "IP |host |server at |login from |adresse |client "
 _CARD = "card |Visa |credit card number |pay with |carte |Kreditkarte |tarjeta "
 _PHONE = "phone: |call |Tel. |fax |mobile |appelez le |Telefon |llame al "
+_SECRET = 'token = "|api_key: |password=|secret |Authorization: Bearer |Kennwort: '
 _OTHER = "order |invoice no. |serial |ticket #|tracking |ref: |ID |commande |Rechnung |pedido |ISBN |build "
 
 _FAMILIES = (
@@ -68,6 +70,13 @@ _FAMILIES = (
         f"{_PLAIN}|{_PHONE}",
         "0# ## ## ## ##|0#.##.##.##.##|0## #### ####|0###/######|(0##) #######|+## ##/######",
     ),
+    _Family("phone", f"{_PLAIN}|{_PHONE}", "+1 (###) ###-####|+## ## ####-####|+1-###-###-####|+## ### #######"),
+    _Family("secret", _SECRET, f"{'x' * 32}|{'x' * 40}|#{'*' * 23}|~~_#{'*' * 30}|#{'*' * 42}="),
+    _Family(None, f'{_PLAIN}|commit |sha256: |checksum = "', f"{'x' * 40}|~~~/~~~~~/20##/~~~~~~~-~~~~~"),
+    _Family("ssn", f"{_PLAIN}|SSN: |social security number ", "###-##-####"),
+    _Family("ssn", "SSN: |social security number |tax no. ", "### ## ####"),
+    _Family(None, _OTHER, "###-##-####|### ## ####|RX##############"),
+    _Family("iban", f"{_PLAIN}|IBAN |account |Konto ", f"DE## #### #### #### #### ##|FR{'#' * 25}|NL##BANK{'#' * 10}"),
     _Family("phone", _PHONE, "##########|###-####|6## ### ###|0##########|### ### ####|9## ## ## ##"),
     _Family(
         None,
@@ -91,8 +100,14 @@ _FAMILIES = (
     ),
 )
 _ENDINGS = "|.|, and so on| for now| is the one|\n|!| merci"
+_NEIGHBOURS = " 190.12.3.4| 5012 3456 7890 1234| 12 times"
 
-_ALPHABETS = {"#": string.digits, "x": "0123456789abcdef", "~": string.ascii_lowercase}
+_ALPHABETS = {
+    "#": string.digits,
+    "x": "0123456789abcdef",
+    "~": string.ascii_lowercase,
+    "*": string.ascii_letters + string.digits,
+}
 
 
 def _pick(options: Column, *salt: Column | str) -> Column:
@@ -124,6 +139,6 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return checked.select(
         F.col("id").alias("doc_id"),
-        F.concat("phrase", "value", one_of(F.lit(_ENDINGS), "ending")).alias("text"),
+        F.concat("phrase", "value", one_of(F.lit(f"{_ENDINGS}|{_NEIGHBOURS}"), "ending")).alias("text"),
         F.when(F.col("kind").isNotNull(), F.array(span)).alias("spans"),
     )

@@ -18,7 +18,7 @@ from allotment.llm.jaccard_join import similarity_classes
 from allotment.llm.lm_scoring import score_documents
 from allotment.llm.mixing import mix_sources
 from allotment.llm.pii import redact_personal_data
-from allotment.llm.pii_candidates import KINDS
+from allotment.llm.pii_candidates import FURTHER_KINDS, KINDS
 from allotment.llm.quality import judge_quality
 from allotment.llm.quality_classifier import classify_quality
 from allotment.llm.substring_dedup import remove_repeated_passages
@@ -143,8 +143,8 @@ def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 
 
-def _listed(spans: Column) -> Column:
-    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+def _listed(spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in kinds))
     entries = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(entries, ",")
 
@@ -157,6 +157,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(_of_kind(strict, kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(_listed(strict), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
+        _listed(F.col("spans"), FURTHER_KINDS).alias("further_spans"),
     )
 
 
@@ -183,7 +184,8 @@ WITH split AS (
          regexp_extract_all(body, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
   FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)
 ), features AS (
-  SELECT doc_id, crc32(unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)])) % 10000 AS bucket
+  SELECT doc_id,
+         crc32(unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)])) % 10000 AS bucket
   FROM split, range(1, 4) AS sizes(n)
 ), gains AS (
   SELECT bucket, count(doc_id)::DOUBLE AS s, count(*) - s AS t,

@@ -1,6 +1,6 @@
 """Strict spans against plain regular expressions, and the classifier on sentences that it has not seen.
 
-Every address and number here is made up for the test.
+Every address, number and key here is made up for the test.
 """
 
 import random
@@ -43,6 +43,11 @@ REDACTIONS = {
     "Please call 2025550199.": "Please call [PHONE].",
     "Joignable au 01 99 00 12 34 le soir": "Joignable au [PHONE] le soir",
     "+4111 1111 1111 1111@example.com": "+[CARD]",
+    "+1 (826) 555-4081 190.51.100.2": "[PHONE] [IP]",
+    "a@b.c\ufeff+1 (826) 555-4081 3012 3456 7890 1235": "[EMAIL]\ufeff[PHONE] 3012 3456 7890 1235",
+    f'so token = "{"3f9a" * 10}" it is': 'so token = "[SECRET]" it is',
+    "Her SSN is 078-05-1120.": "Her SSN is [SSN].",
+    "Send it to GB82 WEST 1234 5698 7654 32 today": "Send it to [IBAN] today",
 }
 HARMLESS = [
     "It opened on 2021-03-14 at 12:30:45 and closed on 01.02.2023.",
@@ -52,6 +57,7 @@ HARMLESS = [
     "ISBN 978-3-16-148410-0, version 10.2.300.4, from 1998-2004",
     'checksum = "0123456789abcdef01234567890123456789abcd"',
 ]
+MANY_SPANS = "é a@b.c " * 100_000
 
 
 def random_texts() -> list[str]:
@@ -62,7 +68,7 @@ def random_texts() -> list[str]:
 
 @pytest.fixture(scope="module")
 def results(spark):
-    texts = [*REDACTIONS, *HARMLESS, *random_texts(), *ODD_TEXTS]
+    texts = [*REDACTIONS, *HARMLESS, *random_texts(), *ODD_TEXTS, MANY_SPANS]
     rows = redact_personal_data(awkward_table(spark, [Doc(*pair) for pair in enumerate(texts)])).collect()
     return dict(zip(texts, sorted(rows), strict=True))
 
@@ -88,6 +94,10 @@ def test_other_text_is_left_alone(results, text):
     assert (results[text].spans, results[text].text) == ([], text or "")
 
 
+def test_a_text_with_very_many_spans_is_redacted(results):
+    assert results[MANY_SPANS].text == "é [EMAIL] " * 100_000
+
+
 def test_trees_learn_an_interaction_and_run_as_sql(spark):
     rows = np.random.default_rng(0).integers(10, size=(900, 3))
     labels = ((rows[:, 0] > 6) ^ (rows[:, 1] > 2)).astype(int)

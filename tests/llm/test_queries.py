@@ -1,6 +1,8 @@
 """The ready-made queries and the pipeline, on the sample tables with odd rows and on empty tables."""
 
+import hashlib
 import inspect
+import re
 import zlib
 from collections import Counter
 
@@ -15,6 +17,7 @@ from allotment.llm import queries
 from allotment.sources.scratch import stored
 from tests.compare import side_by_side, tuples
 from tests.llm.corpora import CLASHING, ODD_TEXTS
+from tests.llm.test_pii import STRICT
 
 QUERIES = [
     query
@@ -60,7 +63,8 @@ def test_a_query_has_one_row_for_each_input_row(odd_corpus, results, query):
 def test_a_query_matches_its_sql(odd_corpus, results, query):
     with duckdb.connect() as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        database.read_parquet(f"{odd_corpus}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{odd_corpus}/{name}.parquet").create_view(name)
         expected = database.sql(STATEMENTS[query]).to_arrow_table().sort_by("doc_id")
     actual = results[query].result().sort_by("doc_id")
     for name in expected.column_names:
@@ -68,6 +72,22 @@ def test_a_query_matches_its_sql(odd_corpus, results, query):
         assert actual[name].to_pylist() == (pytest.approx(values, rel=1e-9) if name == "base_score" else values)
 
 
+def test_the_digests_of_personal_data_equal_plain_regular_expressions(odd_corpus, results):
+    texts = {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{odd_corpus}/documents.parquet").to_pylist()}
+    for row in results[queries.personal_data_spans].result().to_pylist():
+        spans = []
+        for kind, (pattern, is_valid) in STRICT.items():
+            found = [match for match in re.finditer(pattern, texts[row["doc_id"]]) if is_valid(match[0])]
+            assert row[f"n_{kind}"] == len(found)
+            spans += [f"{kind}:{match.start()}:{match.end()}" for match in found]
+        assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row["spans"].split(","))
+
+
+def test_page_lengths_are_in_code_points(results):
+    assert all(row["n_chars"] == len(row["text"]) for row in results[queries.page_texts].result().to_pylist())
+
+
 def test_empty_tables_give_no_rows(spark, sample_folder, tmp_path, results):
     folder = write_corpus(tmp_path, sample_folder, lambda _, table: table.slice(0, 0))
     for query, outcome in side_by_side(lambda query: query(spark, folder).toArrow(), results).items():
