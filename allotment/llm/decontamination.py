@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from allotment.functions.skew import lookup
 from allotment.functions.tasks import Columns
 from allotment.llm.batches import map_rows, map_texts
-from allotment.llm.corpus import BITMAP_ROWS, bitmap, join_few, one_per_id, only, texts_by_id
+from allotment.llm.corpus import BITMAP_ROWS, bitmap, join_few, one_per_id, texts_by_id, without_few
 from allotment.llm.steps import step
 from allotment.llm.words import SHINGLE_WORDS, HashedWords, shingles
 from allotment.sources.scratch import discard
@@ -155,7 +155,8 @@ def contained_items(
 
     ``benchmark`` is ``item_id, text`` and may have any size; only a Bloom filter of fixed size is broadcast. Case and
     ASCII punctuation do not count. An item shorter than a shingle must occur whole. A text without words matches
-    nothing, and nor does an empty table. The ids of both tables are made unique by ``one_per_id``.
+    nothing, and nor does an empty table. Texts of any length are searched in full. The ids of both tables are made
+    unique by ``one_per_id``.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
@@ -195,6 +196,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    return only(one_per_id(docs), contamination(docs, benchmark, **settings).where(~F.col("contaminated")))
+def hits_per_item(contained: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``item_id, text, n_documents`` for every item of the benchmark, from the result of ``contained_items``."""
+    hits = contained.groupBy("item_id").agg(F.count("*").alias("n_documents"))
+    return texts_by_id(benchmark, "item_id").join(hits, "item_id", "left").fillna({"n_documents": 0})
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, review: Callable[[DataFrame], DataFrame] | None = None, **settings
+) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns.
+
+    An item that is a common phrase is in a great many documents. Before any is dropped, ``review`` is therefore given
+    the ``hits_per_item``, and returns those of its rows that are to count.
+    """
+    contained = step(contained_items(docs, benchmark, **settings)).rows
+    if review:
+        counting = review(step(hits_per_item(contained, benchmark)).rows).select("item_id")
+        contained = lookup(contained, counting, "item_id", "left_semi")
+    packed = one_per_id(docs).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return without_few(packed, step(contained.select("doc_id").distinct()).rows).select("row.*")

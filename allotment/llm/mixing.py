@@ -52,6 +52,13 @@ class Mixture:
         packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(uses, "doc_id")
         return packed.select(F.inline(F.array_repeat("row", "uses")))
 
+    def reading_order(self) -> DataFrame:
+        """``position, doc_id, epoch``: the schedule's order, from 1, of the rows that ``whole_documents`` gives."""
+        first = F.min(F.struct("slot", "offset")).alias("first")
+        uses = self.schedule.groupBy("doc_id", "epoch").agg(first, F.sum("n_words").alias("taken"))
+        whole = step(uses.join(self.documents, "doc_id").where("2 * taken >= size").select("doc_id", "epoch", "first"))
+        return number_rows(whole.rows, ["first"], "position").select("position", "doc_id", "epoch")
+
 
 def _weight(weights: Weights) -> Column:
     if isinstance(weights, Mapping):
@@ -121,8 +128,9 @@ def mix_sources(
 ) -> Mixture:
     """Plan a mix of ``doc_id, text, source`` in which every source meets its target to the word.
 
-    A null source is one like any other. Null and empty texts have size 0 and are never taken. Ids are made unique by
-    ``one_per_id``, and no documents give an empty mix. The plan depends on the rows and the seed alone.
+    A null source is one like any other. Null and empty texts have size 0 and are never taken, and a long text spans as
+    many blocks as it needs. Ids are made unique by ``one_per_id``, and no documents give an empty mix. The plan depends
+    on the rows and the seed alone.
 
     Args:
         weights: by source name, with 0 for sources that are not named. A sequence is instead dealt out, over and over,

@@ -1,7 +1,8 @@
 """From raw documents to token files for training.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
-the stage before it kept. All but the last return rows of ``documents`` with their columns unchanged.
+the stage before it kept. All but the last return rows of ``documents`` with their columns unchanged, whatever those
+are called. Every stage reads texts of any length in full, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from allotment.llm.corpus import words_of
 from allotment.llm.decontamination import drop_contaminated
 from allotment.llm.jaccard_join import drop_near_copies
 from allotment.llm.mixing import mix_sources
@@ -34,18 +37,40 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of exact and near copies. Null and empty texts are one class."""
+    """Keep the lowest id of each class of exact and near copies.
+
+    Null and empty texts are one class. Rows without an id go, and of rows that share one the greatest text counts.
+    """
     return drop_near_copies(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+def decontaminate(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, reports: str | None = None, min_item_words: int = 1
+) -> DataFrame:
+    """Drop the documents that contain an item of ``benchmark`` that has at least ``min_item_words``.
+
+    The hits of all items go to ``benchmark_hits`` in the folder ``reports``. Null and empty texts stay. Rows without an
+    id go, and of rows that share one the greatest text counts.
+    """
+
+    def review(hits: DataFrame) -> DataFrame:
+        if reports:
+            hits.write.parquet(f"{reports}/benchmark_hits")
+        return hits.where(F.size(words_of(F.col("text"))) >= min_item_words)
+
+    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), review)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document, under its own id, as often as the mix uses it: 0 to 3 times, never if it is empty."""
-    return mix_sources(docs, SOURCE_WEIGHTS).whole_documents(docs)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, reports: str | None = None) -> DataFrame:
+    """Repeat each document, under its own id, as often as the mix uses it: 0 to 3 times, never if it is null or empty.
+
+    The order in which to read them goes to ``schedule`` in the folder ``reports``. Rows without an id go, and of rows
+    that share one the greatest text counts.
+    """
+    mixture = mix_sources(docs, SOURCE_WEIGHTS)
+    if reports:
+        mixture.reading_order().write.parquet(f"{reports}/schedule")
+    return mixture.whole_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
@@ -75,19 +100,27 @@ def _require_inputs(spark: SparkSession, sf_dir: str) -> None:
         raise FileNotFoundError(f"no such tokenizer: {tokenizer}")
 
 
-def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, token_path: str | None = None, reports: str | None = None, min_item_words: int = 1
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back as the next stage's input.
 
     The token files go to the new folder ``token_path``, or else to scratch space, where they end with the application.
-    If that folder exists, or a table or the tokenizer is missing, this raises before the first stage starts.
-    A stage's input and working tables are freed as it ends, so scratch space holds one stage at a time.
+    The new folder ``reports`` gets the ``benchmark_hits`` and the mix's ``schedule``. If either folder exists, or a
+    table or the tokenizer is missing, this raises before the first stage starts. A stage's input and working tables are
+    freed as it ends, so scratch space holds one stage at a time.
     """
     _require_inputs(spark, sf_dir)
-    if token_path:
-        _require_new(spark, token_path)
+    for folder in filter(None, (token_path, reports)):
+        _require_new(spark, folder)
+    options = {
+        decontaminate: {"reports": reports, "min_item_words": min_item_words},
+        mix: {"reports": reports},
+        encode: {"path": token_path},
+    }
     docs, spent = read(spark, sf_dir), []
     for name, stage in STAGES:
-        output = result_of(partial(encode, path=token_path) if stage is encode else stage, spark, docs, sf_dir)
+        output = result_of(partial(stage, **options.get(stage, {})), spark, docs, sf_dir)
         log.info("%s gave %d rows", name, output.count)
         discard(*spent)
         docs, spent = output.rows, [output]
@@ -98,14 +131,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the pipeline from the command line and return the exit status."""
     parser = argparse.ArgumentParser("corpus_pipeline", description="Turn raw documents into token files for training.")
     parser.add_argument("folder", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder, which gets the token files in tokens/ and their index in index/")
+    parser.add_argument("output", help="a new folder for tokens/, their index/, the schedule/ and benchmark_hits/")
+    parser.add_argument("--min-item-words", type=int, default=1, help="shorter benchmark items drop no document")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        _require_new(spark, args.output)
-        run(spark, args.folder, f"{args.output}/tokens").write.parquet(f"{args.output}/index")
+        index = run(spark, args.folder, f"{args.output}/tokens", args.output, args.min_item_words)
+        index.write.parquet(f"{args.output}/index")
     except (FileNotFoundError, FileExistsError) as error:
         print(f"corpus_pipeline: {error}", file=sys.stderr)
         return 1

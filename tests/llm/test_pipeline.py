@@ -44,6 +44,11 @@ def test_the_command_writes_token_files_and_their_index(spark, sample_folder, tm
     logged = dict(record.args for record in caplog.records if record.name == "corpus_pipeline")
     assert list(logged) == [name for name, _ in corpus_pipeline.STAGES] and logged["token_files"] == len(index)
 
+    positions, ids, _ = zip(*tuples(spark.read.parquet(f"{tmp_path}/out/schedule")))
+    assert positions == tuple(range(1, len(index) + 1)) and list(ids) != sorted(ids) == [row[0] for row in index]
+    hits = tuples(spark.read.parquet(f"{tmp_path}/out/benchmark_hits"), "n_documents")
+    assert len(hits) == spark.read.parquet(f"{sample_folder}/benchmark.parquet").count() and hits[-1] > (0,)
+
 
 def test_only_its_input_is_left_in_scratch_space_when_a_stage_starts(spark, sample_folder, monkeypatch, scratch_tables):
     left = []
