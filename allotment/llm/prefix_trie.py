@@ -183,8 +183,8 @@ def _merge_spines(spines: DataFrame) -> DataFrame:
     """Add up the parts of each node on a spine.
 
     The nodes that a shard has in common with earlier ones form one chain from its top. The shard has taken each of them
-    for a new child, and one member for the one who pays for the turn. And if one of them first branches here, an earlier
-    shard has counted it as a leaf. Running sums up that chain put all three right.
+    for a new child, and one member for the one who pays for the turn. And if one of them first branches here, an
+    earlier shard has counted it as a leaf. Running sums up that chain put all three right.
     """
     key = ["node", "is_stem"]
     branching = F.when(F.col("n_children") > 0, F.col("shard"))
@@ -210,7 +210,8 @@ def _forest(bands: DataFrame, shard_bytes: int) -> DataFrame:
     counted = bands.withColumns({name: F.lit(int(name == "n_convs")) for name in _TOTALS if name not in bands.columns})
     paths = counted.groupBy("path", "start").agg(F.min("conv_id").alias("conv_id"), *_summed())
     ordered = paths.orderBy("path").withColumn("order", F.monotonically_increasing_id())
-    parts = step(map_partitions(ordered, lambda rows: map(_shard_nodes, slices(rows, shard_bytes, "path")), _SHARD_SCHEMA))
+    nodes = map_partitions(ordered, lambda rows: map(_shard_nodes, slices(rows, shard_bytes, "path")), _SHARD_SCHEMA)
+    parts = step(nodes)
     spines = step(_merge_spines(parts.rows.where("shard IS NOT NULL")))
     parents = spines.rows.selectExpr("node AS parent", "conv_id AS smallest").distinct()
     nodes = union_all([parts.rows.where("shard IS NULL"), spines.rows])

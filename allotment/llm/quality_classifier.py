@@ -43,7 +43,7 @@ _ROWS_PER_SUM = 20_000
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """A map under which dot products approach ``1 + exp(-d² / 2 bandwidth²)``, for a distance in deviations of ``d``."""
+    """A map under which dot products approach ``1 + exp(-d² / 2 bandwidth²)`` for points ``d`` deviations apart."""
 
     mean: np.ndarray
     deviation: np.ndarray

@@ -80,4 +80,5 @@ def test_the_draw_leans_to_the_target_and_keeps_all_columns(spark):
 def test_either_table_may_be_empty(spark):
     docs, nothing = numbered(["one two", None, Prose(1).text(25)]), awkward_table(spark, [])
     assert importance_ranks(nothing, awkward_table(spark, docs)).isEmpty()
-    assert tuples(importance_ranks(awkward_table(spark, docs), nothing, 1)) == plain_ranks(docs, [], 100, HashedNgrams())
+    ranks = importance_ranks(awkward_table(spark, docs), nothing, share=1)
+    assert tuples(ranks) == plain_ranks(docs, [], 100, HashedNgrams())

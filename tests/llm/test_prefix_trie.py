@@ -30,7 +30,8 @@ def chat_rows() -> list[tuple]:
     """Conversations over so few different turns that they share long beginnings; a third of them are the same."""
     rng, rows = random.Random(3), []
     for conv_id in rng.sample(range(8_999), 300):
-        texts = ["hi", "yes"] if rng.random() < 1 / 3 else rng.choices(["hi", "yes", ""], [6, 3, 1], k=rng.randint(1, 9))
+        is_common = rng.random() < 1 / 3
+        texts = ["hi", "yes"] if is_common else rng.choices(["hi", "yes", ""], [6, 3, 1], k=rng.randint(1, 9))
         rows += [(conv_id, 3 * n, "user" if n % 2 else "bot", text) for n, text in enumerate(texts)]
     rng.shuffle(rows)
     return rows + ODD_ROWS
