@@ -122,8 +122,8 @@ def _sell_most_tickets(market: DataFrame, max_steps: int) -> tuple[DataFrame, in
 def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS, start: DataFrame | None = None) -> Solution:
     """Choose the most of the stored ``pairs_with_limits`` that keep within all units and caps.
 
-    The ``sales`` are their rows. Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``. The distinct
-    pairs in ``start`` are chosen first wherever there is a choice, so that few of them move; they need not be valid.
+    The ``sales`` are their rows. Raises ``UnprovenMaximum`` rather than search for more than ``max_steps``. Wherever
+    there is a choice, the distinct pairs in ``start`` come first, so that few of them move. They need not be valid.
     """
     sellable = pairs.where("units > 0 AND cap > 0").selectExpr("seq", *PAIR, "units", "bigint(cap) AS room")
     first = []

@@ -1,7 +1,8 @@
 """Unpacking zip archives and compressed files on the executors.
 
 Spark cannot read zip archives, and tells of a damaged compressed file only by failing. Here it delivers the packed
-bytes, from whichever file system they are on, and a task turns them into lines a little at a time. Damage becomes a row.
+bytes, from whichever file system they are on, and a task turns them into lines a little at a time. Damage becomes
+a row, so one pass finds all of it.
 """
 
 from __future__ import annotations

@@ -98,8 +98,8 @@ class StagedLines:
 
     def lines(self) -> DataFrame:
         """``line_no, line_text``, numbered from 1 through all texts."""
-        lines = self._lines_of(self._runs.rows.coalesce(1), (_total_so_far("lines") - F.col("last_line")).alias("shift"))
-        return lines.selectExpr("line + shift AS line_no", "line_text")
+        shift = (_total_so_far("lines") - F.col("last_line")).alias("shift")
+        return self._lines_of(self._runs.rows.coalesce(1), shift).selectExpr("line + shift AS line_no", "line_text")
 
     def summary(self, starts: DataFrame | None = None) -> DataFrame:
         """Each text's stamp, its numbers of ``lines`` and ``requests``, and a ``lines_digest`` that heeds their order.

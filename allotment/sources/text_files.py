@@ -1,9 +1,9 @@
 """UTF-8 text files, read in parallel with every line's position kept.
 
-A path may be a file, a folder or, if nothing has that very name, a pattern. Files count in name order, and lines may end
-in LF, CRLF or CR. Zip archives, and files compressed in a way that Hadoop knows, are unpacked by their extension. A file
-that is named is read whatever it is called. Inside a folder of requests, names that start with ``_`` or ``.`` are
-skipped with a warning, since that is how files are hidden while they are being written.
+A path may be a file, a folder or, if nothing has that very name, a pattern. Files count in name order, and lines may
+end in LF, CRLF or CR. Zip archives, and files compressed in a way that Hadoop knows, are unpacked by their extension.
+A file that is named is read whatever it is called. Inside a folder of requests, names that start with ``_`` or ``.``
+are skipped with a warning, since that is how files are hidden while they are being written.
 """
 
 from __future__ import annotations
@@ -186,7 +186,8 @@ def _scan_past_any_damage(spark: SparkSession, path: str) -> DataFrame:
         read("binaryFile").where(here & (F.octet_length("content") > 0)),
         read("text", wholetext=True).where(~here & is_compressed),
     ]
-    damaged = list_files(spark, path).join(union_all(rows.select("file_path") for rows in whole), "file_path", "left_anti")
+    sound = union_all(rows.select("file_path") for rows in whole)
+    damaged = list_files(spark, path).join(sound, "file_path", "left_anti")
     rest = damaged.selectExpr("file_path", "'' AS member", "file_size AS file_block_start", "'is unreadable' AS fault")
     return union_all([_scan_past_bad_packing(spark, path, ignoreCorruptFiles=True), rest])
 
