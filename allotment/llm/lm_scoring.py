@@ -264,7 +264,8 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     A null or empty text is just the end. With nothing to train on, all bits have even odds and the baseline scores 0.
     Ids are made unique by ``one_per_id``, and no documents give no rows. Scores do not depend on how the rows are
-    partitioned.
+    partitioned. A text of any length is scored in full, by one task. A training document is scored with its own counts,
+    so compare scores only within the held-out documents or within the others.
 
     Args:
         folds: a document is held out if this divides the CRC-32 of its id as text.

@@ -174,6 +174,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     A null text is empty, and a text shorter than a window loses nothing. Ids are made unique by ``one_per_id``, and no
     documents give no rows. Anchors and blocks that many documents share are aggregated first and joined with a salt.
+    A text of any length is parsed in full.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")

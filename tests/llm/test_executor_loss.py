@@ -7,7 +7,7 @@ from allotment.llm.steps import step
 from tests.compare import tuples
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.token_file_index])
+@pytest.mark.parametrize("query", [queries.source_mix, queries.token_file_index, queries.benchmark_like_sample])
 def test_a_loss_changes_nothing(spark, sample_folder, request, query):
     undisturbed = tuples(query(spark, sample_folder))
     request.getfixturevalue("losing_shuffle_output")
