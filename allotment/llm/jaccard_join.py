@@ -39,6 +39,9 @@ _TILE_SHINGLES, _SHINGLES_PER_TEXT = 200_000, 300
 # A text is shipped once for each tile of its neighbourhood. Beyond this many, the prefix filter is cheaper.
 _CROWDED_TILES = 2
 
+# No filter can part true near copies, so it is not tried where members seem linked to this share of the others.
+_LINKED_SHARE = 0.125
+
 _LINK_COLUMNS = ("doc_id", "links", "root")
 
 
@@ -91,9 +94,10 @@ def _without_crowds(members: DataFrame, texts: DataFrame, threshold: float, shin
     Boilerplate makes small neighbourhoods too, so those that mostly consist of such texts count as crowded. The filter
     finds all links among the texts that it is given, so a neighbourhood stays only if it has some other member.
     """
-    entries = members.select("doc_id", "size", F.explode("leaders").alias("leader"))
-    tiles = F.least(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES, F.count("*")).alias("tiles")
-    crowds = step(entries.groupBy("leader").agg(tiles).where(F.col("tiles") > _CROWDED_TILES))
+    entries = members.select("doc_id", "size", "partners", F.explode("leaders").alias("leader"))
+    tiles = F.least(F.sum(F.col("size") + _SHINGLES_PER_TEXT) / _TILE_SHINGLES, F.count("*"))
+    is_crowd = (tiles > _CROWDED_TILES) & (F.avg("partners") < _LINKED_SHARE * F.count("*"))
+    crowds = step(entries.groupBy("leader").agg(is_crowd.alias("is_crowd")).where("is_crowd"))
     if not crowds.count:
         return members
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from allotment.functions.frames import union_all
 from allotment.functions.skew import lookup
 from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm.corpus import join_few
@@ -84,21 +85,23 @@ class Forest:
         return (symbols.T.reshape(-1, self.trees, _DEPTH) << _SYMBOL_BITS * np.arange(_DEPTH)).sum(axis=2)
 
     def neighbourhoods(self, labelled: DataFrame) -> DataFrame:
-        """``doc_id, leaders`` for the stored ``doc_id, labels`` that meet others. Partners have a leader in common.
+        """``doc_id, leaders, partners`` for the stored ``doc_id, labels`` that meet others. Partners share a leader.
 
         A text's partners are estimated by the upper quartile of its nodes' sizes. Boilerplate crowds a node in only a
         few trees, so it does not send a text to shorter prefixes.
         """
         longest = max(depth for depth in range(1, _DEPTH + 1) if self.partners_covered(depth) >= 1)
         met = [_shared_nodes(labelled, longest)]
+        sizes = F.sort_array(F.collect_list("members"), asc=False)
+        estimate = F.zeroifnull(F.get(sizes, self.trees // 4) - 1).alias("partners")
         for depth in range(longest, 1, -1):
-            sizes = F.sort_array(F.collect_list("members"), asc=False)
-            partners = met[-1].rows.groupBy("doc_id").agg((F.get(sizes, self.trees // 4) - 1).alias("partners"))
+            partners = met[-1].rows.groupBy("doc_id").agg(estimate)
             unfinished = step(partners.where(F.col("partners") > self.partners_covered(depth)).select("doc_id"))
             if not unfinished.count:
                 break
             labelled = step(join_few(labelled, unfinished.rows)).rows
             met.append(_shared_nodes(labelled, depth - 1))
-        found = step(Snapshot.union(met).groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))).rows
+        entries = union_all([met[0].rows, *(shorter.rows.drop("members") for shorter in met[1:])])
+        found = step(entries.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"), estimate)).rows
         discard(*met)
         return found
