@@ -197,7 +197,8 @@ def test_a_refused_load_leaves_the_store_as_it_was(inbox, tmp_path):
     assert sorted((tmp_path / "store").rglob("*")) == before
 
 
-def test_progress_is_reported_before_the_load_counts(inbox, monkeypatch):
+def test_progress_is_reported_before_the_load_counts(inbox, monkeypatch, set_conf):
+    set_conf({"spark.sql.files.minPartitionNum": 8})  # by default the number of tasks, and of reports, follows the cores
     monkeypatch.setattr(files, "REPORT_EVERY", 1_000)
     inbox.put("week.tsv.zip", zipped({"week.tsv": LONG_TEXT}))
     heard = []
