@@ -80,6 +80,10 @@ class Snapshot:
         """Free the space early. Nothing may read ``rows`` afterwards."""
         Location(self.rows.sparkSession, self._path).remove()
 
+    def discard_part(self, column: str, value: int) -> None:
+        """Free one folder of a ``partitioned_snapshot``. Only the others may be read afterwards."""
+        Location(self.rows.sparkSession, f"{self._path}/{column}={value:d}").remove()
+
     @staticmethod
     def union(parts: Sequence[Snapshot]) -> DataFrame:
         """All rows of one or more snapshots of the same schema, as a single scan."""
