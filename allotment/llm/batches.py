@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from allotment.functions.tasks import Columns, map_partitions
 
 SLICE_BYTES = 2 << 20
 
+Groups = Iterator[tuple[int, Iterator[dict]]]
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
@@ -44,6 +48,18 @@ def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
     return map_texts(rows, run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, order: Sequence[Column | str], work: Callable[[Groups], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Shuffle by ``key``, and give ``work`` each task's values of it, each with its rows in ``order``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+        parts = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
+        return work(itertools.groupby((row for part in parts for row in part.to_pylist()), itemgetter(key)))
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key, *order), run, schema)
+
+
 def utf8(batch: pa.RecordBatch) -> list[bytes]:
     """The texts of a batch, undecoded."""
     return batch["text"].cast(pa.large_binary()).to_pylist()

@@ -56,7 +56,7 @@ def nibble_code(byte_counts: np.ndarray) -> np.ndarray:
     return code.view(np.uint32).ravel()
 
 
-def bit_odds(seen: np.ndarray, other: np.ndarray | int, leave_one_out: bool) -> np.ndarray:
+def bit_odds(seen: np.ndarray, other: np.ndarray | int, leave_one_out: np.ndarray | bool) -> np.ndarray:
     """As one byte, the log-odds of a bit's value from how often it and the other value were seen."""
     ratio = (np.maximum(seen - leave_one_out, 0) + _PRIOR_COUNT) / (other + _PRIOR_COUNT)
     return np.clip(np.rint(np.log(ratio) * _STEPS_PER_NAT), -127, 127).astype(np.int8)
@@ -85,6 +85,7 @@ class Texts:
         n_bytes: the length of each text in that form.
         starts, lengths: where each text lies among the nibbles of all.
         words: those nibbles, cut after each word.
+        in_text: for each of the words, whether it is part of a text rather than of the gap before one.
     """
 
     def __init__(self, texts: Sequence[bytes], code: np.ndarray):
@@ -102,16 +103,12 @@ class Texts:
 
         ends = np.flatnonzero(self._nibbles >= _ENDS_WORD).astype(np.int32)
         sizes = np.diff(ends, prepend=np.int32(-1))
-        self.words, self._word_ends = from_bytes(self._nibbles, sizes), ends
+        self.words, self.in_text = from_bytes(self._nibbles, sizes), np.ones(len(sizes), bool)
+        self.in_text[np.searchsorted(ends, self.starts)[:, None] - np.arange(1, _LEAD_IN + 1)] = False
         depth = np.arange(len(joined), dtype=np.int32)
         depth -= (ends - sizes + 1).repeat(sizes)
         self.gates = np.minimum(depth, _GATES - 1).astype(np.uint8)
 
-    def words_in(self, chosen: np.ndarray) -> np.ndarray:
-        """For each of ``words``, whether it lies in one of the ``chosen`` texts."""
-        bounds = np.searchsorted(self._word_ends, np.column_stack([self.starts, self.starts + self.lengths]).ravel())
-        return np.column_stack([np.zeros_like(chosen), chosen]).ravel().repeat(np.diff(bounds, prepend=0))
-
     def cells(self) -> Iterator[tuple[slice, int, np.ndarray]]:
         """Run by run and table by table: the run, the table's number, and the cell of each nibble."""
         for start in range(_LEAD_IN, len(self._nibbles), 4 * _RUN):
@@ -192,10 +189,10 @@ class Mixers:
         return np.add.reduceat(np.log2(total_odds.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
 
-def tune(mixer: Mixers, texts: Texts, odds: np.ndarray, chosen: np.ndarray) -> None:
-    """Let one mixer learn from the ``chosen`` texts, a few at a time, lest it end on the longest ones alone."""
-    filled = np.cumsum(texts.lengths[chosen]) // _TUNING_NIBBLES
-    for some in np.split(chosen, np.flatnonzero(np.diff(filled)) + 1):
+def tune(mixer: Mixers, texts: Texts, odds: np.ndarray) -> None:
+    """Let one mixer learn from all texts, a few at a time, lest it end on the longest ones alone."""
+    filled = np.cumsum(texts.lengths) // _TUNING_NIBBLES
+    for some in np.split(np.arange(len(filled)), np.flatnonzero(np.diff(filled)) + 1):
         for _, _, places in texts.stretches(some):
             mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
 

@@ -13,7 +13,6 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from allotment.functions.frames import union_all
 from allotment.functions.skew import lookup
 from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm import context_mixing, word_contexts
-from allotment.llm.batches import map_texts, slices, utf8
+from allotment.llm.batches import Groups, map_groups, map_texts, slices, utf8
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
 from allotment.llm.corpus import texts_by_id
-from allotment.llm.steps import step
+from allotment.llm.phrase_exchange import MESSAGE, Route, exchange
+from allotment.llm.steps import rows_of_wave, step, step_in_waves
 from allotment.llm.words import words_and_end
 from allotment.sources.scratch import Snapshot, discard
 
@@ -46,10 +47,13 @@ _TABLE_SHARDS = math.ceil(CELLS / _SHARD_CELLS)
 # There is a block of documents, and a shard of word contexts, for every so many bytes of text.
 BLOCK_BYTES = 3 << 20
 _DOCUMENT_BYTES = 16  # what even an empty document takes up
-_BLOCK = pa.schema({"doc_id": pa.int64(), "counted": pa.bool_(), "text": pa.large_string()})
+_BLOCK = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
 
-# Blocks, questions and answers are all rows of this form. A block's own row sorts before its answers.
-_MESSAGE, _NO_SHARD = "block INT, shard INT, content BINARY", -1
+# A block is stored like an answer from this shard, so that it sorts before its answers.
+_NO_SHARD = -1
+
+# A word is busy if what follows it would fill a shard, and if it is at least one in this many tokens.
+MAX_BUSY_WORDS = 1 << 16
 
 # A task hands in its 32-bit counts before they can overflow.
 _BYTES_PER_TALLY = 1 << 30
@@ -101,14 +105,8 @@ def _tally(code: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
         yield {"shard": used, "counts": [zstandard.compress(shards[shard], 1) for shard in used]}
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
-    """The rows of a task that is sorted by ``key``, key by key."""
-    parts = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
-    return itertools.groupby((row for part in parts for row in part.to_pylist()), itemgetter(key))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard, of_shard in _groups(batches, "shard"):
+def _add_up(shards: Groups) -> Iterator[Columns]:
+    for shard, of_shard in shards:
         counts = np.zeros(_SHARD_CELLS, np.int64)
         for tally in of_shard:
             counts += np.frombuffer(zstandard.decompress(tally["counts"]), np.uint32)
@@ -119,8 +117,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _count_contexts(training: DataFrame, code: np.ndarray) -> Snapshot:
     """``shard, odds, left_out_odds``: the tables of the training texts' short contexts."""
     tallies = map_partitions(training.select("text"), functools.partial(_tally, code), "shard INT, counts BINARY")
-    by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
-    return step(map_partitions(by_shard, _add_up, "shard INT, odds BINARY, left_out_odds BINARY"))
+    return step(map_groups(tallies, "shard", [], _add_up, "shard INT, odds BINARY, left_out_odds BINARY"))
 
 
 def _broadcast_tables(shards: DataFrame, column: str) -> Broadcast:
@@ -134,91 +131,105 @@ def _unpack_tables(shards: dict[int, bytes]) -> np.ndarray:
     return tables
 
 
-def _blocks(texts: DataFrame, block: Column, counted: Column) -> DataFrame:
-    """A row for each block, which holds its documents in an order that depends only on their ids."""
+def _busy_words(vocabulary: Snapshot, code: np.ndarray, shards: int) -> np.ndarray:
+    def keys(batch: pa.RecordBatch) -> Columns:
+        return {"key": word_contexts.word_keys(utf8(batch), code).view(np.int64)}
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for number, docs in _groups(batches, "block"):
-            content = pa.RecordBatch.from_pylist(list(docs), _BLOCK).serialize()
-            yield {"block": [number], "shard": [_NO_SHARD], "content": [zstandard.compress(content)]}
+    busy = vocabulary.rows.where(F.col("n") >= vocabulary.metrics["tokens"] / min(shards, MAX_BUSY_WORDS))
+    found = map_texts(busy.select(F.col("word").alias("text")), keys, "key BIGINT").collect()
+    return np.array([row.key for row in found], np.int64).view(np.uint64)
 
-    dealt = texts.withColumns({"block": block, "counted": counted}).repartition("block")
-    return map_partitions(dealt.sortWithinPartitions("block", F.xxhash64("doc_id")), pack, _MESSAGE)
 
+def _pack_blocks(blocks: Groups) -> Iterator[Columns]:
+    for number, docs in blocks:
+        content = pa.RecordBatch.from_pylist(list(docs), _BLOCK).serialize()
+        yield {"asker": [number], "asked": [_NO_SHARD], "content": [zstandard.compress(content)]}
 
-def _unpack_block(content: bytes) -> pa.RecordBatch:
-    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(content)), _BLOCK)
 
+@dataclass(frozen=True)
+class _Layout:
+    """What a task must know to work on a block. The ``training_blocks`` come first, and hold no held-out document."""
 
-@dataclass
-class _Corpus:
-    """The documents in ``blocks``, with their nibble code and the number of shards of their word contexts."""
-
-    blocks: DataFrame
     code: np.ndarray
-    shards: int
+    busy: np.ndarray
+    route: Route
+    training_blocks: int
+
+    def unpack(self, content: bytes) -> tuple[pa.RecordBatch, Texts, word_contexts.Phrases]:
+        docs = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(content)), _BLOCK)
+        texts = Texts(utf8(docs), self.code)
+        return docs, texts, word_contexts.Phrases(texts, self.busy, self.route.deal(0))
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for block, content in zip(batch["asker"].to_pylist(), batch["content"]):
+                *_, phrases = self.unpack(content.as_py())
+                yield self.route.send(block, 0, phrases.questions(counted=block < self.training_blocks))
+
+
+class _Corpus:
+    """The documents in stored blocks, each with the log-odds of its word contexts."""
+
+    def __init__(self, texts: DataFrame, held_out: Column, vocabulary: Snapshot, code: np.ndarray):
+        sizes = dict(texts.groupBy(held_out).agg(F.sum(F.octet_length("text") + _DOCUMENT_BYTES)).collect())
+        training, others = (sizes.get(fold, 0) // BLOCK_BYTES + 1 for fold in (False, True))
+        route, hashed = Route.for_blocks(training + others), F.xxhash64("doc_id")
+        block = F.when(held_out, training + F.pmod(hashed, F.lit(others))).otherwise(F.pmod(hashed, F.lit(training)))
+        # The order within a block depends only on the ids.
+        packed = map_groups(texts.withColumn("block", block), "block", [hashed], _pack_blocks, MESSAGE)
+        blocks = step_in_waves(packed, F.col("asker") % route.waves)
+        self._layout = _Layout(code, _busy_words(vocabulary, code, route.shards), route, training)
+        self.tables = [blocks, *exchange(map_partitions(blocks.rows, self._layout.ask, MESSAGE), route)]
 
     def read(
         self,
-        packed: Broadcast,
-        leave_one_out: bool,
         work: Callable[[pa.RecordBatch, Texts, np.ndarray], Columns],
         schema: str,
-    ) -> DataFrame:
-        """Apply ``work`` to each block's documents, their texts and their log-odds in all contexts."""
-        code, shards = self.code, self.shards
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for block, (row,) in _groups(batches, "block"):
-                docs = _unpack_block(row["content"])
-                texts = Texts(utf8(docs), code)
-                counted = texts.words_in(docs["counted"].to_numpy(zero_copy_only=False))
-                asked = dict(word_contexts.Phrases(texts, shards).questions(counted))
-                yield {"block": [block] * len(asked), "shard": list(asked), "content": list(asked.values())}
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for shard, rows in _groups(batches, "shard"):
-                blocks, questions = zip(*map(itemgetter("block", "content"), rows))
-                answers = word_contexts.answers(questions, leave_one_out)
-                for start in range(0, len(blocks), 64):
-                    some = blocks[start : start + 64]
-                    yield {"block": some, "shard": [shard] * len(some), "content": [next(answers) for _ in some]}
+        for_training: Broadcast,
+        for_held_out: Broadcast | None = None,
+    ) -> list[Snapshot]:
+        """Apply ``work`` to each block's documents, their texts and their log-odds in all contexts.
+
+        The broadcasts are the tables of the short contexts. Held-out blocks are read only if they have one.
+        """
+        layout = self._layout
 
         def read_block(tables: np.ndarray, content: bytes, *answers: bytes) -> Columns:
-            docs = _unpack_block(content)
-            texts = Texts(utf8(docs), code)
-            return work(docs, texts, texts.look_up(tables, word_contexts.Phrases(texts, shards).odds(answers)))
+            docs, texts, phrases = layout.unpack(content)
+            return work(docs, texts, texts.look_up(tables, phrases.odds(answers)))
+
+        def read(blocks: Groups) -> Iterator[Columns]:
+            for is_training, alike in itertools.groupby(blocks, lambda block: block[0] < layout.training_blocks):
+                tables = _unpack_tables((for_training if is_training else for_held_out).value)
+                for _, rows in alike:
+                    yield read_block(tables, *(row["content"] for row in rows))
+                    pa.default_memory_pool().release_unused()
+                del tables  # before the next are unpacked
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            tables = None
-            for _, rows in _groups(batches, "block"):
-                tables = _unpack_tables(packed.value) if tables is None else tables
-                yield read_block(tables, *(row["content"] for row in rows))
-                pa.default_memory_pool().release_unused()
+        def read_wave(wave: int) -> Snapshot:
+            rows = union_all(rows_of_wave(table, wave) for table in self.tables)
+            chosen = rows if for_held_out else rows.where(F.col("asker") < layout.training_blocks)
+            return step(map_groups(chosen, "asker", ["asked"], read, schema))
 
-        questions = map_partitions(self.blocks, ask, _MESSAGE).repartition("shard").sortWithinPartitions("shard")
-        answered = self.blocks.unionByName(map_partitions(questions, answer, _MESSAGE))
-        return map_partitions(answered.repartition("block").sortWithinPartitions("block", "shard"), read, schema)
+        return [read_wave(wave) for wave in range(layout.route.waves)]
 
 
-def _tuned_mixer(corpus: _Corpus, shards: DataFrame) -> Mixers:
+def _tuned_mixer(corpus: _Corpus, left_out: Broadcast) -> Mixers:
     """The state that every document's mixer starts from: the mean, by training bytes, of one tuned in each block."""
-    mixer, packed = Mixers.untrained(), _broadcast_tables(shards, "left_out_odds")
 
     def tune(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
-        tuned, training = Mixers.untrained(), np.flatnonzero(docs["counted"].to_numpy(zero_copy_only=False))
-        context_mixing.tune(tuned, texts, odds, training)
-        return {"parameters": [np.append(tuned.weights, tuned.gains)], "n_bytes": [texts.n_bytes[training].sum()]}
+        tuned = Mixers.untrained()
+        context_mixing.tune(tuned, texts, odds)
+        return {"parameters": [np.append(tuned.weights, tuned.gains)], "n_bytes": [texts.n_bytes.sum()]}
 
-    fitted = corpus.read(packed, True, tune, "parameters ARRAY<FLOAT>, n_bytes BIGINT").where("n_bytes > 0")
-    values = fitted.select("n_bytes", F.posexplode("parameters").alias("place", "value"))
+    mixer, fitted = Mixers.untrained(), corpus.read(tune, "parameters ARRAY<FLOAT>, n_bytes BIGINT", left_out)
+    values = Snapshot.union(fitted).select("n_bytes", F.posexplode("parameters").alias("place", "value"))
     # Decimals add up to the same in any order.
     mean = F.sum((F.col("value").cast("double") * F.col("n_bytes")).cast("decimal(28, 8)")) / F.sum("n_bytes")
     means = step(values.groupBy("place").agg(mean.cast("float").alias("value")))
     if parameters := [value for _, value in sorted(means.rows.collect())]:
         mixer.weights.flat, mixer.gains.flat = np.split(parameters, [mixer.weights.size])
-    discard(means)
-    packed.destroy()
+    discard(means, *fitted)
     return mixer
 
 
@@ -236,12 +247,13 @@ def _score_common_words(batch: pa.RecordBatch, common: pa.Table) -> Columns:
     }
 
 
-def _read_texts(corpus: _Corpus, shards: DataFrame, mixer: Mixers, vocabulary: Snapshot) -> Snapshot:
+def _read_texts(corpus: _Corpus, shards: DataFrame, vocabulary: Snapshot) -> list[Snapshot]:
     """Read every text with both models, but for the baseline's rare words."""
     is_common = F.col("n") >= vocabulary.metrics["tokens"] / MAX_COMMON_WORDS
     common_words = vocabulary.rows.where(is_common & (F.octet_length("word") <= _MAX_COMMON_WORD_BYTES))
     common = shards.sparkSession.sparkContext.broadcast(common_words.toArrow())
-    packed = _broadcast_tables(shards, "odds")
+    left_out, as_counted = _broadcast_tables(shards, "left_out_odds"), _broadcast_tables(shards, "odds")
+    mixer = _tuned_mixer(corpus, left_out)
 
     def read(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
         bits = context_mixing.code_lengths(mixer, texts, odds)
@@ -249,9 +261,9 @@ def _read_texts(corpus: _Corpus, shards: DataFrame, mixer: Mixers, vocabulary: S
         return {"doc_id": docs["doc_id"], "bits": bits, "n_bytes": texts.n_bytes, **baseline}
 
     schema = "doc_id BIGINT, bits DOUBLE, n_bytes BIGINT, n_tokens BIGINT, log_counts DOUBLE, rare ARRAY<STRING>"
-    scored = step(corpus.read(packed, False, read, schema))
-    common.destroy()
-    packed.destroy()
+    scored = corpus.read(read, schema, left_out, as_counted)
+    for spent in (common, left_out, as_counted):
+        spent.destroy()
     return scored
 
 
@@ -264,8 +276,8 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     A null or empty text is just the end. With nothing to train on, all bits have even odds and the baseline scores 0.
     Ids are made unique by ``one_per_id``, and no documents give no rows. Scores do not depend on how the rows are
-    partitioned. A text of any length is scored in full, by one task. A training document is scored with its own counts,
-    so compare scores only within the held-out documents or within the others.
+    partitioned. A text of any length is scored in full, by one task. Each nibble of a training document is predicted
+    with its own occurrence left out of the counts, so that its score can be compared with that of a held-out one.
 
     Args:
         folds: a document is held out if this divides the CRC-32 of its id as text.
@@ -275,21 +287,19 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     vocabulary = _count_words(training)
     code = _nibble_code(vocabulary.rows)
     shards = _count_contexts(training, code)
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _DOCUMENT_BYTES))).first()[0]
-    n_blocks = size // BLOCK_BYTES + 1
-    blocks = step(_blocks(texts, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)), ~is_held_out(folds)))
-    corpus = _Corpus(blocks.rows, code, n_blocks)
-    mixer = _tuned_mixer(corpus, shards.rows)
-    read = _read_texts(corpus, shards.rows, mixer, vocabulary)
-
-    rare = lookup(read.rows.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")
+    corpus = _Corpus(texts, is_held_out(folds), vocabulary, code)
+    waves = _read_texts(corpus, shards.rows, vocabulary)
+    discard(shards, *corpus.tables)
+
+    read = Snapshot.union(waves)
+    rare = lookup(read.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")
     of_rare = rare.groupBy("doc_id").agg(
         F.count_if(F.col("n").isNull()).alias("n_unknown"),
         F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("rare_log_counts"),
     )
     train_tokens = vocabulary.metrics["tokens"]
     log_total = math.log10(train_tokens + SMOOTHING * (vocabulary.count + 1))
-    scores = read.rows.join(of_rare, "doc_id", "left").select(
+    scores = read.join(of_rare, "doc_id", "left").select(
         "doc_id",
         is_held_out(folds).alias("held_out"),
         "n_tokens",
@@ -300,5 +310,5 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
     result = step(scores).rows
-    discard(vocabulary, shards, blocks, read)
+    discard(vocabulary, *waves)
     return result

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from allotment.sources.scratch import Snapshot, released_afterwards, snapshot
+from allotment.sources.scratch import Snapshot, partitioned_snapshot, released_afterwards, snapshot
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -40,6 +40,16 @@ def step(rows: DataFrame, **metrics: Column) -> Snapshot:
         return snapshot(rows, **metrics)
 
 
+def step_in_waves(rows: DataFrame, wave: Column) -> Snapshot:
+    """A ``step`` with a folder for each ``wave``, so that the next can shuffle one part of it at a time."""
+    with shuffles_freed(rows.sparkSession):
+        return partitioned_snapshot(rows.withColumn("wave", wave), ["wave"], {})
+
+
+def rows_of_wave(table: Snapshot, wave: int) -> DataFrame:
+    return table.rows.where(F.col("wave") == wave).drop("wave")
+
+
 def result_of(job: Callable[..., DataFrame], *args: object) -> Snapshot:
     """Store what ``job(*args)`` returns, and free all the steps that it took on the way, even if it fails."""
     outside = contextvars.copy_context()

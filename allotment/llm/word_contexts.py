@@ -7,7 +7,7 @@ of a whole word. Everything here works on arrays inside a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,93 +19,139 @@ from allotment.llm.batches import from_bytes, to_bytes
 from allotment.llm.context_mixing import Texts, bit_odds
 
 _KEY_BYTES = 8
+_MAX_COUNT = (1 << 32) - 1
 
-# A word on its own is cut after this many nibbles, which are the key of the rest. That spreads the vocabulary.
+# A word on its own or after a busy word is cut after this many nibbles, which go into the key of the rest. So no key
+# gathers the whole vocabulary: the heads under one key are a few thousand at most, and the rests spread over as many.
 _HEAD = 3
 
-# A shard unpacks about this many bytes of questions at a time.
-_CHUNK_BYTES = 4 << 20
+# Gives each key the small number of the question that its phrases go into.
+Deal = Callable[[np.ndarray], np.ndarray]
 
 
 def _keys(strings: pa.Array, seed: int) -> np.ndarray:
-    return np.array([xxh3_64_intdigest(string, seed) for string in strings.to_pylist()], np.uint64)
+    return np.array([xxh3_64_intdigest(string, seed) for string in strings.to_numpy(zero_copy_only=False)], np.uint64)
+
+
+def word_keys(words: Sequence[bytes], code: np.ndarray) -> np.ndarray:
+    """The keys of the phrases that follow these words, or the start of a text."""
+    return np.unique(_keys(Texts([b" ".join([*words, b"."])], code).words[:-1], 0))
+
+
+class _Dealt:
+    """Phrases, each a key and the number of one of the ``spellings``, dealt into questions."""
+
+    def __init__(self, keys: np.ndarray, spellings: pa.Array, spelled: np.ndarray, deal: Deal):
+        numbers = deal(keys)
+        self._order, self._sizes = np.argsort(numbers, kind="stable"), np.bincount(numbers)
+        self._keys, self._spellings, self._spelled = keys, spellings, spelled[self._order]
+
+    def questions(self, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """The number and the content of each question that has phrases."""
+        keys, (nibbles, lengths) = self._keys[self._order], to_bytes(self._spellings.take(self._spelled))
+        starts, offsets = np.cumsum(self._sizes) - self._sizes, np.append(0, np.cumsum(lengths))
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        is_first[starts] = True
+        # Bytes of equal significance stand together, which compresses better.
+        figures = np.column_stack([lengths, counts[self._order]]).astype(np.uint32).view(np.uint8).T.copy()
+        compressor = zstandard.ZstdCompressor(1)
+        for number in np.flatnonzero(self._sizes).tolist():
+            own = slice(starts[number], starts[number] + self._sizes[number])
+            parts = [np.uint32(self._sizes[number]), figures[:, own], is_first[own], keys[own][is_first[own]]]
+            parts.append(nibbles[offsets[own.start] : offsets[own.stop]])
+            yield number, compressor.compress(b"".join(part.tobytes() for part in parts))
+
+    def answered(self, answers: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """From the answers in the order of the questions: log-odds, the last of them empty, and each phrase's place."""
+        content = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, answers)), np.uint8)
+        lengths = np.append(to_bytes(self._spellings)[1][self._spelled], 0)
+        return from_bytes(content, 4 * lengths), _inverse(self._order)
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _distinct(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings in ascending order, and the place of each string among them."""
+    encoded = strings.dictionary_encode()
+    ascending = pc.sort_indices(encoded.dictionary).to_numpy()
+    return encoded.dictionary.take(ascending), _inverse(ascending)[encoded.indices.to_numpy()]
 
 
 class Phrases:
-    """The distinct phrases of some texts, for the word so far and for that with the previous word, shard by shard."""
-
-    def __init__(self, texts: Texts, shards: int):
-        encoded = texts.words.dictionary_encode()
-        ascending = pc.sort_indices(encoded.dictionary).to_numpy()
-        words, word_of = encoded.dictionary.take(ascending), np.argsort(ascending)[encoded.indices.to_numpy()]
-        pairs, self._pair_of = np.unique(np.roll(word_of, 1) * len(words) + word_of, return_inverse=True)
-        previous, self._second = np.divmod(pairs, len(words))
-        heads = pc.binary_slice(words, 0, _HEAD).dictionary_encode()
-        self._head_of = heads.indices.to_numpy()
-
-        parts = [words.take(self._second), pc.binary_replace_slice(words, 0, _HEAD, b""), heads.dictionary]
-        head_keys = _keys(heads.dictionary, 1)
-        keys = np.concatenate([_keys(words, 0)[previous], head_keys[self._head_of], np.zeros_like(head_keys)])
-        shard_of = (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        self._keys, self._nibbles, self._order = keys, pa.concat_arrays(parts), np.argsort(shard_of, kind="stable")
-        self._shard_sizes = np.bincount(shard_of)
-
-    def questions(self, counted: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """For each shard its phrases, with how often they occur at those of the words that are ``counted``."""
-        of_pairs = np.bincount(self._pair_of, counted)
-        of_words = np.bincount(self._second, of_pairs)
-        counts = np.concatenate([of_pairs, of_words, np.bincount(self._head_of, of_words)])
-        for shard, own in enumerate(np.split(self._order, np.cumsum(self._shard_sizes))):
-            if len(own):
-                nibbles, lengths = to_bytes(self._nibbles.take(own))
-                keys = self._keys[own]
-                is_first = np.append(True, keys[1:] != keys[:-1])
-                # Bytes of equal significance stand together, which compresses better.
-                numbers = np.column_stack([lengths, counts[own]]).astype(np.uint32).view(np.uint8).T
-                parts = [np.uint32(len(own)), numbers, is_first, keys[is_first], nibbles]
-                yield shard, zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+    """The distinct phrases of some texts, for the word so far and for that with the previous word.
+
+    Args:
+        busy: the ``word_keys`` of words that too many others follow for one task. They change no result.
+    """
+
+    def __init__(self, texts: Texts, busy: np.ndarray, deal: Deal):
+        words, word_of = _distinct(texts.words)
+        pairs, pair_of = np.unique(np.roll(word_of, 1) * len(words) + word_of, return_inverse=True)
+        # The words on their own come first, as if they followed a further, busy word with the key 0.
+        self._uses, self._in_text = (word_of, pair_of + len(words)), texts.in_text
+        previous = np.append(np.full(len(words), len(words)), pairs // len(words))
+        spelled = np.append(np.arange(len(words)), pairs % len(words))
+        keys_after = np.append(_keys(words, 0), np.uint64(0))
+        self._cut = np.flatnonzero(np.append(np.isin(keys_after[:-1], busy), True)[previous])
+
+        heads, head_of = _distinct(pc.binary_slice(words, 0, _HEAD))
+        own_heads = head_of[spelled[self._cut]]
+        used_heads, self._head_of = np.unique(previous[self._cut] * len(heads) + own_heads, return_inverse=True)
+        keys, self._first_head = keys_after[previous], len(previous)
+        keys[self._cut] += _keys(heads, 1)[own_heads]
+        spelled[self._cut] += len(words)
+        self._dealt = _Dealt(
+            np.append(keys, keys_after[used_heads // len(heads)]),
+            pa.concat_arrays([words, pc.binary_replace_slice(words, 0, _HEAD, b""), heads]),
+            np.append(spelled, 2 * len(words) + used_heads % len(heads)),
+            deal,
+        )
+
+    def questions(self, counted: bool) -> Iterator[tuple[int, bytes]]:
+        """The phrases in numbered questions, with how often they occur if the texts are ``counted``."""
+        counts = np.bincount(np.concatenate(self._uses), np.tile(self._in_text & counted, 2))
+        return self._dealt.questions(np.append(counts, np.bincount(self._head_of, counts[self._cut])))
 
     def odds(self, answers: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """From the answers in the order of their shards, every nibble's log-odds in each of the two contexts."""
-        content = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.uint8)
-        answered = from_bytes(content, 4 * to_bytes(self._nibbles)[1][self._order])
-        places = np.empty_like(self._order)
-        places[self._order] = np.arange(len(places))
-        pairs, tails, heads = np.split(places, np.cumsum([len(self._second), len(self._head_of)]))
-        words = np.column_stack([heads[self._head_of], tails])
-        for wanted in (words[self._second[self._pair_of]].ravel(), pairs[self._pair_of]):
-            yield to_bytes(answered.take(wanted))[0].view(np.uint32)
-
-
-def _unpack(question: bytes) -> pa.Table:
-    content = np.frombuffer(zstandard.decompress(question), np.uint8)
-    size = int(content[:4].view(np.uint32)[0])
-    numbers, is_first, rest = np.split(content[4:], [8 * size, 9 * size])
-    lengths, counts = numbers.reshape(8, size).T.copy().view(np.uint32).T
-    keys, nibbles = np.split(rest, [_KEY_BYTES * np.count_nonzero(is_first)])
-    keys = keys.view(np.uint64)[np.cumsum(is_first, dtype=np.int64) - 1]
-    parts = from_bytes(keys, np.full(size, _KEY_BYTES)), from_bytes(nibbles, lengths)
-    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
-    return pa.table({"phrase": phrases, "n": counts.astype(np.int64)})
-
-
-def _phrase_odds(phrases: pa.Array, counts: np.ndarray, leave_one_out: bool) -> pa.Array:
-    """The log-odds of every nibble of distinct phrases. They must be sorted, so that a context's phrases adjoin."""
+        """From the answers in the order of the questions, every nibble's log-odds in each of the two contexts."""
+        answered, places = self._dealt.answered(answers)
+        parts = np.column_stack([np.full(self._first_head, len(places)), places[: self._first_head]])
+        parts[self._cut, 0] = places[self._first_head + self._head_of]
+        for uses in self._uses:
+            yield to_bytes(answered.take(parts.take(uses, axis=0).ravel()))[0].view(np.uint32)
+
+
+def _unpack(question: bytes) -> tuple[np.ndarray, ...]:
+    content, size = np.frombuffer(question, np.uint8, offset=4), int(np.frombuffer(question, np.uint32, 1)[0])
+    is_first, rest = content[8 * size : 9 * size], content[9 * size :]
+    key_bytes = _KEY_BYTES * np.count_nonzero(is_first)
+    return content[: 8 * size].reshape(8, size), is_first, rest[:key_bytes], rest[key_bytes:]
+
+
+def _phrase_odds(keys: np.ndarray, spellings: pa.Array, counts: np.ndarray) -> pa.Array:
+    """The log-odds of every nibble of distinct phrases, and then those of all again with one occurrence left out.
+
+    The phrases must be sorted, so that those of a context adjoin.
+    """
+    left_out = np.array([[False], [True]])
 
     def unrivalled(seen: np.ndarray) -> np.ndarray:
-        return bit_odds(seen, 0, leave_one_out).view(np.uint8) * np.uint32(0x01010101)
+        return bit_odds(seen, 0, left_out).view(np.uint8) * np.uint32(0x01010101)
 
     def rivalled(cells: np.ndarray, seen: np.ndarray) -> np.ndarray:
         totals, bits = np.bincount(cells, seen, (cells[-1] | 15) + 1), []
         for _ in range(4):
-            bits.append(bit_odds(totals[cells], totals[cells ^ 1], leave_one_out))
+            bits.append(bit_odds(totals[cells], totals[cells ^ 1], left_out))
             totals, cells = totals[::2] + totals[1::2], cells >> 1
-        return np.column_stack(bits[::-1]).view(np.uint32).ravel()
+        return np.stack(bits[::-1], axis=2).view(np.uint32)[:, :, 0]
 
-    keys = to_bytes(pc.binary_slice(phrases, 0, _KEY_BYTES))[0].view(np.uint64)
-    nibbles, lengths = to_bytes(pc.binary_replace_slice(phrases, 0, _KEY_BYTES, b""))
+    nibbles, lengths = to_bytes(spellings)
     # This holds from where a phrase has parted from all others. The loop follows it up to there.
-    odds = unrivalled(counts).repeat(lengths)
+    odds = unrivalled(counts).repeat(lengths, axis=1)
     places, opens_context = np.cumsum(lengths) - lengths, np.append(True, keys[1:] != keys[:-1])
     shared = ~(opens_context & np.append(opens_context[1:], True))
     while len(places := places[shared]):
@@ -116,28 +162,57 @@ def _phrase_odds(phrases: pa.Array, counts: np.ndarray, leave_one_out: bool) ->
         of_cells = unrivalled(seen)
         if len(rivals := np.flatnonzero(~(leads & np.append(leads[1:], True)))):
             cells = 16 * (np.cumsum(leads[rivals]) - 1) + (values[firsts[rivals]] & 15)
-            of_cells[rivals] = rivalled(cells, seen[rivals])
-        odds[places] = of_cells.repeat(sizes)
+            of_cells[0, rivals], of_cells[1, rivals] = rivalled(cells, seen[rivals])
+        odds[0, places], odds[1, places] = of_cells.repeat(sizes, axis=1)
         places, opens_context, shared = places + 1, opens_cell, (sizes > 1).repeat(sizes)
-    return from_bytes(odds, 4 * lengths)
-
-
-def answers(questions: Sequence[bytes], leave_one_out: bool) -> Iterator[bytes]:
-    """Add up the counts in all questions to one shard, and answer each with the log-odds of its phrases."""
-    filled = np.cumsum([len(question) for question in questions]) // _CHUNK_BYTES
-    chunks = np.split(np.arange(len(questions)), np.flatnonzero(np.diff(filled)) + 1)
-    totals = _unpack(questions[0]).slice(0, 0)
-    for chunk in chunks:
-        totals = pa.concat_tables([totals, *(_unpack(questions[number]) for number in chunk)])
-        encoded = totals["phrase"].combine_chunks().dictionary_encode()
-        counts = np.bincount(encoded.indices.to_numpy(), totals["n"].to_numpy()).astype(np.int64)
-        totals = pa.table({"phrase": encoded.dictionary, "n": counts})
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    odds = _phrase_odds(encoded.dictionary.take(order), counts[order], leave_one_out)
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    for chunk in chunks:
-        asked = pa.concat_tables([_unpack(questions[number]) for number in chunk])["phrase"]
-        found = encoded.indices if len(chunks) == 1 else pc.index_in(asked, encoded.dictionary)
-        for own in np.split(ranks[found.to_numpy()], np.cumsum([len(part) for part in asked.chunks])[:-1]):
-            yield zstandard.compress(to_bytes(odds.take(own))[0], 1)
+    return from_bytes(odds.ravel(), np.tile(4 * lengths, 2))
+
+
+class Pool:
+    """The distinct phrases of several questions, with their counts added up.
+
+    A phrase that its asker has counted is answered with one occurrence left out, and any other as it was counted.
+    """
+
+    def __init__(self, questions: Sequence[bytes]):
+        parts = list(zip(*map(_unpack, map(zstandard.ZstdDecompressor().decompress, questions))))
+        figures, is_first, keys, nibbles = (np.concatenate(part, axis=-1) for part in parts)
+        lengths, counts = figures.T.copy().view(np.uint32).T
+        keys = keys.view(np.uint64)[np.cumsum(is_first, dtype=np.int64) - 1]
+        halves = from_bytes(keys, np.full(len(keys), _KEY_BYTES)), from_bytes(nibbles, lengths)
+        phrases, phrase_of = _distinct(pc.binary_join_element_wise(*halves, pa.scalar(b"", pa.large_binary())))
+        self._keys = to_bytes(pc.binary_slice(phrases, 0, _KEY_BYTES))[0].view(np.uint64)
+        self._spellings = pc.binary_replace_slice(phrases, 0, _KEY_BYTES, b"")
+        self._counts = np.bincount(phrase_of, counts).astype(np.int64)
+        self._wanted = phrase_of + len(phrases) * (counts > 0)
+        self._ends = np.cumsum([len(of_question) for of_question in parts[1]])
+
+    def answers(self) -> list[bytes]:
+        """The answer to each question, given that no other pool has phrases with these keys."""
+        return self._split(_phrase_odds(self._keys, self._spellings, self._counts).take(self._wanted))
+
+    def pass_on(self, deal: Deal) -> Iterator[tuple[int, bytes]]:
+        """Numbered questions that ask for all phrases of the pool."""
+        dealt, counts, _ = self._onward(deal)
+        return dealt.questions(counts)
+
+    def pass_back(self, deal: Deal, answers: Sequence[bytes]) -> list[bytes]:
+        """The answer to each question, from the answers to those that were passed on."""
+        dealt, _, asked_as = self._onward(deal)
+        answered, places = dealt.answered(answers)
+        return self._split(answered.take(places[asked_as]))
+
+    def _onward(self, deal: Deal) -> tuple[_Dealt, np.ndarray, np.ndarray]:
+        wanted, asked_as = np.unique(self._wanted, return_inverse=True)
+        is_counted, phrases = np.divmod(wanted, len(self._keys))
+        # A phrase whose count is too high for a question stands in it several times.
+        further, rests = np.divmod(self._counts[phrases] * is_counted, _MAX_COUNT)
+        lasts, phrases = np.cumsum(further + 1) - 1, phrases.repeat(further + 1)
+        counts = np.full(len(phrases), _MAX_COUNT)
+        counts[lasts] = rests
+        return _Dealt(self._keys[phrases], self._spellings, phrases, deal), counts, (lasts - further)[asked_as]
+
+    def _split(self, odds: pa.Array) -> list[bytes]:
+        content, lengths = to_bytes(odds)
+        cuts = np.cumsum(lengths)[self._ends[:-1] - 1]
+        return list(map(zstandard.ZstdCompressor(1).compress, np.split(content, cuts)))

@@ -7,10 +7,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from allotment.llm import context_mixing, lm_scoring, word_contexts
+from allotment.llm import context_mixing, lm_scoring, phrase_exchange, word_contexts
 from allotment.llm.context_mixing import CELLS, Mixers, Texts
+from allotment.llm.phrase_exchange import Route
+from allotment.llm.word_contexts import Phrases, Pool, word_keys
 from tests.llm.corpora import ODD_TEXTS, Doc, Prose, awkward_table, words
 
 HELD_OUT = [n for n in range(1_000, 1_200) if zlib.crc32(str(n).encode()) % 10 == 0]
@@ -52,6 +55,34 @@ def test_held_out_prose_is_cheap_and_its_shuffled_letters_are_not(scores):
     assert all(-math.inf < row.score < 0 for row in scores.values())
 
 
+def test_training_and_held_out_documents_cost_about_the_same(scores):
+    costs = [[scores[n].bits_per_byte for n in range(300) if scores[n].held_out == fold] for fold in (False, True)]
+    assert np.median(costs[0]) == pytest.approx(np.median(costs[1]), rel=0.03)
+
+
+def test_relays_change_no_score_and_leave_no_tables(spark, corpus, monkeypatch, scratch_tables):
+    def scored():
+        return dict(lm_scoring.score_documents(table).select("doc_id", "score").collect())
+
+    table = awkward_table(spark, corpus[:40], repeats=False)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 10_000)
+    direct = scored()
+    monkeypatch.setattr(phrase_exchange, "MAX_FAN", 2)
+    assert scored() == direct
+    assert scratch_tables() == 2  # the two results
+
+
+@pytest.mark.parametrize("blocks", [2, 273, 513, 27_300, 50_000_000])
+def test_a_key_reaches_one_shard_from_every_block_through_a_bounded_fan(blocks):
+    route, key = Route.for_blocks(blocks), 0x9E3779B97F4A7C15
+    assert route.fan <= phrase_exchange.MAX_FAN and blocks <= route.shards <= 1.1 * blocks
+    for place in (0, blocks // 3, blocks - 1):
+        for hop in range(route.hops):
+            (digit,) = route.deal(hop)(np.array([key], np.uint64)).tolist()
+            (place,) = route.send(place, hop, [(digit, b"")])["asked"]
+        assert place == key % route.shards
+
+
 def test_the_starting_mixer_learns_from_every_training_document(spark, monkeypatch):
     class Tuned(Exception):
         pass
@@ -77,12 +108,22 @@ TRAINING = Prose(2).text(5_000).encode()
 CODE = context_mixing.nibble_code(np.bincount(list(TRAINING), minlength=256))
 
 
-def odds_after_training(texts, tables, shards=1, leave_one_out=False):
-    trained, phrases = Texts([TRAINING], CODE), word_contexts.Phrases(texts, shards)
-    counted = dict(word_contexts.Phrases(trained, shards).questions(trained.words_in(np.array([True]))))
-    asked = phrases.questions(texts.words_in(np.zeros(len(texts.lengths), bool)))
-    answers = [next(word_contexts.answers([question, counted[shard]], leave_one_out)) for shard, question in asked]
-    return texts.look_up(tables, phrases.odds(answers))
+def answers_to_first(questions, route, hop=1):
+    """The answers to the first of several askers' numbered questions."""
+    for number in questions[0]:
+        pool = Pool([own[number] for own in questions if number in own])
+        if hop == route.hops:
+            yield pool.answers()[0]
+        else:
+            returned = answers_to_first([dict(pool.pass_on(route.deal(hop)))], route, hop + 1)
+            yield pool.pass_back(route.deal(hop), list(returned))[0]
+
+
+def odds_after_training(texts, tables, route=Route(1, 1), busy_words=(), is_training=False):
+    busy = word_keys(busy_words, CODE)
+    phrases, trained = (Phrases(some, busy, route.deal(0)) for some in (texts, Texts([TRAINING], CODE)))
+    questions = [dict(phrases.questions(is_training)), {} if is_training else dict(trained.questions(True))]
+    return texts.look_up(tables, phrases.odds(list(answers_to_first(questions, route))))
 
 
 def trained_tables(leave_one_out=False):
@@ -111,20 +152,67 @@ def plain_contexts(text):
             previous, word = word, ()
 
 
-@pytest.mark.parametrize("shards, leave_one_out, chunk_bytes", [(1, False, 1 << 20), (7, True, 1)])
-def test_no_two_contexts_share_their_counts(monkeypatch, shards, leave_one_out, chunk_bytes):
-    monkeypatch.setattr(word_contexts, "_CHUNK_BYTES", chunk_bytes)
+@pytest.fixture(scope="module")
+def plain_counts():
     counts = defaultdict(lambda: np.zeros(16))
     for contexts, value in plain_contexts(TRAINING):
         for context in contexts:
             counts[context][value] += 1
-    read = [Prose(2).text(500).encode(), b"", Prose(3).text(300).encode(), "a é 東京 a".encode()]
-    texts = Texts(read, CODE)
-    odds = odds_after_training(texts, trained_tables(leave_one_out), shards, leave_one_out).view(np.uint32)
-    for text, start in zip(read, texts.starts):
-        for place, (contexts, value) in enumerate(plain_contexts(text), start):
-            slots = context_mixing.log_odds(np.array([counts[context] for context in contexts]), leave_one_out)
-            assert list(odds[place]) == list(slots[value::16])
+    return counts
+
+
+@pytest.mark.parametrize("is_training", [False, True])
+@pytest.mark.parametrize("route, busy_words", [(Route(1, 1), []), (Route(7, 2), TRAINING.split()[:50])])
+def test_no_two_contexts_share_their_counts(monkeypatch, plain_counts, route, busy_words, is_training):
+    monkeypatch.setattr(word_contexts, "_MAX_COUNT", 5)
+    new = [Prose(2).text(500).encode(), b"", Prose(3).text(300).encode(), "a é 東京 a".encode()]
+    texts = Texts(read := [TRAINING] if is_training else new, CODE)
+    odds = odds_after_training(texts, trained_tables(is_training), route, busy_words, is_training).view(np.uint32)
+    for text, start, length in zip(read, texts.starts, texts.lengths):
+        contexts, values = zip(*plain_contexts(text))
+        counts = np.array([[plain_counts[context] for context in own] for own in contexts])
+        slots = context_mixing.log_odds(counts, is_training).reshape(length, 4, 16)
+        assert np.array_equal(odds[start : start + length], slots[np.arange(length), :, values])
+
+
+def test_what_follows_a_busy_word_is_spread_over_the_shards():
+    def largest_share(busy_words):
+        phrases = Phrases(texts, word_keys(busy_words, CODE), Route(64, 1).deal(0))
+        sizes = [np.frombuffer(zstandard.decompress(asked), np.uint32, 1)[0] for _, asked in phrases.questions(True)]
+        return max(sizes) / sum(sizes)
+
+    # A third of the distinct phrases follow one word.
+    letters = np.random.default_rng(0).choice(np.frombuffer(b"aeilnou", np.uint8), (20_000, 8))
+    texts = Texts([b" the ".join(map(bytes, letters))], CODE)
+    assert largest_share([b"the"]) < 0.05 < 0.3 < largest_share([])
+
+
+def plain_bits(text, counts):
+    """What a text costs an untrained mixer, bit by bit. Learning takes effect at the end of each stretch."""
+    weights, gains = np.full((12, 4), 0.25), np.ones(12)
+    nibbles, bits, offset = list(plain_contexts(text)), 0.0, 0
+    while stretch := nibbles[offset : offset + min(max(offset // 2, 128), 4_096)]:
+        weight_slopes, gain_slopes, uses = np.zeros((12, 4)), np.zeros(12), np.zeros((12, 1))
+        for contexts, value in stretch:
+            uses[gate := min(len(contexts[2][1]), 11)] += 1
+            for width in (8, 4, 2, 1):
+                halves = np.array([counts[context].reshape(-1, width).sum(axis=1) for context in contexts]) + 0.2
+                inputs = np.round(np.log(halves[:, value // width] / halves[:, (value // width) ^ 1]), 1)
+                mixed = weights[gate] @ inputs
+                size = min(int(2 * abs(mixed)), 11)
+                chance = 1 / (1 + math.exp(-gains[size] * mixed))
+                bits -= math.log2(chance)
+                weight_slopes[gate] += (1 - chance) * inputs
+                gain_slopes[size] += (1 - chance) * mixed
+        weights += 0.3 * weight_slopes / (uses + 400)
+        gains += gain_slopes / (len(stretch) + 400)
+        offset += len(stretch)
+    return bits
+
+
+def test_a_text_costs_what_a_plain_bitwise_mixer_says(code_lengths, plain_counts):
+    texts = [Prose(2).text(150).encode(), Prose(3).text(150).encode(), b"", "a é 東京 a".encode()]
+    assert code_lengths(*texts) == pytest.approx([plain_bits(text, plain_counts) for text in texts], rel=1e-4)
 
 
 def test_no_byte_is_spelled_like_the_start_of_another():
