@@ -26,7 +26,7 @@ COMPACT_AFTER = {"merge": 16, "append": 256}
 KEPT_VERSIONS = 3
 
 # Parquet skips pages by their lowest and highest values, so in an ordered table a key costs about this many rows.
-_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 100}
 
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|append|merge)(?:-([\w.-]+))?")
 _MARKER_PREFIX = "_committed-"

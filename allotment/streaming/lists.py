@@ -37,7 +37,7 @@ class PersonView(StreamJob):
         arrived = self.requests.written_as(label)
         persons = TouchedIds(arrived, "person_id")
         history = stored(persons.rows_in(self.requests.read(before=label))).union(arrived)
-        outdated = persons.rows_in(self.view.read(before=label))
+        outdated = stored(persons.rows_in(self.view.read(before=label)))
         self.view.revise(outdated, stored(self.compute(history)), label)
 
     def result(self) -> DataFrame:
