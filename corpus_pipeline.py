@@ -32,7 +32,10 @@ log = logging.getLogger("corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, such as null and empty texts. Of rows that share an id, one counts."""
+    """Drop what the quality rules reject, such as null and empty texts.
+
+    Of rows that share an id, one counts. A text of any length is judged whole, and no documents give no rows.
+    """
     return drop_low_quality(docs)
 
 
@@ -40,6 +43,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of exact and near copies.
 
     Null and empty texts are one class. Rows without an id go, and of rows that share one the greatest text counts.
+    Texts of any length are compared whole, and no documents give no rows.
     """
     return drop_near_copies(docs)
 
@@ -50,7 +54,8 @@ def decontaminate(
     """Drop the documents that contain an item of ``benchmark`` that has at least ``min_item_words``.
 
     The hits of all items go to ``benchmark_hits`` in the folder ``reports``. Null and empty texts stay. Rows without an
-    id go, and of rows that share one the greatest text counts.
+    id go, and of rows that share one the greatest text counts. A text of any length is searched whole, and no documents
+    give no rows.
     """
 
     def review(hits: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, reports: str | None =
     """Repeat each document, under its own id, as often as the mix uses it: 0 to 3 times, never if it is null or empty.
 
     The order in which to read them goes to ``schedule`` in the folder ``reports``. Rows without an id go, and of rows
-    that share one the greatest text counts.
+    that share one the greatest text counts. No text is cut, however long, and no documents give no rows.
     """
     mixture = mix_sources(docs, SOURCE_WEIGHTS)
     if reports:
@@ -74,7 +79,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, reports: str | None =
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Write every row, repeats and null texts too, as token ids; return ``doc_id, start, n_tokens, ids_crc32``."""
+    """Write every row, repeats and null texts too, as token ids; return ``doc_id, start, n_tokens, ids_crc32``.
+
+    A text of any length is encoded whole, and no documents give no rows.
+    """
     return encode_and_verify(docs, path or scratch_path(spark, "tokens"))
 
 
