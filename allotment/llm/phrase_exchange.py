@@ -25,7 +25,10 @@ from allotment.sources.scratch import Snapshot, discard
 MAX_FAN = 512
 
 # Questions and answers are shuffled in up to this many parts, so that only one part is on disk twice.
-WAVES = 4
+WAVES = 10
+
+# A wave has at least this many shards, which keeps a small cluster busy.
+WAVE_SHARDS = 24
 
 # An answer has the ``asker`` and the ``asked`` of its question.
 MESSAGE = "asker INT, asked INT, content BINARY"
@@ -49,7 +52,7 @@ class Route:
 
     @property
     def waves(self) -> int:
-        return min(self.fan, WAVES)
+        return max(min(self.fan, self.shards // WAVE_SHARDS, WAVES), 1)
 
     def deal(self, hop: int) -> Deal:
         return lambda keys: (keys // np.uint64(self.fan**hop) % np.uint64(self.fan)).astype(np.uint16)

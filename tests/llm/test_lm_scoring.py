@@ -60,7 +60,7 @@ def test_training_and_held_out_documents_cost_about_the_same(scores):
     assert np.median(costs[0]) == pytest.approx(np.median(costs[1]), rel=0.03)
 
 
-def test_relays_change_no_score_and_leave_no_tables(spark, corpus, monkeypatch, scratch_tables):
+def test_relays_and_waves_change_no_score_and_leave_no_tables(spark, corpus, monkeypatch, scratch_tables):
     def scored():
         return dict(lm_scoring.score_documents(table).select("doc_id", "score").collect())
 
@@ -68,6 +68,7 @@ def test_relays_change_no_score_and_leave_no_tables(spark, corpus, monkeypatch,
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 10_000)
     direct = scored()
     monkeypatch.setattr(phrase_exchange, "MAX_FAN", 2)
+    monkeypatch.setattr(phrase_exchange, "WAVE_SHARDS", 1)
     assert scored() == direct
     assert scratch_tables() == 2  # the two results
 
