@@ -1,4 +1,4 @@
-"""The operators that depend on ranges and running sums give the same rows when shuffle output is lost midway."""
+"""The operators that relate documents give the same rows when shuffle output is lost midway."""
 
 import pytest
 
@@ -6,8 +6,19 @@ from allotment.llm import queries
 from allotment.llm.steps import step
 from tests.compare import tuples
 
+QUERIES = [
+    queries.language_model_scores,
+    queries.benchmark_contamination,
+    queries.repeated_passages,
+    queries.quality_verdicts,
+    queries.source_mix,
+    queries.token_file_index,
+    queries.near_copy_classes,
+    queries.benchmark_like_sample,
+]
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.token_file_index, queries.benchmark_like_sample])
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_a_loss_changes_nothing(spark, sample_folder, request, query):
     undisturbed = tuples(query(spark, sample_folder))
     request.getfixturevalue("losing_shuffle_output")
