@@ -12,11 +12,16 @@ are odd functions, so the probabilities of a bit's two values still add up to 1.
 
 from __future__ import annotations
 
+import copy
+import functools
+import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from allotment.llm.batches import from_bytes, ranges
 
@@ -39,8 +44,8 @@ _WEIGHT_RATE, _GAIN_RATE, _DAMPING = 0.3, 1.0, 400
 # Work goes in runs of about this many nibbles, whose arrays stay in the processor's cache.
 _RUN = 1 << 12
 
-# Tuning reads texts of about this many nibbles side by side.
-_TUNING_NIBBLES = 1 << 19
+# Log-odds take 16 bytes a nibble, so they are laid out for whole texts of about this many nibbles at a time.
+_PART_NIBBLES = 1 << 19
 
 _END, _LEAD_IN = b"\n", 8
 _ENDS_WORD, _UNUSED = 0x10, 0xFF
@@ -78,14 +83,24 @@ def log_odds(counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
     return odds.reshape(-1).view(np.uint32)
 
 
+class SparseTables:
+    """The tables of the short contexts, holding only the ``slots`` that were counted. All others have even odds."""
+
+    def __init__(self, slots: np.ndarray, odds: np.ndarray):
+        self._odds = np.append(np.zeros(16, np.uint32), odds)
+        self._starts = np.zeros(CELLS // 16, np.uint32)
+        self._starts[slots] = np.arange(16, len(self._odds), 16)
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        return self._odds.take(self._starts.take(cells >> 4) | (cells & 15))
+
+
 class Texts:
     """Texts as the model reads them: A-Z in lower case, words joined by one space, and an end mark.
 
     Attributes:
         n_bytes: the length of each text in that form.
         starts, lengths: where each text lies among the nibbles of all.
-        words: those nibbles, cut after each word.
-        in_text: for each of the words, whether it is part of a text rather than of the gap before one.
     """
 
     def __init__(self, texts: Sequence[bytes], code: np.ndarray):
@@ -101,13 +116,27 @@ class Texts:
         joined = bytes([_ENDS_WORD] * _LEAD_IN).join([b"", *coded])
         self._nibbles = np.frombuffer(joined, np.uint8)
 
-        ends = np.flatnonzero(self._nibbles >= _ENDS_WORD).astype(np.int32)
-        sizes = np.diff(ends, prepend=np.int32(-1))
-        self.words, self.in_text = from_bytes(self._nibbles, sizes), np.ones(len(sizes), bool)
-        self.in_text[np.searchsorted(ends, self.starts)[:, None] - np.arange(1, _LEAD_IN + 1)] = False
-        depth = np.arange(len(joined), dtype=np.int32)
-        depth -= (ends - sizes + 1).repeat(sizes)
-        self.gates = np.minimum(depth, _GATES - 1).astype(np.uint8)
+    @functools.cached_property
+    def _word_ends(self) -> np.ndarray:
+        return np.flatnonzero(self._nibbles >= _ENDS_WORD)
+
+    @property
+    def words(self) -> pa.Array:
+        """The nibbles, cut after each word."""
+        return from_bytes(self._nibbles, np.diff(self._word_ends, prepend=-1))
+
+    @property
+    def in_text(self) -> np.ndarray:
+        """For each of the ``words``, whether it is part of a text rather than of the gap before one."""
+        in_text = np.ones(len(self._word_ends), bool)
+        in_text[np.searchsorted(self._word_ends, self.starts)[:, None] - np.arange(1, _LEAD_IN + 1)] = False
+        return in_text
+
+    def _gates(self) -> np.ndarray:
+        gates, goes_on = np.zeros(len(self._nibbles), np.uint8), self._nibbles[:-1] < _ENDS_WORD
+        for _ in range(_GATES - 1):
+            gates[1:] = (gates[:-1] + 1) * goes_on.view(np.uint8)
+        return gates
 
     def cells(self) -> Iterator[tuple[slice, int, np.ndarray]]:
         """Run by run and table by table: the run, the table's number, and the cell of each nibble."""
@@ -128,8 +157,20 @@ class Texts:
         for run, _, cells in self.cells():
             np.add.at(counts, cells.astype(np.intp), is_text[run])
 
-    def look_up(self, tables: np.ndarray, word_odds: Iterable[np.ndarray]) -> np.ndarray:
-        """A row for each nibble with the log-odds of its bits, context by context."""
+    def look_up(self, tables: SparseTables, word_odds: Callable[[slice], Iterable[np.ndarray]]) -> Iterator[Part]:
+        """The texts a few at a time, with their log-odds. ``word_odds`` gives those of a range of the ``words``."""
+        filled = np.cumsum(self.lengths) // _PART_NIBBLES
+        bounds = np.append(self.starts - _LEAD_IN, len(self._nibbles))
+        word_bounds = np.searchsorted(self._word_ends, bounds)
+        for first, end in itertools.pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(filled)]):
+            part, words = copy.copy(self), slice(word_bounds[first], word_bounds[end])
+            part.n_bytes, part.lengths = self.n_bytes[first:end], self.lengths[first:end]
+            part.starts = self.starts[first:end] - bounds[first]
+            part._nibbles = self._nibbles[bounds[first] : bounds[end]]
+            part._word_ends = self._word_ends[words] - bounds[first]
+            yield Part(part, part._odds(tables, word_odds(words)), part._gates())
+
+    def _odds(self, tables: SparseTables, word_odds: Iterable[np.ndarray]) -> np.ndarray:
         odds = np.empty((len(self._nibbles), _CONTEXTS), np.uint32)
         for number, column in enumerate(word_odds, len(_ORDERS)):
             odds[:, number] = column
@@ -137,13 +178,13 @@ class Texts:
             odds[run, number] = tables.take(cells)
         return odds.view(np.int8)
 
-    def stretches(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The ``chosen`` texts in runs: the numbers of some, how many nibbles come from each, and their places.
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts in runs: the numbers of some, how many nibbles come from each, and their places.
 
         Every text is cut at the same offsets, into stretches that grow as less is left to learn, and its stretches
         come in order. So what is learned from a text does not depend on the texts beside it.
         """
-        offset, open_texts = 0, chosen
+        offset, open_texts = 0, np.arange(len(self.lengths))
         while len(open_texts := open_texts[self.lengths[open_texts] > offset]):
             size = min(max(offset // 2, 128), _RUN)
             for first in range(0, len(open_texts), together := math.ceil(_RUN / size)):
@@ -153,6 +194,19 @@ class Texts:
             offset += size
 
 
+class Part(NamedTuple):
+    """Some texts, and for each nibble the log-odds of its bits, context by context, and its gate."""
+
+    texts: Texts
+    odds: np.ndarray
+    gates: np.ndarray
+
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts' ``stretches``, with log-odds and gates instead of places."""
+        for numbers, lengths, places in self.texts.stretches():
+            yield numbers, lengths, self.odds.take(places, axis=0), self.gates.take(places)
+
+
 @dataclass
 class Mixers:
     """The weights (context, mixer, gate) and the gains (mixer, size) of one or more independent mixers."""
@@ -189,17 +243,21 @@ class Mixers:
         return np.add.reduceat(np.log2(total_odds.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
 
-def tune(mixer: Mixers, texts: Texts, odds: np.ndarray) -> None:
-    """Let one mixer learn from all texts, a few at a time, lest it end on the longest ones alone."""
-    filled = np.cumsum(texts.lengths) // _TUNING_NIBBLES
-    for some in np.split(np.arange(len(filled)), np.flatnonzero(np.diff(filled)) + 1):
-        for _, _, places in texts.stretches(some):
-            mixer.read(np.array([0]), np.array([len(places)]), odds.take(places, axis=0), texts.gates.take(places))
+def tune(mixer: Mixers, parts: Iterable[Part]) -> None:
+    """Let one mixer learn from all texts. It reads them part by part, lest it end on the longest ones alone."""
+    for part in parts:
+        for _, _, odds, gates in part.runs():
+            mixer.read(np.array([0]), np.array([len(gates)]), odds, gates)
 
 
-def code_lengths(mixer: Mixers, texts: Texts, odds: np.ndarray) -> np.ndarray:
+def code_lengths(mixer: Mixers, parts: Iterable[Part]) -> np.ndarray:
     """The bits that each text costs a fresh copy of the mixer."""
-    mixers, bits = mixer.copies(len(texts.lengths)), np.zeros(len(texts.lengths))
-    for numbers, lengths, places in texts.stretches(np.arange(len(bits))):
-        bits[numbers] += mixers.read(numbers, lengths, odds.take(places, axis=0), texts.gates.take(places))
-    return bits
+
+    def of_part(part: Part) -> np.ndarray:
+        bits = np.zeros(len(part.texts.lengths))
+        mixers = mixer.copies(len(bits))
+        for numbers, *run in part.runs():
+            bits[numbers] += mixers.read(numbers, *run)
+        return bits
+
+    return np.concatenate(list(map(of_part, parts)))

@@ -27,7 +27,7 @@ from allotment.functions.skew import lookup
 from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm import context_mixing, word_contexts
 from allotment.llm.batches import Groups, map_groups, map_texts, slices, utf8
-from allotment.llm.context_mixing import CELLS, Mixers, Texts
+from allotment.llm.context_mixing import CELLS, Mixers, Part, SparseTables, Texts
 from allotment.llm.corpus import texts_by_id
 from allotment.llm.phrase_exchange import MESSAGE, Route, exchange
 from allotment.llm.steps import rows_of_wave, step, step_in_waves
@@ -110,25 +110,26 @@ def _add_up(shards: Groups) -> Iterator[Columns]:
         counts = np.zeros(_SHARD_CELLS, np.int64)
         for tally in of_shard:
             counts += np.frombuffer(zstandard.decompress(tally["counts"]), np.uint32)
-        odds = [zstandard.compress(context_mixing.log_odds(counts, left_out), 1) for left_out in (False, True)]
-        yield {"shard": [shard], "odds": odds[:1], "left_out_odds": odds[1:]}
+        by_slot = counts.reshape(-1, 16)
+        used = np.flatnonzero(by_slot.any(axis=1))
+        slots = (used + shard * len(by_slot)).astype(np.uint32).tobytes()
+        odds = [zstandard.compress(context_mixing.log_odds(by_slot[used], left_out), 1) for left_out in (False, True)]
+        yield {"slots": [slots], "odds": odds[:1], "left_out_odds": odds[1:]}
 
 
 def _count_contexts(training: DataFrame, code: np.ndarray) -> Snapshot:
-    """``shard, odds, left_out_odds``: the tables of the training texts' short contexts."""
+    """``slots, odds, left_out_odds``: the short contexts that occur in the training texts, shard by shard."""
     tallies = map_partitions(training.select("text"), functools.partial(_tally, code), "shard INT, counts BINARY")
-    return step(map_groups(tallies, "shard", [], _add_up, "shard INT, odds BINARY, left_out_odds BINARY"))
+    return step(map_groups(tallies, "shard", [], _add_up, "slots BINARY, odds BINARY, left_out_odds BINARY"))
 
 
 def _broadcast_tables(shards: DataFrame, column: str) -> Broadcast:
-    return shards.sparkSession.sparkContext.broadcast(dict(shards.select("shard", column).collect()))
+    return shards.sparkSession.sparkContext.broadcast(list(map(tuple, shards.select("slots", column).collect())))
 
 
-def _unpack_tables(shards: dict[int, bytes]) -> np.ndarray:
-    tables = np.zeros(_TABLE_SHARDS * _SHARD_CELLS, np.uint32)
-    for shard, odds in shards.items():
-        tables.reshape(-1, _SHARD_CELLS)[shard] = np.frombuffer(zstandard.decompress(odds), np.uint32)
-    return tables
+def _unpack_tables(shards: list[tuple[bytes, bytes]]) -> SparseTables:
+    slots, odds = b"".join(slots for slots, _ in shards), b"".join(zstandard.decompress(odds) for _, odds in shards)
+    return SparseTables(np.frombuffer(slots, np.uint32), np.frombuffer(odds, np.uint32))
 
 
 def _busy_words(vocabulary: Snapshot, code: np.ndarray, shards: int) -> np.ndarray:
@@ -183,7 +184,7 @@ class _Corpus:
 
     def read(
         self,
-        work: Callable[[pa.RecordBatch, Texts, np.ndarray], Columns],
+        work: Callable[[pa.RecordBatch, Texts, Iterator[Part]], Columns],
         schema: str,
         for_training: Broadcast,
         for_held_out: Broadcast | None = None,
@@ -194,7 +195,7 @@ class _Corpus:
         """
         layout = self._layout
 
-        def read_block(tables: np.ndarray, content: bytes, *answers: bytes) -> Columns:
+        def read_block(tables: SparseTables, content: bytes, *answers: bytes) -> Columns:
             docs, texts, phrases = layout.unpack(content)
             return work(docs, texts, texts.look_up(tables, phrases.odds(answers)))
 
@@ -217,9 +218,9 @@ class _Corpus:
 def _tuned_mixer(corpus: _Corpus, left_out: Broadcast) -> Mixers:
     """The state that every document's mixer starts from: the mean, by training bytes, of one tuned in each block."""
 
-    def tune(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
+    def tune(docs: pa.RecordBatch, texts: Texts, parts: Iterator[Part]) -> Columns:
         tuned = Mixers.untrained()
-        context_mixing.tune(tuned, texts, odds)
+        context_mixing.tune(tuned, parts)
         return {"parameters": [np.append(tuned.weights, tuned.gains)], "n_bytes": [texts.n_bytes.sum()]}
 
     mixer, fitted = Mixers.untrained(), corpus.read(tune, "parameters ARRAY<FLOAT>, n_bytes BIGINT", left_out)
@@ -255,8 +256,8 @@ def _read_texts(corpus: _Corpus, shards: DataFrame, vocabulary: Snapshot) -> lis
     left_out, as_counted = _broadcast_tables(shards, "left_out_odds"), _broadcast_tables(shards, "odds")
     mixer = _tuned_mixer(corpus, left_out)
 
-    def read(docs: pa.RecordBatch, texts: Texts, odds: np.ndarray) -> Columns:
-        bits = context_mixing.code_lengths(mixer, texts, odds)
+    def read(docs: pa.RecordBatch, texts: Texts, parts: Iterator[Part]) -> Columns:
+        bits = context_mixing.code_lengths(mixer, parts)
         baseline = _score_common_words(docs, common.value)
         return {"doc_id": docs["doc_id"], "bits": bits, "n_bytes": texts.n_bytes, **baseline}
 

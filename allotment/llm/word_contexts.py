@@ -130,13 +130,17 @@ class Phrases:
         counts = np.bincount(np.concatenate(self._uses), np.tile(self._in_text & counted, 2))
         return self._dealt.questions(np.append(counts, np.bincount(self._head_of, counts[self._cut])))
 
-    def odds(self, answers: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """From the answers in the order of the questions, every nibble's log-odds in each of the two contexts."""
+    def odds(self, answers: Sequence[bytes]) -> Callable[[slice], Iterator[np.ndarray]]:
+        """From the answers in the order of the questions: the log-odds, in both contexts, of any range of words."""
         answered, places = self._dealt.answered(answers)
         parts = np.column_stack([np.full(self._first_head, len(places)), places[: self._first_head]])
         parts[self._cut, 0] = places[self._first_head + self._head_of]
-        for uses in self._uses:
-            yield to_bytes(answered.take(parts.take(uses, axis=0).ravel()))[0].view(np.uint32)
+
+        def of_words(words: slice) -> Iterator[np.ndarray]:
+            for uses in self._uses:
+                yield to_bytes(answered.take(parts.take(uses[words], axis=0).ravel()))[0].view(np.uint32)
+
+        return of_words
 
 
 def _unpack(question: bytes) -> tuple[np.ndarray, ...]:

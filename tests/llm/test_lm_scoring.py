@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from allotment.llm import context_mixing, lm_scoring, phrase_exchange, word_contexts
-from allotment.llm.context_mixing import CELLS, Mixers, Texts
+from allotment.llm.context_mixing import CELLS, Mixers, SparseTables, Texts
 from allotment.llm.phrase_exchange import Route
 from allotment.llm.word_contexts import Phrases, Pool, word_keys
 from tests.llm.corpora import ODD_TEXTS, Doc, Prose, awkward_table, words
@@ -130,7 +130,8 @@ def odds_after_training(texts, tables, route=Route(1, 1), busy_words=(), is_trai
 def trained_tables(leave_one_out=False):
     counts = np.zeros(CELLS, np.uint32)
     Texts([TRAINING], CODE).count_into(counts)
-    return np.concatenate([context_mixing.log_odds(part, leave_one_out) for part in np.split(counts, 17)])
+    slots = np.flatnonzero(counts.reshape(-1, 16).any(axis=1))
+    return SparseTables(slots, context_mixing.log_odds(counts.reshape(-1, 16)[slots], leave_one_out))
 
 
 @pytest.fixture(scope="module")
@@ -138,8 +139,7 @@ def code_lengths():
     tables = trained_tables()
 
     def of(*texts):
-        plain = Texts(texts, CODE)
-        return context_mixing.code_lengths(Mixers.untrained(), plain, odds_after_training(plain, tables))
+        return context_mixing.code_lengths(Mixers.untrained(), odds_after_training(Texts(texts, CODE), tables))
 
     return of
 
@@ -166,9 +166,12 @@ def plain_counts():
 @pytest.mark.parametrize("route, busy_words", [(Route(1, 1), []), (Route(7, 2), TRAINING.split()[:50])])
 def test_no_two_contexts_share_their_counts(monkeypatch, plain_counts, route, busy_words, is_training):
     monkeypatch.setattr(word_contexts, "_MAX_COUNT", 5)
+    monkeypatch.setattr(context_mixing, "_PART_NIBBLES", 1_000)
     new = [Prose(2).text(500).encode(), b"", Prose(3).text(300).encode(), "a é 東京 a".encode()]
     texts = Texts(read := [TRAINING] if is_training else new, CODE)
-    odds = odds_after_training(texts, trained_tables(is_training), route, busy_words, is_training).view(np.uint32)
+    parts = list(odds_after_training(texts, trained_tables(is_training), route, busy_words, is_training))
+    assert is_training or len(parts) > 1
+    odds = np.concatenate([part.odds for part in parts]).view(np.uint32)
     for text, start, length in zip(read, texts.starts, texts.lengths):
         contexts, values = zip(*plain_contexts(text))
         counts = np.array([[plain_counts[context] for context in own] for own in contexts])
