@@ -3,7 +3,7 @@
 Spark counts the contexts of ``context_mixing`` over all training documents. For the short contexts each task fills its
 own tables, which are added up and broadcast. The word contexts grow with the corpus and are never in one place: blocks
 of documents send their phrases to shards, which count them and send back log-odds. Every document is then read by its
-own copy of the mixer, which adapts to it. A word unigram model over the whole vocabulary serves as the baseline.
+own copy of the mixer, which adapts to it. The model of ``unigram`` serves as the baseline.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.frames import union_all
-from allotment.functions.skew import lookup
 from allotment.functions.tasks import Columns, map_partitions
 from allotment.llm import context_mixing, word_contexts
 from allotment.llm.batches import Groups, map_groups, map_texts, slices, utf8
@@ -31,23 +30,17 @@ from allotment.llm.context_mixing import CELLS, Mixers, Part, SparseTables, Text
 from allotment.llm.corpus import texts_by_id
 from allotment.llm.phrase_exchange import MESSAGE, Route, exchange
 from allotment.llm.steps import rows_of_wave, step, step_in_waves
-from allotment.llm.words import words_and_end
+from allotment.llm.unigram import count_words, unigram_scores
 from allotment.sources.scratch import Snapshot, discard
 
-# The baseline adds this to the count of every word, and of one unknown word.
-SMOOTHING = 0.1
-
-# Words with at least one in this many tokens are broadcast, so there are never more than this. Others are joined.
-MAX_COMMON_WORDS = 1 << 21
-_MAX_COMMON_WORD_BYTES = 32
-
 _SHARD_CELLS = 1 << 15
 _TABLE_SHARDS = math.ceil(CELLS / _SHARD_CELLS)
 
 # There is a block of documents, and a shard of word contexts, for every so many bytes of text.
 BLOCK_BYTES = 3 << 20
 _DOCUMENT_BYTES = 16  # what even an empty document takes up
-_BLOCK = pa.schema({"doc_id": pa.int64(), "text": pa.large_string()})
+_BLOCK = pa.schema({"doc_id": pa.int64(), "text": pa.large_binary()})
+_BLOCK_COMPRESSION = 5
 
 # A block is stored like an answer from this shard, so that it sorts before its answers.
 _NO_SHARD = -1
@@ -63,21 +56,6 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
-def _tokens(batch: pa.RecordBatch) -> pa.ListArray:
-    return words_and_end(pc.ascii_lower(batch["text"]))
-
-
-def _count_words(training: DataFrame) -> Snapshot:
-    """``word, n`` for the whole vocabulary, in which the empty word is the end of a text."""
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        counts = _tokens(batch).values.value_counts()
-        return {"word": counts.field("values"), "n": counts.field("counts")}
-
-    partial = map_texts(training.select("text"), count, "word STRING, n BIGINT", size=8 << 20)
-    return step(partial.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.zeroifnull(F.sum("n")))
-
-
 def _nibble_code(vocabulary: DataFrame) -> np.ndarray:
     """The code that suits the training texts' bytes, counted from their words."""
 
@@ -143,8 +121,8 @@ def _busy_words(vocabulary: Snapshot, code: np.ndarray, shards: int) -> np.ndarr
 
 def _pack_blocks(blocks: Groups) -> Iterator[Columns]:
     for number, docs in blocks:
-        content = pa.RecordBatch.from_pylist(list(docs), _BLOCK).serialize()
-        yield {"asker": [number], "asked": [_NO_SHARD], "content": [zstandard.compress(content)]}
+        content = pa.RecordBatch.from_pylist([doc | {"text": doc["text"].lower()} for doc in docs], _BLOCK).serialize()
+        yield {"asker": [number], "asked": [_NO_SHARD], "content": [zstandard.compress(content, _BLOCK_COMPRESSION)]}
 
 
 @dataclass(frozen=True)
@@ -177,10 +155,17 @@ class _Corpus:
         route, hashed = Route.for_blocks(training + others), F.xxhash64("doc_id")
         block = F.when(held_out, training + F.pmod(hashed, F.lit(others))).otherwise(F.pmod(hashed, F.lit(training)))
         # The order within a block depends only on the ids.
-        packed = map_groups(texts.withColumn("block", block), "block", [hashed], _pack_blocks, MESSAGE)
-        blocks = step_in_waves(packed, F.col("asker") % route.waves)
+        numbered = texts.select("doc_id", F.col("text").cast("binary"), block.alias("block"))
+        packed = map_groups(numbered, "block", [hashed], _pack_blocks, MESSAGE)
+        self._tables = [step_in_waves(packed, F.col("asker") % route.waves)]
         self._layout = _Layout(code, _busy_words(vocabulary, code, route.shards), route, training)
-        self.tables = [blocks, *exchange(map_partitions(blocks.rows, self._layout.ask, MESSAGE), route)]
+
+    def count_word_contexts(self) -> None:
+        """Fetch the log-odds that ``read`` needs. They are the job's largest table by far."""
+        self._tables += exchange(map_partitions(self._tables[0].rows, self._layout.ask, MESSAGE), self._layout.route)
+
+    def discard(self) -> None:
+        discard(*self._tables)
 
     def read(
         self,
@@ -208,7 +193,7 @@ class _Corpus:
                 del tables  # before the next are unpacked
 
         def read_wave(wave: int) -> Snapshot:
-            rows = union_all(rows_of_wave(table, wave) for table in self.tables)
+            rows = union_all(rows_of_wave(table, wave) for table in self._tables)
             chosen = rows if for_held_out else rows.where(F.col("asker") < layout.training_blocks)
             return step(map_groups(chosen, "asker", ["asked"], read, schema))
 
@@ -234,37 +219,17 @@ def _tuned_mixer(corpus: _Corpus, left_out: Broadcast) -> Mixers:
     return mixer
 
 
-def _score_common_words(batch: pa.RecordBatch, common: pa.Table) -> Columns:
-    """Each text's number of tokens, the sum of the common ones' log counts, and the other words."""
-    tokens = _tokens(batch)
-    bounds = tokens.offsets.to_numpy()
-    rows = pc.index_in(tokens.values, common["word"].cast(pa.string())).fill_null(-1).to_numpy()
-    log_counts = np.append(np.log10(common["n"].to_numpy() + SMOOTHING), 0)
-    rare = np.flatnonzero(rows < 0)
-    return {
-        "n_tokens": np.diff(bounds),
-        "log_counts": np.add.reduceat(log_counts[rows], bounds[:-1]),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), tokens.values.take(rare)),
-    }
-
-
-def _read_texts(corpus: _Corpus, shards: DataFrame, vocabulary: Snapshot) -> list[Snapshot]:
-    """Read every text with both models, but for the baseline's rare words."""
-    is_common = F.col("n") >= vocabulary.metrics["tokens"] / MAX_COMMON_WORDS
-    common_words = vocabulary.rows.where(is_common & (F.octet_length("word") <= _MAX_COMMON_WORD_BYTES))
-    common = shards.sparkSession.sparkContext.broadcast(common_words.toArrow())
+def _read_texts(corpus: _Corpus, shards: DataFrame) -> list[Snapshot]:
+    """``doc_id, bits, n_bytes`` of every text, wave by wave."""
     left_out, as_counted = _broadcast_tables(shards, "left_out_odds"), _broadcast_tables(shards, "odds")
     mixer = _tuned_mixer(corpus, left_out)
 
     def read(docs: pa.RecordBatch, texts: Texts, parts: Iterator[Part]) -> Columns:
-        bits = context_mixing.code_lengths(mixer, parts)
-        baseline = _score_common_words(docs, common.value)
-        return {"doc_id": docs["doc_id"], "bits": bits, "n_bytes": texts.n_bytes, **baseline}
-
-    schema = "doc_id BIGINT, bits DOUBLE, n_bytes BIGINT, n_tokens BIGINT, log_counts DOUBLE, rare ARRAY<STRING>"
-    scored = corpus.read(read, schema, left_out, as_counted)
-    for spent in (common, left_out, as_counted):
-        spent.destroy()
+        return {"doc_id": docs["doc_id"], "bits": context_mixing.code_lengths(mixer, parts), "n_bytes": texts.n_bytes}
+
+    scored = corpus.read(read, "doc_id BIGINT, bits DOUBLE, n_bytes BIGINT", left_out, as_counted)
+    left_out.destroy()
+    as_counted.destroy()
     return scored
 
 
@@ -285,31 +250,23 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     """
     texts = texts_by_id(docs)
     training = texts.where(~is_held_out(folds))
-    vocabulary = _count_words(training)
+    vocabulary = count_words(training)
+    baseline = unigram_scores(texts, vocabulary)
     code = _nibble_code(vocabulary.rows)
     shards = _count_contexts(training, code)
     corpus = _Corpus(texts, is_held_out(folds), vocabulary, code)
-    waves = _read_texts(corpus, shards.rows, vocabulary)
-    discard(shards, *corpus.tables)
-
-    read = Snapshot.union(waves)
-    rare = lookup(read.select("doc_id", F.explode("rare").alias("word")), vocabulary.rows, "word", "left")
-    of_rare = rare.groupBy("doc_id").agg(
-        F.count_if(F.col("n").isNull()).alias("n_unknown"),
-        F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("rare_log_counts"),
-    )
-    train_tokens = vocabulary.metrics["tokens"]
-    log_total = math.log10(train_tokens + SMOOTHING * (vocabulary.count + 1))
-    scores = read.join(of_rare, "doc_id", "left").select(
+    vocabulary.discard()
+    corpus.count_word_contexts()
+    waves = _read_texts(corpus, shards.rows)
+    corpus.discard()
+
+    scores = Snapshot.union(waves).join(baseline.rows, "doc_id").select(
         "doc_id",
         is_held_out(folds).alias("held_out"),
-        "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("n_unknown")).alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        *baseline.rows.drop("doc_id").columns,
         (-math.log10(2) * F.col("bits")).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
     result = step(scores).rows
-    discard(vocabulary, *waves)
+    discard(shards, baseline, *waves)
     return result

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 from xxhash import xxh3_64_intdigest
 
+from allotment.llm.answer_coding import pack_answers, unpack_answers
 from allotment.llm.batches import from_bytes, to_bytes
 from allotment.llm.context_mixing import Texts, bit_odds
 
@@ -38,19 +39,6 @@ def word_keys(words: Sequence[bytes], code: np.ndarray) -> np.ndarray:
     return np.unique(_keys(Texts([b" ".join([*words, b"."])], code).words[:-1], 0))
 
 
-def _pack_odds(odds: np.ndarray, compress: Callable[[np.ndarray], bytes]) -> bytes:
-    """An answer. Where a phrase has no rival its log-odds repeat, so a bitmap says where they change."""
-    changes = np.append(True, odds[1:] != odds[:-1])[: len(odds)]
-    bitmap = compress(np.packbits(np.append(changes, True)))
-    return len(bitmap).to_bytes(4, "little") + bitmap + compress(odds[changes])
-
-
-def _unpack_odds(answer: bytes, decompress: Callable[[bytes], bytes]) -> np.ndarray:
-    cut = 4 + int.from_bytes(answer[:4], "little")
-    bitmap, values = (np.frombuffer(decompress(part), np.uint8) for part in (answer[4:cut], answer[cut:]))
-    return values.repeat(np.diff(np.flatnonzero(np.unpackbits(bitmap).view(bool))))
-
-
 class _Dealt:
     """Phrases, each a key and the number of one of the ``spellings``, dealt into questions."""
 
@@ -76,10 +64,8 @@ class _Dealt:
 
     def answered(self, answers: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
         """From the answers in the order of the questions: log-odds, the last of them empty, and each phrase's place."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        content = np.concatenate([_unpack_odds(answer, decompress) for answer in answers])
-        lengths = np.append(to_bytes(self._spellings)[1][self._spelled], 0)
-        return from_bytes(content, 4 * lengths), _inverse(self._order)
+        lengths = to_bytes(self._spellings)[1][self._spelled]
+        return from_bytes(unpack_answers(answers, lengths), 4 * np.append(lengths, 0)), _inverse(self._order)
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:
@@ -232,8 +218,4 @@ class Pool:
 
     def _split(self, odds: pa.Array) -> list[bytes]:
         content, lengths = to_bytes(odds)
-        cuts = np.cumsum(lengths)[self._ends[:-1] - 1]
-        # Phrases that begin alike share the four bytes of each common nibble.
-        settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=4)
-        compress = zstandard.ZstdCompressor(compression_params=settings).compress
-        return [_pack_odds(own, compress) for own in np.split(content, cuts)]
+        return pack_answers(content.view(np.uint32), lengths // 4, self._ends[:-1])

@@ -10,7 +10,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from allotment.llm import context_mixing, lm_scoring, phrase_exchange, word_contexts
+from allotment.llm import context_mixing, lm_scoring, phrase_exchange, unigram, word_contexts
 from allotment.llm.context_mixing import CELLS, Mixers, SparseTables, Texts
 from allotment.llm.phrase_exchange import Route
 from allotment.llm.word_contexts import Phrases, Pool, word_keys
@@ -31,7 +31,7 @@ def corpus() -> list[Doc]:
 @pytest.fixture(scope="module")
 def scores(spark, corpus):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(lm_scoring, "MAX_COMMON_WORDS", 500)  # so that a small corpus has rare words too
+        patch.setattr(unigram, "MAX_COMMON_WORDS", 500)  # so that a small corpus has rare words too
         return {row.doc_id: row for row in lm_scoring.score_documents(awkward_table(spark, corpus)).collect()}
 
 
