@@ -3,6 +3,9 @@
 Spark cannot read zip archives, and tells of a damaged compressed file only by failing. Here it delivers the packed
 bytes, from whichever file system they are on, and a task turns them into lines a little at a time. Damage becomes
 a row, so one pass finds all of it.
+
+A zip archive that is too large to deliver is read where it lies: one task lists its members, and these are dealt out
+to tasks that each fetch only their own byte ranges.
 """
 
 from __future__ import annotations
@@ -11,22 +14,29 @@ import bz2
 import codecs
 import functools
 import gzip
+import itertools
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allotment.functions.frames import union_all
 from allotment.functions.tasks import Columns, map_partitions
 
-# A task holds a packed file whole, though never what it unpacks to.
+# A task holds a packed file of up to this size whole, though never what it unpacks to.
 MAX_PACKED_BYTES = 1 << 30
 
+# The file systems on which a task can read byte ranges by itself: Hadoop's name for each, and Arrow's.
+_SEEKABLE = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 # Compressed files that are a single text, by the end of their names.
 STREAM_OPENERS = {
     "gz": gzip.open,
@@ -44,6 +54,11 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ru
 _CHUNK_BYTES = 1 << 20
 
 _STAMP = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP"
+_MEMBER = f"{_STAMP}, member STRING, fault STRING"
+_LINE = f"{_MEMBER}, line_text BINARY"
+
+# A member, some of its lines, and why it breaks off there, if it does.
+Run = tuple[str, list[bytes], str | None]
 
 
 def _lines_of(stream: BinaryIO) -> Iterator[list[bytes]]:
@@ -69,7 +84,11 @@ def _text_members(archive: zipfile.ZipFile) -> list[str]:
     return names
 
 
-def unpack(name: str, content: pa.Buffer | bytes) -> Iterator[tuple[str, list[bytes], str | None]]:
+def _fault(error: Exception) -> str:
+    return f"cannot be unpacked: {error}"
+
+
+def unpack(name: str, content: pa.Buffer | bytes) -> Iterator[Run]:
     """Runs of member, lines and fault. Only the last can have a fault, and its one empty line stands for the rest."""
     member, packed = "", pa.BufferReader(content)
     try:
@@ -81,25 +100,77 @@ def unpack(name: str, content: pa.Buffer | bytes) -> Iterator[tuple[str, list[by
                 with archive.open(member) as stream:
                     yield from ((member, lines, None) for lines in _lines_of(stream))
     except _DAMAGE as error:
-        yield member, [b""], f"cannot be unpacked: {error}"
+        yield member, [b""], _fault(error)
+
+
+def _rows(stamp: dict, runs: Iterable[Run]) -> Iterator[Columns]:
+    for member, lines, fault in runs:
+        same = stamp | {"member": member, "fault": pa.scalar(fault, pa.string())}
+        yield {name: pa.repeat(value, len(lines)) for name, value in same.items()} | {"line_text": lines}
 
 
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for row, content in enumerate(batch["content"]):
             stamp = {name: batch[name][row] for name in batch.column_names if name != "content"}
-            for member, lines, fault in unpack(stamp["file_path"].as_py(), content.as_buffer()):
-                same = stamp | {"member": pa.scalar(member), "fault": pa.scalar(fault, pa.string())}
-                yield {name: pa.repeat(value, len(lines)) for name, value in same.items()} | {"line_text": lines}
+            yield from _rows(stamp, unpack(stamp["file_path"].as_py(), content.as_buffer()))
+
+
+def _open_in_place(file_path: str) -> pa.NativeFile:
+    scheme, authority, path, *_ = urlsplit(file_path)
+    # Hadoop leaves some characters unescaped that Arrow does not accept.
+    system, own_path = FileSystem.from_uri(f"{_SEEKABLE[scheme]}://{authority}{quote(unquote(path))}")
+    return system.open_input_file(own_path)
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _list_members(files: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Read just the table of contents of each archive. One without a sound table gets a single row with the fault."""
+    for stamp in _records(files):
+        try:
+            with _open_in_place(stamp["file_path"]) as file, zipfile.ZipFile(file) as archive:
+                members, fault = _text_members(archive), None
+        except _DAMAGE as error:
+            members, fault = [""], _fault(error)
+        same = stamp | {"fault": fault}
+        yield {name: [value] * len(members) for name, value in same.items()} | {"member": members}
+
+
+def _read_members(file_path: str, members: Iterable[str]) -> Iterator[Run]:
+    """Each member ends with its own fault, if any, so the result does not depend on which of them share a task."""
+    with _open_in_place(file_path) as file, zipfile.ZipFile(file) as archive:
+        for member in members:
+            try:
+                with archive.open(member) as stream:
+                    yield from ((member, lines, None) for lines in _lines_of(stream))
+            except _DAMAGE as error:
+                yield member, [b""], _fault(error)
+
+
+def _unpack_members(members: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for file_path, rows in itertools.groupby(_records(members), itemgetter("file_path")):
+        first = next(rows)
+        names = map(itemgetter("member"), itertools.chain([first], rows))
+        yield from _rows(first, [("", [b""], first["fault"])] if first["fault"] else _read_members(file_path, names))
 
 
 def unpacked_lines(files: DataFrame) -> DataFrame:
-    """Each file's stamp with every ``member, line_text, fault`` of its ``content``, in order and in one partition.
+    """Each file's stamp with every ``member, line_text, fault`` in it. A member is in order and in one partition.
 
-    A compressed file is one member with an empty name. A file that is too large to unpack has only a fault.
+    A compressed file is one member with an empty name. Files over ``MAX_PACKED_BYTES`` must be zip archives; their
+    ``content`` is never read. On a file system that only Spark can open, such an archive has just a fault.
     """
     fits = F.col("file_size") <= MAX_PACKED_BYTES
-    lines = map_partitions(files.where(fits), _unpack_files, f"{_STAMP}, member STRING, fault STRING, line_text BINARY")
+    large, is_seekable = files.where(~fits).drop("content"), F.substring_index("file_path", ":", 1).isin(*_SEEKABLE)
+    members = map_partitions(large.where(is_seekable), _list_members, _MEMBER)
+    # The rows are tiny but each is much work, so Spark must not merge their partitions by size.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.repartition(tasks, "file_path", "member").sortWithinPartitions("file_path", "member")
+    delivered = map_partitions(files.where(fits), _unpack_files, _LINE)
+    lines = delivered.union(map_partitions(dealt, _unpack_members, _LINE))
     refusal = {"member": "", "line_text": "", "fault": f"has over {MAX_PACKED_BYTES:,} bytes; split or unpack it"}
-    refused = files.where(~fits).drop("content").withColumns({name: F.lit(text) for name, text in refusal.items()})
+    refused = large.where(~is_seekable).withColumns({name: F.lit(text) for name, text in refusal.items()})
     return union_all([lines.withColumn("line_text", F.col("line_text").cast("string")), refused])

@@ -180,10 +180,12 @@ def _scan_past_any_damage(spark: SparkSession, path: str) -> DataFrame:
 
     here, is_compressed = _is_unpacked_here(list(archives.STREAM_OPENERS)), F.col("file_path").rlike(_COMPRESSED)
     pieces = read("text", lineSep="\n").where(~here & ~is_compressed).groupBy("file_path", "file_size")
+    fits = F.col("file_size") <= archives.MAX_PACKED_BYTES
     # Spark drops a byte-order mark, which has three bytes.
     whole = [
         pieces.agg(F.sum(F.octet_length("value") + 1).alias("read")).where("read + 3 >= file_size"),
-        read("binaryFile").where(here & (F.octet_length("content") > 0)),
+        read("binaryFile").where(here & fits & (F.octet_length("content") > 0)),
+        read("binaryFile").where(here & ~fits),  # read in place, where any damage becomes a fault
         read("text", wholetext=True).where(~here & is_compressed),
     ]
     sound = union_all(rows.select("file_path") for rows in whole)

@@ -110,6 +110,10 @@ def test_a_file_that_is_cut_anywhere_ends_with_a_fault(suffix, share):
     assert fault
 
 
+def test_an_archive_without_members_has_no_lines_and_no_fault():
+    assert not list(archives.unpack("empty.zip", zipped({})))
+
+
 def test_packing_changes_neither_the_lines_nor_their_order(spark, tmp_path):
     texts = {"a b.tsv": b"\xef\xbb\xbfa\tw1\r\rb\tw2", "a!.tsv": LONG_TEXT, "c.tsv": b"c\tw3\r\n", "d.tsv": b"d\tw4\n"}
     (plain := tmp_path / "plain").mkdir()
@@ -141,7 +145,32 @@ def test_input_that_is_no_text_is_refused_before_a_result_is_replaced(spark, tmp
         audit_request_files(str(tmp_path / "cut.zip"), frame(spark, shorthand("a1")))
 
 
-def test_an_archive_too_large_for_a_task_is_refused(spark, tmp_path, monkeypatch):
+def test_a_large_archive_is_read_in_place_by_several_tasks(spark, inbox, monkeypatch, set_conf):
+    members = {f"week {n}.tsv": LONG_TEXT[: 900 * n] for n in range(12)}
+    inbox.put("wéeks [1] 100%+.zip", zipped(members | {"__MACOSX/._week": b"\xff"}))
+    inbox.put("small.zip", zipped({"week 5a.tsv": b"a\tw1"}))
+    delivered = tuples(read_requests(spark, str(inbox.folder)).requests)
+
+    monkeypatch.setattr(archives, "MAX_PACKED_BYTES", 1_000)
+    set_conf({"spark.sql.sources.binaryFile.maxLength": 1_000})  # Spark now fails if it is asked for the large one
+    inbox.load(progress=None)
+    assert [row[:3] for row in inbox.rows()] == delivered
+    scanned = text_files.scan_files(spark, str(inbox.folder)).selectExpr("member", "spark_partition_id()")
+    names, tasks = zip(*set(tuples(scanned)))
+    assert len(names) == len(set(names)) == 12 and len(set(tasks)) > 4
+
+
+def test_damage_in_large_archives_is_found_in_one_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_PACKED_BYTES", 3)
+    damaged = ["cut.zip", "text.zip", "wrong sum.zip"]
+    for name in damaged:
+        (tmp_path / name).write_bytes(UNREADABLE[name])
+    (tmp_path / "whole.zip").write_bytes(zipped({"week.tsv": LONG_TEXT}))
+    (tmp_path / "no texts.zip").write_bytes(zipped({"folder/": b""}))
+    assert damaged_names(spark, tmp_path) == (damaged, 1)
+
+
+def test_a_large_archive_that_only_spark_can_open_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "MAX_PACKED_BYTES", 100)
     (tmp_path / "_week.zip").write_bytes(zipped({"week.tsv": LONG_TEXT}))
     with pytest.raises(UnreadableInput, match="over 100 bytes"):
