@@ -3,9 +3,15 @@
 import pytest
 
 from allotment.llm import queries
+from allotment.llm.prefix_trie import build_prefix_trie, with_end_digests
 from allotment.llm.steps import step
 from tests.compare import tuples
 
+
+def conversation_trie(spark, folder):
+    return with_end_digests(build_prefix_trie(queries.read(spark, folder, "conversations"), shard_bytes=2_000))
+
+
 QUERIES = [
     queries.language_model_scores,
     queries.benchmark_contamination,
@@ -14,7 +20,9 @@ QUERIES = [
     queries.source_mix,
     queries.token_file_index,
     queries.near_copy_classes,
+    queries.personal_data_spans,
     queries.benchmark_like_sample,
+    conversation_trie,
 ]
 
 
@@ -23,3 +31,12 @@ def test_a_loss_changes_nothing(spark, sample_folder, request, query):
     undisturbed = tuples(query(spark, sample_folder))
     request.getfixturevalue("losing_shuffle_output")
     assert tuples(step(query(spark, sample_folder)).rows) == undisturbed
+
+
+def test_a_loss_changes_the_quality_scores_only_by_rounding(spark, sample_folder, request):
+    def scores():
+        return dict(tuples(step(queries.quality_scores(spark, sample_folder)).rows, "doc_id", "score"))
+
+    undisturbed = scores()
+    request.getfixturevalue("losing_shuffle_output")
+    assert scores() == pytest.approx(undisturbed, abs=1e-6)

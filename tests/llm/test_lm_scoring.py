@@ -250,3 +250,7 @@ def test_without_training_all_bits_have_even_odds(spark):
     (nibbles,) = Texts([b"all alone"], context_mixing.nibble_code(np.zeros(256))).lengths
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 4 * nibbles / 10))
+
+
+def test_no_documents_give_no_rows(spark):
+    assert lm_scoring.score_documents(spark.createDataFrame([], "doc_id BIGINT, text STRING")).isEmpty()
