@@ -93,6 +93,19 @@ def test_recommendations_run_out_only_when_no_item_is_left(spark):
     assert tuples(recommend.recommend_items(frame(spark, rows))) == [("most", 1, "w28"), ("most", 2, "w29")]
 
 
+def test_short_lists_need_no_full_ranking_and_get_the_same_picks(spark, odd_requests, monkeypatch):
+    requests = frame(spark, odd_requests)
+    segments = requests.selectExpr("'person' AS side", "person_id AS member_id", "crc32(person_id) % 9 AS segment_id")
+    monkeypatch.setattr(recommend, "taste_segments", lambda *_: segments.distinct())
+    with monkeypatch.context() as patch:
+        patch.setattr(recommend, "number_rows", lambda *_, **__: pytest.fail("all items were ranked"))
+        short = requests.join(requests.groupBy("person_id").count().where("count <= 10"), "person_id", "left_semi")
+        assert recommend.recommend_items(short).count() == 5 * short.select("person_id").distinct().count()
+    picks = tuples(recommend.recommend_items(requests))
+    monkeypatch.setattr(recommend, "SHORT_LIST", 0)
+    assert tuples(recommend.recommend_items(requests)) == picks
+
+
 def test_unsold_items_are_offered_within_their_tasting_group(spark):
     pairs, sales = [], []
     for group in "abcdef":
