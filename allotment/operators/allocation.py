@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.numbering import number_rows
+from allotment.functions.sizes import outgrows_cores, spread_if_large, tasks_for
 from allotment.functions.skew import top_k
 from allotment.operators.counts import pairs_with_degree
 from allotment.rules import ANCHORED, CAP, LEAST_DEGREE, POLICIES, require_cap
@@ -58,10 +59,15 @@ def winners_by_policy(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Of an item's requesters with equal degree, only the earliest and the latest can win. A map-side aggregate
     keeps just those, and N requests allow fewer than sqrt(2N) different degrees, so even the hottest item
-    brings few rows to the window.
+    brings few rows to the window. In a large input, an item's requesters are first dealt into as many slices as
+    there are tasks, and each slice keeps its own, so that no task's share grows with the input.
     """
     item = [*by, "item_id"]
-    levels = pairs.groupBy(*item, "degree").agg(
+    level = [*item, "degree"]
+    if outgrows_cores(pairs):
+        level.append("_slice")
+        pairs = spread_if_large(pairs.withColumn("_slice", F.pmod(F.xxhash64("person_id"), tasks_for(pairs))), *level)
+    levels = pairs.groupBy(*level).agg(
         F.sum("copies").alias("copies"),
         F.min(F.struct("seq", "person_id")).alias("earliest"),
         F.max(F.struct("last_seq", "seq", "person_id")).alias("latest"),
@@ -71,12 +77,13 @@ def winners_by_policy(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     anchor = F.min_by("degree", "earliest.seq").over(Window.partitionBy(*item))
     undercuts_at = F.when(F.col("degree") < F.col("anchor"), F.col("latest.last_seq"))
     return (
-        levels.withColumn("anchor", anchor)
+        spread_if_large(levels, *item)
+        .withColumn("anchor", anchor)
         .groupBy(*item)
         .agg(
             F.sum("copies").alias("demand"),
             F.coalesce(F.max_by(latest, undercuts_at), F.min_by(earliest, "earliest.seq")).alias(ANCHORED),
-            F.min_by(earliest, "degree").alias(LEAST_DEGREE),
+            F.min_by(earliest, F.struct("degree", "earliest.seq")).alias(LEAST_DEGREE),
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.numbering import number_rows
+from allotment.functions.sizes import spread_if_large
 from allotment.functions.skew import hot_keys, lookup
 from allotment.rules import PAIR
 
@@ -54,10 +55,9 @@ def pairs_with_degree(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     person = [*by, "person_id"]
     rows = requests.select(*person, "item_id", "seq")
     hot = hot_keys(rows, person, "degree")
+    by_person = rows.join(hot, person, "left").where(F.col("degree").isNull()).repartition(*person)
     ordinary = (
-        rows.join(hot, person, "left")
-        .where(F.col("degree").isNull())
-        .repartition(*person)
+        spread_if_large(by_person, *person)
         .groupBy(*person, "item_id")
         .agg(*_pair_totals())
         .withColumn("degree", F.sum("copies").over(Window.partitionBy(*person)))

@@ -7,10 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from allotment import allocate
-from allotment.functions import skew
+from allotment.functions import sizes, skew
 from allotment.functions.numbering import number_rows
+from allotment.operators.allocation import item_winners
 from allotment.operators.counts import item_demand, pairs_with_degree
 from allotment.operators.similarity import copied_lists
+from allotment.rules import POLICIES
 from allotment.sources.scratch import stored
 from allotment.sources.tables import read_table
 from tests.compare import tuples
@@ -99,6 +101,15 @@ def test_a_hot_person_is_spread_over_tasks(lopsided, set_conf):
     assert len(tasks) == 8 and {degree for _, degree, _ in tasks} == {20_000}
 
 
+@pytest.mark.parametrize("policy", POLICIES)
+def test_the_tasks_of_the_quick_rule_grow_in_number_and_not_in_size(lopsided, monkeypatch, policy):
+    expected = tuples(item_winners(lopsided, policy))
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", sizes.input_bytes(lopsided) // 40)
+    assert busiest_task_share(pairs_with_degree(lopsided).where("person_id != 'kiosk'")) < 1 / 25
+    assert busiest_task_share(winners := item_winners(lopsided, policy)) < 1 / 25
+    assert tuples(winners) == expected
+
+
 def test_degrees_stay_exact_when_there_are_more_hot_persons_than_are_broadcast(lopsided, monkeypatch):
     expected = tuples(pairs_with_degree(lopsided))
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
