@@ -9,10 +9,12 @@ import pytest
 
 from allotment.operators import forecast, graph, recommend, similarity, sketches
 from allotment.queries import demand, insights
+from allotment.rules import PAIR
+from allotment.sources.scratch import discard, snapshot
 from allotment.sources.tables import SALES
 from tests import brute_force
 from tests.compare import side_by_side, tuples
-from tests.inputs import Request, frame, read_requests
+from tests.inputs import Request, frame, read_requests, shorthand
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +124,25 @@ def test_unsold_items_are_offered_within_their_tasting_group(spark):
     assert set(Counter(person for _, person in offers + sales).values()) == {3}
 
 
+def test_dealing_out_suggestions_does_not_read_all_pairs_again(spark, monkeypatch):
+    def recorded(rows):
+        tables.append(snapshot(rows))
+        return tables[-1].rows
+
+    def deal(*args, deal=recommend._deal_in_segments):
+        discard(*(table for table in tables if table.rows.columns == list(PAIR) and table.count == len(rows)))
+        return deal(*args)
+
+    rows, tables = shorthand("a1 a2 a3 b2"), []
+    segments = [("item", f"w{n}", 0) for n in (1, 2, 3)]
+    schema = "side STRING, member_id STRING, segment_id BIGINT"
+    monkeypatch.setattr(recommend, "taste_segments", lambda _: frame(spark, segments, schema))
+    monkeypatch.setattr(recommend, "stored", recorded)
+    monkeypatch.setattr(recommend, "_deal_in_segments", deal)
+    offers = recommend.suggest_buyers(frame(spark, [("w1", "a"), ("w2", "a")], SALES), frame(spark, rows), cap=2)
+    assert tuples(offers) == [("w3", "b", 1.0)]
+
+
 def test_suggested_buyers_never_listed_the_item(results, odd_requests):
     rows = tuples(results[insights.suggest_buyers_for_unsold].result())
     offers = [row for row in rows if row[1] is not None]
