@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.shrinking import ShrinkingTable
+from allotment.functions.sieve import sifted
 from allotment.functions.skew import lookup, top_k
 from allotment.operators.allocation import allocate
 from allotment.operators.counts import item_demand, request_pairs
@@ -123,6 +124,7 @@ def peel_sure_sales(requests: DataFrame, cap: int = CAP) -> DataFrame:
     never claimed form the hard core of the market and have nulls.
 
     The core is large and there are many passes, so each looks only at the lists that the last one shortened.
+    They are sifted out where they lie. A list that slips through unshortened has nothing to claim.
     """
     require_cap(cap)
     pairs = ShrinkingTable(requests.select(*PAIR).distinct(), "item_id")
@@ -138,9 +140,9 @@ def peel_sure_sales(requests: DataFrame, cap: int = CAP) -> DataFrame:
         if not passes[-1].count:
             pairs.discard()
             return with_unsold_items(Snapshot.union(passes), requests)
-        shortened = snapshot(lookup(pairs.rows, passes[-1].rows, "item_id", "left_semi").select("person_id").distinct())
+        shortened = snapshot(sifted(pairs.rows, passes[-1], "item_id").select("person_id").distinct())
         pairs.strike(passes[-1])
-        lists, spent = pairs.alive(lookup(pairs.rows, shortened.rows, "person_id", "left_semi")), [shortened]
+        lists, spent = pairs.alive(sifted(pairs.rows, shortened, "person_id")), [shortened]
 
 
 def with_unsold_items(sales: DataFrame, requests: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import pytest
 
+from allotment.functions import sieve
 from allotment.operators import offers, stable
 from allotment.queries import allocation, maximum
+from allotment.sources.scratch import snapshot
 from tests import brute_force
 from tests.compare import side_by_side, tuples
 from tests.inputs import frame, shorthand, small_markets
@@ -37,3 +39,19 @@ def test_other_caps(spark):
     assert tuples(stable.allocate_first_come(requests, cap=1)) == brute_force.first_come(rows, cap=1)
     assert tuples(stable.allocate_with_reoffers(requests, cap=2)) == brute_force.reoffers(rows, cap=2)
     assert tuples(offers.allocate_and_refill(requests, cap=4)) == brute_force.refill(rows, cap=4)
+
+
+def test_sifting_keeps_every_wanted_row_and_few_others_in_their_partition(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id", "string(id div 2) AS name")
+    kept = sieve.sifted(rows, snapshot(rows.where("id % 40 = 0")), "name")
+    found = dict(tuples(kept.selectExpr("id", "spark_partition_id()")))
+    assert found.keys() >= {n for n in range(20_000) if n % 40 < 2} and len(found) < 1_200
+    assert all(partition == number // 5_000 for number, partition in found.items())
+
+
+def test_peeling_is_exact_when_other_lists_slip_through_the_sieve(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(sieve, "MAX_BROADCAST_ROWS", 1)
+    rows = small_markets(seed=3, count=60)
+    assert tuples(offers.peel_sure_sales(frame(spark, rows))) == brute_force.peel(rows)
