@@ -54,15 +54,22 @@ def _with_sizes(pairs: DataFrame) -> DataFrame:
     """Add the number of open pairs of each item and person, and a number that stands for them."""
     items = pairs.groupBy("item_id").agg(F.count("*").alias("wanted"), F.min("seq").alias("item_no"))
     persons = pairs.groupBy("person_id").agg(F.count("*").alias("listed"), F.min("seq").alias("person_no"))
-    return lookup(lookup(pairs, items, "item_id"), persons, "person_id", source=pairs)
+    sized = lookup(pairs.drop("wanted", "listed"), items, "item_id", source=pairs)
+    return lookup(sized, persons, "person_id", source=pairs)
+
+
+def _numbered(pairs: DataFrame) -> DataFrame:
+    """The pairs with ``wanted`` and ``listed``, and with numbers for ids, which are far cheaper to shuffle."""
+    return _with_sizes(pairs).drop(*PAIR).withColumnsRenamed({"person_no": "person_id", "item_no": "item_id"})
 
 
 def _strike(pairs: DataFrame, sales: DataFrame) -> DataFrame:
-    left = pairs.join(sales, "seq", "left_anti")
+    """Most pairs go because a side is used up, so the sold ones are looked for last."""
+    left = unsized = pairs.drop("wanted", "listed")
     for field, limit in _LIMITS.items():
         used = lookup(left, sales.groupBy(field).count(), field, "left", source=pairs)
         left = used.withColumn(limit, F.col(limit) - F.zeroifnull("count")).where(F.col(limit) > 0).drop("count")
-    return left.select(*pairs.columns)
+    return left.join(sales, "seq", "left_anti").select(*unsized.columns)
 
 
 def _as_tickets(pairs: DataFrame, sales: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS, start: DataFram
     if start is not None:
         sellable = sellable.join(start.select(*PAIR, F.lit(True).alias("was_sold")), list(PAIR), "left")
         first = [F.desc("was_sold")]
-    opening = snapshot(sellable, units=F.max("units"), room=F.max("room"))
+    opening = snapshot(_numbered(sellable), units=F.max("units"), room=F.max("room"))
     units, room = (opening.metrics[limit] or 1 for limit in _LIMITS.values())
 
     def within_limits(sized: DataFrame) -> DataFrame:
@@ -139,7 +146,8 @@ def maximize_units(pairs: DataFrame, max_steps: int = MAX_STEPS, start: DataFram
         return up_to_limit(offers, "person_id", [*first, F.expr("wanted / units"), "seq"], "room", room)
 
     def sure_sales(open_pairs: DataFrame) -> DataFrame:
-        return within_limits(_with_sizes(open_pairs).where("wanted <= units OR listed <= room"))
+        sized = open_pairs if open_pairs is opening.rows else _with_sizes(open_pairs)
+        return within_limits(sized.where("wanted <= units OR listed <= room"))
 
     sure = sell_in_passes(opening, sure_sales, while_shrinking, _strike)
     guess = stored(within_limits(_with_sizes(sure.remaining.rows)))

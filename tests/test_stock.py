@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from allotment import InvalidAllocation, StoredTable, UnprovenMaximum
 from allotment.operators import stock
 from allotment.plans.maximum import store_maximum_with_stock
+from allotment.sources.scratch import stored
 from allotment.sources.tables import SALES, SCHEMAS, stream_table
 from allotment.streaming.stock import MaximumWithStock
 from tests import brute_force
@@ -55,6 +56,24 @@ def test_the_most_units_are_sold(spark, tmp_path, monkeypatch, set_conf, part_ro
     assert all(Counter(side) <= Counter(limits) for side, limits in zip(zip(*sold), (caps, units)))
 
 
+def test_the_passes_carry_numbers_and_not_ids(spark, monkeypatch):
+    def recorded(pairs, *args, sell=stock.sell_in_passes):
+        types.update(kind for _, kind in pairs.rows.dtypes)
+        return sell(pairs, *args)
+
+    types = set()
+    monkeypatch.setattr(stock, "sell_in_passes", recorded)
+    pairs = stock.pairs_with_limits(*tables(spark, shorthand("a1 b1 c1 c2"), [("w1", 2)], [("c", 1)]))
+    sales = stock.maximize_units(stored(pairs)).sales
+    assert tuples(sales, "person_id", "item_id") == [("a", "w1"), ("b", "w1"), ("c", "w2")]
+    assert types == {"bigint"}
+
+
+def test_a_market_without_any_sure_sale(spark):
+    pairs = stock.pairs_with_limits(*tables(spark, shorthand("a1 a2 b1 b2"), [], []), cap=1)
+    assert stock.maximize_units(stored(pairs)).sold == 2
+
+
 def test_an_unproven_result_is_not_stored(spark, tmp_path):
     with pytest.raises(UnprovenMaximum):
         store_maximum_with_stock(*tables(spark, shorthand("a1 b1"), [], []), str(tmp_path), max_steps=0)
