@@ -12,7 +12,7 @@ from allotment.operators.maximum import MAX_STEPS
 from allotment.operators.stock import maximize_units, pairs_with_limits, require_within_limits, with_sold
 from allotment.rules import CAP, PAIR
 from allotment.sources.scratch import stored
-from allotment.sources.tables import SALES
+from allotment.sources.tables import ORDERED_PAIRS, SALES
 from allotment.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,8 @@ class MaximumWithStock(StreamJob):
     The table ``stock`` has each item's balance, which may be a deficit. ``requests`` and ``caps`` are fixed, and count
     as in ``pairs_with_limits``. A batch that changes the units of no requested item needs no search. Any other starts
     from the stored sales, and only the sales that it makes or revokes are written. It fails, and leaves the allocation
-    as it was, unless its result is proven within ``max_steps`` and keeps all limits.
+    as it was, unless its result is proven within ``max_steps`` and keeps all limits. The table ``limits`` has the pairs
+    as the last search saw them, so the result does not have to work them out again.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class MaximumWithStock(StreamJob):
         super().__init__(spark, folder)
         self.stock = self._table("stock", "item_id STRING, units BIGINT", ["item_id"])
         self.allocation = self._table("allocation", SALES, PAIR)
+        self.limits = self._table("limits", f"{ORDERED_PAIRS}, units BIGINT, cap INT")
         self._requests = requests
         self._caps = caps
         self._cap = cap
@@ -58,10 +60,13 @@ class MaximumWithStock(StreamJob):
         else:
             self._allocate(self.stock.read(), label)
 
+    def _pairs(self, stock: DataFrame) -> DataFrame:
+        return pairs_with_limits(self._requests, stock, self._caps, self._cap)
+
     def _allocate(self, stock: DataFrame, label: str) -> None:
         earlier = self.allocation.read()
-        pairs = stored(pairs_with_limits(self._requests, stock, self._caps, self._cap))
-        solution = maximize_units(pairs, self._max_steps, start=earlier)
+        self.limits.replace(self._pairs(stock), label)
+        solution = maximize_units(self.limits.written_as(label), self._max_steps, start=earlier)
         require_within_limits(solution.sales)
         self.allocation.revise(earlier, solution.sales, label)
         log.info("%s is allocated: %d units sold", label, solution.sold)
@@ -76,4 +81,7 @@ class MaximumWithStock(StreamJob):
         if not self.allocation.labels:
             self._allocate(stock, "start")
         sales = self.allocation.read()
-        return with_sold(pairs_with_limits(self._requests, stock, self._caps, self._cap), sales, sales.count())
+        searched = [label for label in self.allocation.labels if label and label in self.limits.labels]
+        # A folder that an earlier version wrote has no limits until its next search.
+        pairs = self.limits.written_as(searched[-1]) if searched else self._pairs(stock)
+        return with_sold(pairs, sales, sales.count())

@@ -125,3 +125,15 @@ def test_the_maximum_follows_lots_and_write_offs_across_stops(spark, tmp_path, c
         catch_up()
     assert catch_up(max_steps=0) == second
     assert "search step 1" in caplog.text and f"batch-1 is allocated: {len(second)} units sold" in caplog.text
+
+
+def test_the_result_reuses_the_limits_of_the_last_whole_search(spark, tmp_path):
+    requests, lots, caps = tables(spark, shorthand("a1 b1 c1"), [("w1", 2)], [("c", 0)])
+    job = MaximumWithStock(spark, str(tmp_path), requests := stored(requests), caps)
+    job.apply(lots, "batch-0")
+    failing = MaximumWithStock(spark, str(tmp_path), requests, caps, max_steps=0)
+    with pytest.raises(UnprovenMaximum):
+        failing.apply(lots, "batch-1")
+    result = failing.result()
+    assert tuples(result) == [("a", "w1", True, 2, 3, 2), ("b", "w1", True, 2, 3, 2), ("c", "w1", False, 2, 0, 2)]
+    assert not set(result.inputFiles()) & set(requests.inputFiles())
