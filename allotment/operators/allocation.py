@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from allotment.functions.numbering import number_rows
 from allotment.functions.sizes import outgrows_cores, spread_if_large, tasks_for
-from allotment.functions.skew import top_k
+from allotment.functions.skew import spread_top_k
 from allotment.operators.counts import pairs_with_degree
 from allotment.rules import ANCHORED, CAP, LEAST_DEGREE, POLICIES, require_cap
 
@@ -96,7 +96,7 @@ def least_wanted_first() -> list[Column]:
 def cap_per_person(winners: DataFrame, cap: int = CAP, by: Sequence[str] = ()) -> DataFrame:
     """The rows of ``winners`` that their person keeps, with their ``place`` in that person's order."""
     require_cap(cap)
-    return top_k(winners, [*by, "person_id"], least_wanted_first(), cap)
+    return spread_top_k(winners, [*by, "person_id"], least_wanted_first(), cap)
 
 
 def rank_person_items(winners: DataFrame, cap: int = CAP) -> DataFrame:

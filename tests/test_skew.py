@@ -124,3 +124,21 @@ def test_row_numbers_over_many_tasks_equal_those_of_a_window(lopsided, set_conf,
     order = [F.desc("item_id"), "seq"]
     expected = lopsided.withColumn("n", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     assert tuples(number_rows(lopsided, order, "n", within)) == tuples(expected)
+
+
+@pytest.fixture
+def in_many_tasks(lopsided, large_data, monkeypatch):
+    """A function that runs a job as if ``lopsided`` filled forty tasks, and asserts that its rows stay the same."""
+
+    def run(job):
+        expected = tuples(job(lopsided))
+        monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", sizes.input_bytes(lopsided) // 40)
+        assert tuples(rows := job(lopsided)) == expected
+        return rows
+
+    return run
+
+
+def test_the_cap_is_applied_in_tasks_that_grow_in_number(in_many_tasks):
+    sales = in_many_tasks(lambda rows: allocate(rows.withColumn("load_no", F.col("seq") % 2), by=["load_no"]))
+    assert busiest_task_share(sales) < 1 / 25
