@@ -10,7 +10,8 @@ from allotment import allocate
 from allotment.functions import sizes, skew
 from allotment.functions.numbering import number_rows
 from allotment.operators.allocation import item_winners
-from allotment.operators.counts import item_demand, pairs_with_degree
+from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
+from allotment.operators.lists import enforce_lists
 from allotment.operators.similarity import copied_lists
 from allotment.rules import POLICIES
 from allotment.sources.scratch import stored
@@ -142,3 +143,8 @@ def in_many_tasks(lopsided, large_data, monkeypatch):
 def test_the_cap_is_applied_in_tasks_that_grow_in_number(in_many_tasks):
     sales = in_many_tasks(lambda rows: allocate(rows.withColumn("load_no", F.col("seq") % 2), by=["load_no"]))
     assert busiest_task_share(sales) < 1 / 25
+
+
+def test_lists_are_enforced_in_tasks_that_grow_in_number(lopsided, in_many_tasks):
+    assert len(in_many_tasks(lambda rows: enforce_lists(rows).requests).inputFiles()) > 25
+    assert busiest_task_share(request_pairs(lopsided)) < 1 / 25
