@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allotment.functions.numbering import number_rows
-from allotment.functions.sizes import outgrows_cores, spread_if_large, tasks_for
+from allotment.functions.sizes import outgrows_cores, spread_if_large, spread_join, tasks_for
 from allotment.functions.skew import spread_top_k
 from allotment.operators.counts import pairs_with_degree
 from allotment.rules import ANCHORED, CAP, LEAST_DEGREE, POLICIES, require_cap
@@ -114,7 +114,7 @@ def over_cap_persons(winners: DataFrame, cap: int = CAP) -> DataFrame:
 
 def without_rows(rows: DataFrame, removals: DataFrame) -> DataFrame:
     """``rows`` less those whose ``seq`` is in ``removals``, where it may be null, unknown or repeated."""
-    return rows.join(removals.select("seq").distinct(), "seq", "left_anti").select(*rows.columns)
+    return spread_join(rows, removals.select("seq").distinct(), ["seq"], "left_anti").select(*rows.columns)
 
 
 def item_losers(requests: DataFrame, policy: str = ANCHORED) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from allotment import allocate
 from allotment.functions import sizes, skew
 from allotment.functions.numbering import number_rows
-from allotment.operators.allocation import item_winners
+from allotment.operators.allocation import item_losers, item_winners
 from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
 from allotment.operators.lists import enforce_lists
 from allotment.operators.similarity import copied_lists
@@ -148,3 +148,7 @@ def test_the_cap_is_applied_in_tasks_that_grow_in_number(in_many_tasks):
 def test_lists_are_enforced_in_tasks_that_grow_in_number(lopsided, in_many_tasks):
     assert len(in_many_tasks(lambda rows: enforce_lists(rows).requests).inputFiles()) > 25
     assert busiest_task_share(request_pairs(lopsided)) < 1 / 25
+
+
+def test_losers_are_found_in_tasks_that_grow_in_number(in_many_tasks):
+    assert busiest_task_share(in_many_tasks(item_losers)) < 1 / 25
