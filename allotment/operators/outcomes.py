@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allotment.functions.skew import lookup, top_k
+from allotment.functions.skew import lookup, spread_top_k
 from allotment.operators.allocation import allocate, cap_per_person, item_winners
 from allotment.operators.counts import request_pairs
 from allotment.operators.lists import list_sizes
@@ -58,11 +58,11 @@ def item_waitlists(requests: DataFrame, length: int = 3, cap: int = CAP, policy:
     baskets = allocate(requests, cap, policy).groupBy("person_id").agg(F.collect_list("item_id").alias("basket"))
     basket = F.coalesce("basket", F.array())
     waiting = (
-        lookup(request_pairs(requests), baskets, "person_id", "left", source=requests)
+        lookup(request_pairs(requests), baskets, "person_id", "left", source=requests, bounded=True)
         .withColumn("items_bought", F.size(basket).cast("bigint"))
         .where((F.col("items_bought") < cap) & ~F.array_contains(basket, F.col("item_id")))
     )
-    called = top_k(waiting, "item_id", ["items_bought", "seq"], length)
+    called = spread_top_k(waiting, "item_id", ["items_bought", "seq"], length)
     return called.select("item_id", "place", "person_id", "items_bought")
 
 

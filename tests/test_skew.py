@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from allotment import allocate
 from allotment.functions import sizes, skew
 from allotment.functions.numbering import number_rows
+from allotment.operators import outcomes
 from allotment.operators.allocation import item_losers, item_winners
 from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
 from allotment.operators.lists import enforce_lists
@@ -152,3 +153,8 @@ def test_lists_are_enforced_in_tasks_that_grow_in_number(lopsided, in_many_tasks
 
 def test_losers_are_found_in_tasks_that_grow_in_number(in_many_tasks):
     assert busiest_task_share(in_many_tasks(item_losers)) < 1 / 25
+
+
+def test_waitlists_are_made_in_tasks_that_grow_in_number(in_many_tasks):
+    waitlists = in_many_tasks(lambda rows: outcomes.item_waitlists(rows, cap=100))  # so that the kiosk has room
+    assert busiest_task_share(waitlists) < 1 / 25
