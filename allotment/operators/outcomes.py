@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from allotment.functions.sizes import spread_join
 from allotment.functions.skew import lookup, spread_top_k
 from allotment.operators.allocation import allocate, cap_per_person, item_winners
 from allotment.operators.counts import request_pairs
@@ -68,7 +69,7 @@ def item_waitlists(requests: DataFrame, length: int = 3, cap: int = CAP, policy:
 
 def _lists_and_wins(requests: DataFrame, winners: DataFrame) -> DataFrame:
     won = winners.groupBy("person_id").agg(F.count("*").alias("items_won"))
-    return list_sizes(requests).join(won, "person_id", "left").fillna({"items_won": 0})
+    return spread_join(list_sizes(requests), won, ["person_id"], "left").fillna({"items_won": 0})
 
 
 def person_outcomes(requests: DataFrame, cap: int = CAP, policy: str = ANCHORED) -> DataFrame:

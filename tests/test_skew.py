@@ -158,3 +158,8 @@ def test_losers_are_found_in_tasks_that_grow_in_number(in_many_tasks):
 def test_waitlists_are_made_in_tasks_that_grow_in_number(in_many_tasks):
     waitlists = in_many_tasks(lambda rows: outcomes.item_waitlists(rows, cap=100))  # so that the kiosk has room
     assert busiest_task_share(waitlists) < 1 / 25
+
+
+def test_lists_meet_their_wins_in_tasks_that_grow_in_number(in_many_tasks):
+    persons = in_many_tasks(lambda rows: outcomes._lists_and_wins(rows, item_winners(rows)))
+    assert busiest_task_share(persons.where("items_won <= distinct_items")) < 1 / 25
