@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allotment.functions.sizes import spread_join
+from allotment.functions.sizes import spread_if_large, spread_join
 from allotment.functions.skew import lookup, spread_top_k
 from allotment.operators.allocation import allocate, cap_per_person, item_winners
 from allotment.operators.counts import request_pairs
@@ -17,7 +17,7 @@ from allotment.sources.scratch import stored
 def item_outcomes(requests: DataFrame, cap: int = CAP, policy: str = ANCHORED) -> DataFrame:
     """``item_id, winner_id, winner_seq, demand, item_sold`` for every requested item."""
     winners = stored(item_winners(requests, policy))
-    marked = winners.join(cap_per_person(winners, cap).select("item_id", "place"), "item_id", "left")
+    marked = spread_join(winners, cap_per_person(winners, cap).select("item_id", "place"), ["item_id"], "left")
     return marked.select(
         "item_id",
         F.col("person_id").alias("winner_id"),
@@ -48,7 +48,8 @@ def stranded_items(requests: DataFrame, cap: int = CAP, policy: str = ANCHORED)
     """The items that the cap leaves unsold, and how many of their requesters could still take them."""
     outcomes = stored(item_outcomes(requests, cap, policy))
     stranded = outcomes.where(~F.col("item_sold")).select("item_id", "winner_id", "demand")
-    requesters = lookup(requests.select(*PAIR), stranded, "item_id").distinct()
+    asked = lookup(requests.select(*PAIR), stranded, "item_id", bounded=True)
+    requesters = spread_if_large(asked, *PAIR).distinct()
     full = full_persons(outcomes, cap).withColumn("is_full", F.lit(True))
     with_room = F.count_if(F.col("is_full").isNull()).alias("requesters_with_room")
     return lookup(requesters, full, "person_id", "left", source=requests).groupBy(*stranded.columns).agg(with_room)

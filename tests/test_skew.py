@@ -163,3 +163,8 @@ def test_waitlists_are_made_in_tasks_that_grow_in_number(in_many_tasks):
 def test_lists_meet_their_wins_in_tasks_that_grow_in_number(in_many_tasks):
     persons = in_many_tasks(lambda rows: outcomes._lists_and_wins(rows, item_winners(rows)))
     assert busiest_task_share(persons.where("items_won <= distinct_items")) < 1 / 25
+
+
+def test_stranded_items_are_found_in_tasks_that_grow_in_number(lopsided, in_many_tasks):
+    in_many_tasks(outcomes.stranded_items)
+    assert busiest_task_share(outcomes.item_outcomes(lopsided).where("item_sold")) < 1 / 12
