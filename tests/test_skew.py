@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from allotment import allocate
 from allotment.functions import sizes, skew
 from allotment.functions.numbering import number_rows
-from allotment.operators import outcomes
+from allotment.operators import chains, outcomes
 from allotment.operators.allocation import item_losers, item_winners
 from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
 from allotment.operators.lists import enforce_lists
@@ -168,3 +168,14 @@ def test_lists_meet_their_wins_in_tasks_that_grow_in_number(in_many_tasks):
 def test_stranded_items_are_found_in_tasks_that_grow_in_number(lopsided, in_many_tasks):
     in_many_tasks(outcomes.stranded_items)
     assert busiest_task_share(outcomes.item_outcomes(lopsided).where("item_sold")) < 1 / 12
+
+
+def test_swap_links_are_made_in_tasks_that_grow_in_number(lopsided, in_many_tasks, monkeypatch):
+    def recorded(arcs, sources, search=chains.distances):
+        files.append(len(arcs.inputFiles()))
+        return search(arcs, sources)
+
+    files, sales = [], stored(allocate(lopsided))
+    monkeypatch.setattr(chains, "distances", recorded)
+    in_many_tasks(lambda rows: chains.swap_chain_lengths(sales, rows))
+    assert files[-1] > 25
