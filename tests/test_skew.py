@@ -13,6 +13,7 @@ from allotment.operators import chains, outcomes
 from allotment.operators.allocation import item_losers, item_winners
 from allotment.operators.counts import item_demand, pairs_with_degree, request_pairs
 from allotment.operators.lists import enforce_lists
+from allotment.operators.scenarios import withdrawal_changes
 from allotment.operators.similarity import copied_lists
 from allotment.rules import POLICIES
 from allotment.sources.scratch import stored
@@ -179,3 +180,8 @@ def test_swap_links_are_made_in_tasks_that_grow_in_number(lopsided, in_many_task
     monkeypatch.setattr(chains, "distances", recorded)
     in_many_tasks(lambda rows: chains.swap_chain_lengths(sales, rows))
     assert files[-1] > 25
+
+
+def test_buyers_are_compared_in_tasks_that_grow_in_number(in_many_tasks):
+    changes = in_many_tasks(lambda rows: withdrawal_changes(rows, rows.where("seq % 5 = 0")))
+    assert busiest_task_share(changes) < 1 / 25
