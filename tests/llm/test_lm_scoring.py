@@ -73,6 +73,19 @@ def test_relays_and_waves_change_no_score_and_leave_no_tables(spark, corpus, mon
     assert scratch_tables() == 2  # the two results
 
 
+def test_texts_are_read_only_to_size_and_to_fill_the_blocks(spark, corpus):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame([(doc.doc_id, doc.text) for doc in corpus[:20]], "doc_id BIGINT, text STRING")
+    assert lm_scoring.score_documents(docs.coalesce(1).withColumn("text", counted("text"))).count() == 20
+    assert reads.value == 2 * 20
+
+
 @pytest.mark.parametrize("blocks", [2, 273, 513, 27_300, 50_000_000])
 def test_a_key_reaches_one_shard_from_every_block_through_a_bounded_fan(blocks):
     route, key = Route.for_blocks(blocks), 0x9E3779B97F4A7C15
